@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few functions that run inside Python tasks travel with the task, so executors need
 # NumPy and Arrow but no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,36 +4,51 @@ Spark's CSV reader binds a schema by position and cannot say why a line failed.
 allow a different column order in every file and a reason for every bad line, and stay in the JVM.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType
 
-# A quoted or bare field with its closing comma. Possessive matching keeps long fields off the stack.
+# Possessive matching keeps these patterns from recursing on fields of many thousand characters.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0++)?\z"
-_DECIMAL_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+_ONLY_SIMPLE_QUOTES = r'\A[^"]*+(?:(?<![^,])"[^",]*+"(?![^,])[^"]*+)*+\z'
+_WHOLE_NUMBER = r"(?:-?[0-9]++(?:\.0++)?)?"
+_DECIMAL_NUMBER = r"(?:-?[0-9]++(?:\.[0-9]++)?)?"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted. A trailing comma adds an empty field."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-
+    """The fields of a line without their quoting. A trailing comma adds an empty field.
 
-def unquote(field: Column) -> Column:
-    """The text of a field without its quoting, or null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    Most lines have no comma or quote inside a field, and take a plain split, which is twice as fast.
+    """
+    simple = F.split(F.replace(line, F.lit('"')), ",")
+    general = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), _unquote)
+    return F.when(line.rlike(_ONLY_SIMPLE_QUOTES), simple).otherwise(general)
 
 
-def parse_value(text: Column, kind: DataType) -> Column:
-    """Convert field text to ``kind``, or to null if it is not a plain number that fits.
+def are_plain_numbers(kinds: Mapping[str, DataType]) -> Column:
+    """Whether each of the named text columns is empty or a plain decimal number of its kind.
 
-    ``1.00`` fits an integer, while ``1.50``, ``1e3`` and ``NaN`` fit nothing whole.
+    ``1.00`` is a whole number and ``1.50`` is not. ``1e3``, ``+1`` and ``NaN`` are not plain.
     """
-    if isinstance(kind, StringType):
-        return text
+    pattern = ",".join(_WHOLE_NUMBER if isinstance(kind, IntegralType) else _DECIMAL_NUMBER for kind in kinds.values())
+    return F.concat_ws(",", *kinds).rlike(rf"\A{pattern}\z")
+
+
+def convert(text: str, kind: DataType) -> Column:
+    """A text column as ``kind``, or null if it is empty or cannot be converted."""
+    value = f"substring_index(`{text}`, '.', 1)" if isinstance(kind, IntegralType) else f"`{text}`"
+    return F.expr(f"if(`{text}` = '', NULL, try_cast({value} AS {kind.simpleString()}))")
+
+
+def overflowed(text: str, value: str, kind: DataType) -> Column:
+    """Whether the plain number in column ``text`` was too large for its converted column ``value``."""
     if isinstance(kind, IntegralType):
-        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
-    number = text.try_cast(kind)
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+        return F.expr(f"`{value}` IS NULL AND `{text}` != ''")
+    return F.expr(f"abs(`{value}`) = double('inf')")
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

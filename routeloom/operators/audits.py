@@ -93,21 +93,9 @@ def reconcile(tickets: DataFrame, coupons: DataFrame) -> DataFrame:
     claimed = tickets.groupBy("itin_id").agg(
         *_value_range("n_coupons"), *_value_range("distance"), *_value_range("origin"), F.lit(True).alias("has_ticket")
     )
-    start = F.when(is_first_leg(), F.col("origin"))
-    flown = (
-        coupons.groupBy("itin_id", "seq_num", start.alias("start"))
-        .agg(F.count("*").alias("n_legs"), F.sum("distance").alias("distance"))
-        .groupBy("itin_id")
-        .agg(
-            F.sum("n_legs").alias("n_legs"),
-            F.sum("distance").alias("flown"),
-            (F.count_if(~is_first_leg()) + F.max(is_first_leg().cast("int"))).alias("n_positions"),
-            *_value_range("seq_num"),
-            *_value_range("start"),
-        )
-    )
+    flown = _describe_legs(coupons)
     n_legs = F.col("n_legs")
-    in_sequence = (F.col("n_positions") == n_legs) & (F.col("min_seq_num") == 1) & (F.col("max_seq_num") == n_legs)
+    in_sequence = (F.col("n_numbers") == n_legs) & (F.col("last_number") == n_legs)
     widest_gap = F.greatest(F.col("max_distance") - F.col("flown"), F.col("flown") - F.col("min_distance"))
     problems = {
         "no_ticket": F.isnull("has_ticket"),
@@ -121,5 +109,27 @@ def reconcile(tickets: DataFrame, coupons: DataFrame) -> DataFrame:
     return faulty.select("itin_id", F.explode(all_matches(problems)).alias("problem"))
 
 
+def _describe_legs(coupons: DataFrame) -> DataFrame:
+    """Per itinerary: its legs, their distance, the range of its starts, and its distinct positive leg numbers.
+
+    Numbers up to 64 are gathered as the bits of one integer, so only the rare higher ones need a distinct count.
+    """
+    number = F.col("seq_num")
+    high_numbers = coupons.where(number > 64).groupBy("itin_id").agg(F.count_distinct(number).alias("n_high"))
+    return (
+        coupons.withColumn("start", F.when(is_first_leg(), F.col("origin")))
+        .groupBy("itin_id")
+        .agg(
+            F.count("*").alias("n_legs"),
+            F.sum("distance").alias("flown"),
+            F.bit_or(F.when(number.between(1, 64), F.expr("shiftleft(1L, seq_num - 1)"))).alias("low_numbers"),
+            F.max(number).alias("last_number"),
+            *_value_range("start"),
+        )
+        .join(high_numbers, "itin_id", "left")
+        .withColumn("n_numbers", F.bit_count("low_numbers") + F.coalesce("n_high", F.lit(0)))
+    )
+
+
 def _value_range(name: str) -> tuple[Column, Column]:
     return F.min(name).alias(f"min_{name}"), F.max(name).alias(f"max_{name}")

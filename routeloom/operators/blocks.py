@@ -62,11 +62,10 @@ def pack_groups(vectors: DataFrame, group_column: str, id_column: str, block_row
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Inside a task, view packed rows as blocks without copying their points."""
     for batch in batches:
-        for row, (group, number, n_blocks, width) in enumerate(
-            zip(*[batch[name].to_pylist() for name in ("group", "block", "n_blocks", "width")], strict=True)
-        ):
+        for row, head in enumerate(batch.select(["group", "block", "n_blocks", "width"]).to_pylist()):
             ids = batch["ids"][row].values if "ids" in batch.column_names else None
-            yield Block(group, number, n_blocks, ids, np.frombuffer(batch["points"][row].as_buffer()).reshape(-1, width))
+            points = np.frombuffer(batch["points"][row].as_buffer()).reshape(-1, head["width"])
+            yield Block(head["group"], head["block"], head["n_blocks"], ids, points)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -6,7 +6,7 @@ deviation and its encoder drops a level, so neither is used.
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -76,16 +76,19 @@ class Scaler:
         return numbered.selectExpr("*", f"array({raw}) AS raw_vector", f"array({scaled}) AS vector").drop("_carrier_no")
 
     def _raw_sql(self) -> list[str]:
-        indicators = {CARRIER_PREFIX + code: place for place, code in enumerate(self.carriers, start=1)}
-        return [
-            f"double(_carrier_no = {indicators[name]})" if name in indicators else f"`{name}`" for name in self.features
-        ]
+        return replace(self, means=(0.0,) * len(self.means), scales=(1.0,) * len(self.scales))._scaled_sql()
 
     def _scaled_sql(self) -> list[str]:
-        return [
-            f"coalesce(({value} - {sql_number(mean)}) / {sql_number(scale)}, 0D)"
-            for value, mean, scale in zip(self._raw_sql(), self.means, self.scales, strict=True)
-        ]
+        """Written without division or nullable terms, whose checks would bloat the generated code."""
+        indicators = {CARRIER_PREFIX + code: place for place, code in enumerate(self.carriers, start=1)}
+
+        def scaled(name: str, mean: float, scale: float) -> str:
+            if name in indicators:
+                on, off = sql_number((1 - mean) / scale), sql_number((0 - mean) / scale)
+                return f"if(_carrier_no = {indicators[name]}, {on}, {off})"
+            return f"(coalesce({name}, {sql_number(mean)}) - {sql_number(mean)}) * {sql_number(1 / scale)}"
+
+        return list(map(scaled, self.features, self.means, self.scales))
 
 
 def fit_scaler(routes: DataFrame) -> tuple[Scaler, int]:
@@ -144,29 +147,32 @@ def list_features(scalers: DataFrame) -> DataFrame:
 
 
 def scale_groups(routes: DataFrame, scalers: DataFrame, by: str) -> DataFrame:
-    """Keep the complete routes, and add ``n_routes`` and a ``vector`` scaled by their own group's row in ``scalers``."""
-    columns = scalers.selectExpr(
-        by, "n_routes", "scaling.feature AS _names", "scaling.feature_mean AS _means", "scaling.feature_scale AS _scales"
-    )
-    first = len(MEASURES)
-    measures = ", ".join(f"({name} - _means[{i}]) / _scales[{i}]" for i, name in enumerate(MEASURES))
-    indicators = (
-        f"transform(slice(_means, {first + 1}, size(_means)),"
-        f" (mean, i) -> (double(_carrier_place <=> i + {first + 1}) - mean) / _scales[i + {first}])"
+    """Keep the complete routes, and add ``n_routes`` and a ``vector`` scaled by their group's row in ``scalers``.
+
+    The scaled indicators depend only on group and carrier, so they are worked out before the join.
+    """
+    indicators = f"slice(scaling, {len(MEASURES) + 1}, size(scaling))"
+    lookup = scalers.selectExpr("*", f"explode(array_append({indicators}.feature, '')) AS _leader").selectExpr(
+        by,
+        "n_routes",
+        "_leader",
+        f"transform({indicators}, f -> (int(f.feature = _leader) - f.feature_mean) / f.feature_scale) AS _indicators",
+        *[f"coalesce(scaling[{i}].feature_mean, 0D) AS _mean_{i}" for i in range(len(MEASURES))],
+        *[f"coalesce(1 / scaling[{i}].feature_scale, 1D) AS _factor_{i}" for i in range(len(MEASURES))],
     )
+    measures = ", ".join(f"({name} - _mean_{i}) * _factor_{i}" for i, name in enumerate(MEASURES))
     return (
         routes.where(is_complete())
-        .join(splittable(columns), by)
-        .withColumn("_carrier_place", F.array_position("_names", F.concat(F.lit(CARRIER_PREFIX), "top_carrier")))
-        .select(*routes.columns, "n_routes", F.expr(f"concat(array({measures}), {indicators})").alias("vector"))
+        .withColumn("_leader", F.expr(f"coalesce('{CARRIER_PREFIX}' || top_carrier, '')"))
+        .join(splittable(lookup), [by, "_leader"])
+        .select(*routes.columns, "n_routes", F.expr(f"concat(array({measures}), _indicators) AS vector"))
     )
 
 
 def feature_values(vectors: DataFrame, scaler: Scaler, id_column: str) -> DataFrame:
     """Spread rows from :meth:`Scaler.with_vector` to one row per route and feature."""
-    entries = vectors.select(id_column, "vector", F.posexplode("raw_vector").alias("place", "raw_value"))
-    feature = F.get(F.lit(list(scaler.features)), "place")
-    return entries.select(id_column, feature.alias("feature"), "raw_value", F.get("vector", "place").alias("scaled_value"))
+    entries = F.arrays_zip(F.lit(list(scaler.features)), "raw_vector", "vector")
+    return vectors.select(id_column, F.inline(entries).alias("feature", "raw_value", "scaled_value"))
 
 
 def check_vectors(vectors: DataFrame, scaler: Scaler, n_routes: int) -> DataFrame:

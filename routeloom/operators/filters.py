@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.execution import collect_bounded
-from routeloom.functions.logic import all_of, any_of
+from routeloom.functions.logic import all_matches, all_of, any_of
 
 log = logging.getLogger(__name__)
 
@@ -56,19 +56,21 @@ class TicketFilter:
         return [option for option in (self.state, self.airport, self.carrier) if isinstance(option, str)]
 
     def condition(self) -> Column:
-        """Whether a prepared ticket meets all options."""
-        conditions = [
-            _match_codes(self.state, "state_ndir", ("origin_state_ndir", "dest_state_ndir")),
-            _match_codes(self.airport, "od_ndir", ("origin_ndir", "dest_ndir")),
-            _match_codes(self.carrier, "rp_carrier", ("rp_carrier",)),
-        ]
+        """Whether a prepared ticket meets all options. The cheapest tests come first."""
+        conditions = []
         if self.round_trip is not None:
             conditions.append(F.col("round_trip") == int(self.round_trip))
         if self.distance_min is not None:
             conditions.append(F.col("distance") > self.distance_min)
         if self.distance_max is not None:
             conditions.append(F.col("distance") < self.distance_max)
-        return all_of(condition for condition in conditions if condition is not None)
+        if self.carrier is not None:
+            conditions.append(_match_codes(self.carrier, "rp_carrier", ["rp_carrier"]))
+        if self.state is not None:
+            conditions.append(_match_codes(self.state, "state_ndir", ["origin_state_ndir", "dest_state_ndir"]))
+        if self.airport is not None:
+            conditions.append(_match_codes(self.airport, "od_ndir", ["origin_ndir", "dest_ndir"]))
+        return all_of(conditions)
 
 
 ALL_TICKETS = TicketFilter()
@@ -105,9 +107,8 @@ def tag_studies(itineraries: DataFrame, filters: Mapping[int, TicketFilter]) ->
     """
     scans = []
     for studies in batched(sorted(filters.items()), STUDIES_PER_SCAN):
-        matches = F.array(*[F.when(options.condition(), study_id) for study_id, options in studies])
-        tagged = itineraries.withColumn("study_id", F.explode(matches.cast("array<bigint>")))
-        scans.append(tagged.where(F.isnotnull("study_id")))
+        matches = all_matches({study_id: options.condition() for study_id, options in studies})
+        scans.append(itineraries.withColumn("study_id", F.explode(matches.cast("array<bigint>"))))
     if not scans:
         return itineraries.withColumn("study_id", F.lit(None).cast("bigint")).limit(0)
     return reduce(DataFrame.unionByName, scans)
@@ -127,11 +128,10 @@ def study_scope_counts(itineraries: DataFrame, studies: DataFrame) -> DataFrame:
     return studies.select("study_id").join(counts, "study_id", "left").fillna({"n_tickets": 0, "n_routes": 0})
 
 
-def _match_codes(codes: Codes, searched: str, listed: Sequence[str]) -> Column | None:
-    if codes is None:
-        return None
+def _match_codes(codes: str | Sequence[str], searched: str, listed: Sequence[str]) -> Column:
     if isinstance(codes, str):
-        return F.col(searched).rlike(codes)
+        is_plain_text = codes.replace("-", "").isalnum()
+        return F.col(searched).contains(codes) if is_plain_text else F.col(searched).rlike(codes)
     literals = [F.lit(code) for code in dict.fromkeys(codes)]
     return any_of(F.col(name).isin(literals) for name in listed)
 

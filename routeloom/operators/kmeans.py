@@ -263,18 +263,17 @@ def _settle(blocks: Blocks, fits: list[Fit], options: KMeansOptions) -> None:
 
 def _measure(blocks: Blocks, fits: list[Fit]) -> None:
     """Record the sizes, means and cost of all ``fits`` in one pass."""
-    edges = np.cumsum([0] + [len(fit.centers) for fit in fits])
-    shape = (edges[-1], 2 + fits[0].means.shape[1])
+    edges = np.cumsum([0] + [len(fit.centers) * (2 + fit.means.shape[1]) for fit in fits])
     of_group = _by_group(fits)
 
     def tally(block: Block) -> np.ndarray:
-        tallies = np.zeros(shape)
+        tallies = np.zeros(edges[-1])
         for number, fit in of_group[block.group]:
-            tallies[edges[number] : edges[number + 1]] = fit.tally(block.points)
+            tallies[edges[number] : edges[number + 1]] = fit.tally(block.points).ravel()
         return tallies
 
-    for fit, total in zip(fits, np.split(blocks.add_up(tally, shape), edges[1:-1]), strict=True):
-        fit.record(total)
+    for fit, total in zip(fits, np.split(blocks.add_up(tally, (edges[-1],)), edges[1:-1]), strict=True):
+        fit.record(total.reshape(len(fit.centers), -1))
 
 
 def _inspect_clusters(blocks: Blocks, fits: list[Fit]) -> list[list[Row]]:
@@ -293,7 +292,8 @@ def _inspect_clusters(blocks: Blocks, fits: list[Fit]) -> list[list[Row]]:
                 distances = geometry.residuals(seen, fit.centers, labels)
                 for cluster, first in zip(*np.unique(labels, return_index=True), strict=True):
                     farthest = np.where(labels == cluster, distances, -1.0).argmax()
-                    rows.append((number, cluster, block.ids[first].as_py(), distances[farthest], seen[farthest].tolist()))
+                    first_id = block.ids[first].as_py()
+                    rows.append((number, cluster, first_id, distances[farthest], seen[farthest].tolist()))
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
 
     clusters = (

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.operators.features import Scaler, is_complete, sql_number
+from routeloom.operators.features import Scaler, sql_number
+from routeloom.schemas import MEASURES
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,11 +34,18 @@ class ClusterModel:
         """
         if not self.n_clusters:
             return routes.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS sq_distance")
-        scored = self.scaler.with_scaled_columns(routes).withColumn("_distances", self._distances(self.centers))
-        nearest = F.array_position("_distances", F.array_min("_distances")) - 1
-        labelled = scored.withColumn("cluster_no", F.when(is_complete(), nearest.cast("int")))
-        reported = F.col("_distances") if measured_to is None else self._distances(measured_to)
-        return labelled.select(*routes.columns, "cluster_no", F.get(reported, "cluster_no").alias("sq_distance"))
+        # ``forall`` keeps this one projection out of the fused stage. On its own it is compiled to a method per
+        # center, whereas a fused method would outgrow what the JVM compiles and run ten times slower.
+        columns = {"_is_complete": F.expr(f"forall(array({', '.join(MEASURES)}), value -> value IS NOT NULL)")}
+        columns["_to_centers"] = self._distances(self.centers)
+        reported = "_to_centers"
+        if measured_to is not None and not np.array_equal(measured_to, self.centers):
+            reported = "_to_others"
+            columns[reported] = self._distances(measured_to)
+        nearest = "if(_is_complete, int(array_position(_to_centers, array_min(_to_centers))) - 1, NULL)"
+        scored = self.scaler.with_scaled_columns(routes).withColumns(columns)
+        results = F.expr(f"{nearest} AS cluster_no"), F.expr(f"get({reported}, {nearest}) AS sq_distance")
+        return scored.select(*routes.columns, *results)
 
     def _distances(self, centers: np.ndarray) -> Column:
         """The squared distances to ``centers`` as an array.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from routeloom.execution import cached, run_together, small_frame, task_count
@@ -45,15 +45,12 @@ def compare_models(
     if not training.n_routes:
         return small_frame(spark, [], _RESULT)
 
-    continuous = [F.get("vector", place) for place, name in enumerate(MEASURES) if name not in _IMPLIED_SHARES]
     # MLlib's seeding follows the partitions, so they are fixed by id to make reruns agree.
     n_tasks = min(task_count(spark), -(-training.n_routes // options.block_rows))
     ordered = routes.repartition(n_tasks, id_column).sortWithinPartitions(id_column)
     vectors = training.scaler.with_vector(model.label(ordered)).select(F.col("cluster_no").alias("kmeans"), "vector")
     with cached(vectors):
-        labelled = vectors.withColumns(
-            {"features": array_to_vector(F.col("vector")), "continuous": array_to_vector(F.array(*continuous))}
-        )
+        labelled = vectors.withColumns(_model_inputs())
         names = ["kmeans"]
         if model.n_clusters > 1:
             settings = {"k": model.n_clusters, "seed": options.seed, "maxIter": MAX_ITERATIONS}
@@ -83,6 +80,14 @@ def normalized_mutual_information(table: np.ndarray) -> float:
     return 2 - 2 * joint / (by_rows + by_columns) if joint else 1.0
 
 
+def _model_inputs() -> dict[str, Column]:
+    # MLlib bisects a cluster by nudging its center in proportion to its length, which fails at the origin.
+    # A constant coordinate moves the scaled routes away from there and changes no distance.
+    off_origin = F.array_append("vector", 1.0)
+    continuous = F.array(*[F.get("vector", i) for i, name in enumerate(MEASURES) if name not in _IMPLIED_SHARES])
+    return {"features": array_to_vector(off_origin), "continuous": array_to_vector(continuous)}
+
+
 def _cross_tabulate(labelled: DataFrame, names: Sequence[str], width: int) -> list[Row]:
     """For each combination of labels, at most k cubed, its routes with their mean and scatter."""
     mean = ", ".join(f"avg(vector[{place}])" for place in range(width))

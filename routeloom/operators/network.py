@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.execution import splittable
+from routeloom.execution import has_crowded_key, splittable
 from routeloom.functions.keys import undirected_pair
 from routeloom.functions.legs import CABIN_CLASSES, in_cabin, is_break, is_own_flight, own_distance
 from routeloom.schemas import COUPON
@@ -38,15 +38,15 @@ def segment_traffic(coupons: DataFrame) -> DataFrame:
 
 def connecting_airports(coupons: DataFrame) -> DataFrame:
     """Split each airport's arrivals into those that end a journey, connect onward, or have no next leg."""
-    position = F.col("seq_num").cast("bigint")
-    arrival = F.struct(F.col("dest").alias("airport"), position.alias("position"), is_break().alias("ends"))
-    departure = F.struct(
-        F.col("origin").alias("airport"), (position - 1).alias("position"), F.lit(None).cast("boolean").alias("ends")
-    )
+    position, ends = F.col("seq_num").cast("bigint"), is_break()
     # An arrival and the departure that follows it fall in the same group, so legs are never paired up.
+    # Arrivals that end a journey need no partner, and share one group per airport.
+    arrival = F.struct(F.when(~ends, F.col("itin_id")), F.when(~ends, position), "dest", ends)
+    departure = F.struct("itin_id", position - 1, "origin", F.lit(None))
+    stop = "struct<itin_id: bigint, position: bigint, airport: string, ends: boolean>"
     stops = (
         _distinct_legs(coupons)
-        .select("itin_id", F.inline(F.array(arrival, departure)))
+        .select(F.inline(F.array(arrival.cast(stop), departure.cast(stop))))
         .where(F.isnotnull("airport"))
         .groupBy("itin_id", "position", "airport")
         .agg(
@@ -87,18 +87,20 @@ def operating_partners(coupons: DataFrame) -> DataFrame:
 def directional_markets(coupons: DataFrame) -> DataFrame:
     """Cut each itinerary at its breaks into one-direction journeys with their airport paths.
 
-    Only itineraries whose legs are numbered 1 to n, each once, have a defined order. The others are
-    removed before any legs are sorted, so a faulty id with millions of rows never reaches the window.
+    Only itineraries whose legs are numbered 1 to n, each once, have a defined order. The others give no rows.
     """
     legs = _distinct_legs(coupons).select("itin_id", "seq_num", "origin", "dest", "distance", is_break().alias("ends"))
-    n_legs = F.count("*")
-    in_sequence = (F.count_distinct("seq_num") == n_legs) & (F.min("seq_num") == 1) & (F.max("seq_num") == n_legs)
-    misnumbered = legs.groupBy("itin_id").agg(in_sequence.alias("in_sequence")).where(~F.col("in_sequence"))
+    if has_crowded_key(coupons, "itin_id"):
+        legs = _without_overfull_itineraries(legs)
 
-    earlier_legs = Window.partitionBy("itin_id").orderBy("seq_num").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("itin_id").orderBy("seq_num")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_trip = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    breaks_before = F.count_if("ends").over(so_far) - F.col("ends").cast("int")
     markets = (
-        splittable(legs.join(splittable(misnumbered), "itin_id", "left_anti"))
-        .withColumn("market_no", (F.count(F.when(F.col("ends"), 1)).over(earlier_legs) + 1).cast("int"))
+        legs.withColumns({"market_no": (breaks_before + 1).cast("int"), "place": F.row_number().over(so_far)})
+        .withColumn("in_sequence", F.bool_and(F.equal_null("seq_num", "place")).over(whole_trip))
+        .where("in_sequence")
         .groupBy("itin_id", "market_no")
         .agg(
             F.sort_array(F.collect_list(F.struct("seq_num", "origin", "dest"))).alias("legs"),
@@ -119,6 +121,12 @@ def directional_markets(coupons: DataFrame) -> DataFrame:
     )
 
 
+def _without_overfull_itineraries(legs: DataFrame) -> DataFrame:
+    """Drop ids with more legs than leg numbers by counting, so that a faulty id is never sorted in one task."""
+    sizes = legs.groupBy("itin_id").agg((F.count("*") > F.count_distinct("seq_num")).alias("is_overfull"))
+    return splittable(legs.join(splittable(sizes.where("is_overfull")), "itin_id", "left_anti"))
+
+
 def _distinct_legs(coupons: DataFrame) -> DataFrame:
     return coupons.select(*COUPON.names).distinct()
 

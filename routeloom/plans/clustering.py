@@ -17,7 +17,6 @@ from routeloom.operators.features import (
     fit_scalers,
     incomplete_routes,
     is_complete,
-    list_features,
     scale_groups,
 )
 from routeloom.operators.filters import MAX_STUDIES
@@ -117,29 +116,21 @@ def cluster_groups(
 ) -> DataFrame:
     """Cluster each group of routes on its own, with its own indicators and scaling, all in one job.
 
-    ``by`` is an integer column, and ``k`` a count or a function from that column to one. Labelled routes,
-    summaries and models are saved with ``by`` as a column. Returns the labelled complete routes, where ``k`` is
-    the number of clusters that the group got.
+    ``by`` is an integer column, and ``k`` a count or a function from that column to one. Labels and models are
+    saved with ``by`` as a column. Returns the labels, where ``k`` is the number of clusters that the group got.
     """
     scalers = checkpoint(fit_scalers(routes, [by]))
     blocks = pack_groups(scale_groups(routes, scalers, by), by, id_column, options.block_rows)
-
-    def save_labels() -> DataFrame:
-        labels = label_groups(blocks, fits).withColumnsRenamed({"group": by, "id": id_column})
-        labelled = write_stage(routes.join(labels, [by, id_column]), layout.result(f"{LABELLED_ROUTES}_by_{by}"))
-        summary = list_features(fit_scalers(labelled, [by, "cluster_no"])).drop("feature_no", "feature_scale")
-        write_stage(summary, layout.result(f"cluster_summary_by_{by}"))
-        return labelled
-
     with cached(blocks.frame):
         fits = fit_groups(blocks, k(F.col("group")) if callable(k) else F.lit(k), options)
-        labelled, *_ = run_together(
+        labels = label_groups(blocks, fits).withColumnsRenamed({"group": by, "id": id_column})
+        saved, *_ = run_together(
             routes.sparkSession,
-            save_labels,
-            lambda: write_stage(group_model_table(fits, scalers, by), layout.result(f"model_by_{by}")),
+            lambda: write_stage(labels, layout.result(f"labels_by_{by}")),
+            lambda: _save_group_models(group_model_table(fits, scalers, by), by, layout),
             lambda: _report_incomplete(routes, [by, id_column], layout),
         )
-    return labelled
+    return saved
 
 
 def cluster_studies(
@@ -153,12 +144,12 @@ def cluster_studies(
         return F.coalesce(F.try_element_at(F.create_map(*counts).cast("map<bigint,int>"), study_id), F.lit(DEFAULT_K))
 
     unusable = studies.join(routes.where(is_complete()).select("study_id").distinct(), "study_id", "left_anti")
-    labelled, _ = run_together(
+    labels, _ = run_together(
         routes.sparkSession,
         lambda: cluster_groups(routes, "study_id", "od_ndir", layout, cluster_count, options),
         lambda: write_stage(unusable, layout.report("studies_without_routes")),
     )
-    return labelled
+    return write_stage(routes.join(labels, ["study_id", "od_ndir"]), layout.result(f"{LABELLED_ROUTES}_by_study_id"))
 
 
 def export_clusters(routes: DataFrame, model: ClusterModel, layout: Layout) -> DataFrame:
@@ -177,6 +168,12 @@ def export_clusters(routes: DataFrame, model: ClusterModel, layout: Layout) -> D
     return saved
 
 
+def _save_group_models(models: DataFrame, by: str, layout: Layout) -> None:
+    saved = write_stage(models, layout.result(f"model_by_{by}"))
+    summary = saved.select(by, "cluster_no", "feature", "n_routes", "cluster_mean")
+    write_stage(summary, layout.result(f"cluster_summary_by_{by}"))
+
+
 def _report_incomplete(routes: DataFrame, ids: Sequence[str], layout: Layout) -> None:
     write_stage(incomplete_routes(routes, *ids), layout.report("incomplete_routes"))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.execution import broadcast_if_small, cached, run_together, splittable
+from routeloom.execution import broadcast_if_small, cached, checkpoint, run_together, splittable
 from routeloom.functions.logic import first_match
 from routeloom.functions.periods import in_periods, is_late
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits
@@ -11,13 +11,13 @@ from routeloom.operators.itineraries import prepare_tickets
 from routeloom.operators.quantiles import exact_median
 from routeloom.operators.routes import ROUTE, add_tallies, attach_medians, features_from_tallies, tally_tickets
 from routeloom.operators.screening import latest_versions
-from routeloom.schemas import COUPON, INT, PREPARED_TICKET, ROUTE_TABLE, SURVEY_PERIOD, TABLES, TICKET, schema_of
+from routeloom.schemas import INT, PREPARED_TICKET, ROUTE_TABLE, SURVEY_PERIOD, TABLES, TICKET, schema_of
 from routeloom.sources.stages import read_stage, replace_periods
 from routeloom.sources.storage import Layout, exists
 from routeloom.sources.tables import list_periods
 from routeloom.sources.upserts import KeyedTable, MergedTable
 
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_IDS = 4_000_000
 
 
 def prepared_ticket_table(spark: SparkSession, layout: Layout) -> KeyedTable:
@@ -29,21 +29,22 @@ def rebuild_itineraries(
     table: KeyedTable,
     tickets: DataFrame,
     coupons: DataFrame,
-    touched: DataFrame,
+    ids: DataFrame,
     limits: FareLimits = DEFAULT_LIMITS,
     version: int | None = None,
 ) -> None:
-    """Prepare the itineraries in ``touched`` again from all their raw rows, and insert, replace or delete them."""
-    with cached(touched.select("itin_id").distinct()) as ids:
-        # Ids grow with time, so their range lets the scan skip most older files.
-        in_range = F.col("itin_id").between(*ids.agg(F.min("itin_id"), F.max("itin_id")).first())
-        wanted = broadcast_if_small(ids, MAX_BROADCAST_IDS)
+    """Prepare some itineraries again from all their raw rows, and insert, replace or delete them.
 
-        def restrict(rows: DataFrame) -> DataFrame:
-            return splittable(rows.where(in_range).join(wanted, "itin_id", "left_semi"))
-
-        with cached(restrict(coupons.select(*COUPON.names))) as legs:
-            table.replace(ids, prepare_tickets(restrict(tickets), legs, limits), version)
+    ``ids`` holds each ``itin_id`` once. It is read several times, so cache or checkpoint it.
+    """
+    n_ids, lowest, highest = ids.agg(F.count("*"), F.min("itin_id"), F.max("itin_id")).first()
+    # Ids grow with time, so their range lets the scans skip most older files.
+    raw = [rows.where(F.col("itin_id").between(lowest, highest)) for rows in (tickets, coupons)]
+    if n_ids <= MAX_BROADCAST_IDS:
+        rebuilt = prepare_tickets(*[rows.join(F.broadcast(ids), "itin_id", "left_semi") for rows in raw], limits)
+    else:
+        rebuilt = splittable(prepare_tickets(*raw, limits)).join(splittable(ids), "itin_id", "left_semi")
+    table.replace(ids, rebuilt, version)
 
 
 def merge_late_rows(
@@ -57,9 +58,9 @@ def merge_late_rows(
     if not table.exists():
         table.insert(prepare_tickets(tickets.where(~late), coupons.where(~late), limits))
     touched = tickets.where(late).select("itin_id").union(coupons.where(late).select("itin_id"))
-    before = table.read()
-    rebuild_itineraries(table, tickets, coupons, touched, limits)
-    return _describe_changes(touched, before, table.read())
+    ids, before = checkpoint(touched.distinct()), table.read()
+    rebuild_itineraries(table, tickets, coupons, ids, limits)
+    return _describe_changes(ids, before, table.read())
 
 
 def current_ticket_table(spark: SparkSession, layout: Layout) -> MergedTable:
@@ -117,12 +118,12 @@ def describe_route_changes(routes: DataFrame, added: DataFrame) -> DataFrame:
     return counted.withColumn("outcome", first_match(outcomes, "updated"))
 
 
-def _describe_changes(touched: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    ids = touched.distinct()
+def _describe_changes(ids: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     rows = after.select("itin_id", F.lit(True).alias("is_after"), "itin_fare", "tk_op_share").unionByName(
         before.select("itin_id", F.lit(False).alias("is_after")), allowMissingColumns=True
     )
-    rows = rows.join(splittable(ids), "itin_id", "left_semi").unionByName(ids, allowMissingColumns=True)
+    rows = rows.join(broadcast_if_small(ids, MAX_BROADCAST_IDS), "itin_id", "left_semi")
+    rows = rows.unionByName(ids, allowMissingColumns=True)
     n_before, n_after = F.count_if(~F.col("is_after")), F.count_if("is_after")
     outcomes = {"absent": n_before + n_after == 0, "inserted": n_before == 0, "deleted": n_after == 0}
     return rows.groupBy("itin_id").agg(

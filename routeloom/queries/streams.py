@@ -6,6 +6,7 @@ to the functions in :mod:`routeloom.streaming`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routeloom.execution import run_together
 from routeloom.plans.landing import summarize_landing
 from routeloom.plans.updates import prepared_ticket_table
 from routeloom.sources.models import model_from_table
@@ -32,7 +33,9 @@ def stream_screen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prepare_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the prepared tickets current while tickets and legs arrive separately. Returns that table."""
     layout = Layout(scratch_folder(spark))
-    tickets, coupons = replay_table(spark, data_dir, "tickets"), replay_table(spark, data_dir, "coupons")
+    tickets, coupons = run_together(
+        spark, lambda: replay_table(spark, data_dir, "tickets"), lambda: replay_table(spark, data_dir, "coupons")
+    )
     arrivals.start_ticket_preparation(tickets, coupons, layout).awaitTermination()
     return prepared_ticket_table(spark, layout).read()
 

@@ -36,11 +36,11 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, Ru
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the zip files of a folder, taking kind and quarter from their names.
+    """Read the zip files under a folder, taking kind and quarter from their names.
 
     Files whose names tell no kind and quarter belong to something else and are not read.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    files = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True).load(folder)
     name = F.col("_metadata.file_name")
     return files.where(name.rlike(_FILE_NAME)).select(
         name.alias("archive_name"),

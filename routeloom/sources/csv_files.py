@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import NumericType, StructType
 
 from routeloom.execution import broadcast_if_small
-from routeloom.functions.csv_text import parse_value, split_fields, unquote
+from routeloom.functions.csv_text import are_plain_numbers, convert, overflowed, split_fields
 from routeloom.functions.logic import any_of, first_match
 from routeloom.schemas import CSV_HEADERS
 
@@ -70,7 +70,7 @@ def locate_fields(
 ) -> DataFrame:
     """Add the header's ``n_fields`` and the ``positions`` of the wanted columns, null if one is absent."""
     wanted = F.lit([headers.get(name, name) for name in schema.names])
-    named = _evaluate_once(rows, names=F.transform(split_fields(F.col(header_column)), unquote))
+    named = _evaluate_once(rows, names=split_fields(F.col(header_column)))
     positions = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     complete = F.when(~F.array_contains(positions, -1), positions)
     return _evaluate_once(named, n_fields=F.size("names"), positions=complete).drop("names")
@@ -79,22 +79,24 @@ def locate_fields(
 def parse_located(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse ``line_text`` by the layout from :func:`locate_fields`, adding typed columns and ``reason``."""
     carried = [name for name in lines.columns if name not in ("n_fields", "positions")]
-    texts = {name: f"{name}_text" for name in schema.names}
-
-    rows = _evaluate_once(lines, fields=split_fields(F.col("line_text")))
-    rows = rows.withColumns({text: F.get("fields", F.get("positions", i)) for i, text in enumerate(texts.values())})
-    rows = rows.withColumns({text: unquote(F.col(text)) for text in texts.values()})
-    rows = rows.withColumns({field.name: parse_value(F.col(texts[field.name]), field.dataType) for field in schema})
-
-    numbers = [field.name for field in schema if not isinstance(field.dataType, StringType)]
+    text_of = {name: f"{name}_text" for name in schema.names}
+    numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
+
+    rows = _evaluate_once(lines, fields=split_fields(F.col("line_text"))).selectExpr(
+        *carried,
+        "positions IS NULL AS lacks_header",
+        "size(fields) != n_fields AS is_ragged",
+        *[f"coalesce(get(fields, get(positions, {i})), '') AS `{text}`" for i, text in enumerate(text_of.values())],
+    )
+    rows = rows.withColumns({field.name: convert(text_of[field.name], field.dataType) for field in schema})
+    are_plain = are_plain_numbers({text_of[field.name]: field.dataType for field in numbers})
     failures = {
-        "header": F.isnull("positions"),
-        "field_count": F.size("fields") != F.col("n_fields"),
-        "number": any_of(F.isnotnull(texts[name]) & F.isnull(name) for name in numbers),
-        "no_id": F.isnull("itin_id") if "itin_id" in texts else F.lit(False),
+        "header": F.col("lacks_header"),
+        "field_count": F.col("is_ragged"),
+        "number": ~are_plain | any_of(overflowed(text_of[field.name], field.name, field.dataType) for field in numbers),
+        "no_id": F.isnull("itin_id") if "itin_id" in text_of else F.lit(False),
     }
-    parsed = F.struct(*schema.names, first_match(failures).alias("reason"))
-    return rows.select(*carried, F.inline(F.array(parsed)))
+    return _evaluate_once(rows, reason=first_match(failures)).select(*carried, *schema.names, "reason")
 
 
 def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -23,10 +23,10 @@ MAX_MODEL_ROWS = 1_000_000
 
 def model_table(spark: SparkSession, model: ClusterModel) -> DataFrame:
     """The rows that store ``model``."""
-    scaler = model.scaler
-    sizes = [None] * model.n_clusters if model.sizes is None else model.sizes.tolist()
+    k, scaler = model.n_clusters, model.scaler
+    sizes = [None] * k if model.sizes is None else model.sizes.tolist()
     rows = [
-        (model.n_clusters, cluster, feature, center[i], scaler.means[i], scaler.scales[i], i, sizes[cluster], model.cost)
+        (k, cluster, feature, center[i], scaler.means[i], scaler.scales[i], i, sizes[cluster], model.cost)
         for cluster, center in enumerate(model.centers.tolist())
         for i, feature in enumerate(scaler.features)
     ]
@@ -34,20 +34,21 @@ def model_table(spark: SparkSession, model: ClusterModel) -> DataFrame:
 
 
 def group_model_table(fits: DataFrame, scalers: DataFrame, by: str) -> DataFrame:
-    """The rows that store one model per group. Any one group's rows load like a single model."""
-    clusters = fits.select(
-        F.col("group").alias(by),
-        F.size("centers").alias("k"),
-        "sizes",
+    """The rows that store one model per group. Any one group's rows load like a single model.
+
+    They double as the cluster summary: ``cluster_mean`` is the unscaled mean of the feature in the cluster.
+    """
+    clusters = fits.selectExpr(
+        f"`group` AS {by}",
+        "size(centers) AS k",
         "cost",
-        F.posexplode("centers").alias("cluster_no", "center"),
+        "posexplode(arrays_zip(centers, means, sizes)) AS (cluster_no, fit)",
     )
     return (
         clusters.join(scalers.select(by, "scaling"), by)
-        .select("*", F.posexplode("scaling").alias("feature_no", "entry"))
-        .withColumns({"center": F.get("center", "feature_no"), "n_routes": F.get("sizes", "cluster_no")})
-        .select("*", "entry.*")
-        .select(by, *MODEL.names)
+        .selectExpr("*", "posexplode(scaling) AS (feature_no, entry)")
+        .selectExpr("*", "entry.*", "fit.centers[feature_no] AS center", "fit.sizes AS n_routes")
+        .selectExpr(by, *MODEL.names, "fit.means[feature_no] * feature_scale + feature_mean AS cluster_mean")
     )
 
 

@@ -92,7 +92,7 @@ class KeyedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Delete the stored rows of ``keys`` and add ``rows``, as one change."""
-        tombstones = keys.select(*self._keys, F.lit(True).alias("is_tombstone"))
+        tombstones = keys.select(*self._keys, F.lit(True).alias("is_tombstone")).where(F.lit(self.exists()))
         added = rows.withColumn("is_tombstone", F.lit(False))
         self._changes.apply(added.unionByName(tombstones, allowMissingColumns=True), version)
 

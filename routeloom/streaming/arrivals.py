@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructType
 
+from routeloom.execution import cached
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits, passes_screening
 from routeloom.operators.checks import daily_delivery_counts
 from routeloom.operators.screening import SCREENED_COLUMNS, screen_tickets
@@ -59,15 +60,16 @@ def start_ticket_preparation(
     history table, and the itineraries that it touches are prepared again from there.
     """
     history_path = layout.raw("arrivals")
-    screened = tickets.where(passes_screening(limits)).select(*TICKET.names, F.lit("ticket").alias("kind"))
-    legs = coupons.select(*COUPON.names, F.lit("coupon").alias("kind"))
+    screened = tickets.where(passes_screening(limits)).select(*TICKET.names, F.lit(True).alias("is_ticket"))
+    legs = coupons.select(*COUPON.names, F.lit(False).alias("is_ticket")).drop("mkt_id", "rp_carrier")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = write_stage(batch, f"{history_path}/batch={batch_id}", ["kind"])
+        arrived = write_stage(batch, f"{history_path}/batch={batch_id}")
         history = read_stage(spark, history_path, batch.schema)
-        known = [history.where(F.col("kind") == kind) for kind in ("ticket", "coupon")]
-        rebuild_itineraries(prepared_ticket_table(spark, layout), *known, arrived, limits, batch_id)
+        known = history.where("is_ticket"), history.where("NOT is_ticket")
+        with cached(arrived.select("itin_id").distinct()) as ids:
+            rebuild_itineraries(prepared_ticket_table(spark, layout), *known, ids, limits, batch_id)
 
     arrivals = screened.unionByName(legs, allowMissingColumns=True)
     return start(arrivals.writeStream.foreachBatch(merge), layout, "ticket_preparation", interval)
