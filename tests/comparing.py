@@ -39,6 +39,15 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def records(result: DataFrame) -> list[dict]:
+    return [row.asDict() for row in result.collect()]
+
+
+def values(result: DataFrame, column: str) -> list:
+    """The sorted values of one column."""
+    return sorted(row[0] for row in result.select(column).collect())
+
+
 def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, int | float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
