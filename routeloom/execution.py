@@ -4,10 +4,11 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _ALL_PARTITIONS = 2**31 - 1
 _SAMPLED_ROWS_PER_KEY = 50
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 def splittable(rows: DataFrame) -> DataFrame:
@@ -28,6 +30,15 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ALL_PARTITIONS)
 
 
+def compiled_apart(array: Column) -> Column:
+    """Keep an array of many long expressions out of the fused stage, and leave its value as it is.
+
+    Fused, they would form one method too large for the JVM to compile, which then runs ten times slower. Spark does
+    not fuse a projection that holds a lambda, and gives each element of the array a method of its own.
+    """
+    return F.when(F.expr("forall(array(true), always -> always)"), array)
+
+
 def has_crowded_key(rows: DataFrame, key: str, crowded_rows: int = 100_000) -> bool:
     """Whether a sample suggests that one value of ``key`` has about ``crowded_rows`` rows or more.
 
@@ -56,9 +67,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give compute-heavy work, which Spark would otherwise size by its few bytes."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, n_rows: int, min_rows: int = 1000) -> int:
+    """How many tasks to give compute-heavy work on ``n_rows``, which Spark would size by their few bytes.
+
+    All cores are used as far as each gets ``min_rows``, and tasks multiply beyond that to stay short.
+    """
+    one_per_core = min(spark.sparkContext.defaultParallelism, ceil(n_rows / min_rows))
+    return max(1, one_per_core, ceil(n_rows / _MAX_ROWS_PER_TASK))
 
 
 def shared_folder(spark: SparkSession) -> str:

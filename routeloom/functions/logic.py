@@ -16,6 +16,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def has_values(*columns: str) -> Column:
+    """Whether none of ``columns`` is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """Add from left to right. The sum is null if any term is."""
     return reduce(operator.add, terms)

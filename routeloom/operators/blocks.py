@@ -49,14 +49,14 @@ class Blocks(NamedTuple):
 
 def pack_population(vectors: DataFrame, id_column: str, n_rows: int, block_rows: int = BLOCK_ROWS) -> Blocks:
     """Pack all ``n_rows`` rows with a ``vector`` as the single group 0."""
-    n_tasks = min(task_count(vectors.sparkSession), max(1, -(-n_rows // block_rows)))
+    n_tasks = task_count(vectors.sparkSession, n_rows, block_rows)
     return _pack(vectors, F.lit(0), id_column, F.lit(n_rows), block_rows, n_tasks)
 
 
-def pack_groups(vectors: DataFrame, group_column: str, id_column: str, block_rows: int = BLOCK_ROWS) -> Blocks:
-    """Pack rows with a ``vector`` and their group's size ``n_routes``, group by group."""
-    n_tasks = task_count(vectors.sparkSession)
-    return _pack(vectors, F.col(group_column), id_column, F.col("n_routes"), block_rows, n_tasks)
+def pack_groups(vectors: DataFrame, by: str, id_column: str, n_rows: int, block_rows: int = BLOCK_ROWS) -> Blocks:
+    """Pack ``n_rows`` rows group by group. Each has a ``vector`` and its group's size ``n_routes``."""
+    n_tasks = task_count(vectors.sparkSession, n_rows)
+    return _pack(vectors, F.col(by), id_column, F.col("n_routes"), block_rows, n_tasks)
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.execution import small_frame
+from routeloom.functions.logic import first_match
 from routeloom.operators.blocks import add_up_batches, as_matrix
 from routeloom.operators.features import (
     Scaler,
     fit_scaler,
+    fit_scalers,
     indicator_column,
     is_complete,
+    list_features,
     sql_number,
     with_carrier_indicators,
 )
@@ -112,6 +115,25 @@ def cluster_migration(itineraries: DataFrame, model: ClusterModel) -> DataFrame:
     )
 
 
+def feature_drift(routes: DataFrame, model: ClusterModel) -> DataFrame:
+    """Compare each feature's mean over the complete routes with the model's, to tell when to fit again.
+
+    ``shift`` is in the model's standard deviations. ``status`` is ``new`` for a carrier that the model cannot
+    see, ``gone`` for a feature that no route has any more, and otherwise ``known``.
+    """
+    scaler, schema = model.scaler, schema_of(feature=TEXT, model_mean=DOUBLE, model_scale=DOUBLE)
+    stored = small_frame(routes.sparkSession, zip(scaler.features, scaler.means, scaler.scales, strict=True), schema)
+    status = first_match({"new": F.isnull("model_mean"), "gone": F.isnull("feature_mean")}, "known")
+    current_mean = F.coalesce("feature_mean", F.lit(0.0))
+    return stored.join(list_features(fit_scalers(routes)), "feature", "full").select(
+        "feature",
+        status.alias("status"),
+        "model_mean",
+        current_mean.alias("current_mean"),
+        ((current_mean - F.col("model_mean")) / F.col("model_scale")).alias("shift"),
+    )
+
+
 def feature_correlations(routes: DataFrame) -> DataFrame:
     """The Pearson correlation of every two measures over the complete routes, null if one is constant."""
     scaler, n_routes = fit_scaler(routes)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.execution import collect_bounded, splittable
-from routeloom.functions.logic import list_matches
+from routeloom.functions.logic import has_values, list_matches
 from routeloom.schemas import MEASURES
 
 CARRIER_PREFIX = "carrier_"
@@ -24,7 +24,7 @@ MAX_FEATURES = 5_000
 
 def is_complete() -> Column:
     """Whether a route has all its measures, and so can be clustered."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in MEASURES))
+    return has_values(*MEASURES)
 
 
 def incomplete_routes(routes: DataFrame, *ids: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.execution import collect_bounded
-from routeloom.functions.logic import all_matches, all_of, any_of
+from routeloom.execution import collect_bounded, compiled_apart
+from routeloom.functions.logic import all_of, any_of
 
 log = logging.getLogger(__name__)
 
@@ -107,8 +107,10 @@ def tag_studies(itineraries: DataFrame, filters: Mapping[int, TicketFilter]) ->
     """
     scans = []
     for studies in batched(sorted(filters.items()), STUDIES_PER_SCAN):
-        matches = all_matches({study_id: options.condition() for study_id, options in studies})
-        scans.append(itineraries.withColumn("study_id", F.explode(matches.cast("array<bigint>"))))
+        matches = F.array(*[F.when(options.condition(), study_id).cast("bigint") for study_id, options in studies])
+        tagged = itineraries.withColumn("matches", compiled_apart(matches))
+        tagged = tagged.select(*itineraries.columns, F.explode_outer("matches").alias("study_id"))
+        scans.append(tagged.where(F.isnotnull("study_id")))
     if not scans:
         return itineraries.withColumn("study_id", F.lit(None).cast("bigint")).limit(0)
     return reduce(DataFrame.unionByName, scans)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType
 
-from routeloom.execution import checkpoint, small_frame, task_count
+from routeloom.execution import checkpoint, small_frame
 from routeloom.functions import geometry
 from routeloom.operators.blocks import BLOCK_ROWS, Block, Blocks, unpack
 from routeloom.schemas import DOUBLE, INT, LONG, schema_of
@@ -58,6 +58,9 @@ class KMeansOptions:
 
 DEFAULT_OPTIONS = KMeansOptions()
 
+# With many groups the groups provide the parallelism, so it pays to fit as many as possible in one block.
+GROUP_OPTIONS = KMeansOptions(block_rows=5 * BLOCK_ROWS)
+
 
 @dataclass
 class Fit:
@@ -127,11 +130,11 @@ def fit_population(
     return fits
 
 
-def fit_groups(blocks: Blocks, k: Column, options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
+def fit_groups(blocks: Blocks, k: Column, options: KMeansOptions = GROUP_OPTIONS) -> DataFrame:
     """Fit one model per group, as a row with the fields of :class:`Fit`. ``k`` may depend on ``group``."""
     spark = blocks.frame.sparkSession
     work = _draw_samples(blocks, options).withColumns({"k": k, "columns": F.lit(None).cast(_FIT["columns"].dataType)})
-    started = checkpoint(_fit_samples(work.repartition(task_count(spark), "group"), options))
+    started = checkpoint(_fit_samples(work.repartition(blocks.n_tasks, "group"), options))
     finished = started.where(F.col("n_blocks") == 1)
     unfinished = started.where(F.col("n_blocks") > 1).hint("rebalance")
     for rows in batched(unfinished.toLocalIterator(), MODELS_PER_PASS):

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.operators.features import Scaler, sql_number
-from routeloom.schemas import MEASURES
+from routeloom.execution import compiled_apart
+from routeloom.operators.features import Scaler, is_complete, sql_number
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,18 +34,14 @@ class ClusterModel:
         """
         if not self.n_clusters:
             return routes.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS sq_distance")
-        # ``forall`` keeps this one projection out of the fused stage. On its own it is compiled to a method per
-        # center, whereas a fused method would outgrow what the JVM compiles and run ten times slower.
-        columns = {"_is_complete": F.expr(f"forall(array({', '.join(MEASURES)}), value -> value IS NOT NULL)")}
-        columns["_to_centers"] = self._distances(self.centers)
-        reported = "_to_centers"
-        if measured_to is not None and not np.array_equal(measured_to, self.centers):
-            reported = "_to_others"
-            columns[reported] = self._distances(measured_to)
-        nearest = "if(_is_complete, int(array_position(_to_centers, array_min(_to_centers))) - 1, NULL)"
-        scored = self.scaler.with_scaled_columns(routes).withColumns(columns)
-        results = F.expr(f"{nearest} AS cluster_no"), F.expr(f"get({reported}, {nearest}) AS sq_distance")
-        return scored.select(*routes.columns, *results)
+        is_own = measured_to is None or np.array_equal(measured_to, self.centers)
+        reported = "_to_centers" if is_own else "_to_others"
+        distances = {"_to_centers": self._distances(self.centers)}
+        if not is_own:
+            distances[reported] = self._distances(measured_to)
+        nearest = F.when(is_complete(), F.expr("int(array_position(_to_centers, array_min(_to_centers))) - 1"))
+        results = nearest.alias("cluster_no"), F.get(reported, nearest).alias("sq_distance")
+        return self.scaler.with_scaled_columns(routes).withColumns(distances).select(*routes.columns, *results)
 
     def _distances(self, centers: np.ndarray) -> Column:
         """The squared distances to ``centers`` as an array.
@@ -64,4 +60,4 @@ class ClusterModel:
             terms = [f"pow({name} - {sql_number(value)}, 2D)" for name, value in offsets]
             return " + ".join([*terms, f"get(array({by_carrier}), _carrier_no)"])
 
-        return F.expr(f"array({', '.join(map(distance_sql, centers))})")
+        return compiled_apart(F.expr(f"array({', '.join(map(distance_sql, centers))})"))

@@ -46,7 +46,7 @@ def compare_models(
         return small_frame(spark, [], _RESULT)
 
     # MLlib's seeding follows the partitions, so they are fixed by id to make reruns agree.
-    n_tasks = min(task_count(spark), -(-training.n_routes // options.block_rows))
+    n_tasks = task_count(spark, training.n_routes)
     ordered = routes.repartition(n_tasks, id_column).sortWithinPartitions(id_column)
     vectors = training.scaler.with_vector(model.label(ordered)).select(F.col("cluster_no").alias("kmeans"), "vector")
     with cached(vectors):

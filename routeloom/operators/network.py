@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from routeloom.execution import has_crowded_key, splittable
 from routeloom.functions.keys import undirected_pair
 from routeloom.functions.legs import CABIN_CLASSES, in_cabin, is_break, is_own_flight, own_distance
+from routeloom.functions.logic import has_values
 from routeloom.schemas import COUPON
 
 UNKNOWN_AIRPORT = "?"
@@ -14,7 +15,7 @@ UNKNOWN_AIRPORT = "?"
 def segment_traffic(coupons: DataFrame) -> DataFrame:
     """Measure the traffic on every directed airport pair, and how much of it the selling carrier flies."""
     segment = ["origin", "dest"]
-    legs = coupons.dropna(subset=segment)
+    legs = coupons.where(has_values(*segment))
     traffic = legs.groupBy(*segment).agg(
         F.count("*").alias("n_legs"),
         F.count_distinct("op_carrier").alias("n_operators"),

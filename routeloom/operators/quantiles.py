@@ -29,7 +29,7 @@ def exact_quantiles(
         *keys,
         F.col(column).alias("value"),
         (F.col(weight) if weight else F.lit(1)).alias("n"),
-        F.floor(F.asinh(F.col(column) / LINEAR_RANGE) * BANDS_PER_E_FOLD).alias("band"),
+        _band(F.col(column)).alias("band"),
     )
     positions = {name: (F.col("total") - 1) * share for name, share in quantiles.items()}
 
@@ -37,8 +37,9 @@ def exact_quantiles(
     bands = _bands_holding(values, keys, list(positions.values())).select(
         *[F.col(name).alias(f"wanted_{name}") for name in joined_on], "skipped", "total"
     )
+    same_band = all_of(F.equal_null(name, f"wanted_{name}") for name in joined_on)
     ranked = (
-        values.join(bands, all_of(F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in joined_on))
+        values.join(bands.hint("shuffle_hash"), same_band)
         .groupBy(*keys, "value")
         .agg(F.sum("n").alias("n"), F.max("skipped").alias("skipped"), F.max("total").alias("total"))
         .withColumn("before", F.col("skipped") + _count_before(keys, "value"))
@@ -51,6 +52,11 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, weight: str
     return exact_quantiles(rows, keys, column, {column: 0.5}, weight)
 
 
+def _band(value: Column) -> Column:
+    """A band number that never falls as the value rises."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value) / LINEAR_RANGE) * BANDS_PER_E_FOLD)
+
+
 def _bands_holding(values: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
     """The bands around each position, with the number of smaller values in bands that are skipped."""
     holds_a_position = any_of(

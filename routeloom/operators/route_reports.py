@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.functions.logic import first_match
+from routeloom.functions.logic import first_match, has_values
 from routeloom.functions.tickets import cabin_name, stop_classes
 from routeloom.operators.quantiles import exact_quantiles
 from routeloom.operators.routes import FEATURE_COLUMNS, route_features
@@ -63,7 +63,7 @@ def approx_median_fares(itineraries: DataFrame, rank_error: float = 0.001) -> Da
     """Estimate each route's median fare per mile in one pass, to within ``rank_error`` of its tickets."""
     median = F.percentile_approx("fare_per_mile", 0.5, round(1 / rank_error))
     return (
-        itineraries.dropna(subset=["od_ndir", "fare_per_mile"])
+        itineraries.where(has_values("od_ndir", "fare_per_mile"))
         .groupBy("od_ndir")
         .agg(F.count("*").alias("n_fares"), median.alias("median_fare_per_mile"))
     )

@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.functions.logic import has_values
 from routeloom.functions.tickets import STOP_CLASSES, stop_classes
 from routeloom.operators.quantiles import exact_median
 from routeloom.schemas import CABIN_FLAGS, ROUTE_TABLE
@@ -28,7 +29,7 @@ _TALLIES = ("n_tickets", *[f"n_{name}" for name in _CLASSES + _AVERAGED], *[f"su
 
 def route_features(itineraries: DataFrame, keys: Sequence[str] = ROUTE, rule: CarrierRule = "most") -> DataFrame:
     """One row per non-null key with its cabin mix, stop mix, leading carrier, median fare and averages."""
-    keyed = itineraries.dropna(subset=list(keys))
+    keyed = itineraries.where(has_values(*keys))
     features = features_from_tallies(tally_tickets(keyed, keys), keys, rule)
     return attach_medians(features, exact_median(keyed, keys, "fare_per_mile"), keys)
 
@@ -37,7 +38,7 @@ def tally_tickets(itineraries: DataFrame, keys: Sequence[str] = ROUTE) -> DataFr
     """Count and sum prepared tickets per non-null key and reporting carrier."""
     classes = {cabin: F.col(flag) for cabin, flag in CABIN_FLAGS.items()} | stop_classes()
     return (
-        itineraries.dropna(subset=list(keys))
+        itineraries.where(has_values(*keys))
         .groupBy(*keys, "rp_carrier")
         .agg(
             F.count("*").alias("n_tickets"),

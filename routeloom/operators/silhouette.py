@@ -19,7 +19,11 @@ from routeloom.operators.blocks import add_up_batches, as_matrix, as_vectors
 from routeloom.schemas import DOUBLE, INT, LONG, schema_of
 
 ALL_CLUSTERS = -1
+
+# A row is sent to one tile per block of its group. Once a group has enough blocks to keep many cores busy,
+# its blocks therefore grow rather than multiply, up to this factor.
 TILE_ROWS = 4096
+MAX_TILE_GROWTH = 16
 
 # An estimate starts with this many probes per cluster, and ends once so many standard errors fit its tolerance.
 FIRST_PROBES = 1000
@@ -38,11 +42,10 @@ def silhouette_samples(
     """
     keys = [by] if by else []
     rows = rows.select(id_column, *keys, "cluster_no", "vector")
-    if by:
-        sized = rows.join(splittable(rows.groupBy(by).count()), by)
-    else:
-        sized = rows.withColumn("count", F.lit(rows.count()))
-    n_blocks = F.ceil(F.col("count") / tile_rows)
+    n_rows = rows.count()
+    sized = rows.join(splittable(rows.groupBy(by).count()), by) if by else rows.withColumn("count", F.lit(n_rows))
+    smallest_blocks = F.col("count") / tile_rows
+    n_blocks = F.ceil(F.greatest(F.least(smallest_blocks, F.lit(MAX_TILE_GROWTH)), smallest_blocks / MAX_TILE_GROWTH))
     tile = [*keys, "low_block", "high_block"]
     identity = [id_column, *keys, "cluster_no"]
 
@@ -67,7 +70,7 @@ def silhouette_samples(
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
         .drop("count", "partner")
-        .repartition(task_count(rows.sparkSession), *tile)
+        .repartition(task_count(rows.sparkSession, n_rows * MAX_TILE_GROWTH), *tile)
         .groupBy(*tile)
         .applyInArrow(sum_tile, schema)
         .groupBy(*identity)
@@ -103,7 +106,8 @@ def estimate_silhouette(
     """
     spark = rows.sparkSession
     draw = F.pmod(F.xxhash64(id_column), F.lit(1 << 53)) / (1 << 53)
-    with cached(rows.select(draw.alias("draw"), "cluster_no", "vector").repartition(task_count(spark), "draw")) as pool:
+    pool = rows.select(draw.alias("draw"), "cluster_no", "vector").repartition(task_count(spark, rows.count()), "draw")
+    with cached(pool):
         sizes = np.zeros(k)
         for cluster, size in pool.groupBy("cluster_no").count().collect():
             sizes[cluster] = size

@@ -8,7 +8,7 @@ from routeloom.operators.features import leading_carrier_codes, with_carrier_ind
 from routeloom.operators.filters import TicketFilter, filter_itineraries, study_filters, tag_studies
 from routeloom.operators.routes import CarrierRule, route_features
 from routeloom.schemas import ROUTE_TABLE
-from routeloom.sources.stages import mark_finished, read_stage, write_stage
+from routeloom.sources.stages import mark_finished, read_stage, write_csv_stage, write_stage
 from routeloom.sources.storage import Layout
 
 FILTERED_STAGE = "filtered_tickets"
@@ -43,6 +43,12 @@ def read_routes(spark: SparkSession, layout: Layout) -> DataFrame:
     return read_stage(spark, layout.stage(ROUTE_STAGE), ROUTE_TABLE)
 
 
+def export_routes(routes: DataFrame, layout: Layout) -> DataFrame:
+    """Publish each route's model features as CSV, and return them as loaded again."""
+    features = with_carrier_indicators(routes, leading_carrier_codes(routes)).drop("n_tickets", "top_carrier")
+    return write_csv_stage(features, layout.stage("route_features_csv"))
+
+
 def filter_and_aggregate(
     itineraries: DataFrame, options: TicketFilter, layout: Layout, rule: CarrierRule = "most"
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from routeloom.operators.features import (
     scale_groups,
 )
 from routeloom.operators.filters import MAX_STUDIES
-from routeloom.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions, fit_groups, label_groups
+from routeloom.operators.kmeans import DEFAULT_OPTIONS, GROUP_OPTIONS, KMeansOptions, fit_groups, label_groups
 from routeloom.operators.model import ClusterModel
 from routeloom.operators.silhouette import silhouette_samples, silhouette_summary
 from routeloom.operators.training import CANDIDATE_KS, DEFAULT_K, choose_k, train
@@ -112,7 +112,7 @@ def cluster_groups(
     id_column: str,
     layout: Layout,
     k: int | Callable[[Column], Column] = DEFAULT_K,
-    options: KMeansOptions = DEFAULT_OPTIONS,
+    options: KMeansOptions = GROUP_OPTIONS,
 ) -> DataFrame:
     """Cluster each group of routes on its own, with its own indicators and scaling, all in one job.
 
@@ -120,7 +120,8 @@ def cluster_groups(
     saved with ``by`` as a column. Returns the labels, where ``k`` is the number of clusters that the group got.
     """
     scalers = checkpoint(fit_scalers(routes, [by]))
-    blocks = pack_groups(scale_groups(routes, scalers, by), by, id_column, options.block_rows)
+    n_routes = scalers.agg(F.sum("n_routes")).first()[0] or 0
+    blocks = pack_groups(scale_groups(routes, scalers, by), by, id_column, n_routes, options.block_rows)
     with cached(blocks.frame):
         fits = fit_groups(blocks, k(F.col("group")) if callable(k) else F.lit(k), options)
         labels = label_groups(blocks, fits).withColumnsRenamed({"group": by, "id": id_column})
@@ -134,7 +135,7 @@ def cluster_groups(
 
 
 def cluster_studies(
-    routes: DataFrame, studies: DataFrame, layout: Layout, options: KMeansOptions = DEFAULT_OPTIONS
+    routes: DataFrame, studies: DataFrame, layout: Layout, options: KMeansOptions = GROUP_OPTIONS
 ) -> DataFrame:
     """Cluster the routes of every study with its own cluster count, and report studies that have none to use."""
     chosen = studies.where(F.col("n_clusters") > 0).select("study_id", "n_clusters")

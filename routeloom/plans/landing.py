@@ -34,24 +34,20 @@ def land_archives(archives: DataFrame, layout: Layout, save: Callable[[DataFrame
     Good lines of accepted archives go to the raw tables and their bad lines to quarantine. A rejected
     archive is quarantined whole, with its status.
     """
-    with (
-        cached(unpack_archives(archives, "ticket")) as tickets,
-        cached(unpack_archives(archives, "coupon")) as coupons,
-        cached(judge_archives(archives, tickets, coupons)) as verdicts,
-    ):
+    with cached(unpack_archives(archives)) as lines, cached(judge_archives(lines)) as verdicts:
         rejected = verdicts.where(F.col("status") != "ok").select("archive_name", "status")
         rejected = broadcast_if_small(rejected, MAX_BROADCAST_ARCHIVES)
+        accepted = lines.where("is_data").join(rejected, "archive_name", "left_anti")
+        good, bad = accepted.where(F.isnull("reason")), accepted.where(F.isnotnull("reason"))
         outputs = {
+            layout.raw(f"{kind}s"): good.where(F.col("kind") == kind).select(*schema.names, *FILE_PERIOD)
+            for kind, schema in CSV_SCHEMAS.items()
+        }
+        outputs |= {
             layout.report("archive_verdicts"): verdicts,
             layout.quarantine("archives"): archives.join(rejected, "archive_name"),
+            layout.quarantine("archive_lines"): bad.select(*ARCHIVE_COLUMNS, "line_no", "reason", "line_text"),
         }
-        bad_lines = []
-        for kind, lines in (("ticket", tickets), ("coupon", coupons)):
-            accepted = lines.where("is_data").join(rejected, "archive_name", "left_anti")
-            good, bad = accepted.where(F.isnull("reason")), accepted.where(F.isnotnull("reason"))
-            outputs[layout.raw(f"{kind}s")] = good.select(*CSV_SCHEMAS[kind].names, *FILE_PERIOD)
-            bad_lines.append(bad.select(*ARCHIVE_COLUMNS, "line_no", "reason", "line_text"))
-        outputs[layout.quarantine("archive_lines")] = DataFrame.union(*bad_lines)
         run_together(archives.sparkSession, *[partial(save, rows, path) for path, rows in outputs.items()])
 
 

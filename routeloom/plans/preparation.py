@@ -19,8 +19,11 @@ from routeloom.sources.tables import list_periods
 
 log = logging.getLogger(__name__)
 
+# Stages that hold one partition per quarter, and their counterparts that each run replaces whole.
 TICKET_STAGE = "prepared_tickets"
 COUPON_STAGE = "prepared_coupons"
+POOLED_TICKET_STAGE = "pooled_tickets"
+POOLED_COUPON_STAGE = "pooled_coupons"
 
 _SOUND_TICKETS = "a trip type and exactly one cabin flag on every prepared ticket"
 
@@ -28,8 +31,8 @@ _SOUND_TICKETS = "a trip type and exactly one cabin flag on every prepared ticke
 def save_prepared_tickets(
     tickets: DataFrame, coupons: DataFrame, layout: Layout, limits: FareLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """Replace the whole ticket stage, validate it and return it."""
-    path = layout.stage(TICKET_STAGE)
+    """Replace the pooled ticket stage, in which rows match across quarters. Validates and returns it."""
+    path = layout.stage(POOLED_TICKET_STAGE)
     saved = write_stage(prepare_tickets(tickets, coupons, limits), path)
     require(check_prepared_tickets(saved), _SOUND_TICKETS)
     mark_finished(saved.sparkSession, path)
@@ -37,8 +40,8 @@ def save_prepared_tickets(
 
 
 def save_prepared_coupons(coupons: DataFrame, kept: DataFrame, layout: Layout) -> DataFrame:
-    """Replace the whole coupon stage with the legs of the itineraries in ``kept``, and return it."""
-    path = layout.stage(COUPON_STAGE)
+    """Replace the pooled coupon stage with the legs of the itineraries in ``kept``, and return it."""
+    path = layout.stage(POOLED_COUPON_STAGE)
     saved = write_stage(prepare_coupons(coupons, kept), path)
     mark_finished(saved.sparkSession, path)
     return saved
@@ -46,7 +49,7 @@ def save_prepared_coupons(coupons: DataFrame, kept: DataFrame, layout: Layout) -
 
 def report_invalid_breaks(coupons: DataFrame, layout: Layout) -> DataFrame:
     """Save the break markers that cleaning could not understand, with their counts."""
-    return write_stage(invalid_breaks(coupons), layout.report("invalid_breaks"))
+    return write_stage(invalid_breaks(coupons), layout.report("pooled_invalid_breaks"))
 
 
 def prepare_quarters(

@@ -1,10 +1,10 @@
 """Keep stored tables current as late rows, corrections and new quarters come in. Every update can be repeated."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.execution import broadcast_if_small, cached, checkpoint, run_together, splittable
-from routeloom.functions.logic import first_match
+from routeloom.functions.logic import any_of, first_match, has_values
 from routeloom.functions.periods import in_periods, is_late
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits
 from routeloom.operators.itineraries import prepare_tickets
@@ -19,9 +19,12 @@ from routeloom.sources.upserts import KeyedTable, MergedTable
 
 MAX_BROADCAST_IDS = 4_000_000
 
+_SPAN_BITS = 26
+_MAX_SPANS = 32
+
 
 def prepared_ticket_table(spark: SparkSession, layout: Layout) -> KeyedTable:
-    """The prepared tickets that late rows and streams keep current."""
+    """The prepared tickets that :func:`merge_late_rows` keeps current."""
     return KeyedTable(spark, layout.stage("current_prepared_tickets"), PREPARED_TICKET, ["itin_id"])
 
 
@@ -37,10 +40,10 @@ def rebuild_itineraries(
 
     ``ids`` holds each ``itin_id`` once. It is read several times, so cache or checkpoint it.
     """
-    n_ids, lowest, highest = ids.agg(F.count("*"), F.min("itin_id"), F.max("itin_id")).first()
-    # Ids grow with time, so their range lets the scans skip most older files.
-    raw = [rows.where(F.col("itin_id").between(lowest, highest)) for rows in (tickets, coupons)]
-    if n_ids <= MAX_BROADCAST_IDS:
+    spans = _id_spans(ids)
+    in_a_span = any_of(F.col("itin_id").between(span.lowest, span.highest) for span in spans)
+    raw = [rows.where(in_a_span) for rows in (tickets, coupons)]
+    if sum(span.n_ids for span in spans) <= MAX_BROADCAST_IDS:
         rebuilt = prepare_tickets(*[rows.join(F.broadcast(ids), "itin_id", "left_semi") for rows in raw], limits)
     else:
         rebuilt = splittable(prepare_tickets(*raw, limits)).join(splittable(ids), "itin_id", "left_semi")
@@ -91,7 +94,7 @@ def merge_quarters_into_routes(itineraries: DataFrame, layout: Layout) -> None:
     is_replaced = in_periods(periods, SURVEY_PERIOD)
     keys = [*ROUTE, *SURVEY_PERIOD]
     tally_path, fare_path = layout.stage("quarterly_tallies"), layout.stage("quarterly_fares")
-    fare_counts = itineraries.dropna(subset=[*ROUTE, "fare_per_mile"]).groupBy(*keys, "fare_per_mile").count()
+    fare_counts = itineraries.where(has_values(*ROUTE, "fare_per_mile")).groupBy(*keys, "fare_per_mile").count()
 
     def stored(like: DataFrame, path: str) -> DataFrame:
         return read_stage(spark, path, like.schema) if exists(spark, path) else like.limit(0)
@@ -118,6 +121,17 @@ def describe_route_changes(routes: DataFrame, added: DataFrame) -> DataFrame:
     return counted.withColumn("outcome", first_match(outcomes, "updated"))
 
 
+def _id_spans(ids: DataFrame) -> list[Row]:
+    """A few ranges that cover ``ids``.
+
+    Ids grow with time, so a scan can skip the files outside them. With a single range, one straggler from years
+    ago would bring back everything since.
+    """
+    bounds = F.count("*").alias("n_ids"), F.min("itin_id").alias("lowest"), F.max("itin_id").alias("highest")
+    spans = ids.groupBy(F.shiftright("itin_id", _SPAN_BITS)).agg(*bounds).take(_MAX_SPANS + 1)
+    return spans if len(spans) <= _MAX_SPANS else ids.agg(*bounds).collect()
+
+
 def _describe_changes(ids: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     rows = after.select("itin_id", F.lit(True).alias("is_after"), "itin_fare", "tk_op_share").unionByName(
         before.select("itin_id", F.lit(False).alias("is_after")), allowMissingColumns=True

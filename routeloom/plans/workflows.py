@@ -51,7 +51,7 @@ def raw_to_route_clusters(tickets: DataFrame, coupons: DataFrame, output_dir: st
     ``output_dir`` for new input.
     """
     spark, layout = tickets.sparkSession, Layout(output_dir)
-    ticket_path, route_path = layout.stage(preparation.TICKET_STAGE), layout.stage(aggregation.ROUTE_STAGE)
+    ticket_path, route_path = layout.stage(preparation.POOLED_TICKET_STAGE), layout.stage(aggregation.ROUTE_STAGE)
     label_path = layout.result(clustering.LABELLED_ROUTES, k)
 
     def is_current(path: str, source: str) -> bool:
@@ -62,7 +62,7 @@ def raw_to_route_clusters(tickets: DataFrame, coupons: DataFrame, output_dir: st
     prepared = read_stage(spark, ticket_path, PREPARED_TICKET)
 
     def finish_coupons() -> None:
-        if not is_current(layout.stage(preparation.COUPON_STAGE), ticket_path):
+        if not is_current(layout.stage(preparation.POOLED_COUPON_STAGE), ticket_path):
             preparation.report_invalid_breaks(coupons, layout)
             preparation.save_prepared_coupons(coupons, prepared, layout)
 

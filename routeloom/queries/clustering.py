@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.operators import training
-from routeloom.operators.filters import TicketFilter
+from routeloom.operators.filters import ALL_TICKETS, TicketFilter
 from routeloom.operators.model_comparison import compare_models
 from routeloom.plans import aggregation, clustering, workflows
 from routeloom.queries.studies import ONE_WAY_HUB_TRAFFIC
@@ -25,6 +25,14 @@ def model_route_study(
     return workflows.model_route_study(itineraries, output_layout(spark, output_dir).root, selection, k).labelled
 
 
+def study_cluster_summary(
+    spark: SparkSession, data_dir: str, selection: TicketFilter = ALL_TICKETS, output_dir: str | None = None
+) -> DataFrame:
+    """Run a study with the cluster count left to the elbow. Returns each cluster's size and feature means."""
+    itineraries = read_table(spark, data_dir, "itineraries")
+    return workflows.model_route_study(itineraries, output_layout(spark, output_dir).root, selection).summary
+
+
 def raw_to_route_clusters(spark: SparkSession, data_dir: str, k: int = 5, output_dir: str | None = None) -> DataFrame:
     """Go from raw tickets and legs to labelled routes, reusing the finished stages in ``output_dir``."""
     tickets, coupons = read_raw_tables(spark, data_dir)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from routeloom.plans import landing, workflows
 from routeloom.schemas import CSV_SCHEMAS, PREPARED_TICKET
-from routeloom.sources.csv_files import bad_lines, good_lines, parse_files
+from routeloom.sources.csv_files import bad_lines, load_lines, parse_files
 from routeloom.sources.stages import write_csv_stage, write_stage
 from routeloom.sources.storage import output_layout
 from routeloom.sources.tables import read_table
@@ -25,29 +26,32 @@ def extract_archives(spark: SparkSession, data_dir: str, output_dir: str | None
     return landing.extract_archives(read_table(spark, data_dir, "survey_archives"), output_layout(spark, output_dir))
 
 
-def read_ticket_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed tickets in the raw CSV lines, whatever the layout of their files."""
-    return good_lines(_parse(spark, data_dir, "ticket"))
+def read_ticket_csv(
+    spark: SparkSession, data_dir: str, columns: StructType = CSV_SCHEMAS["ticket"], quarantine_dir: str | None = None
+) -> DataFrame:
+    """The chosen ``columns`` of the raw ticket files, whatever their layout. Bad lines go to ``quarantine_dir``."""
+    return load_lines(read_table(spark, data_dir, "ticket_lines"), columns, quarantine_dir)
 
 
-def read_coupon_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed legs in the raw CSV lines, whatever the layout of their files."""
-    return good_lines(_parse(spark, data_dir, "coupon"))
+def read_coupon_csv(
+    spark: SparkSession, data_dir: str, columns: StructType = CSV_SCHEMAS["coupon"], quarantine_dir: str | None = None
+) -> DataFrame:
+    """The chosen ``columns`` of the raw coupon files, whatever their layout. Bad lines go to ``quarantine_dir``."""
+    return load_lines(read_table(spark, data_dir, "coupon_lines"), columns, quarantine_dir)
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every raw CSV line that cannot be loaded, with the reason, so that none vanishes unnoticed."""
-    tickets, coupons = (
-        bad_lines(_parse(spark, data_dir, kind)).select(F.lit(kind).alias("kind"), "*") for kind in CSV_SCHEMAS
-    )
-    return write_stage(tickets.union(coupons), output_layout(spark, output_dir).quarantine("csv_lines"))
+
+    def rejected(kind: str) -> DataFrame:
+        parsed = parse_files(read_table(spark, data_dir, f"{kind}_lines"), CSV_SCHEMAS[kind])
+        return bad_lines(parsed).select(F.lit(kind).alias("kind"), "*")
+
+    path = output_layout(spark, output_dir).quarantine("csv_lines")
+    return write_stage(rejected("ticket").union(rejected("coupon")), path)
 
 
 def stage_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the prepared tickets over as CSV, and load them again with their types."""
     path = output_layout(spark, output_dir).stage("prepared_tickets_csv")
     return write_csv_stage(read_table(spark, data_dir, "itineraries"), path)
-
-
-def _parse(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return parse_files(read_table(spark, data_dir, f"{kind}_lines"), CSV_SCHEMAS[kind])

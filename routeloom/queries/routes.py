@@ -18,6 +18,12 @@ def route_features_by_least_carrier(spark: SparkSession, data_dir: str) -> DataF
     return routes.route_features(read_table(spark, data_dir, "itineraries"), rule="least")
 
 
+def route_indicator_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand the routes to other tools as CSV, all in numbers: the measures and a 0/1 column per leading carrier."""
+    itineraries, layout = read_table(spark, data_dir, "itineraries"), output_layout(spark, output_dir)
+    return aggregation.export_routes(aggregation.save_routes(itineraries, layout), layout)
+
+
 def distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the routes with the quarters and directions in which they were travelled."""
     return route_reports.distinct_routes(read_table(spark, data_dir, "itineraries"))

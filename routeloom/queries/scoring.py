@@ -88,6 +88,11 @@ def cluster_migration(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     return diagnostics.cluster_migration(read_table(spark, data_dir, "itineraries"), _stored_model(spark, data_dir, k))
 
 
+def feature_drift(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Show how far the saved routes have moved from those that a model was fitted on."""
+    return diagnostics.feature_drift(read_table(spark, data_dir, "route_profiles"), _stored_model(spark, data_dir, k))
+
+
 def _stored_model(spark: SparkSession, data_dir: str, k: int) -> ClusterModel:
     return model_from_table(read_table(spark, data_dir, "saved_models"), k)
 

@@ -1,6 +1,6 @@
 """Labels and diagnostics under the stored models in DuckDB SQL, by brute force."""
 
-from routeloom.queries.features_sql import COMPLETE_PROFILES, RAW_VALUE
+from routeloom.queries.features_sql import COMPLETE_PROFILES, RAW_VALUE, SCALED_FEATURES
 from routeloom.queries.quality_sql import IS_COMPLETE
 from routeloom.queries.routes_sql import QUARTERLY_ROUTE_FEATURES
 from routeloom.schemas import MEASURES
@@ -105,3 +105,10 @@ FROM labelled later JOIN labelled earlier ON earlier.od_ndir = later.od_ndir
     AND 4 * earlier.survey_year + earlier.survey_quarter + 1 = 4 * later.survey_year + later.survey_quarter
 GROUP BY ALL
 """
+
+FEATURE_DRIFT = f"""
+SELECT feature, CASE WHEN k IS NULL THEN 'new' WHEN mean IS NULL THEN 'gone' ELSE 'known' END AS status,
+    feature_mean AS model_mean, coalesce(mean, 0) AS current_mean, (current_mean - model_mean) / feature_scale AS shift
+FROM (SELECT * FROM saved_models WHERE k = 3 AND cluster_no = 0)
+FULL JOIN (SELECT feature, avg(raw_value) AS mean FROM ({SCALED_FEATURES}) GROUP BY 1) USING (feature)
+"""

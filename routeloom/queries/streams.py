@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.execution import run_together
 from routeloom.plans.landing import summarize_landing
-from routeloom.plans.updates import prepared_ticket_table
 from routeloom.sources.models import model_from_table
 from routeloom.sources.storage import Layout, scratch_folder
 from routeloom.sources.tables import read_table
@@ -37,7 +36,7 @@ def stream_prepare_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: replay_table(spark, data_dir, "tickets"), lambda: replay_table(spark, data_dir, "coupons")
     )
     arrivals.start_ticket_preparation(tickets, coupons, layout).awaitTermination()
-    return prepared_ticket_table(spark, layout).read()
+    return arrivals.live_ticket_table(spark, layout).read()
 
 
 def stream_delivery_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from routeloom.functions.logic import first_match
 from routeloom.functions.periods import is_off_period
-from routeloom.schemas import CSV_SCHEMAS, INT, LONG, TEXT, schema_of
+from routeloom.schemas import CSV_HEADERS, CSV_SCHEMAS, INT, LONG, TEXT, schema_of
 from routeloom.sources.csv_files import is_data_line, locate_fields, parse_located
 
 _ARCHIVE = schema_of(archive_name=TEXT, kind=TEXT, file_year=INT, file_quarter=INT)
 _CHUNK = schema_of(_ARCHIVE, header=TEXT, first_line_no=LONG, text=TEXT)
+_UNREADABLE = {"text": None}
+_ALL_FIELDS = schema_of(**{field.name: field.dataType for schema in CSV_SCHEMAS.values() for field in schema})
 
 ARCHIVE_COLUMNS = tuple(_ARCHIVE.names)
 VERDICT = schema_of(_ARCHIVE, status=TEXT, n_rows=LONG, n_bad=LONG, n_off_period=LONG)
@@ -51,26 +53,25 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unpack_archives(archives: DataFrame, kind: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Parse the archives of one kind into a row per line, with at least one row for each archive.
+def unpack_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Parse archives into a row per line, with the columns of both kinds and at least one row for each archive.
 
     ``is_data`` tells data lines from headers and empty lines. ``reason`` is null for a good line and
     ``unreadable`` on the row that marks a damaged archive. Only bad lines keep their ``line_text``.
     """
-    schema = CSV_SCHEMAS[kind]
+    wanted = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(_needed_headers(kind))) for kind in CSV_SCHEMAS])
     chunks = (
-        archives.where(F.col("kind") == kind)
-        .select(*ARCHIVE_COLUMNS, "zip_bytes")
+        archives.select(*ARCHIVE_COLUMNS, "zip_bytes")
         .mapInArrow(lambda batches: _inflate(batches, chunk_bytes), _CHUNK)
         .hint("rebalance", "archive_name", "first_line_no")
     )
     lines = (
-        locate_fields(chunks, "header", schema)
+        locate_fields(chunks, "header", wanted)
         .select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line_text"))
         .withColumn("line_no", F.col("first_line_no") + F.col("offset"))
         .select(*ARCHIVE_COLUMNS, "line_no", "line_text", "n_fields", "positions")
     )
-    return parse_located(lines, schema).withColumns(
+    return parse_located(lines, _ALL_FIELDS).withColumns(
         {
             "is_data": F.coalesce(is_data_line(), F.lit(False)),
             "reason": F.when(F.isnull("line_text"), "unreadable").otherwise(F.col("reason")),
@@ -79,24 +80,17 @@ def unpack_archives(archives: DataFrame, kind: str, chunk_bytes: int = CHUNK_BYT
     )
 
 
-def judge_archives(archives: DataFrame, *unpacked: DataFrame) -> DataFrame:
-    """Give each archive its status and its counts of good, bad and off-period lines.
+def judge_archives(lines: DataFrame) -> DataFrame:
+    """Give each unpacked archive its status and its counts of good, bad and off-period lines.
 
     The status is ``unreadable``, ``bad_header``, ``wrong_period`` or ``ok``. An archive of unknown
     kind is unreadable. The counts are null for the first two.
     """
-    lines = archives.where(~F.col("kind").isin(*CSV_SCHEMAS)).select(
-        *ARCHIVE_COLUMNS, F.lit("unreadable").alias("reason")
-    )
-    for parsed in unpacked:
-        facts = parsed.select(*ARCHIVE_COLUMNS, "reason", "is_data", is_off_period().alias("is_off_period"))
-        lines = lines.unionByName(facts, allowMissingColumns=True)
-
     is_good = F.col("is_data") & F.isnull("reason")
     counts = {
         "n_rows": F.count_if(is_good),
         "n_bad": F.count_if(F.col("is_data") & F.isnotnull("reason")),
-        "n_off_period": F.count_if(is_good & F.col("is_off_period")),
+        "n_off_period": F.count_if(is_good & is_off_period()),
     }
     damaged = F.count_if(F.col("reason") == "unreadable") > 0
     headless = F.count_if(F.col("reason") == "header") > 0
@@ -107,15 +101,20 @@ def judge_archives(archives: DataFrame, *unpacked: DataFrame) -> DataFrame:
     )
 
 
+def _needed_headers(kind: str) -> list[str | None]:
+    return [CSV_HEADERS[name] if name in CSV_SCHEMAS[kind].names else None for name in _ALL_FIELDS.names]
+
+
 def _inflate(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     """Turn archives into chunk rows, handing them on about one chunk's worth of text at a time."""
     schema = to_arrow_schema(_CHUNK)
     for batch in batches:
         pending, pending_size = [], 0
         for archive, payload in zip(batch.select(ARCHIVE_COLUMNS).to_pylist(), batch["zip_bytes"], strict=True):
-            for chunk in _read_chunks(payload.as_py(), chunk_bytes):
+            chunks = _read_chunks(payload.as_py(), chunk_bytes) if archive["kind"] in CSV_SCHEMAS else [_UNREADABLE]
+            for chunk in chunks:
                 pending.append(archive | chunk)
-                pending_size += len(chunk.get("text", ""))
+                pending_size += len(chunk["text"] or "")
                 if pending_size >= chunk_bytes:
                     yield pa.RecordBatch.from_pylist(pending, schema)
                     pending, pending_size = [], 0
@@ -123,7 +122,7 @@ def _inflate(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa
 
 
 def _read_chunks(payload: bytes, chunk_bytes: int) -> Iterator[dict]:
-    """Yield the CSV member in runs of whole lines. A chunk without fields reports damage.
+    """Yield the CSV member in runs of whole lines. A chunk without text reports damage.
 
     A wrong checksum shows only at the end, so that chunk may follow sound ones.
     """
@@ -140,7 +139,7 @@ def _read_chunks(payload: bytes, chunk_bytes: int) -> Iterator[dict]:
                     yield {"header": header, "first_line_no": line_no, "text": _decode(block)}
                     line_no += block.count(b"\n")
     except _DAMAGE:
-        yield {}
+        yield _UNREADABLE
 
 
 def _decode(lines: bytes) -> str:

@@ -1,7 +1,5 @@
 """Raw CSV files of differing layouts, read by header name with a reason for every bad line."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
@@ -10,6 +8,7 @@ from routeloom.execution import broadcast_if_small
 from routeloom.functions.csv_text import are_plain_numbers, convert, overflowed, split_fields
 from routeloom.functions.logic import any_of, first_match
 from routeloom.schemas import CSV_HEADERS
+from routeloom.sources.stages import write_stage
 
 MAX_BROADCAST_FILES = 200_000
 
@@ -38,13 +37,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_files(lines: DataFrame, schema: StructType, headers: Mapping[str, str] = CSV_HEADERS) -> DataFrame:
+def load_lines(lines: DataFrame, schema: StructType, quarantine_dir: str | None = None) -> DataFrame:
+    """The good lines as typed rows. Bad lines are kept aside, and saved if ``quarantine_dir`` is given."""
+    parsed = parse_files(lines, schema)
+    if quarantine_dir:
+        write_stage(bad_lines(parsed), quarantine_dir)
+    return good_lines(parsed)
+
+
+def parse_files(lines: DataFrame, schema: StructType) -> DataFrame:
     """Parse every data line against the header in line 1 of its own file.
 
-    ``schema`` chooses the columns. Each is looked up under its entry in ``headers``, or under its
+    ``schema`` chooses the columns. Each is looked up under its entry in ``CSV_HEADERS``, or under its
     own name. The result adds them and ``reason``, which is null for a good line.
     """
-    layouts = locate_fields(lines.where(F.col("line_no") == 1), "line_text", schema, headers)
+    wanted = F.lit([CSV_HEADERS.get(name, name) for name in schema.names])
+    layouts = locate_fields(lines.where(F.col("line_no") == 1), "line_text", wanted)
     layouts = layouts.select("file_name", "n_fields", "positions")
     located = lines.where(is_data_line()).join(broadcast_if_small(layouts, MAX_BROADCAST_FILES), "file_name", "left")
     return parse_located(located, schema)
@@ -65,14 +73,14 @@ def is_data_line() -> Column:
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
-def locate_fields(
-    rows: DataFrame, header_column: str, schema: StructType, headers: Mapping[str, str] = CSV_HEADERS
-) -> DataFrame:
-    """Add the header's ``n_fields`` and the ``positions`` of the wanted columns, null if one is absent."""
-    wanted = F.lit([headers.get(name, name) for name in schema.names])
+def locate_fields(rows: DataFrame, header_column: str, wanted: Column) -> DataFrame:
+    """Add the header's ``n_fields`` and the ``positions`` of an array of names, which is null if one is absent.
+
+    A null among the ``wanted`` names stands for a column that this file need not have, and is read as empty.
+    """
     named = _evaluate_once(rows, names=split_fields(F.col(header_column)))
     positions = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    complete = F.when(~F.array_contains(positions, -1), positions)
+    complete = F.when(F.array_min(positions) >= 0, positions)
     return _evaluate_once(named, n_fields=F.size("names"), positions=complete).drop("names")
 
 

@@ -14,16 +14,22 @@ from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits, passes_scree
 from routeloom.operators.checks import daily_delivery_counts
 from routeloom.operators.screening import SCREENED_COLUMNS, screen_tickets
 from routeloom.plans.landing import land_archives
-from routeloom.plans.updates import prepared_ticket_table, rebuild_itineraries
-from routeloom.schemas import COUPON, FILE_PERIOD, LONG, TEXT, TICKET, schema_of
+from routeloom.plans.updates import rebuild_itineraries
+from routeloom.schemas import COUPON, FILE_PERIOD, LONG, PREPARED_TICKET, TEXT, TICKET, schema_of
 from routeloom.sources.stages import read_stage, replace_partitions, write_stage
 from routeloom.sources.storage import Layout
 from routeloom.sources.upserts import KeyedTable
-from routeloom.streaming.running import DISK_BACKED_STATE, session_defaults, start
+from routeloom.streaming.running import start, state_settings
+
+# Legs are counted before the shuffle, so a few partitions hold the daily counts of any volume.
+DAILY_COUNT_PARTITIONS = 4
 
 
 def start_archive_ingest(archives: DataFrame, layout: Layout, interval: str | None = None) -> StreamingQuery:
-    """Judge arriving archives and add them to the raw tables or the quarantine, in a folder per batch."""
+    """Judge arriving archives and add them to the raw tables or the quarantine.
+
+    Each quarter gets a folder per batch, so do not share ``layout`` with the batch job that replaces quarters.
+    """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         def save(rows: DataFrame, path: str) -> None:
@@ -35,11 +41,19 @@ def start_archive_ingest(archives: DataFrame, layout: Layout, interval: str | No
 
 
 def start_ticket_screening(
-    tickets: DataFrame, layout: Layout, interval: str | None = None, limits: FareLimits = DEFAULT_LIMITS
+    tickets: DataFrame,
+    layout: Layout,
+    interval: str | None = None,
+    limits: FareLimits = DEFAULT_LIMITS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append each ticket that passes screening to a table, the first time that it is seen."""
+    """Append each ticket that passes screening to a table, the first time that it is seen.
+
+    The tickets seen are spread over ``state_partitions``, one per core by default. The first start fixes that number.
+    """
+    spark = tickets.sparkSession
     writer = screen_tickets(tickets, limits).writeStream.format("parquet")
-    with session_defaults(tickets.sparkSession, DISK_BACKED_STATE):
+    with state_settings(spark, state_partitions or spark.sparkContext.defaultParallelism, on_disk=True):
         return start(writer.option("path", layout.stage("screened_tickets")), layout, "ticket_screening", interval)
 
 
@@ -69,12 +83,16 @@ def start_ticket_preparation(
         history = read_stage(spark, history_path, batch.schema)
         known = history.where("is_ticket"), history.where("NOT is_ticket")
         with cached(arrived.select("itin_id").distinct()) as ids:
-            rebuild_itineraries(prepared_ticket_table(spark, layout), *known, ids, limits, batch_id)
+            rebuild_itineraries(live_ticket_table(spark, layout), *known, ids, limits, batch_id)
 
     arrivals = screened.unionByName(legs, allowMissingColumns=True)
     return start(arrivals.writeStream.foreachBatch(merge), layout, "ticket_preparation", interval)
 
 
+def live_ticket_table(spark: SparkSession, layout: Layout) -> KeyedTable:
+    return KeyedTable(spark, layout.stage("live_tickets"), PREPARED_TICKET, ["itin_id"])
+
+
 def start_delivery_checks(coupons: DataFrame, layout: Layout, interval: str | None = None) -> StreamingQuery:
     """Keep counts of arriving legs and their faults. The state is one row per day and carrier."""
 
@@ -87,7 +105,8 @@ def start_delivery_checks(coupons: DataFrame, layout: Layout, interval: str | No
             table.upsert(changed, batch_id)
 
     writer = daily_delivery_counts(coupons).writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, layout, "delivery_checks", interval)
+    with state_settings(coupons.sparkSession, DAILY_COUNT_PARTITIONS):
+        return start(writer, layout, "delivery_checks", interval)
 
 
 def delivery_check_table(spark: SparkSession, layout: Layout) -> KeyedTable:

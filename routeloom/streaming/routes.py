@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from routeloom.execution import cached
 from routeloom.operators.model import ClusterModel
 from routeloom.operators.routes import ROUTE, add_tallies, features_from_tallies, tally_tickets
 from routeloom.schemas import DOUBLE, FLAG, INT, ROUTE_TABLE, TABLES, schema_of
@@ -23,11 +24,12 @@ def start_route_features(itineraries: DataFrame, layout: Layout, interval: str |
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark, added = batch.sparkSession, tally_tickets(batch)
-        tallies = MergedTable(spark, layout.stage("live_tallies"), added.schema, add_tallies)
-        tallies.apply(added, batch_id)
-        touched = tallies.read().join(batch.select(*ROUTE).distinct(), list(ROUTE), "left_semi")
-        live_route_table(spark, layout).upsert(features_from_tallies(touched), batch_id)
+        spark = batch.sparkSession
+        with cached(tally_tickets(batch)) as added:
+            tallies = MergedTable(spark, layout.stage("live_tallies"), added.schema, add_tallies)
+            tallies.apply(added, batch_id)
+            touched = tallies.read().join(added, list(ROUTE), "left_semi")
+            live_route_table(spark, layout).upsert(features_from_tallies(touched), batch_id)
 
     return start(itineraries.writeStream.foreachBatch(update), layout, "route_features", interval)
 

@@ -1,6 +1,6 @@
 """Reading tables as streams, and starting streaming jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from math import ceil
 
@@ -46,13 +46,20 @@ def start(writer: DataStreamWriter, layout: Layout, name: str, interval: str | N
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those ``settings`` that the session leaves unset. A stream started in the block keeps them."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+def state_settings(spark: SparkSession, n_partitions: int, on_disk: bool = False) -> Iterator[None]:
+    """Choose how a stream started in the block keeps its state. The session gets its own settings back.
+
+    A stream would otherwise keep one store per shuffle partition for good, however little state it has.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(n_partitions)} | (DISK_BACKED_STATE if on_disk else {})
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -58,10 +58,15 @@ def complete(routes: Sequence[dict]) -> list[dict]:
     return [route for route in routes if all(route[name] is not None for name in MEASURES)]
 
 
+def unscaled(routes: Sequence[dict]) -> np.ndarray:
+    """The measures of complete routes, and an indicator for each carrier that leads one of them."""
+    carriers = sorted({route["top_carrier"] for route in routes} - {None})
+    return _raw_vectors(routes, [*MEASURES, *[f"carrier_{code}" for code in carriers]])
+
+
 def z_scores(routes: Sequence[dict]) -> np.ndarray:
     """The vectors of complete routes, scaled among themselves."""
-    carriers = sorted({route["top_carrier"] for route in routes} - {None})
-    raw = _raw_vectors(routes, [*MEASURES, *[f"carrier_{code}" for code in carriers]])
+    raw = unscaled(routes)
     varies = np.ptp(raw, axis=0) > 0
     return np.where(varies, raw - raw.mean(axis=0), 0) / np.where(varies, raw.std(axis=0), 1)
 

@@ -56,4 +56,4 @@ def _close(a: object, b: object, tolerance: float) -> bool:
 
 def _order(row: tuple) -> list:
     # The odd offset keeps round decimal values away from the edge at which rounding noise would reorder rows.
-    return [(value is not None, round(value + 1.23e-7, 5) if isinstance(value, float) else value) for value in row]
+    return [(x is not None, round(float(x) + 1.23e-7, 5) if isinstance(x, float) else x) for x in row]

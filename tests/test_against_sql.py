@@ -78,6 +78,7 @@ SQL_OF = {
     scoring.intercluster_distance: scoring_sql.INTERCLUSTER_DISTANCES,
     scoring.cluster_extremes: scoring_sql.CLUSTER_EXTREMES,
     scoring.cluster_migration: scoring_sql.CLUSTER_MOVES,
+    scoring.feature_drift: scoring_sql.FEATURE_DRIFT,
     streams.stream_screen_tickets: streams_sql.SCREENED_TICKETS,
     streams.stream_prepare_tickets: cleaning_sql.PREPARED_TICKETS,
     streams.stream_delivery_checks: streams_sql.DAILY_DELIVERY_COUNTS,

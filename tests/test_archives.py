@@ -47,7 +47,7 @@ def test_the_stream_lands_what_a_plain_reading_finds(spark, data_dir):
 def test_chunks_keep_lines_whole_and_numbered(spark):
     text = csv_text("ticket", [ticket(n, origin="ÅÅÅ") for n in range(2, 300)], "\r\n")
     archives = frame(spark, "survey_archives", [archive("a", "ticket", "\ufeff" + text)])
-    lines = unpack_archives(archives, "ticket", chunk_bytes=101).where("is_data")
+    lines = unpack_archives(archives, chunk_bytes=101).where("is_data")
     assert_same_rows(lines.select("line_no", "itin_id", "origin").collect(), [(n, n, "ÅÅÅ") for n in range(2, 300)])
 
 
@@ -57,7 +57,7 @@ def test_damage_found_after_sound_chunks_rejects_the_whole_archive(spark):
     altered = zipped({"rows.csv": text}, zipfile.ZIP_STORED).replace(b"END", b"AND")
     misencoded = zipped({"rows.csv": text.replace("END", "ÉND").encode("latin-1")})
     archives = frame(spark, "survey_archives", [archive("a", "ticket", altered), archive("b", "ticket", misencoded)])
-    verdicts = judge_archives(archives, unpack_archives(archives, "ticket", chunk_bytes=1000))
+    verdicts = judge_archives(unpack_archives(archives, chunk_bytes=1000))
     assert_same_rows(verdicts.select("status", "n_rows").collect(), [("unreadable", None)] * 2)
 
 

@@ -25,6 +25,7 @@ FIXED_ROWS = {
     "choose_k": 6,
     "fare_limit_sensitivity": 12,
     "feature_correlations": 91,
+    "feature_drift": 19,
     "intercluster_distance": 10,
     "refine_saved_model": 95,
 }

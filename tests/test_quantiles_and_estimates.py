@@ -28,6 +28,14 @@ def test_weighted_quantiles_equal_those_of_the_sorted_values(spark, rows):
     assert_same_rows(exact_quantiles(table, ["key"], "x", SHARES, "weight").collect(), expected, tolerance=1e-8)
 
 
+def test_close_values_of_any_sign_and_size_keep_their_order(spark):
+    rng = np.random.default_rng(0)
+    groups = {str(size): size * rng.uniform(1, 3, 501) for size in (-1e305, -1e9, -40.0, -1e-7, 1e-300, 40.0, 1e305)}
+    rows = [(key, value) for key, group in groups.items() for value in group]
+    medians = exact_quantiles(small_frame(spark, rows, schema_of(key=TEXT, x=DOUBLE)), ["key"], "x", {"median": 0.5})
+    assert_same_rows(medians.collect(), [(key, np.median(group)) for key, group in groups.items()], tolerance=0)
+
+
 def test_estimated_medians_are_within_one_percent_of_the_middle(spark, data_dir):
     fares = defaultdict(list)
     for row in read_rows(data_dir, "itineraries"):

@@ -42,7 +42,7 @@ def test_the_whole_chain_reuses_finished_stages(raw, layout, tmp_path):
     expected = workflows.raw_to_route_clusters(*raw, str(tmp_path / "unbroken"), 5).collect()
     with stopped_at(aggregation, "mark_finished"):
         workflows.raw_to_route_clusters(*raw, layout.root, 5)
-    tickets, routes = layout.stage(preparation.TICKET_STAGE), layout.stage(aggregation.ROUTE_STAGE)
+    tickets, routes = layout.stage(preparation.POOLED_TICKET_STAGE), layout.stage(aggregation.ROUTE_STAGE)
     finished, unfinished = data_files(tickets), data_files(routes)
 
     assert_same_rows(workflows.raw_to_route_clusters(*raw, layout.root, 5).collect(), expected)

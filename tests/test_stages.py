@@ -4,11 +4,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from routeloom.execution import small_frame
-from routeloom.queries import ingest
+from routeloom.queries import ingest, routes, routes_sql
 from routeloom.schemas import INT, TEXT, schema_of
 from routeloom.sources.stages import is_finished, mark_finished, read_csv_stage, write_csv_stage, write_stage
 from tests.building import read_rows
-from tests.comparing import assert_same_rows, values
+from tests.comparing import assert_same_rows, run_sql, values
 
 NOTES = schema_of(number=INT, note=TEXT, last=TEXT)
 
@@ -27,6 +27,13 @@ def test_csv_round_trip_keeps_every_short_mix_of_special_characters(spark, tmp_p
     assert_same_rows(write_csv_stage(small_frame(spark, rows, NOTES), str(tmp_path / "notes")).collect(), rows)
 
 
+def test_exported_routes_have_one_indicator_per_leading_carrier(spark, data_dir):
+    features = run_sql(data_dir, routes_sql.ROUTE_FEATURES).fetchall()
+    carriers = sorted({row[2] for row in features} - {None})
+    expected = [(route, *measures, *[int(top == code) for code in carriers]) for route, _, top, *measures in features]
+    assert_same_rows(routes.route_indicator_table(spark, data_dir).collect(), expected)
+
+
 def test_a_csv_stage_with_other_columns_is_refused(spark, tmp_path):
     write_csv_stage(small_frame(spark, [(1, "a", "b")], NOTES), str(tmp_path / "notes"))
     with pytest.raises(Py4JJavaError, match="header does not conform"):

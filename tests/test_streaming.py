@@ -3,7 +3,6 @@
 import pytest
 
 from routeloom.plans.landing import extract_archives, summarize_landing
-from routeloom.plans.updates import prepared_ticket_table
 from routeloom.queries import cleaning_sql, streams_sql
 from routeloom.sources import upserts
 from routeloom.sources.models import model_from_table
@@ -56,7 +55,7 @@ def test_prepared_tickets_are_neither_lost_nor_doubled(spark, in_halves, messy_d
     with stopped_at(upserts, "mark_finished", call=2):
         arrivals.start_ticket_preparation(*streams, layout).awaitTermination()
     arrivals.start_ticket_preparation(*streams, layout).awaitTermination()
-    assert_matches_sql(prepared_ticket_table(spark, layout).read(), messy_dir, cleaning_sql.PREPARED_TICKETS)
+    assert_matches_sql(arrivals.live_ticket_table(spark, layout).read(), messy_dir, cleaning_sql.PREPARED_TICKETS)
 
 
 def test_later_rows_complete_change_and_invalidate_an_itinerary(spark, layout, tmp_path):
@@ -64,7 +63,7 @@ def test_later_rows_complete_change_and_invalidate_an_itinerary(spark, layout, t
 
     def stored_ids() -> list[int]:
         arrivals.start_ticket_preparation(tickets.stream(), coupons.stream(), layout).awaitTermination()
-        return values(prepared_ticket_table(spark, layout).read(), "itin_id")
+        return values(arrivals.live_ticket_table(spark, layout).read(), "itin_id")
 
     tickets.receive([ticket(1), ticket(2), ticket(3)])
     coupons.receive([leg(1), leg(2), leg(4)])
