@@ -10,12 +10,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeloom.execution import broadcast_if_small, checkpoint
 from routeloom.functions.logic import all_of, any_of
 
 # Bands are about 1.6% wide at any magnitude, and of even width for values nearer to zero than this.
 BANDS_PER_E_FOLD = 64
 LINEAR_RANGE = 1e-6
 
+# On large raw input it pays to compute the wanted bands first and broadcast them. The second pass then drops
+# nearly all rows in the scan instead of shuffling them.
+LARGE_INPUT_FILES = 64
+MAX_BROADCAST_BANDS = 500_000
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], weight: str | None = None
@@ -37,9 +43,13 @@ def exact_quantiles(
     bands = _bands_holding(values, keys, list(positions.values())).select(
         *[F.col(name).alias(f"wanted_{name}") for name in joined_on], "skipped", "total"
     )
+    if weight is None and len(rows.inputFiles()) >= LARGE_INPUT_FILES:
+        bands = broadcast_if_small(checkpoint(bands), MAX_BROADCAST_BANDS)
+    else:
+        bands = bands.hint("shuffle_hash")
     same_band = all_of(F.equal_null(name, f"wanted_{name}") for name in joined_on)
     ranked = (
-        values.join(bands.hint("shuffle_hash"), same_band)
+        values.join(bands, same_band)
         .groupBy(*keys, "value")
         .agg(F.sum("n").alias("n"), F.max("skipped").alias("skipped"), F.max("total").alias("total"))
         .withColumn("before", F.col("skipped") + _count_before(keys, "value"))

@@ -3,11 +3,10 @@
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Split hot join keys, and merge small partitions, also in cached results.
+    # Split hot join keys and merge small partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Jobs repeat the same stages per batch and quarter, so compile each once and keep it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

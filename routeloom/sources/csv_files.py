@@ -38,10 +38,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, schema: StructType, quarantine_dir: str | None = None) -> DataFrame:
-    """The good lines as typed rows. Bad lines are kept aside, and saved if ``quarantine_dir`` is given."""
+    """The good lines as typed rows. Bad lines are kept aside, and saved in ``quarantine_dir`` if that is given."""
     parsed = parse_files(lines, schema)
     if quarantine_dir:
-        write_stage(bad_lines(parsed), quarantine_dir)
+        write_stage(bad_lines(parsed), f"{quarantine_dir}/bad_lines")
     return good_lines(parsed)
 
 

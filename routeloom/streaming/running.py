@@ -1,12 +1,12 @@
 """Reading tables as streams, and starting streaming jobs."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from routeloom.execution import overridden
 from routeloom.schemas import TABLES
 from routeloom.sources.storage import Layout, scratch_folder
 from routeloom.sources.tables import read_table, table_path
@@ -45,21 +45,10 @@ def start(writer: DataStreamWriter, layout: Layout, name: str, interval: str | N
     return writer.option("checkpointLocation", layout.progress(name)).trigger(**trigger).start()
 
 
-@contextmanager
-def state_settings(spark: SparkSession, n_partitions: int, on_disk: bool = False) -> Iterator[None]:
+def state_settings(spark: SparkSession, n_partitions: int, on_disk: bool = False) -> AbstractContextManager:
     """Choose how a stream started in the block keeps its state. The session gets its own settings back.
 
     A stream would otherwise keep one store per shuffle partition for good, however little state it has.
     """
     settings = {"spark.sql.shuffle.partitions": str(n_partitions)} | (DISK_BACKED_STATE if on_disk else {})
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return overridden(spark, settings)

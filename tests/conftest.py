@@ -1,7 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
+from routeloom.execution import overridden
 from routeloom.session import build_session
 from routeloom.sources.storage import Layout
 from tests.building import write_tables
@@ -42,16 +44,5 @@ def layout(tmp_path) -> Layout:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(overridden(spark, settings))

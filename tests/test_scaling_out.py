@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from routeloom.execution import broadcast_if_small, collect_bounded, has_crowded_key, shared_folder
-from routeloom.operators import network
+from routeloom.operators import network, quantiles
+from routeloom.operators.blocks import Blocks
 from routeloom.operators.itineraries import prepare_coupons, prepare_tickets
-from routeloom.operators.quantiles import exact_median
+from routeloom.operators.kmeans import KMeansOptions
 from routeloom.operators.routes import route_features
-from routeloom.queries import ingest, network_sql, routes, scoring, studies
+from routeloom.operators.training import train
+from routeloom.queries import ingest, network_sql, routes, routes_sql, scoring, studies
 from routeloom.sources.tables import read_raw_tables, read_table
 from tests.building import frame, leg, ticket
 from tests.comparing import assert_matches_sql
@@ -87,11 +89,32 @@ def test_copies_of_one_leg_are_spread_over_tasks(spark, configure):
 def test_one_fare_on_one_route_is_split_in_the_median(spark, configure, plan_of):
     configure(LARGE_CLUSTER)
     fares = spark.range(0, 80_000, numPartitions=8).selectExpr("if(id < 500, id, -1) AS route", "0.25D AS fare")
-    medians = exact_median(fares, ["route"], "fare")
+    medians = quantiles.exact_median(fares, ["route"], "fare")
     assert {row.fare for row in medians.collect()} == {0.25}
     assert "skew=true" in plan_of(medians)
 
 
+def test_large_input_is_not_shuffled_for_the_median(spark, messy_dir, configure, plan_of, monkeypatch):
+    configure(LARGE_CLUSTER)
+    monkeypatch.setattr(quantiles, "LARGE_INPUT_FILES", 1)
+    quartiles = routes.fares_by_stops_and_cabin(spark, messy_dir)
+    assert "BroadcastHashJoin" in plan_of(quartiles)
+    assert_matches_sql(quartiles, messy_dir, routes_sql.FARE_QUARTILES)
+
+
+def test_a_fit_survives_losing_its_cached_blocks(spark, messy_dir, monkeypatch):
+    profiles, options = read_table(spark, messy_dir, "route_profiles"), KMeansOptions(block_rows=50)
+    undisturbed = train(profiles, "profile_id", [4], options).model(4)
+    add_up = Blocks.add_up
+
+    def lose_cache_then_add_up(*args):
+        spark.catalog.clearCache()
+        return add_up(*args)
+
+    monkeypatch.setattr(Blocks, "add_up", lose_cache_then_add_up)
+    np.testing.assert_allclose(train(profiles, "profile_id", [4], options).model(4).centers, undisturbed.centers)
+
+
 def test_markets_are_the_same_on_the_plan_for_crowded_ids(spark, messy_dir, monkeypatch):
     coupons = read_table(spark, messy_dir, "coupons")
     assert has_crowded_key(coupons, "itin_id", crowded_rows=40)
