@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.functions.periods import in_periods
 from routeloom.operators.filters import TicketFilter
-from routeloom.plans import aggregation, clustering, preparation, workflows
+from routeloom.plans import aggregation, clustering, landing, preparation, workflows
 from routeloom.session import build_session
 from routeloom.sources.archives import read_archive_files
 from routeloom.sources.stages import write_csv_stage
@@ -27,7 +28,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     archives = read_archive_files(spark, options.archives)
     prepared = workflows.ingest_quarter(archives, options.year, options.quarter, options.folder)
-    print(f"{prepared.count()} tickets prepared for {options.year} Q{options.quarter}")
+    verdicts = landing.read_verdicts(spark, Layout(options.folder)).where(in_periods([(options.year, options.quarter)]))
+    totals = F.count("*").alias("archives"), F.sum("n_rows").alias("good_lines"), F.sum("n_bad").alias("bad_lines")
+    verdicts.groupBy("kind", "status").agg(*totals).orderBy("kind", "status").show()
+    if not (n_tickets := prepared.count()):
+        raise SystemExit(f"no tickets could be prepared for {options.year} Q{options.quarter}")
+    print(f"{n_tickets} tickets prepared for {options.year} Q{options.quarter}")
 
 
 def _model(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from routeloom.functions.logic import any_of
-from routeloom.schemas import FILE_PERIOD, SURVEY_PERIOD
+from routeloom.schemas import CLAIMED_PERIOD, FILE_PERIOD
 
 Period = tuple[int, int]
 
@@ -23,12 +23,12 @@ def is_off_period() -> Column:
 
 def is_late() -> Column:
     """Whether the row came in the file of a later quarter than its own."""
-    return has_period() & _precedes(SURVEY_PERIOD, FILE_PERIOD)
+    return has_period() & _precedes(CLAIMED_PERIOD, FILE_PERIOD)
 
 
 def is_early() -> Column:
     """Whether the row claims a later quarter than that of its file."""
-    return has_period() & _precedes(FILE_PERIOD, SURVEY_PERIOD)
+    return has_period() & _precedes(FILE_PERIOD, CLAIMED_PERIOD)
 
 
 def in_periods(periods: Iterable[Period], columns: Sequence[str] = FILE_PERIOD) -> Column:

@@ -15,7 +15,7 @@ from routeloom.functions.logic import add_up, all_matches, any_of, list_matches
 from routeloom.functions.periods import has_period, is_early, is_late, is_off_period
 from routeloom.functions.tickets import cabin_flag_count
 from routeloom.operators.screening import dedup_tickets
-from routeloom.schemas import CABIN_FLAGS, FILE_PERIOD, MEASURES, SURVEY_PERIOD, TICKET
+from routeloom.schemas import CABIN_FLAGS, CLAIMED_PERIOD, FILE_PERIOD, MEASURES, TICKET
 
 # The cabin shares of a route must add up to strictly between these percentages.
 CABIN_SUM_PERCENT = (99, 101)
@@ -97,7 +97,7 @@ def check_ticket_key(tickets: DataFrame) -> DataFrame:
     )
 
 
-def check_cabin_partition(itineraries: DataFrame, by: Sequence[str] = SURVEY_PERIOD) -> DataFrame:
+def check_cabin_partition(itineraries: DataFrame, by: Sequence[str] = CLAIMED_PERIOD) -> DataFrame:
     """Check that each prepared ticket has exactly one cabin flag."""
     flags = F.col("flags")
     return (

@@ -23,7 +23,7 @@ from routeloom.operators.features import (
 )
 from routeloom.operators.model import ClusterModel
 from routeloom.operators.routes import route_features
-from routeloom.schemas import DOUBLE, INT, LONG, MEASURES, SURVEY_PERIOD, TEXT, schema_of
+from routeloom.schemas import CLAIMED_PERIOD, DOUBLE, INT, LONG, MEASURES, TEXT, schema_of
 
 
 def summarize_clusters(labelled: DataFrame, carriers: Sequence[str] = ()) -> DataFrame:
@@ -103,14 +103,14 @@ def cluster_extremes(labelled: DataFrame, id_column: str, n_routes: int = 10) ->
 
 def cluster_migration(itineraries: DataFrame, model: ClusterModel) -> DataFrame:
     """Count how routes move between the clusters of ``model`` from each quarter to the next."""
-    quarterly = route_features(itineraries, ["od_ndir", *SURVEY_PERIOD]).where(is_complete())
+    quarterly = route_features(itineraries, ["od_ndir", *CLAIMED_PERIOD]).where(is_complete())
     quarter_no = F.col("survey_year").cast("bigint") * 4 + F.col("survey_quarter")
     quarter_before = Window.partitionBy("od_ndir").orderBy(quarter_no).rangeBetween(-1, -1)
     return (
         model.label(quarterly)
         .withColumn("clusters_before", F.collect_list("cluster_no").over(quarter_before))
         .withColumn("from_cluster", F.explode("clusters_before"))
-        .groupBy(*SURVEY_PERIOD, "from_cluster", F.col("cluster_no").alias("to_cluster"))
+        .groupBy(*CLAIMED_PERIOD, "from_cluster", F.col("cluster_no").alias("to_cluster"))
         .agg(F.count("*").alias("n_routes"), F.sum("n_tickets").alias("n_tickets"))
     )
 

@@ -2,7 +2,7 @@
 
 Spark's own ``percentile`` keeps all distinct values of a group in one task's memory. Here a first pass
 counts the values in narrow bands, and the running count over the bands shows which of them hold the
-wanted ranks. A second pass ranks only the distinct values of those few bands.
+wanted ranks. A second pass keeps only the distinct values of those few bands, which are then ranked.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from routeloom.execution import broadcast_if_small, checkpoint
 from routeloom.functions.logic import all_of, any_of
 
-# Bands are about 1.6% wide at any magnitude, and of even width for values nearer to zero than this.
-BANDS_PER_E_FOLD = 64
+# Bands per factor of e. Coarse ones are about 1.6% wide, and fine ones cut each of those into 16,384.
+COARSE_BANDS = 2**6
+FINE_BANDS = 2**20
+
+# Bands are of even width for values nearer to zero than this.
 LINEAR_RANGE = 1e-6
 
-# On large raw input it pays to compute the wanted bands first and broadcast them. The second pass then drops
-# nearly all rows in the scan instead of shuffling them.
+# Input of this many files is worth a few more jobs. Its wanted bands are computed first and broadcast, so that the
+# second pass drops nearly all rows in the scan, and what is left is narrowed once more.
 LARGE_INPUT_FILES = 64
 MAX_BROADCAST_BANDS = 500_000
 
@@ -31,29 +34,19 @@ def exact_quantiles(
     Nulls are skipped, and a group without values gives no row. A null key is a group. ``weight``
     names a column that says how many times a row counts.
     """
-    values = rows.where(F.isnotnull(column)).select(
-        *keys,
-        F.col(column).alias("value"),
-        (F.col(weight) if weight else F.lit(1)).alias("n"),
-        _band(F.col(column)).alias("band"),
-    )
     positions = {name: (F.col("total") - 1) * share for name, share in quantiles.items()}
-
-    joined_on = [*keys, "band"]
-    bands = _bands_holding(values, keys, list(positions.values())).select(
-        *[F.col(name).alias(f"wanted_{name}") for name in joined_on], "skipped", "total"
-    )
-    if weight is None and len(rows.inputFiles()) >= LARGE_INPUT_FILES:
-        bands = broadcast_if_small(checkpoint(bands), MAX_BROADCAST_BANDS)
-    else:
-        bands = bands.hint("shuffle_hash")
-    same_band = all_of(F.equal_null(name, f"wanted_{name}") for name in joined_on)
-    ranked = (
-        values.join(bands, same_band)
-        .groupBy(*keys, "value")
-        .agg(F.sum("n").alias("n"), F.max("skipped").alias("skipped"), F.max("total").alias("total"))
-        .withColumn("before", F.col("skipped") + _count_before(keys, "value"))
+    values = rows.where(F.isnotnull(column)).selectExpr(
+        *keys, f"{column} AS value", f"{weight or 1} AS n", "0L AS skipped", "bigint(NULL) AS total"
     )
+    is_large = len(rows.inputFiles()) >= LARGE_INPUT_FILES
+    for resolution in (COARSE_BANDS, FINE_BANDS) if is_large else (COARSE_BANDS,):
+        banded = values.withColumn("band", _band(resolution))
+        bands = _bands_holding(banded, keys, list(positions.values()))
+        if is_large:
+            values = checkpoint(_values_in(banded, broadcast_if_small(checkpoint(bands), MAX_BROADCAST_BANDS), keys))
+        else:
+            values = _values_in(banded, bands.hint("shuffle_hash"), keys)
+    ranked = values.withColumn("before", F.col("skipped") + _count_before(keys, "value"))
     return ranked.groupBy(*keys).agg(*[_interpolate(position).alias(name) for name, position in positions.items()])
 
 
@@ -62,28 +55,38 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, weight: str
     return exact_quantiles(rows, keys, column, {column: 0.5}, weight)
 
 
-def _band(value: Column) -> Column:
+def _band(resolution: int) -> Column:
     """A band number that never falls as the value rises."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value) / LINEAR_RANGE) * BANDS_PER_E_FOLD)
+    return F.floor(F.signum("value") * F.log1p(F.abs("value") / LINEAR_RANGE) * resolution)
 
 
 def _bands_holding(values: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
-    """The bands around each position, with the number of smaller values in bands that are skipped."""
+    """The bands around each position, with the group's ``total`` and the smaller values ``skipped`` from now on."""
     holds_a_position = any_of(
         (F.col("before") <= F.ceil(position)) & (F.floor(position) < F.col("before") + F.col("n"))
         for position in positions
     )
     whole_group = Window.partitionBy(*keys).orderBy("band")
     whole_group = whole_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = _count_before(keys, "band")
     return (
-        values.groupBy(*keys, "band")
-        .agg(F.sum("n").alias("n"))
-        .withColumns({"before": _count_before(keys, "band"), "total": F.sum("n").over(whole_group)})
+        _count_by(values, [*keys, "band"])
+        .withColumns({"before": F.col("skipped") + running, "total": F.coalesce("total", F.sum("n").over(whole_group))})
         .where(holds_a_position)
-        .withColumn("skipped", F.col("before") - _count_before(keys, "band"))
+        .withColumn("skipped", F.col("before") - running)
+        .selectExpr(*[f"{name} AS wanted_{name}" for name in (*keys, "band")], "skipped", "total")
     )
 
 
+def _values_in(values: DataFrame, bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    same_band = all_of(F.equal_null(name, f"wanted_{name}") for name in (*keys, "band"))
+    return _count_by(values.drop("skipped", "total").join(bands, same_band), [*keys, "value"])
+
+
+def _count_by(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return values.groupBy(*columns).agg(*map(F.expr, ("sum(n) AS n", "max(skipped) AS skipped", "max(total) AS total")))
+
+
 def _count_before(keys: Sequence[str], order: str) -> Column:
     so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("n").over(so_far) - F.col("n")

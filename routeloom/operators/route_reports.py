@@ -7,7 +7,7 @@ from routeloom.functions.logic import first_match, has_values
 from routeloom.functions.tickets import cabin_name, stop_classes
 from routeloom.operators.quantiles import exact_quantiles
 from routeloom.operators.routes import FEATURE_COLUMNS, route_features
-from routeloom.schemas import SURVEY_PERIOD
+from routeloom.schemas import CLAIMED_PERIOD
 
 QUARTILES = {"fare_q1": 0.25, "fare_median": 0.5, "fare_q3": 0.75}
 
@@ -42,8 +42,8 @@ def quarter_trends(itineraries: DataFrame) -> DataFrame:
     year_before = year_before.rangeBetween(-1, -1)
     prior = {"prior_tickets": "n_tickets", "prior_fare_per_mile": "fare_per_mile", "prior_top_carrier": "top_carrier"}
     return (
-        route_features(itineraries, ["od_ndir", *SURVEY_PERIOD])
-        .select("od_ndir", *SURVEY_PERIOD, *prior.values())
+        route_features(itineraries, ["od_ndir", *CLAIMED_PERIOD])
+        .select("od_ndir", *CLAIMED_PERIOD, *prior.values())
         .withColumns({name: F.first(source).over(year_before) for name, source in prior.items()})
         .withColumn("leader_changed", F.col("top_carrier") != F.col("prior_top_carrier"))
     )
@@ -77,10 +77,10 @@ def approx_distinct_counts(itineraries: DataFrame, precision: int = 14) -> DataF
     """
     # The sketch would skip an empty string, so routes go in as hashes.
     route = F.when(F.isnotnull("od_ndir"), F.xxhash64("od_ndir"))
-    periods = F.array(F.concat_ws("Q", *SURVEY_PERIOD), F.lit("all"))
+    periods = F.array(F.concat_ws("Q", *CLAIMED_PERIOD), F.lit("all"))
     return (
         itineraries.where(F.isnotnull("rp_carrier"))
-        .groupBy("rp_carrier", *SURVEY_PERIOD)
+        .groupBy("rp_carrier", *CLAIMED_PERIOD)
         .agg(
             F.count("*").alias("n_tickets"),
             F.hll_sketch_agg(route, precision).alias("routes"),

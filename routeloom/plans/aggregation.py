@@ -8,7 +8,7 @@ from routeloom.operators.features import leading_carrier_codes, with_carrier_ind
 from routeloom.operators.filters import TicketFilter, filter_itineraries, study_filters, tag_studies
 from routeloom.operators.routes import CarrierRule, route_features
 from routeloom.schemas import ROUTE_TABLE
-from routeloom.sources.stages import mark_finished, read_stage, write_csv_stage, write_stage
+from routeloom.sources.stages import mark_finished, read_stage, write_csv_stage, write_report, write_stage
 from routeloom.sources.storage import Layout
 
 FILTERED_STAGE = "filtered_tickets"
@@ -31,7 +31,7 @@ def save_routes(itineraries: DataFrame, layout: Layout, rule: CarrierRule = "mos
         run_together(
             spark,
             lambda: write_stage(with_carrier_indicators(routes, carriers), path),
-            lambda: write_stage(check_route_table(routes), layout.report("doubtful_routes")),
+            lambda: write_report(check_route_table(routes), layout.report("doubtful_routes")),
             lambda: require(check_route_keys(itineraries, routes), "one row per distinct route"),
         )
     mark_finished(spark, path)

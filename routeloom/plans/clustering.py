@@ -25,7 +25,7 @@ from routeloom.operators.model import ClusterModel
 from routeloom.operators.silhouette import silhouette_samples, silhouette_summary
 from routeloom.operators.training import CANDIDATE_KS, DEFAULT_K, choose_k, train
 from routeloom.sources.models import group_model_table, load_model, save_model
-from routeloom.sources.stages import mark_finished, write_csv_stage, write_stage
+from routeloom.sources.stages import mark_finished, write_csv_stage, write_report, write_stage
 from routeloom.sources.storage import Layout
 
 LABELLED_ROUTES = "labelled_routes"
@@ -148,7 +148,7 @@ def cluster_studies(
     labels, _ = run_together(
         routes.sparkSession,
         lambda: cluster_groups(routes, "study_id", "od_ndir", layout, cluster_count, options),
-        lambda: write_stage(unusable, layout.report("studies_without_routes")),
+        lambda: write_report(unusable, layout.report("studies_without_routes")),
     )
     return write_stage(routes.join(labels, ["study_id", "od_ndir"]), layout.result(f"{LABELLED_ROUTES}_by_study_id"))
 
@@ -176,7 +176,7 @@ def _save_group_models(models: DataFrame, by: str, layout: Layout) -> None:
 
 
 def _report_incomplete(routes: DataFrame, ids: Sequence[str], layout: Layout) -> None:
-    write_stage(incomplete_routes(routes, *ids), layout.report("incomplete_routes"))
+    write_report(incomplete_routes(routes, *ids), layout.report("incomplete_routes"))
 
 
 def _check_summary(summary: DataFrame, n_clusters: int, n_routes: int) -> DataFrame:

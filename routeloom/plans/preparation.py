@@ -12,8 +12,8 @@ from routeloom.functions.periods import Period, in_periods, is_off_period
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits
 from routeloom.operators.checks import check_prepared_tickets, invalid_breaks, require
 from routeloom.operators.itineraries import prepare_coupons, prepare_tickets
-from routeloom.schemas import FILE_PERIOD, INT, SURVEY_PERIOD, TABLES, schema_of
-from routeloom.sources.stages import mark_finished, read_stage, replace_periods, write_stage
+from routeloom.schemas import CLAIMED_PERIOD, FILE_PERIOD, INT, TABLES, schema_of
+from routeloom.sources.stages import mark_finished, read_stage, replace_periods, write_report, write_stage
 from routeloom.sources.storage import Layout, list_names, touch
 from routeloom.sources.tables import list_periods
 
@@ -47,9 +47,9 @@ def save_prepared_coupons(coupons: DataFrame, kept: DataFrame, layout: Layout) -
     return saved
 
 
-def report_invalid_breaks(coupons: DataFrame, layout: Layout) -> DataFrame:
+def report_invalid_breaks(coupons: DataFrame, layout: Layout) -> None:
     """Save the break markers that cleaning could not understand, with their counts."""
-    return write_stage(invalid_breaks(coupons), layout.report("pooled_invalid_breaks"))
+    write_report(invalid_breaks(coupons), layout.report("pooled_invalid_breaks"))
 
 
 def prepare_quarters(
@@ -66,13 +66,13 @@ def prepare_quarters(
     tickets, coupons = (rows.where(in_periods(periods)) for rows in (tickets, coupons))
 
     def save(rows: DataFrame, path: str) -> DataFrame:
-        return replace_periods(rows, path, periods, SURVEY_PERIOD)
+        return replace_periods(rows, path, periods, CLAIMED_PERIOD)
 
-    saved = save(prepare_tickets(tickets, coupons, limits, SURVEY_PERIOD), layout.stage(TICKET_STAGE))
+    saved = save(prepare_tickets(tickets, coupons, limits, CLAIMED_PERIOD), layout.stage(TICKET_STAGE))
     run_together(
         saved.sparkSession,
-        lambda: save(prepare_coupons(coupons, saved, SURVEY_PERIOD), layout.stage(COUPON_STAGE)),
-        lambda: save(invalid_breaks(coupons, SURVEY_PERIOD), layout.report("invalid_breaks")),
+        lambda: save(prepare_coupons(coupons, saved, CLAIMED_PERIOD), layout.stage(COUPON_STAGE)),
+        lambda: save(invalid_breaks(coupons, CLAIMED_PERIOD), layout.report("invalid_breaks")),
         lambda: require(check_prepared_tickets(saved), _SOUND_TICKETS),
     )
     return saved
@@ -163,10 +163,10 @@ def _describe_quarters(spark: SparkSession, layout: Layout, periods: Sequence[Pe
     stored = [
         count_rows(layout.quarantine("off_period_tickets"), FILE_PERIOD, "n_off_period"),
         count_rows(layout.quarantine("off_period_coupons"), FILE_PERIOD, "n_off_period"),
-        count_rows(layout.stage(COUPON_STAGE), SURVEY_PERIOD, "n_legs"),
+        count_rows(layout.stage(COUPON_STAGE), CLAIMED_PERIOD, "n_legs"),
         read_prepared_quarters(spark, layout)
-        .where(in_periods(periods, SURVEY_PERIOD))
-        .groupBy(*SURVEY_PERIOD)
+        .where(in_periods(periods, CLAIMED_PERIOD))
+        .groupBy(*CLAIMED_PERIOD)
         .agg(F.count("*"), F.count_distinct("od_ndir"), F.sum("itin_fare"))
         .toDF(*FILE_PERIOD, "n_tickets", "n_routes", "total_fare"),
     ]

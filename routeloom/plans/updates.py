@@ -11,7 +11,7 @@ from routeloom.operators.itineraries import prepare_tickets
 from routeloom.operators.quantiles import exact_median
 from routeloom.operators.routes import ROUTE, add_tallies, attach_medians, features_from_tallies, tally_tickets
 from routeloom.operators.screening import latest_versions
-from routeloom.schemas import INT, PREPARED_TICKET, ROUTE_TABLE, SURVEY_PERIOD, TABLES, TICKET, schema_of
+from routeloom.schemas import CLAIMED_PERIOD, INT, PREPARED_TICKET, ROUTE_TABLE, TABLES, TICKET, schema_of
 from routeloom.sources.stages import read_stage, replace_periods
 from routeloom.sources.storage import Layout, exists
 from routeloom.sources.tables import list_periods
@@ -90,9 +90,9 @@ def merge_quarters_into_routes(itineraries: DataFrame, layout: Layout) -> None:
     from which all features follow, the exact median too.
     """
     spark = itineraries.sparkSession
-    periods = list_periods(itineraries, SURVEY_PERIOD)
-    is_replaced = in_periods(periods, SURVEY_PERIOD)
-    keys = [*ROUTE, *SURVEY_PERIOD]
+    periods = list_periods(itineraries, CLAIMED_PERIOD)
+    is_replaced = in_periods(periods, CLAIMED_PERIOD)
+    keys = [*ROUTE, *CLAIMED_PERIOD]
     tally_path, fare_path = layout.stage("quarterly_tallies"), layout.stage("quarterly_fares")
     fare_counts = itineraries.where(has_values(*ROUTE, "fare_per_mile")).groupBy(*keys, "fare_per_mile").count()
 
@@ -108,8 +108,8 @@ def merge_quarters_into_routes(itineraries: DataFrame, layout: Layout) -> None:
         route_table(spark, layout).replace(touched, attach_medians(features, medians).join(touched, list(ROUTE)))
         run_together(
             spark,
-            lambda: replace_periods(tallies, tally_path, periods, SURVEY_PERIOD),
-            lambda: replace_periods(fares, fare_path, periods, SURVEY_PERIOD),
+            lambda: replace_periods(tallies, tally_path, periods, CLAIMED_PERIOD),
+            lambda: replace_periods(fares, fare_path, periods, CLAIMED_PERIOD),
         )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.functions.periods import in_periods
 from routeloom.plans import updates
-from routeloom.schemas import SURVEY_PERIOD
+from routeloom.schemas import CLAIMED_PERIOD
 from routeloom.sources.storage import output_layout
 from routeloom.sources.tables import list_periods, read_raw_tables, read_table
 
@@ -25,7 +25,7 @@ def upsert_ticket_corrections(spark: SparkSession, data_dir: str, output_dir: st
 def merge_quarter_into_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the latest quarter into the route table, which is first built from the others if it is missing."""
     itineraries, layout = read_table(spark, data_dir, "itineraries"), output_layout(spark, output_dir)
-    is_latest = in_periods(list_periods(itineraries, SURVEY_PERIOD)[-1:], SURVEY_PERIOD)
+    is_latest = in_periods(list_periods(itineraries, CLAIMED_PERIOD)[-1:], CLAIMED_PERIOD)
     table = updates.route_table(spark, layout)
     if not table.exists():
         updates.merge_quarters_into_routes(itineraries.where(~is_latest), layout)

@@ -23,7 +23,7 @@ def schema_of(*parts: StructType, **columns: DataType) -> StructType:
 
 
 # The quarter that a row claims, and the quarter of the file that it came in.
-SURVEY_PERIOD = ("survey_year", "survey_quarter")
+CLAIMED_PERIOD = ("survey_year", "survey_quarter")
 FILE_PERIOD = ("file_year", "file_quarter")
 
 _CLAIMED = schema_of(survey_year=INT, survey_quarter=INT)

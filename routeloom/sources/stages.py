@@ -1,5 +1,6 @@
 """Saved stages: the tables that one job hands to the next."""
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 from routeloom.functions.periods import Period, in_periods
 from routeloom.sources.storage import exists, list_names, modified_at, touch
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARKER = "_FINISHED"
 
 # The CSV dialect of exported stages: headed UTF-8 with a pipe as escape character.
@@ -35,6 +38,12 @@ def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def write_report(findings: DataFrame, path: str) -> None:
+    """Save findings that do not stop a job, and point to them in the log if there are any."""
+    if not write_stage(findings, path).isEmpty():
+        log.warning("see the findings in %s", path)
+
+
 def write_csv_stage(rows: DataFrame, path: str) -> DataFrame:
     """Save ``rows`` as CSV in place of an earlier stage, and return the saved rows."""
     rows.write.mode("overwrite").options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)

@@ -88,7 +88,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Put each row in place of the stored rows with its key. ``rows`` are computed only once."""
-        self._changes.apply(rows.withColumn("is_tombstone", F.explode(F.lit([False, True]))), version)
+        roles = [False, True] if self.exists() else [False]
+        self._changes.apply(rows.withColumn("is_tombstone", F.explode(F.lit(roles))), version)
 
     def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Delete the stored rows of ``keys`` and add ``rows``, as one change."""

@@ -6,11 +6,13 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from routeloom.execution import overridden
+from routeloom.execution import overridden, task_count
 from routeloom.schemas import TABLES
 from routeloom.sources.storage import Layout, scratch_folder
 from routeloom.sources.tables import read_table, table_path
 
+MIN_REPLAY_FILE_ROWS = 100_000
+
 # State that grows without bound belongs on the executors' disks, with only its changes checkpointed.
 DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,8 +35,9 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, n_batches: int
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < max(2, n_batches):
-        folder = scratch_folder(spark)
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / n_batches)).parquet(folder)
+        folder, rows_per_batch = scratch_folder(spark), ceil(rows.count() / n_batches)
+        rows_per_file = ceil(rows_per_batch / task_count(spark, rows_per_batch, MIN_REPLAY_FILE_ROWS))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
     return watch_folder(spark, folder, table, ceil(len(rows.inputFiles()) / n_batches))
 

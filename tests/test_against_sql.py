@@ -7,6 +7,8 @@ from routeloom.queries import (
     cleaning_sql,
     features,
     features_sql,
+    ingest,
+    ingest_sql,
     network,
     network_sql,
     quality,
@@ -25,6 +27,10 @@ from routeloom.queries import (
 from tests.comparing import assert_matches_sql
 
 SQL_OF = {
+    ingest.read_ticket_csv: ingest_sql.LOADED_TICKETS,
+    ingest.read_coupon_csv: ingest_sql.LOADED_COUPONS,
+    ingest.csv_rejected_lines: ingest_sql.REJECTED_LINES,
+    ingest.stage_csv_round_trip: ingest_sql.TICKETS_AFTER_CSV,
     cleaning.prepare_tickets: cleaning_sql.PREPARED_TICKETS,
     cleaning.prepare_coupons: cleaning_sql.PREPARED_COUPONS,
     cleaning.backfill_quarters: cleaning_sql.QUARTER_TOTALS,

@@ -30,5 +30,7 @@ def test_ingest_then_model_and_export(spark, tmp_path, layout, capsys):
     labelled = spark.read.csv(layout.result("labelled_routes_csv", 2), header=True)
     assert values(labelled, "od_ndir") == ["BOS-LAX", "SEA-SFO"]
 
+    with pytest.raises(SystemExit, match="no tickets"):
+        run(f"ingest --archives {tmp_path} --year 2018 --quarter 1")
     with pytest.raises(SystemExit, match="no route"):
         run("model --carrier nobody")

@@ -2,6 +2,7 @@
 
 import re
 from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -97,8 +98,12 @@ def test_one_fare_on_one_route_is_split_in_the_median(spark, configure, plan_of)
 def test_large_input_is_not_shuffled_for_the_median(spark, messy_dir, configure, plan_of, monkeypatch):
     configure(LARGE_CLUSTER)
     monkeypatch.setattr(quantiles, "LARGE_INPUT_FILES", 1)
-    quartiles = routes.fares_by_stops_and_cabin(spark, messy_dir)
-    assert "BroadcastHashJoin" in plan_of(quartiles)
+    with mock.patch.object(quantiles, "checkpoint", wraps=quantiles.checkpoint) as checkpoint:
+        quartiles = routes.fares_by_stops_and_cabin(spark, messy_dir)
+    second_pass = plan_of(*checkpoint.call_args_list[1].args, "simple")
+    below_the_join = second_pass.partition("BroadcastHashJoin")[2]
+    assert "FileScan" in below_the_join
+    assert "hashpartitioning" not in below_the_join
     assert_matches_sql(quartiles, messy_dir, routes_sql.FARE_QUARTILES)
 
 
