@@ -23,7 +23,9 @@ def nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def residuals(points: np.ndarray, centers: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The squared distance from each point to the center that its label names."""
-    return _squared_norms(points - centers[labels])
+    offsets = centers.take(labels, axis=0)
+    offsets -= points
+    return _squared_norms(offsets)
 
 
 def membership(labels: np.ndarray, k: int, weights: np.ndarray | float = 1.0) -> np.ndarray:

@@ -66,7 +66,7 @@ def check_missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     is_missing = {name: F.isnull(name) for name in columns}
     gaps = (
         rows.where(any_of(is_missing.values()))
-        .select("itin_id", F.explode(all_matches(is_missing)).alias("column_name"))
+        .select("itin_id", F.explode(F.split(list_matches(is_missing), ",")).alias("column_name"))
         .groupBy("column_name")
         .agg(F.count("*").alias("n_null"), F.count_distinct("itin_id").alias("n_itineraries"))
     )

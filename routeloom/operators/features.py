@@ -6,7 +6,7 @@ deviation and its encoder drops a level, so neither is used.
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -46,6 +46,11 @@ class Scaler:
     means: tuple[float, ...]
     scales: tuple[float, ...]
 
+    @classmethod
+    def identity(cls, features: Sequence[str]) -> "Scaler":
+        """The scaling that leaves every value as it is."""
+        return cls(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
+
     @property
     def is_indicator(self) -> np.ndarray:
         return np.array([feature.startswith(CARRIER_PREFIX) for feature in self.features])
@@ -59,24 +64,21 @@ class Scaler:
         """The names of the columns that :meth:`with_scaled_columns` adds."""
         return [f"_scaled_{place}" for place in range(len(self.features))]
 
-    def with_carrier_no(self, routes: DataFrame) -> DataFrame:
-        """Add ``_carrier_no``: the place of the route's carrier among the indicators from 1, or 0 if it has none."""
-        place = F.array_position(F.lit(self.carriers).cast("array<string>"), F.col("top_carrier"))
-        return routes.withColumn("_carrier_no", F.coalesce(place, F.lit(0)).cast("int"))
-
     def with_scaled_columns(self, routes: DataFrame) -> DataFrame:
         """Add ``_carrier_no`` and one column per scaled feature. A missing measure counts as the mean."""
         named = zip(self._scaled_sql(), self.scaled_columns, strict=True)
-        return self.with_carrier_no(routes).selectExpr("*", *[f"{value} AS {name}" for value, name in named])
+        return self._with_carrier_no(routes).selectExpr("*", *[f"{value} AS {name}" for value, name in named])
 
     def with_vector(self, routes: DataFrame) -> DataFrame:
         """Keep the complete routes, and add their ``raw_vector`` and their scaled ``vector``."""
-        raw, scaled = ", ".join(self._raw_sql()), ", ".join(self._scaled_sql())
-        numbered = self.with_carrier_no(routes.where(is_complete()))
+        raw, scaled = (", ".join(scaler._scaled_sql()) for scaler in (Scaler.identity(self.features), self))
+        numbered = self._with_carrier_no(routes.where(is_complete()))
         return numbered.selectExpr("*", f"array({raw}) AS raw_vector", f"array({scaled}) AS vector").drop("_carrier_no")
 
-    def _raw_sql(self) -> list[str]:
-        return replace(self, means=(0.0,) * len(self.means), scales=(1.0,) * len(self.scales))._scaled_sql()
+    def _with_carrier_no(self, routes: DataFrame) -> DataFrame:
+        """Add ``_carrier_no``: the place of the route's carrier among the indicators from 1, or 0 if it has none."""
+        place = F.array_position(F.lit(self.carriers).cast("array<string>"), F.col("top_carrier"))
+        return routes.withColumn("_carrier_no", F.coalesce(place, F.lit(0)).cast("int"))
 
     def _scaled_sql(self) -> list[str]:
         """Written without division or nullable terms, whose checks would bloat the generated code."""
@@ -95,7 +97,7 @@ def fit_scaler(routes: DataFrame) -> tuple[Scaler, int]:
     """The scaling of all complete routes as one population, and the number of those routes."""
     rows = collect_bounded(list_features(fit_scalers(routes)), MAX_FEATURES, "model features")
     if not rows:
-        return Scaler(MEASURES, (0.0,) * len(MEASURES), (1.0,) * len(MEASURES)), 0
+        return Scaler.identity(MEASURES), 0
     rows.sort(key=lambda row: row.feature_no)
     columns = (tuple(row[name] for row in rows) for name in ("feature", "feature_mean", "feature_scale"))
     return Scaler(*columns), rows[0].n_routes

@@ -34,7 +34,7 @@ def summarize_legs(coupons: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     n_breaks = F.count_if(is_break())
     cabin_bit = first_match({bit: in_cabin(cabin) for cabin, bit in _CABIN_BITS.items()}, _UNLISTED_BIT)
     destination = destination_of()
-    return coupons.groupBy(*within, "itin_id").agg(
+    return coupons.groupBy("itin_id", *within).agg(
         F.count("*").alias("n_legs"),
         n_breaks.alias("n_breaks"),
         F.when(n_breaks == 1, 0).when(n_breaks == 2, 1).alias("implied_type"),
@@ -62,7 +62,7 @@ def attach_endpoints(trips: DataFrame, coupons: DataFrame, within: Sequence[str]
 
     A row without a fitting leg is dropped, and one with several comes once for each combination.
     """
-    keys = [*within, "itin_id"]
+    keys = ["itin_id", *within]
     origins = coupons.where(is_first_leg()).select(*keys, "origin", "origin_state")
     destinations = coupons.select(*keys, destination_of().alias("round_trip"), "dest", "dest_state")
     arrived = trips.join(destinations.where(F.isnotnull("round_trip")), [*keys, "round_trip"])
@@ -77,7 +77,7 @@ def prepare_tickets(
     A ticket is kept if it passes screening, all its legs have a fare class, its breaks fit its trip
     type, and its legs tell where it starts and ends.
     """
-    keys = [*within, "itin_id"]
+    keys = ["itin_id", *within]
     trips = (
         summarize_legs(coupons, within)
         .where(~F.col("lacks_fare_class") & F.isnotnull("implied_type"))
@@ -98,7 +98,7 @@ def kept_itineraries(tickets: DataFrame, coupons: DataFrame, limits: FareLimits
 
 def prepare_coupons(coupons: DataFrame, kept: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The legs of the itineraries in ``kept``, with a 0/1 break flag, leg keys and own-operated distance."""
-    keys = [*within, "itin_id"]
+    keys = ["itin_id", *within]
     return (
         coupons.join(splittable(kept.select(*keys).distinct()), keys, "left_semi")
         .withColumn("trip_break", is_break().cast("int"))

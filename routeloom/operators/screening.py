@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.execution import small_frame
+from routeloom.execution import checkpoint, small_frame
 from routeloom.functions.logic import first_match
 from routeloom.functions.tickets import (
     DEFAULT_LIMITS,
@@ -63,13 +63,15 @@ def fare_limit_sensitivity(tickets: DataFrame, floors: Sequence[int], caps: Sequ
     floors, caps = sorted(set(floors)), sorted(set(caps))
     tightest_floor = first_match({floor: FareLimits(floor, 2 * floor).above_floor() for floor in reversed(floors)})
     tightest_cap = first_match({cap: FareLimits(one_way_cap=cap).below_cap() for cap in caps})
-    kept = (
+    groups = checkpoint(
         tickets.where(is_regular_fare())
         .select(*SCREENED_COLUMNS)
         .distinct()
         .groupBy(tightest_floor.alias("tightest_floor"), tightest_cap.alias("tightest_cap"), "fare_per_mile")
         .agg(F.count("*").alias("n_tickets"), F.sum("itin_fare").alias("total_fare"))
-        .withColumn("fare_floor", F.explode(F.lit(floors)))
+    )
+    kept = (
+        groups.withColumn("fare_floor", F.explode(F.lit(floors)))
         .withColumn("fare_cap", F.explode(F.lit(caps)))
         .where((F.col("fare_floor") <= F.col("tightest_floor")) & (F.col("fare_cap") >= F.col("tightest_cap")))
     )

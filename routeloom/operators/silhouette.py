@@ -9,7 +9,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -41,38 +41,17 @@ def silhouette_samples(
     :func:`estimate_silhouette`.
     """
     keys = [by] if by else []
-    rows = rows.select(id_column, *keys, "cluster_no", "vector")
+    identity, tile = [id_column, *keys, "cluster_no"], [*keys, "low_block", "high_block"]
+    rows = rows.select(*identity, "vector")
     n_rows = rows.count()
     sized = rows.join(splittable(rows.groupBy(by).count()), by) if by else rows.withColumn("count", F.lit(n_rows))
-    smallest_blocks = F.col("count") / tile_rows
-    n_blocks = F.ceil(F.greatest(F.least(smallest_blocks, F.lit(MAX_TILE_GROWTH)), smallest_blocks / MAX_TILE_GROWTH))
-    tile = [*keys, "low_block", "high_block"]
-    identity = [id_column, *keys, "cluster_no"]
-
-    def sum_tile(members: pa.Table) -> pa.Table:
-        members = members.sort_by("block")
-        points, clusters = as_matrix(members["vector"]), geometry.membership(members["cluster_no"].to_numpy(), k)
-        if members["low_block"][0] == members["high_block"][0]:
-            sums, _ = geometry.distance_sums(points, points, clusters[:0], clusters)
-            counts = np.tile(clusters.sum(axis=1), (len(points), 1))
-        else:
-            cut = members["block"].to_numpy().searchsorted(members["high_block"][0].as_py())
-            low, high = clusters[:, :cut], clusters[:, cut:]
-            sums = np.vstack(geometry.distance_sums(points[:cut], points[cut:], low, high))
-            counts = np.repeat([high.sum(axis=1), low.sum(axis=1)], [cut, len(points) - cut], axis=0)
-        named = members.select(identity)
-        return named.append_column("sums", as_vectors(sums)).append_column("counts", as_vectors(counts))
-
-    schema = schema_of(rows.select(*identity).schema, sums=ArrayType(DOUBLE), counts=ArrayType(DOUBLE))
+    schema = schema_of(rows.drop("vector").schema, sums=ArrayType(DOUBLE), counts=ArrayType(DOUBLE))
     totals = [F.array(*[F.sum(F.get(name, i)) for i in range(k)]).alias(name) for name in ("sums", "counts")]
     return (
-        sized.withColumn("block", F.pmod(F.xxhash64(id_column), n_blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("count", "partner")
+        _send_to_tiles(sized, id_column, tile_rows)
         .repartition(task_count(rows.sparkSession, n_rows * MAX_TILE_GROWTH), *tile)
         .groupBy(*tile)
-        .applyInArrow(sum_tile, schema)
+        .applyInArrow(lambda members: _sum_tile(members, identity, k), schema)
         .groupBy(*identity)
         .agg(*totals)
         .select(*identity, _silhouette().alias("silhouette"))
@@ -83,7 +62,7 @@ def silhouette_summary(samples: DataFrame, by: str | None = None) -> DataFrame:
     """Summarise silhouettes per cluster, and over all clusters under the number -1."""
     keys = [by] if by else []
     return (
-        samples.withColumn("cluster_no", _own_and_all_clusters())
+        samples.withColumn("cluster_no", F.explode(F.array("cluster_no", F.lit(ALL_CLUSTERS))))
         .groupBy(*keys, "cluster_no")
         .agg(
             F.count("*").alias("n_routes"),
@@ -124,7 +103,34 @@ def estimate_silhouette(
     return small_frame(spark, result, schema_of(cluster_no=INT, n_routes=LONG, mean_silhouette=DOUBLE))
 
 
-def _probe(pool: DataFrame, sizes: np.ndarray, per_cluster: int) -> list:
+def _send_to_tiles(rows: DataFrame, id_column: str, tile_rows: int) -> DataFrame:
+    """Put each row in a block of its group of ``count`` rows, and repeat it for every tile with that block."""
+    smallest_blocks = F.col("count") / tile_rows
+    n_blocks = F.ceil(F.greatest(F.least(smallest_blocks, F.lit(MAX_TILE_GROWTH)), smallest_blocks / MAX_TILE_GROWTH))
+    return (
+        rows.withColumn("block", F.pmod(F.xxhash64(id_column), n_blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+        .drop("count", "partner")
+    )
+
+
+def _sum_tile(members: pa.Table, identity: list[str], k: int) -> pa.Table:
+    """For each row of a tile, its distance ``sums`` to the clusters of the opposite block and their ``counts``."""
+    members = members.sort_by("block")
+    points, clusters = as_matrix(members["vector"]), geometry.membership(members["cluster_no"].to_numpy(), k)
+    if members["low_block"][0] == members["high_block"][0]:
+        sums, _ = geometry.distance_sums(points, points, clusters[:0], clusters)
+        counts = np.tile(clusters.sum(axis=1), (len(points), 1))
+    else:
+        cut = members["block"].to_numpy().searchsorted(members["high_block"][0].as_py())
+        low, high = clusters[:, :cut], clusters[:, cut:]
+        sums = np.vstack(geometry.distance_sums(points[:cut], points[cut:], low, high))
+        counts = np.repeat([high.sum(axis=1), low.sum(axis=1)], [cut, len(points) - cut], axis=0)
+    return members.select(identity).append_column("sums", as_vectors(sums)).append_column("counts", as_vectors(counts))
+
+
+def _probe(pool: DataFrame, sizes: np.ndarray, per_cluster: int) -> list[Row]:
     """Per cluster, the ``mean`` and ``spread`` of the exact silhouettes of about ``per_cluster`` of its rows."""
     k = len(sizes)
     chance = F.get(F.lit((per_cluster / np.maximum(sizes, 1)).tolist()), "cluster_no")
@@ -158,7 +164,3 @@ def _silhouette() -> Column:
     )
     score = F.try_divide(between - within, F.greatest(within, between))
     return F.when(between.isNotNull(), F.coalesce(score, F.lit(0.0)))
-
-
-def _own_and_all_clusters() -> Column:
-    return F.explode(F.array("cluster_no", F.lit(ALL_CLUSTERS)))

@@ -78,7 +78,6 @@ def score_models(routes: DataFrame, models: Mapping[int, ClusterModel]) -> dict[
     if not models:
         return {}
     features = tuple(dict.fromkeys(name for model in models.values() for name in model.scaler.features))
-    unscaled = Scaler(features, (0.0,) * len(features), (1.0,) * len(features))
     scalers = {model.scaler for model in models.values()}
 
     def costs(batch: pa.RecordBatch) -> np.ndarray:
@@ -90,7 +89,7 @@ def score_models(routes: DataFrame, models: Mapping[int, ClusterModel]) -> dict[
         distances = (geometry.squared_distances(points[model.scaler], model.centers) for model in models.values())
         return np.array([of_model.min(axis=0).sum() for of_model in distances])
 
-    totals = add_up_batches(unscaled.with_vector(routes).select("raw_vector"), costs, (len(models),))
+    totals = add_up_batches(Scaler.identity(features).with_vector(routes).select("raw_vector"), costs, (len(models),))
     return dict(zip(models, totals.tolist(), strict=True))
 
 

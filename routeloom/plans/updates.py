@@ -1,6 +1,6 @@
 """Keep stored tables current as late rows, corrections and new quarters come in. Every update can be repeated."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.execution import broadcast_if_small, cached, checkpoint, run_together, splittable
@@ -24,7 +24,7 @@ _MAX_SPANS = 32
 
 
 def prepared_ticket_table(spark: SparkSession, layout: Layout) -> KeyedTable:
-    """The prepared tickets that :func:`merge_late_rows` keeps current."""
+    """The prepared tickets that :func:`merge_new_rows` keeps current."""
     return KeyedTable(spark, layout.stage("current_prepared_tickets"), PREPARED_TICKET, ["itin_id"])
 
 
@@ -60,7 +60,15 @@ def merge_late_rows(
     table, late = prepared_ticket_table(tickets.sparkSession, layout), is_late()
     if not table.exists():
         table.insert(prepare_tickets(tickets.where(~late), coupons.where(~late), limits))
-    touched = tickets.where(late).select("itin_id").union(coupons.where(late).select("itin_id"))
+    return merge_new_rows(tickets, coupons, late, layout, limits)
+
+
+def merge_new_rows(
+    tickets: DataFrame, coupons: DataFrame, is_new: Column, layout: Layout, limits: FareLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Rebuild the itineraries with a raw row that ``is_new``, such as one delivery's, and return their outcomes."""
+    table = prepared_ticket_table(tickets.sparkSession, layout)
+    touched = tickets.where(is_new).select("itin_id").union(coupons.where(is_new).select("itin_id"))
     ids, before = checkpoint(touched.distinct()), table.read()
     rebuild_itineraries(table, tickets, coupons, ids, limits)
     return _describe_changes(ids, before, table.read())

@@ -41,7 +41,10 @@ FROM labelled GROUP BY 1, 2
 """
 
 MODEL_COSTS = f"""{labelled_with("true")},
-costs AS (SELECT k, sum(sq_distance) AS wcss FROM labelled GROUP BY 1), gaps AS (
+costs AS (
+    SELECT k, coalesce(sum(sq_distance), 0) AS wcss
+    FROM (SELECT DISTINCT k FROM models) LEFT JOIN labelled USING (k) GROUP BY 1
+), gaps AS (
     SELECT *, count(*) OVER () AS n,
         1 - (wcss - min(wcss) OVER ()) / nullif(max(wcss) OVER () - min(wcss) OVER (), 0)
         - (k - min(k) OVER ()) / nullif(max(k) OVER () - min(k) OVER (), 0) AS d

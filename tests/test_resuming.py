@@ -2,6 +2,7 @@
 
 import pytest
 
+from routeloom.functions.periods import in_periods
 from routeloom.operators.filters import TicketFilter
 from routeloom.operators.routes import route_features
 from routeloom.plans import aggregation, preparation, updates, workflows
@@ -62,6 +63,14 @@ def test_merged_late_rows_give_the_table_of_all_rows(spark, raw, messy_dir, layo
     assert_matches_sql(updates.prepared_ticket_table(spark, layout).read(), messy_dir, cleaning_sql.PREPARED_TICKETS)
 
 
+def test_merging_delivery_after_delivery_gives_the_table_of_all_rows(spark, raw, messy_dir, layout, monkeypatch):
+    monkeypatch.setattr(updates, "_SPAN_BITS", 0)
+    for quarter in (2, 3, 4):
+        landed = [rows.where(f"file_quarter <= {quarter}") for rows in raw]
+        updates.merge_new_rows(*landed, in_periods([(2019, quarter)]), layout)
+    assert_matches_sql(updates.prepared_ticket_table(spark, layout).read(), messy_dir, cleaning_sql.PREPARED_TICKETS)
+
+
 def test_deliveries_can_come_in_any_order_twice_and_after_a_stop(spark, raw, messy_dir, layout):
     def deliver(quarter: int) -> None:
         updates.upsert_tickets(raw[0].where(f"file_quarter = {quarter}"), layout)

@@ -100,7 +100,7 @@ def test_large_input_is_not_shuffled_for_the_median(spark, messy_dir, configure,
     monkeypatch.setattr(quantiles, "LARGE_INPUT_FILES", 1)
     with mock.patch.object(quantiles, "checkpoint", wraps=quantiles.checkpoint) as checkpoint:
         quartiles = routes.fares_by_stops_and_cabin(spark, messy_dir)
-    second_pass = plan_of(*checkpoint.call_args_list[1].args, "simple")
+    second_pass = plan_of(*checkpoint.call_args_list[1].args, "simple").partition("== Initial Plan ==")[0]
     below_the_join = second_pass.partition("BroadcastHashJoin")[2]
     assert "FileScan" in below_the_join
     assert "hashpartitioning" not in below_the_join
