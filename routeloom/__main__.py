@@ -1,4 +1,4 @@
-"""Command line: ``ingest`` a quarter once, then ``model`` it with any options, or ``export`` a stage as CSV."""
+"""Command line: ``ingest`` a quarter, ``model`` it with any options, ``export`` a stage, or ``check`` tables."""
 
 import argparse
 import logging
@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.functions.periods import in_periods
+from routeloom.operators.checks import DataQualityError, require
 from routeloom.operators.filters import TicketFilter
 from routeloom.plans import aggregation, clustering, landing, preparation, workflows
+from routeloom.queries import quality
 from routeloom.session import build_session
 from routeloom.sources.archives import read_archive_files
 from routeloom.sources.stages import write_csv_stage
@@ -17,6 +19,17 @@ from routeloom.sources.storage import Layout
 
 STAGES = (preparation.TICKET_STAGE, preparation.COUPON_STAGE, aggregation.FILTERED_STAGE, aggregation.ROUTE_STAGE)
 
+CHECKS = {
+    "periods": quality.check_period,
+    "breaks": quality.check_break_domain,
+    "missing-values": quality.check_missing_values,
+    "ticket-keys": quality.check_ticket_key,
+    "legs": quality.reconcile_tickets_coupons,
+    "cabins": quality.check_cabin_partition,
+    "routes": quality.check_route_coverage,
+    "profiles": quality.check_route_profiles,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -57,6 +70,17 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     write_csv_stage(spark.read.parquet(layout.stage(options.stage)), layout.stage(f"{options.stage}_csv"))
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    failures = []
+    for name in options.checks:
+        try:
+            require(CHECKS[name](spark, options.tables), f"the check of {name} to pass")
+        except DataQualityError as error:
+            failures.append(str(error))
+    if failures:
+        raise SystemExit("\n".join(failures))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="routeloom", description="Find patterns among airline routes.")
     commands = parser.add_subparsers(required=True)
@@ -84,6 +108,11 @@ def _parser() -> argparse.ArgumentParser:
     export = commands.add_parser("export", parents=[shared], help="copy a saved stage to headed CSV")
     export.add_argument("stage", choices=STAGES)
     export.set_defaults(run=_export)
+
+    check = commands.add_parser("check", help="run data-quality checks, and exit with an error if any fails")
+    check.add_argument("checks", nargs="+", choices=CHECKS)
+    check.add_argument("--tables", required=True, help="the folder of Parquet tables")
+    check.set_defaults(run=_check)
     return parser
 
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read and write no files."""
+"""Transformations from DataFrames to DataFrames. They open no tables and save no results."""

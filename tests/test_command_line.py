@@ -2,7 +2,7 @@ import pytest
 
 from routeloom.__main__ import main
 from tests import worked_example
-from tests.building import csv_text, leg, period, ticket, zipped
+from tests.building import csv_text, leg, period, ticket, write_tables, zipped
 from tests.comparing import values
 
 
@@ -34,3 +34,10 @@ def test_ingest_then_model_and_export(spark, tmp_path, layout, capsys):
         run(f"ingest --archives {tmp_path} --year 2018 --quarter 1")
     with pytest.raises(SystemExit, match="no route"):
         run("model --carrier nobody")
+
+
+def test_a_failed_check_ends_the_command_with_its_findings(spark, tmp_path):
+    tables = write_tables(tmp_path, tickets=worked_example.TICKETS, coupons=worked_example.COUPONS)
+    main(["check", "periods", "breaks", "--tables", tables])
+    with pytest.raises(SystemExit, match=r"ticket-keys.*'itin_id': 6.*\n.*check of legs"):
+        main(["check", "ticket-keys", "periods", "legs", "--tables", tables])

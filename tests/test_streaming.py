@@ -24,7 +24,10 @@ class Inbox:
 
     def receive(self, *deliveries: list[dict]) -> "Inbox":
         for rows in deliveries:
-            write_file(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.table, rows)
+            # A file must appear whole, so it is written beside the folder and then moved in.
+            draft = self.folder.with_suffix(".draft")
+            write_file(draft, self.table, rows)
+            draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
         return self
 
     def stream(self):
@@ -90,6 +93,21 @@ def test_routes_catch_up_after_a_stop_between_tallies_and_features(spark, in_hal
     assert_matches_sql(routes.live_route_table(spark, layout).read(), messy_dir, streams_sql.LIVE_ROUTE_FEATURES)
 
 
+def test_a_running_stream_picks_up_files_and_keeps_its_tallies_through_a_snapshot(
+    spark, messy_dir, layout, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(upserts, "SNAPSHOT_INTERVAL", 2)
+    rows, inbox = read_rows(messy_dir, "itineraries"), Inbox(spark, tmp_path, "itineraries")
+    query = routes.start_route_features(inbox.stream(), layout, interval="100 milliseconds")
+    try:
+        for part in range(4):
+            inbox.receive(rows[part::4])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(routes.live_route_table(spark, layout).read(), messy_dir, streams_sql.LIVE_ROUTE_FEATURES)
+
+
 def test_repeats_are_recognised_after_a_restart(spark, messy_dir, layout, tmp_path):
     rows, inbox = read_rows(messy_dir, "tickets"), Inbox(spark, tmp_path, "tickets")
     for delivery in (rows[::2], rows):
