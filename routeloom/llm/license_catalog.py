@@ -4,12 +4,13 @@ All patterns are Java regular expressions and are tried in the order given. They
 and numbers with single spaces, "license" spelled with an s, and versions written like ``3.0``.
 """
 
-# Stems of which a sentence must hold one to be about licensing.
+# A sentence is about licensing if it holds one of these stems, or one of these abbreviations as a word.
 LEGAL_STEMS = (
-    "licen", "copyright", "©", "rights reserved", "public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl",
-    "warrant", "liable", "permission", "distribut", "released under", "published under", "available under",
-    "advertising materials", "misrepresented",
+    "licen", "copyright", "©", "rights reserved", "public domain", "creative commons", "warrant", "be liable",
+    "held liable", "permission", "redistribut", "source distribution", "released under", "distributed under",
+    "published under", "available under", "advertising materials", "misrepresented",
 )
+LEGAL_ABBREVIATIONS = ("gpl", "lgpl", "agpl", "cc by", "cc-by", "cc0")
 
 _CC_BY = r"(?:cc by|creative commons (?:attribution|by))"
 _NON_COMMERCIAL = r"(?:nc|non ?commercial)"

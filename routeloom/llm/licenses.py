@@ -7,12 +7,20 @@ built-in functions, with no shuffle and no Python on the executors.
 
 from collections.abc import Iterable
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.llm.frames import whole_text
-from routeloom.llm.license_catalog import CATEGORIES, KNOWN_SENTENCES, LEGAL_STEMS, LICENSE_NAMES, LICENSE_RULES
+from routeloom.llm.license_catalog import (
+    CATEGORIES,
+    KNOWN_SENTENCES,
+    LEGAL_ABBREVIATIONS,
+    LEGAL_STEMS,
+    LICENSE_NAMES,
+    LICENSE_RULES,
+)
 
 UNKNOWN = "UNKNOWN"
 
@@ -71,7 +79,10 @@ def _rewritten(text: Column, steps: Iterable[tuple[str, str]]) -> Column:
 
 
 def _is_legal(text: Column) -> Column:
-    return reduce(lambda one, other: one | other, (text.contains(stem) for stem in LEGAL_STEMS))
+    """Plain searches come first, because they rule out a text far faster than a pattern."""
+    stems = [text.contains(stem) for stem in LEGAL_STEMS]
+    words = [text.contains(word) & text.rlike(rf"\b{word}(?:v?\d)?\b") for word in LEGAL_ABBREVIATIONS]
+    return reduce(or_, stems + words)
 
 
 def _identifiers(sentence: Column) -> Column:

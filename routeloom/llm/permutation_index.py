@@ -52,7 +52,7 @@ def build_index(
     or differs from the table's usual length. Repeated rows count once. An index without rows finds nothing.
     """
     dimension = usual_dimension(embeddings)
-    sample = _sample(_usable(embeddings, dimension), n_pivots).toArrow()
+    sample = _sample(_usable(embeddings, dimension), n_pivots, "pivots").toArrow()
     pivots = _spread_out(Vectors.of(sample["embedding"]).directions()) if len(sample) else np.eye(1, dimension)
     prefix_length = min(prefix_length, len(pivots))
     entries = _with_permutations(embeddings, pivots, prefix_length)
@@ -83,7 +83,7 @@ def tune_rerank_share(
 
     The probes are compared with all rows, which shows how deep in the footrule order their true neighbours lie.
     """
-    probes = _sample(_usable(queries, index.pivots.shape[1]), n_probes)
+    probes = _sample(_usable(queries, index.pivots.shape[1]), n_probes, "probes")
     depths = _nearest(index, probes, k, 1.0, BLOCK_ROWS).select("depth").toArrow()["depth"].to_numpy()
     return float(np.quantile(depths, recall, method="higher")) if len(depths) else 1.0
 
@@ -114,8 +114,9 @@ def _usable(embeddings: DataFrame, dimension: int) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & is_comparable(dimension))
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(size)
+def _sample(rows: DataFrame, size: int, purpose: str) -> DataFrame:
+    """Samples for different purposes are independent. Probes that are all pivots would overstate the recall."""
+    return rows.orderBy(F.xxhash64(F.lit(purpose), "vec_id", "embedding")).limit(size)
 
 
 def _spread_out(directions: np.ndarray) -> np.ndarray:
