@@ -1,4 +1,4 @@
-"""Command line: ``ingest`` a quarter, ``model`` it with any options, ``export`` a stage, or ``check`` tables."""
+"""Command line: bring tickets in, model them with any options, export a stage, or check tables."""
 
 import argparse
 import logging
@@ -65,6 +65,14 @@ def _model(spark: SparkSession, options: argparse.Namespace) -> None:
     result.summary.orderBy("cluster_no").show(result.k, vertical=True)
 
 
+def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
+    features = options.features.split(",") if options.features else None
+    result = workflows.cluster_route_csv(spark, options.table, options.folder, features, options.clusters, options.id)
+    if not result.model.n_clusters:
+        raise SystemExit("no route has all of these features")
+    result.summary.orderBy("cluster_no").show(result.k, vertical=True)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     layout = Layout(options.folder)
     write_csv_stage(spark.read.parquet(layout.stage(options.stage)), layout.stage(f"{options.stage}_csv"))
@@ -105,6 +113,13 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--leading-carrier", choices=("most", "least"), default="most", help="by number of tickets")
     model.set_defaults(run=_model)
 
+    cluster = commands.add_parser("cluster", parents=[shared], help="cluster a saved CSV table of routes")
+    cluster.add_argument("--table", required=True, help="a headed CSV file, or a folder of them")
+    cluster.add_argument("--id", default="od_ndir", help="the column that names each route")
+    cluster.add_argument("--features", help="columns separated by commas; default: all but the id and earlier labels")
+    cluster.add_argument("--clusters", type=int, help="default: the elbow of the cost curve")
+    cluster.set_defaults(run=_cluster)
+
     export = commands.add_parser("export", parents=[shared], help="copy a saved stage to headed CSV")
     export.add_argument("stage", choices=STAGES)
     export.set_defaults(run=_export)

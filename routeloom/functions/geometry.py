@@ -8,9 +8,13 @@ SAME_POINT = 1e-12
 _STRIP_CELLS = 1 << 17
 
 
+def squared_norms(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)
+
+
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The squared distance from each center (row) to each point (column)."""
-    return np.maximum(_relative_distances(points, centers) + _squared_norms(points), 0.0)
+    return np.maximum(_relative_distances(points, centers) + squared_norms(points), 0.0)
 
 
 def nearest_center(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -25,36 +29,16 @@ def residuals(points: np.ndarray, centers: np.ndarray, labels: np.ndarray) -> np
     """The squared distance from each point to the center that its label names."""
     offsets = centers.take(labels, axis=0)
     offsets -= points
-    return _squared_norms(offsets)
+    return squared_norms(offsets)
 
 
-def membership(labels: np.ndarray, k: int, weights: np.ndarray | float = 1.0) -> np.ndarray:
-    """A matrix with each point's weight in the row of its cluster. Multiplying by it sums per cluster."""
+def membership(labels: np.ndarray, k: int) -> np.ndarray:
+    """A matrix with a 1 for each point in the row of its cluster. Multiplying by it sums per cluster."""
     matrix = np.zeros((k, len(labels)))
-    matrix[labels, np.arange(len(labels))] = weights
+    matrix[labels, np.arange(len(labels))] = 1.0
     return matrix
 
 
-def weighted_sample(points: np.ndarray, size: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Draw about ``size`` points, with weights that make them stand for all.
-
-    Far-out points are drawn more often and weigh less, as in the lightweight coresets of Bachem, Lucic and
-    Krause (2018). A uniform sample would either miss them or give them far too much pull.
-    """
-    spread = _squared_norms(points - points.mean(axis=0)) + SAME_POINT
-    chance = np.minimum(1.0, size * (1 / len(points) + spread / spread.sum()) / 2)
-    drawn = rng.random(len(points)) < chance
-    return points[drawn], 1 / chance[drawn]
-
-
-def best_centers(
-    points: np.ndarray, weights: np.ndarray, k: int, starts: int, max_iterations: int, rng: np.random.Generator
-) -> np.ndarray:
-    """The cheapest of several k-means++ starts. There are fewer than ``k`` centers if distinct points are fewer."""
-    fits = [_settle(points, weights, _spread_out(points, weights, k, rng), max_iterations) for _ in range(starts)]
-    return min(fits, key=lambda centers: squared_distances(points, centers).min(axis=0) @ weights)
-
-
 def distance_sums(
     left: np.ndarray, right: np.ndarray, left_members: np.ndarray, right_members: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -62,9 +46,9 @@ def distance_sums(
 
     Distances are made in strips that fit the processor's cache, and never held all at once.
     """
-    left_norms = _squared_norms(left)[:, None]
+    left_norms = squared_norms(left)[:, None]
     left_terms = np.hstack([left, left_norms, np.ones_like(left_norms)])
-    right_terms = np.vstack([-2 * right.T, np.ones(len(right)), _squared_norms(right)])
+    right_terms = np.vstack([-2 * right.T, np.ones(len(right)), squared_norms(right)])
     left_sums, right_sums = np.empty((len(left), len(right_members))), np.zeros((len(left_members), len(right)))
     step = max(16, _STRIP_CELLS // max(1, len(right)))
     for start in range(0, len(left), step):
@@ -78,45 +62,8 @@ def distance_sums(
     return left_sums, right_sums.T
 
 
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: draw a few points by their cost so far, and keep the one that saves most."""
-    chosen = [_draw(weights, 1, rng)[0]]
-    closest = _squared_norms(points - points[chosen[0]])
-    while len(chosen) < k and closest.max() > SAME_POINT:
-        candidates = _draw(weights * closest, 2 + int(np.log(k)), rng)
-        costs = np.minimum(closest, squared_distances(points, points[candidates])) @ weights
-        chosen.append(candidates[costs.argmin()])
-        closest = np.minimum(closest, _squared_norms(points - points[chosen[-1]]))
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centers: np.ndarray, max_iterations: int) -> np.ndarray:
-    """Lloyd's iteration until no label changes. An empty cluster restarts at the worst-served point."""
-    previous = None
-    for _ in range(max_iterations):
-        labels = _relative_distances(points, centers).argmin(axis=0)
-        if np.array_equal(labels, previous):
-            break
-        sizes = np.bincount(labels, weights, len(centers))
-        if sizes.all():
-            centers = membership(labels, len(centers), weights) @ points / sizes[:, None]
-        else:
-            centers[sizes.argmin()] = points[residuals(points, centers, labels).argmax()]
-        previous = labels
-    return centers
-
-
-def _draw(odds: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
-    running = odds.cumsum()
-    return running.searchsorted(rng.random(count) * running[-1])
-
-
 def _relative_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Squared distances less each point's own squared norm, which is enough to compare centers."""
     distances = (-2 * centers) @ points.T
-    distances += _squared_norms(centers)[:, None]
+    distances += squared_norms(centers)[:, None]
     return distances
-
-
-def _squared_norms(points: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", points, points)

@@ -16,9 +16,14 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots, spaces or any other character, as SQL and ``col`` take it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def has_values(*columns: str) -> Column:
     """Whether none of ``columns`` is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def add_up(terms: Iterable[Column]) -> Column:

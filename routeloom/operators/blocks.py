@@ -4,7 +4,10 @@ A group of any size is split by a hash of its ids, so no task ever holds a whole
 block's content does not depend on how the input was partitioned or ordered.
 """
 
+import functools
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +20,7 @@ from pyspark.sql.types import ArrayType, BinaryType
 from routeloom.execution import task_count
 from routeloom.schemas import DOUBLE, LONG, schema_of
 
-BLOCK_ROWS = 10_000
+BLOCK_ROWS = 50_000
 
 # Up to this many tasks hand their partial sums straight back. Beyond it, a shuffle adds them up first.
 MAX_DIRECT_PARTIALS = 64
@@ -26,20 +29,40 @@ _PARTIAL = schema_of(cell=LONG, amount=DOUBLE)
 
 
 class Block(NamedTuple):
-    """Some rows of one group, in order of their ids."""
+    """Some rows of one group, in order of their ids, with a 64-bit hash of each id."""
 
     group: int
     number: int
     n_blocks: int
     ids: pa.Array
+    hashes: np.ndarray
     points: np.ndarray
 
 
 class Blocks(NamedTuple):
-    """A DataFrame with one row per block, and the number of tasks that one pass over it takes."""
+    """A DataFrame with one row per block, the tasks that a pass over it takes, and whether it has only one block."""
 
     frame: DataFrame
     n_tasks: int
+    is_single: bool = False
+
+    def reduce[T](self, partial: Callable[[Block], T], combine: Callable[[T, T], T]) -> T:
+        """Combine ``partial`` of all blocks in one Spark job: within each task, and then in a tree of shuffles."""
+
+        def combined(partials: Iterator[T]) -> Iterator[pa.RecordBatch]:
+            for first in partials:
+                yield pa.record_batch({"partial": [pickle.dumps(functools.reduce(combine, partials, first))]})
+
+        def loaded(batches: Iterable[pa.RecordBatch]) -> Iterator[T]:
+            return (pickle.loads(dumped.as_py()) for batch in batches for dumped in batch["partial"])
+
+        rows = self.frame.mapInArrow(lambda batches: combined(map(partial, unpack(batches))), "partial binary")
+        n_tasks = self.n_tasks
+        while n_tasks > max(1, MAX_DIRECT_PARTIALS):
+            n_tasks = isqrt(n_tasks)
+            regrouped = rows.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+            rows = regrouped.mapInArrow(lambda batches: combined(loaded(batches)), "partial binary")
+        return functools.reduce(combine, (pickle.loads(row.partial) for row in rows.collect()))
 
     def add_up(self, partial: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """The sum of ``partial`` over all blocks, in one Spark job."""
@@ -50,13 +73,14 @@ class Blocks(NamedTuple):
 def pack_population(vectors: DataFrame, id_column: str, n_rows: int, block_rows: int = BLOCK_ROWS) -> Blocks:
     """Pack all ``n_rows`` rows with a ``vector`` as the single group 0."""
     n_tasks = task_count(vectors.sparkSession, n_rows, block_rows)
-    return _pack(vectors, F.lit(0), id_column, F.lit(n_rows), block_rows, n_tasks)
+    frame = _pack(vectors, F.lit(0), id_column, F.lit(n_rows), block_rows, n_tasks)
+    return Blocks(frame, n_tasks, is_single=n_rows <= block_rows)
 
 
 def pack_groups(vectors: DataFrame, by: str, id_column: str, n_rows: int, block_rows: int = BLOCK_ROWS) -> Blocks:
     """Pack ``n_rows`` rows group by group. Each has a ``vector`` and its group's size ``n_routes``."""
     n_tasks = task_count(vectors.sparkSession, n_rows)
-    return _pack(vectors, F.col(by), id_column, F.col("n_routes"), block_rows, n_tasks)
+    return Blocks(_pack(vectors, F.col(by), id_column, F.col("n_routes"), block_rows, n_tasks), n_tasks)
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -65,7 +89,8 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         for row, head in enumerate(batch.select(["group", "block", "n_blocks", "width"]).to_pylist()):
             ids = batch["ids"][row].values if "ids" in batch.column_names else None
             points = np.frombuffer(batch["points"][row].as_buffer()).reshape(-1, head["width"])
-            yield Block(head["group"], head["block"], head["n_blocks"], ids, points)
+            hashes = np.frombuffer(batch["hashes"][row].as_buffer(), np.uint64)
+            yield Block(head["group"], head["block"], head["n_blocks"], ids, hashes, points)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -100,9 +125,11 @@ def add_up_batches(
     return np.bincount(cells, amounts, np.prod(shape)).astype(float).reshape(shape)
 
 
-def _pack(vectors: DataFrame, group: Column, id_column: str, n_rows: Column, block_rows: int, n_tasks: int) -> Blocks:
-    id_type = vectors.schema[id_column].dataType
-    schema = schema_of(group=LONG, block=LONG, n_blocks=LONG, width=LONG, ids=ArrayType(id_type), points=BinaryType())
+def _pack(
+    vectors: DataFrame, group: Column, id_column: str, n_rows: Column, block_rows: int, n_tasks: int
+) -> DataFrame:
+    content = schema_of(ids=ArrayType(vectors.schema[id_column].dataType), hashes=BinaryType(), points=BinaryType())
+    schema = schema_of(schema_of(group=LONG, block=LONG, n_blocks=LONG, width=LONG), content)
     arrow_schema = to_arrow_schema(schema)
 
     def pack_block(rows: pa.Table) -> pa.Table:
@@ -110,19 +137,20 @@ def _pack(vectors: DataFrame, group: Column, id_column: str, n_rows: Column, blo
         points = as_matrix(rows["vector"])
         ids = pa.ListArray.from_arrays([0, len(points)], rows["id"].combine_chunks())
         columns = {name: rows[name][:1] for name in ("group", "block", "n_blocks")}
-        return pa.table(columns | {"width": [points.shape[1]], "ids": ids, "points": [points.tobytes()]}, arrow_schema)
+        columns |= {"width": [points.shape[1]], "ids": ids, "hashes": [rows["hash"].to_numpy().tobytes()]}
+        return pa.table(columns | {"points": [points.tobytes()]}, arrow_schema)
 
-    frame = (
+    return (
         vectors.select(
             group.cast(LONG).alias("group"),
             F.col(id_column).alias("id"),
+            F.xxhash64(id_column).alias("hash"),
             F.ceil(n_rows / block_rows).alias("n_blocks"),
             "vector",
         )
-        .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+        .withColumn("block", F.pmod("hash", "n_blocks"))
         .withColumn("task", F.pmod(F.hash("group") + F.col("block"), F.lit(n_tasks)).cast("int"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "group", "block")
         .applyInArrow(pack_block, schema)
     )
-    return Blocks(frame, n_tasks)

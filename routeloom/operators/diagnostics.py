@@ -1,6 +1,5 @@
 """Tables that help an analyst read a clustering. ``labelled`` rows come from :meth:`ClusterModel.label`."""
 
-from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.execution import small_frame
-from routeloom.functions.logic import first_match
+from routeloom.functions.logic import first_match, quoted
 from routeloom.operators.blocks import add_up_batches, as_matrix
 from routeloom.operators.features import (
     Scaler,
@@ -26,12 +25,12 @@ from routeloom.operators.routes import route_features
 from routeloom.schemas import CLAIMED_PERIOD, DOUBLE, INT, LONG, MEASURES, TEXT, schema_of
 
 
-def summarize_clusters(labelled: DataFrame, carriers: Sequence[str] = ()) -> DataFrame:
+def summarize_clusters(labelled: DataFrame, scaler: Scaler) -> DataFrame:
     """One row per non-empty cluster: its routes, their unscaled means, and the share that each carrier leads."""
-    features = [*MEASURES, *map(indicator_column, carriers)]
-    rows = labelled.where(is_complete()).select("cluster_no", "top_carrier", *MEASURES)
+    features = map(quoted, [*scaler.columns, *map(indicator_column, scaler.carriers)])
+    rows = with_carrier_indicators(labelled.where(is_complete(scaler.columns)), scaler.carriers)
     means = [F.expr(f"avg({name}) AS {name}") for name in features]
-    return with_carrier_indicators(rows, carriers).groupBy("cluster_no").agg(F.count("*").alias("n_routes"), *means)
+    return rows.groupBy("cluster_no").agg(F.count("*").alias("n_routes"), *means)
 
 
 def profile_clusters(labelled: DataFrame, model: ClusterModel) -> DataFrame:
@@ -68,13 +67,13 @@ def cluster_map(labelled: DataFrame, model: ClusterModel) -> DataFrame:
     """
     scaler = model.scaler
     mean, covariance = _moments(labelled, scaler)
-    coordinates = {}
+    coordinates = {"pc2": F.lit(0.0)}
     for name, axis in zip(("pc1", "pc2"), np.linalg.eigh(covariance).eigenvectors.T[::-1]):
         axis = axis * np.sign(axis[np.abs(axis).argmax()])
         terms = [f"{column} * {sql_number(loading)}" for column, loading in zip(scaler.scaled_columns, axis)]
         coordinates[name] = F.expr(f"{' + '.join(terms)} - {sql_number(mean @ axis)}")
     return (
-        scaler.with_scaled_columns(labelled.where(is_complete()))
+        scaler.with_scaled_columns(labelled.where(is_complete(scaler.columns)))
         .withColumns(coordinates)
         .groupBy("cluster_no")
         .agg(
@@ -151,9 +150,9 @@ def feature_correlations(routes: DataFrame) -> DataFrame:
 def _cluster_means(labelled: DataFrame, model: ClusterModel) -> tuple[np.ndarray, np.ndarray]:
     """The size and unscaled mean vector of each of the model's clusters, all zero for an empty one."""
     scaler = model.scaler
-    columns = [name for name in scaler.features if name in MEASURES] + [*map(indicator_column, scaler.carriers)]
+    columns = [*scaler.columns, *map(indicator_column, scaler.carriers)]
     sizes, means = np.zeros(model.n_clusters, np.int64), np.zeros((model.n_clusters, len(columns)))
-    for cluster in summarize_clusters(labelled, scaler.carriers).collect():
+    for cluster in summarize_clusters(labelled, scaler).collect():
         sizes[cluster.cluster_no], means[cluster.cluster_no] = cluster.n_routes, [cluster[name] for name in columns]
     return sizes, means
 

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 
 from routeloom.execution import cached, small_frame
 from routeloom.functions import geometry
+from routeloom.functions.kmeans_steps import Trial
 from routeloom.operators.blocks import Block, Blocks, pack_population
 from routeloom.operators.features import fit_scaler
-from routeloom.operators.kmeans import DEFAULT_OPTIONS, Fit, KMeansOptions, fit_population
+from routeloom.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions, fit_population
 from routeloom.operators.training import DEFAULT_K
 from routeloom.schemas import DOUBLE, FLAG, INT, LONG, MEASURES, TEXT, schema_of
 
-MAX_ALTERNATIONS = 4
-
 _RESULT = schema_of(
     n_features=INT, features=TEXT, n_routes=LONG, explained_share=DOUBLE, separation=DOUBLE, is_selected=FLAG
 )
@@ -54,34 +53,31 @@ def select_features(
     return small_frame(routes.sparkSession, rows, _RESULT)
 
 
-def _search(blocks: Blocks, k: int, sizes: Sequence[int], options: KMeansOptions) -> list[Fit]:
-    """The best fit that the alternation finds for each subset size, starting from all measures."""
+def _search(blocks: Blocks, k: int, sizes: Sequence[int], options: KMeansOptions) -> list[Trial]:
+    """The best fit that the alternation finds for each subset size. It ends when no subset is new."""
     current = dict.fromkeys(sizes, tuple(range(len(MEASURES))))
-    tried: dict[tuple[int, ...], Fit] = {}
-    for _ in range(MAX_ALTERNATIONS):
-        untried = sorted(set(current.values()) - tried.keys())
-        if not untried:
-            break
+    tried: dict[tuple[int, ...], Trial] = {}
+    while untried := sorted(set(current.values()) - tried.keys()):
         tried |= {tuple(fit.columns): fit for fit in fit_population(blocks, [k], options, untried)}
         current = {size: _best_measures(tried[subset], size) for size, subset in current.items()}
     return [max((fit for fit in tried.values() if len(fit.columns) == size), key=_explained_share) for size in sizes]
 
 
-def _best_measures(fit: Fit, size: int) -> tuple[int, ...]:
+def _best_measures(fit: Trial, size: int) -> tuple[int, ...]:
     return tuple(sorted(np.argsort(-_explained(fit), kind="stable")[:size].tolist()))
 
 
-def _explained(fit: Fit) -> np.ndarray:
+def _explained(fit: Trial) -> np.ndarray:
     """The variance of each scaled measure that lies between the clusters, whether the fit used it or not."""
     return fit.sizes @ np.square(fit.means[:, : len(MEASURES)]) / fit.sizes.sum()
 
 
-def _explained_share(fit: Fit) -> float:
+def _explained_share(fit: Trial) -> float:
     return float(_explained(fit)[fit.columns].mean())
 
 
-def _sum_separations(blocks: Blocks, fits: Sequence[Fit]) -> np.ndarray:
-    def separation(block: Block, fit: Fit) -> float:
+def _sum_separations(blocks: Blocks, fits: Sequence[Trial]) -> np.ndarray:
+    def separation(block: Block, fit: Trial) -> float:
         if len(fit.centers) < 2:
             return 0.0
         distances = geometry.squared_distances(fit.view(block.points), fit.centers)

@@ -1,5 +1,7 @@
 """From route rows to model features: the measures, one 0/1 indicator per leading carrier, all z-scored.
 
+A :class:`FeatureSet` puts any other numeric columns in their place.
+
 Scaling uses the population deviation, and a constant feature becomes 0. MLlib's scaler uses the sample
 deviation and its encoder drops a level, so neither is used.
 """
@@ -11,26 +13,51 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from routeloom.execution import collect_bounded, splittable
-from routeloom.functions.logic import has_values, list_matches
+from routeloom.functions.logic import has_values, list_matches, quoted
 from routeloom.schemas import MEASURES
 
 CARRIER_PREFIX = "carrier_"
+LABEL_COLUMNS = ("cluster_no", "sq_distance")
 
 # More features than this means that the carrier column holds something other than carrier codes.
 MAX_FEATURES = 5_000
 
 
-def is_complete() -> Column:
+@dataclass(frozen=True)
+class FeatureSet:
+    """What a model is fitted on: numeric ``columns``, and perhaps an indicator for each code in ``top_carrier``."""
+
+    columns: tuple[str, ...]
+    with_carriers: bool = False
+
+    @classmethod
+    def of_table(cls, routes: DataFrame, id_column: str, chosen: Sequence[str] | None = None) -> "FeatureSet":
+        """The ``chosen`` columns, or else all but the id and the results of an earlier clustering."""
+        available = [name for name in routes.columns if name not in (id_column, *LABEL_COLUMNS)]
+        names = available if chosen is None else list(dict.fromkeys(chosen))
+        columns = tuple(name for name in names if name != "top_carrier")
+        if missing := [name for name in names if name not in available]:
+            raise ValueError(f"the table has no feature columns {missing}")
+        if not (columns and all(isinstance(routes.schema[name].dataType, NumericType) for name in columns)):
+            raise ValueError(f"expected one or more features that are all numbers, not {list(columns)}")
+        return cls(columns, "top_carrier" in names)
+
+
+ROUTE_FEATURES = FeatureSet(MEASURES, with_carriers=True)
+
+
+def is_complete(columns: Sequence[str] = MEASURES) -> Column:
     """Whether a route has all its measures, and so can be clustered."""
-    return has_values(*MEASURES)
+    return has_values(*columns)
 
 
-def incomplete_routes(routes: DataFrame, *ids: str) -> DataFrame:
+def incomplete_routes(routes: DataFrame, ids: Sequence[str], columns: Sequence[str] = MEASURES) -> DataFrame:
     """The routes that clustering leaves out, with the measures that they lack."""
-    lacking = list_matches({name: F.isnull(name) for name in MEASURES})
-    return routes.where(~is_complete()).select(*ids, lacking.alias("null_measures"))
+    lacking = list_matches({name: F.isnull(quoted(name)) for name in columns})
+    return routes.where(~is_complete(columns)).select(*ids, lacking.alias("null_measures"))
 
 
 def sql_number(value: float) -> str:
@@ -40,24 +67,33 @@ def sql_number(value: float) -> str:
 
 @dataclass(frozen=True)
 class Scaler:
-    """The order, mean and scale of a model's features."""
+    """The order, mean and scale of a model's features.
+
+    The first ``n_columns`` are columns of the table, and the others are indicators made from ``top_carrier``.
+    """
 
     features: tuple[str, ...]
     means: tuple[float, ...]
     scales: tuple[float, ...]
+    n_columns: int
 
     @classmethod
-    def identity(cls, features: Sequence[str]) -> "Scaler":
+    def identity(cls, columns: Sequence[str], carriers: Sequence[str] = ()) -> "Scaler":
         """The scaling that leaves every value as it is."""
-        return cls(tuple(features), (0.0,) * len(features), (1.0,) * len(features))
+        features = (*columns, *(CARRIER_PREFIX + code for code in carriers))
+        return cls(features, (0.0,) * len(features), (1.0,) * len(features), len(columns))
 
     @property
     def is_indicator(self) -> np.ndarray:
-        return np.array([feature.startswith(CARRIER_PREFIX) for feature in self.features])
+        return np.arange(len(self.features)) >= self.n_columns
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return self.features[: self.n_columns]
 
     @property
     def carriers(self) -> list[str]:
-        return [name.removeprefix(CARRIER_PREFIX) for name in self.features if name.startswith(CARRIER_PREFIX)]
+        return [name.removeprefix(CARRIER_PREFIX) for name in self.features[self.n_columns :]]
 
     @property
     def scaled_columns(self) -> list[str]:
@@ -71,13 +107,13 @@ class Scaler:
 
     def with_vector(self, routes: DataFrame) -> DataFrame:
         """Keep the complete routes, and add their ``raw_vector`` and their scaled ``vector``."""
-        raw, scaled = (", ".join(scaler._scaled_sql()) for scaler in (Scaler.identity(self.features), self))
-        numbered = self._with_carrier_no(routes.where(is_complete()))
+        raw, scaled = (", ".join(one._scaled_sql()) for one in (Scaler.identity(self.columns, self.carriers), self))
+        numbered = self._with_carrier_no(routes.where(is_complete(self.columns)))
         return numbered.selectExpr("*", f"array({raw}) AS raw_vector", f"array({scaled}) AS vector").drop("_carrier_no")
 
     def _with_carrier_no(self, routes: DataFrame) -> DataFrame:
         """Add ``_carrier_no``: the place of the route's carrier among the indicators from 1, or 0 if it has none."""
-        place = F.array_position(F.lit(self.carriers).cast("array<string>"), F.col("top_carrier"))
+        place = F.array_position(F.lit(self.carriers), F.col("top_carrier")) if self.carriers else F.lit(0)
         return routes.withColumn("_carrier_no", F.coalesce(place, F.lit(0)).cast("int"))
 
     def _scaled_sql(self) -> list[str]:
@@ -88,31 +124,33 @@ class Scaler:
             if name in indicators:
                 on, off = sql_number((1 - mean) / scale), sql_number((0 - mean) / scale)
                 return f"if(_carrier_no = {indicators[name]}, {on}, {off})"
-            return f"(coalesce({name}, {sql_number(mean)}) - {sql_number(mean)}) * {sql_number(1 / scale)}"
+            return f"(coalesce({quoted(name)}, {sql_number(mean)}) - {sql_number(mean)}) * {sql_number(1 / scale)}"
 
         return list(map(scaled, self.features, self.means, self.scales))
 
 
-def fit_scaler(routes: DataFrame) -> tuple[Scaler, int]:
+def fit_scaler(routes: DataFrame, features: FeatureSet = ROUTE_FEATURES) -> tuple[Scaler, int]:
     """The scaling of all complete routes as one population, and the number of those routes."""
-    rows = collect_bounded(list_features(fit_scalers(routes)), MAX_FEATURES, "model features")
+    rows = collect_bounded(list_features(fit_scalers(routes, features=features)), MAX_FEATURES, "model features")
     if not rows:
-        return Scaler.identity(MEASURES), 0
+        return Scaler.identity(features.columns), 0
     rows.sort(key=lambda row: row.feature_no)
-    columns = (tuple(row[name] for row in rows) for name in ("feature", "feature_mean", "feature_scale"))
-    return Scaler(*columns), rows[0].n_routes
+    parts = (tuple(row[name] for row in rows) for name in ("feature", "feature_mean", "feature_scale"))
+    return Scaler(*parts, len(features.columns)), rows[0].n_routes
 
 
-def fit_scalers(routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def fit_scalers(routes: DataFrame, by: Sequence[str] = (), features: FeatureSet = ROUTE_FEATURES) -> DataFrame:
     """One row per group of complete routes: ``n_routes`` and the ``scaling`` of its features, in model order.
 
     Measures and carriers are counted in the same pass. An indicator's deviation follows from its mean.
     """
-    entries = [f"struct({place} AS place, '' AS code, {name} AS value)" for place, name in enumerate(MEASURES)]
-    entries.append(f"struct({len(MEASURES)} AS place, top_carrier AS code, 1D AS value)")
+    columns = features.columns
+    entries = [f"struct({i} AS place, '' AS code, double({quoted(name)}) AS value)" for i, name in enumerate(columns)]
+    if features.with_carriers:
+        entries.append(f"struct({len(columns)} AS place, top_carrier AS code, 1D AS value)")
     is_constant = F.min("value") == F.max("value")
     groups = (
-        routes.where(is_complete())
+        routes.where(is_complete(columns))
         .select(*by, F.expr(f"inline(array({', '.join(entries)}))"))
         .where(F.isnotnull("code"))
         .groupBy(*by, "place", "code")
@@ -129,11 +167,11 @@ def fit_scalers(routes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
     def describe(entry: Column) -> Column:
-        is_measure = entry["place"] < len(MEASURES)
+        is_measure = entry["place"] < len(columns)
         share = entry["n"] / F.col("n_routes")
         deviation = F.when(is_measure, entry["deviation"]).otherwise(F.sqrt(share * (1 - share)))
         return F.struct(
-            F.concat(F.get(F.lit([*MEASURES, CARRIER_PREFIX]), entry["place"]), entry["code"]).alias("feature"),
+            F.concat(F.get(F.lit([*columns, CARRIER_PREFIX]), entry["place"]), entry["code"]).alias("feature"),
             F.when(is_measure, entry["mean"]).otherwise(share).alias("feature_mean"),
             F.when(deviation > 0, deviation).otherwise(1.0).alias("feature_scale"),
         )
@@ -201,7 +239,7 @@ def indicator_column(code: str) -> str:
 def with_carrier_indicators(routes: DataFrame, carriers: Sequence[str]) -> DataFrame:
     """Add one 0/1 column per carrier that tells whether it leads the route."""
     leader = F.col("top_carrier")
-    return routes.select("*", *[leader.eqNullSafe(code).cast("int").alias(indicator_column(code)) for code in carriers])
+    return routes.withColumns({indicator_column(code): leader.eqNullSafe(code).cast("int") for code in carriers})
 
 
 def carrier_indicators(routes: DataFrame, id_column: str, by: str) -> DataFrame:

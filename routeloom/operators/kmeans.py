@@ -1,148 +1,92 @@
 """K-means for many models at once: several cluster counts, several starts, or one model per group.
 
 MLlib fits one model from one start per call, and cannot start from given centers, so a sweep with restarts
-would take thousands of passes over the data. Here the restarts run in parallel tasks on a small weighted
-sample of each group, and only the winners are carried on over all rows, every model in the same pass. A
-group that fits one block is its own sample and needs no further pass.
+would take thousands of passes over the data. Here every pass over the blocks takes one step of all trials. Each
+start sees all rows and runs until no label changes, and the lowest cost over all rows wins.
+
+Rows that fit one block have no other block to wait for, so their task takes step after step without a pass in
+between. The steps and the result are the same for any size of block.
 
 The module knows nothing about airlines. It takes any vectors packed by :mod:`routeloom.operators.blocks`.
 """
 
-import logging
-from collections import defaultdict
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType
 
-from routeloom.execution import checkpoint, small_frame
+from routeloom.execution import cached, checkpoint
 from routeloom.functions import geometry
+from routeloom.functions.kmeans_steps import Observation, Trial, cheapest, combine
 from routeloom.operators.blocks import BLOCK_ROWS, Block, Blocks, unpack
-from routeloom.schemas import DOUBLE, INT, LONG, schema_of
-
-log = logging.getLogger(__name__)
-
-# How many models of multi-block groups are fetched and carried on together.
-MODELS_PER_PASS = 256
+from routeloom.schemas import DOUBLE, FLAG, INT, LONG, schema_of
+from routeloom.sources.stages import staged
 
 _MATRIX = ArrayType(ArrayType(DOUBLE))
-_FIT = schema_of(
-    group=LONG,
-    n_blocks=LONG,
-    k=INT,
-    columns=ArrayType(INT),
-    centers=_MATRIX,
-    means=_MATRIX,
-    sizes=ArrayType(LONG),
-    cost=DOUBLE,
-)
-_SAMPLE = schema_of(group=LONG, block=LONG, n_blocks=LONG, points=BinaryType(), weights=BinaryType())
+_FIT = schema_of(group=LONG, n_blocks=LONG, centers=_MATRIX, sizes=ArrayType(LONG), cost=DOUBLE)
+_STATE = schema_of(group=LONG, n_blocks=LONG, k=INT, trials=BinaryType(), is_finished=FLAG)
 
 
 @dataclass(frozen=True)
 class KMeansOptions:
-    """A fit has settled when the squared moves of its centers add up to at most ``tolerance``."""
+    """``block_rows`` bounds the rows that a task holds at a time, and does not change the result."""
 
     seed: int = 2022
     starts: int = 10
-    max_iterations: int = 300
-    tolerance: float = 1e-4
     block_rows: int = BLOCK_ROWS
 
-
-DEFAULT_OPTIONS = KMeansOptions()
-
-# With many groups the groups provide the parallelism, so it pays to fit as many as possible in one block.
-GROUP_OPTIONS = KMeansOptions(block_rows=5 * BLOCK_ROWS)
+    def trials(self, k: int, columns: Sequence[int] | None = None) -> list[Trial]:
+        if k < 1:
+            raise ValueError(f"the number of clusters must be at least 1, not {k}")
+        return [Trial(k, columns and list(columns), (self.seed, start)) for start in range(self.starts)]
 
 
-@dataclass
-class Fit:
-    """One model of one group. Clusters are numbered in order of their smallest id.
-
-    ``centers`` decide the labels, using only the vector positions in ``columns`` if those are given.
-    ``means`` are the full mean vectors of the rows so labelled. ``k`` is the count that was asked for.
-    """
-
-    group: int
-    n_blocks: int
-    k: int
-    columns: list[int] | None
-    centers: np.ndarray
-    means: np.ndarray
-    sizes: np.ndarray
-    cost: float
+DEFAULT_OPTIONS = KMeansOptions()
 
-    @classmethod
-    def from_row(cls, row: Row) -> "Fit":
-        return cls(**row.asDict() | {name: np.array(row[name]) for name in ("centers", "means", "sizes")})
 
-    def as_dict(self) -> dict:
-        return vars(self) | {name: getattr(self, name).tolist() for name in ("centers", "means", "sizes")}
+def fit_population(
+    blocks: Blocks,
+    ks: Sequence[int],
+    options: KMeansOptions = DEFAULT_OPTIONS,
+    subsets: Sequence[Sequence[int] | None] = (None,),
+) -> list[Trial]:
+    """The best trial for each cluster count and each subset of the vector's positions. Cache ``blocks`` first."""
+    trials = [trial for k in ks for subset in subsets for trial in options.trials(k, subset)]
+    if blocks.is_single:
+        trials = _finish_side_by_side(blocks.frame, trials)
+    while running := _running(trials):
+        _advance(running, blocks.reduce(lambda block: _observe(running, block), combine))
+    return [cheapest(starts) for starts in batched(trials, options.starts)]
 
-    def view(self, points: np.ndarray) -> np.ndarray:
-        """The part of ``points`` that this model measures distances on."""
-        return points if self.columns is None else points[:, self.columns]
 
-    def tally(self, points: np.ndarray) -> np.ndarray:
-        """Per cluster, the count, the cost and the vector sum of those ``points`` that are nearest to it."""
-        seen = self.view(points)
-        labels = geometry.nearest_center(seen, self.centers)
-        members = geometry.membership(labels, len(self.centers))
-        costs = members @ geometry.residuals(seen, self.centers, labels)
-        return np.column_stack([members.sum(axis=1), costs, members @ points])
+def fit_groups(blocks: Blocks, k: Column, options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """One row per ``group`` with the ``centers``, ``sizes`` and ``cost`` of its model. ``k`` may depend on ``group``.
 
-    def record(self, tally: np.ndarray) -> None:
-        """Take sizes, cost and means from the tally of all rows."""
-        self.sizes, self.cost = tally[:, 0].astype(np.int64), float(tally[:, 1].sum())
-        self.means = tally[:, 2:] / np.maximum(tally[:, :1], 1)
+    The trials of all groups with several blocks stay in a table that is joined to the blocks, so none is collected.
+    """
+    rows = blocks.frame.withColumn("k", k.cast(INT))
 
-    def keep(self, clusters: Sequence[int]) -> None:
-        """Keep only ``clusters``, numbered in that order."""
-        self.centers, self.means, self.sizes = self.centers[clusters], self.means[clusters], self.sizes[clusters]
+    def fit_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = zip(unpack([batch]), batch["k"].to_pylist(), strict=True)
+            yield _best_fits(batch, [_finish(options.trials(count), block) for block, count in groups])
 
+    def pick_fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _best_fits(batch, [_load(trials) for trials in batch["trials"].to_pylist()])
 
-def fit_population(
-    blocks: Blocks,
-    ks: Sequence[int],
-    options: KMeansOptions = DEFAULT_OPTIONS,
-    subsets: Sequence[Sequence[int] | None] = (None,),
-) -> list[Fit]:
-    """Fit one model for each cluster count and each subset of the vector's positions. Cache ``blocks`` first."""
-    if min(ks) < 1:
-        raise ValueError(f"the number of clusters must be at least 1, not {min(ks)}")
-    columns = [F.lit(subset and list(subset)).cast(_FIT["columns"].dataType) for subset in subsets]
-    trials = [F.struct(F.lit(k).alias("k"), subset.alias("columns")) for k in ks for subset in columns]
-    work = (
-        _draw_samples(blocks, options)
-        .select("*", F.posexplode(F.array(*trials)).alias("task", "trial"))
-        .repartitionById(len(trials), "task")
-        .select("group", "n_blocks", "parts", "trial.*")
-    )
-    fits = [Fit.from_row(row) for row in _fit_samples(work, options).collect()]
-    _fit_all_rows(blocks, [fit for fit in fits if fit.n_blocks > 1], options)
-    return fits
-
-
-def fit_groups(blocks: Blocks, k: Column, options: KMeansOptions = GROUP_OPTIONS) -> DataFrame:
-    """Fit one model per group, as a row with the fields of :class:`Fit`. ``k`` may depend on ``group``."""
-    spark = blocks.frame.sparkSession
-    work = _draw_samples(blocks, options).withColumns({"k": k, "columns": F.lit(None).cast(_FIT["columns"].dataType)})
-    started = checkpoint(_fit_samples(work.repartition(blocks.n_tasks, "group"), options))
-    finished = started.where(F.col("n_blocks") == 1)
-    unfinished = started.where(F.col("n_blocks") > 1).hint("rebalance")
-    for rows in batched(unfinished.toLocalIterator(), MODELS_PER_PASS):
-        fits = [Fit.from_row(row) for row in rows]
-        theirs = blocks.frame.where(F.col("group").isin([fit.group for fit in fits]))
-        _fit_all_rows(blocks._replace(frame=theirs), fits, options)
-        finished = finished.union(checkpoint(small_frame(spark, [fit.as_dict().values() for fit in fits], _FIT)))
-    return finished
+    fits, split = rows.where(F.col("n_blocks") == 1).mapInArrow(fit_whole_groups, _FIT), rows.where("n_blocks > 1")
+    if split.count():
+        fits = fits.union(_finish_in_passes(split, blocks.n_tasks, options).mapInArrow(pick_fits, _FIT))
+    return checkpoint(fits)
 
 
 def label_groups(blocks: Blocks, fits: DataFrame) -> DataFrame:
@@ -152,15 +96,13 @@ def label_groups(blocks: Blocks, fits: DataFrame) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, model in zip(unpack([batch]), batch.select(["centers", "means"]).to_pylist(), strict=True):
-                labels = geometry.nearest_center(block.points, np.array(model["centers"]))
-                distances = geometry.residuals(block.points, np.array(model["means"]), labels)
-                groups, k = np.full(len(labels), block.group), np.full(len(labels), len(model["centers"]), np.int32)
+            for block, centers in zip(unpack([batch]), map(np.array, batch["centers"].to_pylist()), strict=True):
+                labels = geometry.nearest_center(block.points, centers)
+                distances = geometry.residuals(block.points, centers, labels)
+                groups, k = np.full(len(labels), block.group), np.full(len(labels), len(centers), np.int32)
                 yield pa.record_batch([groups, block.ids, k, labels.astype(np.int32), distances], schema.names)
 
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-    models = fits.select("group", every_block, "centers", "means")
-    return blocks.frame.join(models.hint("shuffle_hash"), ["group", "block"]).mapInArrow(label, schema)
+    return _beside_blocks(blocks.frame, fits, "centers").mapInArrow(label, schema)
 
 
 def refine_centers(blocks: Blocks, centers: np.ndarray, max_iterations: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -190,128 +132,88 @@ def _tally_moves(blocks: Blocks, centers: np.ndarray, previous: np.ndarray | Non
     return blocks.add_up(tally, (len(centers), 2 + centers.shape[1]))
 
 
-def _draw_samples(blocks: Blocks, options: KMeansOptions) -> DataFrame:
-    """One row per group, whose ``parts`` hold weighted points that add up to about one block."""
-    arrow_schema = to_arrow_schema(_SAMPLE)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in unpack(batches):
-            points, weights = block.points, np.ones(len(block.points))
-            if block.n_blocks > 1:
-                rng = np.random.default_rng([options.seed, block.number])
-                points, weights = geometry.weighted_sample(points, options.block_rows / block.n_blocks, rng)
-            if len(points):
-                row = (block.group, block.number, block.n_blocks, points.tobytes(), weights.tobytes())
-                yield pa.record_batch([[value] for value in row], schema=arrow_schema)
-
-    parts = F.sort_array(F.collect_list(F.struct("block", "points", "weights"))).alias("parts")
-    return blocks.frame.drop("ids").mapInArrow(draw, _SAMPLE).groupBy("group", "n_blocks").agg(parts)
-
-
-def _fit_samples(work: DataFrame, options: KMeansOptions) -> DataFrame:
-    """Run all starts of each row's trial on its sample, and keep the best."""
-    arrow_schema = to_arrow_schema(_FIT)
-
-    def fit_sample(parts: list[dict], **trial) -> dict:
-        weights = np.frombuffer(b"".join(part["weights"] for part in parts))
-        points = np.frombuffer(b"".join(part["points"] for part in parts)).reshape(len(weights), -1)
-        fit = Fit(**trial, centers=None, means=None, sizes=None, cost=None)
-        seen, rng = fit.view(points), np.random.default_rng(options.seed)
-        fit.centers = geometry.best_centers(seen, weights, fit.k, options.starts, options.max_iterations, rng)
-        labels = geometry.nearest_center(seen, fit.centers)
-        fit.centers = fit.centers[labels[np.sort(np.unique(labels, return_index=True)[1])]]
-        fit.record(fit.tally(points))
-        return fit.as_dict()
-
-    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finish_side_by_side(single_block: DataFrame, trials: list[Trial]) -> list[Trial]:
+    """Deal the trials to all cores, each of which gets a copy of the only block."""
+    n_tasks = min(len(trials), single_block.sparkSession.sparkContext.defaultParallelism)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([fit_sample(**row) for row in batch.to_pylist()], arrow_schema)
+            for block, task in zip(unpack([batch]), batch["task"].to_pylist(), strict=True):
+                yield pa.record_batch({"task": [task], "trials": [_dump(_finish(trials[task::n_tasks], block))]})
+
+    copies = single_block.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    results = copies.repartitionById(n_tasks, "task").mapInArrow(finish, "task long, trials binary")
+    finished = list(trials)
+    for task, dumped in results.collect():
+        finished[task::n_tasks] = _load(dumped)
+    return finished
 
-    return work.mapInArrow(fit_batches, _FIT)
 
+def _finish_in_passes(split: DataFrame, n_tasks: int, options: KMeansOptions) -> DataFrame:
+    """Run the trials of all groups in ``split`` to their end. Each pass moves only states and observations."""
 
-def _fit_all_rows(blocks: Blocks, fits: list[Fit], options: KMeansOptions) -> None:
-    """Carry fits that began on a sample to the end over all rows, in place.
+    def trials_of(state: dict) -> list[Trial]:
+        return _load(state["trials"]) if state["trials"] else options.trials(state["k"])
 
-    A sample can miss rare vectors. A fit that is short of clusters gains its worst-served row as a
-    center and settles again, until it has ``k`` or every row lies on a center.
-    """
-    for attempts_left in reversed(range(max((fit.k for fit in fits), default=0))):
-        _settle(blocks, fits, options)
-        short = []
-        for fit, clusters in zip(fits, _inspect_clusters(blocks, fits), strict=True):
-            fit.keep([cluster.cluster_no for cluster in sorted(clusters, key=lambda cluster: cluster.first_id)])
-            distance, point = max(cluster.farthest for cluster in clusters)
-            if attempts_left and len(fit.centers) < fit.k and distance > geometry.SAME_POINT:
-                fit.centers = np.vstack([fit.centers, point])
-                short.append(fit)
-        if not (fits := short):
-            return
-
-
-def _settle(blocks: Blocks, fits: list[Fit], options: KMeansOptions) -> None:
-    """Move all centers to their means, one pass over the blocks at a time, until they hardly move."""
-    _measure(blocks, fits)
-    for _ in range(options.max_iterations):
-        for fit in fits:
-            fit.keep(np.flatnonzero(fit.sizes))
-        fits = [fit for fit in fits if np.square(fit.view(fit.means) - fit.centers).sum() > options.tolerance]
-        if not fits:
-            return
-        for fit in fits:
-            fit.centers = fit.view(fit.means)
-        _measure(blocks, fits)
-    log.warning("%d models had not settled after %d iterations", len(fits), options.max_iterations)
-
-
-def _measure(blocks: Blocks, fits: list[Fit]) -> None:
-    """Record the sizes, means and cost of all ``fits`` in one pass."""
-    edges = np.cumsum([0] + [len(fit.centers) * (2 + fit.means.shape[1]) for fit in fits])
-    of_group = _by_group(fits)
+    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(unpack([batch]), batch.select(["k", "trials"]).to_pylist(), strict=True)
+            observed = [pickle.dumps(_observe(_running(trials_of(state)), block)) for block, state in pairs]
+            yield pa.record_batch({"group": batch["group"], "observed": observed})
+
+    def advance(states: pa.Table, blocks: pa.Table) -> pa.Table:
+        [state] = states.to_pylist()
+        trials = trials_of(state)
+        if running := _running(trials):
+            _advance(running, reduce(combine, (pickle.loads(block.as_py()) for block in blocks["observed"])))
+        advanced = state | {"trials": _dump(trials), "is_finished": not _running(trials)}
+        return pa.Table.from_pylist([advanced], to_arrow_schema(_STATE))
+
+    fresh = {"trials": F.lit(None).cast("binary"), "is_finished": F.lit(False)}
+    states = staged(split.select("group", "n_blocks", "k").distinct().withColumns(fresh))
+    with cached(split.repartition(n_tasks, "group", "block")) as placed:
+        while not (running := states.where(~F.col("is_finished"))).isEmpty():
+            observed = _beside_blocks(placed, running, "trials").mapInArrow(observe, "group long, observed binary")
+            states = staged(states.groupBy("group").cogroup(observed.groupBy("group")).applyInArrow(advance, _STATE))
+    return states
+
+
+def _beside_blocks(blocks: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    """Give every block its group's ``column``. Joining block by block keeps a large group spread out."""
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+    return blocks.join(groups.select("group", every_block, column).hint("shuffle_hash"), ["group", "block"])
 
-    def tally(block: Block) -> np.ndarray:
-        tallies = np.zeros(edges[-1])
-        for number, fit in of_group[block.group]:
-            tallies[edges[number] : edges[number + 1]] = fit.tally(block.points).ravel()
-        return tallies
 
-    for fit, total in zip(fits, np.split(blocks.add_up(tally, (edges[-1],)), edges[1:-1]), strict=True):
-        fit.record(total.reshape(len(fit.centers), -1))
+def _running(trials: Sequence[Trial]) -> list[Trial]:
+    return [trial for trial in trials if not trial.is_finished]
 
 
-def _inspect_clusters(blocks: Blocks, fits: list[Fit]) -> list[list[Row]]:
-    """For each fit, its non-empty clusters with their smallest id and their farthest point."""
-    id_type = blocks.frame.schema["ids"].dataType.elementType
-    schema = schema_of(fit_no=INT, cluster_no=INT, first_id=id_type, distance=DOUBLE, point=ArrayType(DOUBLE))
-    arrow_schema = to_arrow_schema(schema)
-    of_group = _by_group(fits)
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in unpack(batches):
-            rows = []
-            for number, fit in of_group[block.group]:
-                seen = fit.view(block.points)
-                labels = geometry.nearest_center(seen, fit.centers)
-                distances = geometry.residuals(seen, fit.centers, labels)
-                for cluster, first in zip(*np.unique(labels, return_index=True), strict=True):
-                    farthest = np.where(labels == cluster, distances, -1.0).argmax()
-                    first_id = block.ids[first].as_py()
-                    rows.append((number, cluster, first_id, distances[farthest], seen[farthest].tolist()))
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
-
-    clusters = (
-        blocks.frame.mapInArrow(inspect, schema)
-        .groupBy("fit_no", "cluster_no")
-        .agg(F.min("first_id").alias("first_id"), F.max(F.struct("distance", "point")).alias("farthest"))
-    )
-    of_fit = [[] for _ in fits]
-    for cluster in clusters.collect():
-        of_fit[cluster.fit_no].append(cluster)
-    return of_fit
-
-
-def _by_group(fits: list[Fit]) -> dict[int, list[tuple[int, Fit]]]:
-    of_group = defaultdict(list)
-    for number, fit in enumerate(fits):
-        of_group[fit.group].append((number, fit))
-    return of_group
+def _observe(trials: Sequence[Trial], block: Block) -> list[Observation]:
+    return [trial.observe(block.points, block.ids, block.hashes) for trial in trials]
+
+
+def _advance(trials: Sequence[Trial], observations: Sequence[Observation]) -> None:
+    for trial, observed in zip(trials, observations, strict=True):
+        trial.advance(observed)
+
+
+def _finish(trials: list[Trial], only_block: Block) -> list[Trial]:
+    while running := _running(trials):
+        _advance(running, _observe(running, only_block))
+    return trials
+
+
+def _best_fits(groups: pa.RecordBatch, trials: Sequence[Sequence[Trial]]) -> pa.RecordBatch:
+    rows = [
+        group | {"centers": best.centers.tolist(), "sizes": best.sizes.tolist(), "cost": best.cost}
+        for group, best in zip(groups.select(["group", "n_blocks"]).to_pylist(), map(cheapest, trials), strict=True)
+    ]
+    return pa.RecordBatch.from_pylist(rows, to_arrow_schema(_FIT))
+
+
+def _dump(trials: Sequence[Trial]) -> bytes:
+    return pickle.dumps([vars(trial) for trial in trials])
+
+
+def _load(dumped: bytes) -> list[Trial]:
+    return [Trial(**fields) for fields in pickle.loads(dumped)]

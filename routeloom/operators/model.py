@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeloom.execution import compiled_apart
-from routeloom.operators.features import Scaler, is_complete, sql_number
+from routeloom.functions.logic import quoted
+from routeloom.operators.features import LABEL_COLUMNS, Scaler, is_complete, sql_number
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,25 +27,23 @@ class ClusterModel:
     def n_clusters(self) -> int:
         return len(self.centers)
 
-    def label(self, routes: DataFrame, measured_to: np.ndarray | None = None) -> DataFrame:
+    def label(self, routes: DataFrame) -> DataFrame:
         """Add the nearest center's ``cluster_no`` and the ``sq_distance`` to it, null for incomplete routes.
 
-        Ties go to the lowest number. With ``measured_to``, the distance is to that matrix's row for the
-        cluster. The model becomes part of a plain projection: no join, no shuffle, and fit for a stream.
+        Ties go to the lowest number, and earlier labels are replaced. The model becomes part of a plain
+        projection: no join, no shuffle, and fit for a stream.
         """
+        routes = routes.drop(*LABEL_COLUMNS)
         if not self.n_clusters:
             return routes.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS sq_distance")
-        is_own = measured_to is None or np.array_equal(measured_to, self.centers)
-        reported = "_to_centers" if is_own else "_to_others"
-        distances = {"_to_centers": self._distances(self.centers)}
-        if not is_own:
-            distances[reported] = self._distances(measured_to)
-        nearest = F.when(is_complete(), F.expr("int(array_position(_to_centers, array_min(_to_centers))) - 1"))
-        results = nearest.alias("cluster_no"), F.get(reported, nearest).alias("sq_distance")
-        return self.scaler.with_scaled_columns(routes).withColumns(distances).select(*routes.columns, *results)
-
-    def _distances(self, centers: np.ndarray) -> Column:
-        """The squared distances to ``centers`` as an array.
+        least = F.expr("int(array_position(_to_centers, array_min(_to_centers))) - 1")
+        nearest = F.when(is_complete(self.scaler.columns), least)
+        results = nearest.alias("cluster_no"), F.get("_to_centers", nearest).alias("sq_distance")
+        measured = self.scaler.with_scaled_columns(routes).withColumn("_to_centers", self._distances())
+        return measured.select(*map(quoted, routes.columns), *results)
+
+    def _distances(self) -> Column:
+        """The squared distances to the centers as an array.
 
         At most one indicator is set, so together they add an amount that can be looked up by carrier.
         """
@@ -60,4 +59,4 @@ class ClusterModel:
             terms = [f"pow({name} - {sql_number(value)}, 2D)" for name, value in offsets]
             return " + ".join([*terms, f"get(array({by_carrier}), _carrier_no)"])
 
-        return compiled_apart(F.expr(f"array({', '.join(map(distance_sql, centers))})"))
+        return compiled_apart(F.expr(f"array({', '.join(map(distance_sql, self.centers))})"))

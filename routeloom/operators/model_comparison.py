@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from routeloom.execution import cached, run_together, small_frame, task_count
 from routeloom.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions
 from routeloom.operators.training import DEFAULT_K, train
-from routeloom.schemas import DOUBLE, INT, LONG, MEASURES, TEXT, schema_of
+from routeloom.schemas import DOUBLE, FLAG, INT, LONG, MEASURES, TEXT, schema_of
 
-MAX_ITERATIONS = 20
+# MLlib's bisecting k-means has no stop rule, and takes this many iterations for every split.
+BISECTING_ITERATIONS = 50
+
+# The mixture has converged when an iteration adds less than this to the mean log-likelihood of a route.
+MIXTURE_TOLERANCE = 1e-6
+MAX_MIXTURE_ITERATIONS = 10_000
 
 # The last share of each mix follows from the others, and would make a mixture's covariance singular.
 _IMPLIED_SHARES = ("prop_mixed", "prop_multistop")
@@ -26,6 +31,7 @@ _RESULT = schema_of(
     wcss=DOUBLE,
     adjusted_rand=DOUBLE,
     mutual_information=DOUBLE,
+    is_converged=FLAG,
 )
 
 
@@ -37,7 +43,8 @@ def compare_models(
     ``wcss`` is the scatter around the cluster means in the shared scaled space. The adjusted Rand index and
     the normalised mutual information compare the grouping with that of k-means: 1 is the same, 0 unrelated.
     The mixture sees no 0/1 indicators, on which it would collapse. Routes that cannot be split in two get
-    only the k-means row.
+    only the k-means row. ``is_converged`` tells whether a fit ended by its own stop rule, and is null for
+    bisecting k-means, which has none.
     """
     spark = routes.sparkSession
     training = train(routes, id_column, [k], options)
@@ -51,16 +58,19 @@ def compare_models(
     vectors = training.scaler.with_vector(model.label(ordered)).select(F.col("cluster_no").alias("kmeans"), "vector")
     with cached(vectors):
         labelled = vectors.withColumns(_model_inputs())
-        names = ["kmeans"]
+        converged = {"kmeans": True}
         if model.n_clusters > 1:
-            settings = {"k": model.n_clusters, "seed": options.seed, "maxIter": MAX_ITERATIONS}
+            settings = {"k": model.n_clusters, "seed": options.seed}
             bisecting = BisectingKMeans(featuresCol="features", predictionCol="bisecting_kmeans", **settings)
             mixture = GaussianMixture(featuresCol="continuous", predictionCol="gaussian_mixture", **settings)
-            for fitted in run_together(spark, lambda: bisecting.fit(labelled), lambda: mixture.fit(labelled)):
-                labelled = fitted.transform(labelled)
-                names.append(fitted.getPredictionCol())
-        cells = _cross_tabulate(labelled, names, width)
-    return small_frame(spark, [_describe(name, cells) for name in names], _RESULT)
+            bisecting.setMaxIter(BISECTING_ITERATIONS)
+            mixture.setMaxIter(MAX_MIXTURE_ITERATIONS).setTol(MIXTURE_TOLERANCE * training.n_routes)
+            tree, gaussians = run_together(spark, lambda: bisecting.fit(labelled), lambda: mixture.fit(labelled))
+            labelled = gaussians.transform(tree.transform(labelled))
+            converged["bisecting_kmeans"] = None
+            converged["gaussian_mixture"] = gaussians.summary.numIter < MAX_MIXTURE_ITERATIONS
+        cells = _cross_tabulate(labelled, list(converged), width)
+    return small_frame(spark, [(*_describe(name, cells), state) for name, state in converged.items()], _RESULT)
 
 
 def adjusted_rand_index(table: np.ndarray) -> float:

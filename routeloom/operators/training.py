@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.execution import cached, small_frame
 from routeloom.functions import geometry
+from routeloom.functions.kmeans_steps import Trial
 from routeloom.operators.blocks import add_up_batches, as_matrix, pack_population
-from routeloom.operators.features import Scaler, fit_scaler
-from routeloom.operators.kmeans import DEFAULT_OPTIONS, Fit, KMeansOptions, fit_population, refine_centers
+from routeloom.operators.features import ROUTE_FEATURES, FeatureSet, Scaler, fit_scaler
+from routeloom.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions, fit_population, refine_centers
 from routeloom.operators.model import ClusterModel
 from routeloom.schemas import DOUBLE, FLAG, INT, LONG, schema_of
 
 CANDIDATE_KS = range(2, 18)
 DEFAULT_K = 3
+REFINING_ITERATIONS = 300
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class Training:
 
     scaler: Scaler
     n_routes: int
-    fits: Mapping[int, Fit]
+    fits: Mapping[int, Trial]
 
     def model(self, k: int) -> ClusterModel:
         """The model for ``k``. It has fewer clusters if there were fewer distinct routes."""
@@ -35,8 +37,8 @@ class Training:
         return ClusterModel(self.scaler, fit.centers, fit.sizes, fit.cost)
 
     def label(self, routes: DataFrame, k: int) -> DataFrame:
-        """Label the training routes, with their squared distance to their cluster's mean."""
-        return self.model(k).label(routes, self.fits[k].means if self.n_routes else None)
+        """Label the training routes, with their squared distance to their cluster's mean, which is its center."""
+        return self.model(k).label(routes)
 
     def costs(self, ks: Sequence[int] = CANDIDATE_KS) -> dict[int, float]:
         """The within-cluster sum of squares for each of ``ks`` that the routes allow."""
@@ -50,9 +52,15 @@ class Training:
         return small_frame(spark, rows, schema_of(k=INT, n_routes=LONG, total_ss=DOUBLE, wcss=DOUBLE, is_knee=FLAG))
 
 
-def train(routes: DataFrame, id_column: str, ks: Sequence[int], options: KMeansOptions = DEFAULT_OPTIONS) -> Training:
+def train(
+    routes: DataFrame,
+    id_column: str,
+    ks: Sequence[int],
+    options: KMeansOptions = DEFAULT_OPTIONS,
+    features: FeatureSet = ROUTE_FEATURES,
+) -> Training:
     """Scale the complete routes among themselves and fit k-means for each of ``ks``. Ids must be unique."""
-    scaler, n_routes = fit_scaler(routes)
+    scaler, n_routes = fit_scaler(routes, features)
     if not n_routes:
         return Training(scaler, 0, {})
     blocks = pack_population(scaler.with_vector(routes), id_column, n_routes, options.block_rows)
@@ -61,7 +69,11 @@ def train(routes: DataFrame, id_column: str, ks: Sequence[int], options: KMeansO
 
 
 def refine_model(
-    routes: DataFrame, id_column: str, model: ClusterModel, options: KMeansOptions = DEFAULT_OPTIONS
+    routes: DataFrame,
+    id_column: str,
+    model: ClusterModel,
+    options: KMeansOptions = DEFAULT_OPTIONS,
+    max_iterations: int = REFINING_ITERATIONS,
 ) -> tuple[ClusterModel, int]:
     """Refit a model from its own centers and scaling, so that cluster numbers keep their meaning.
 
@@ -69,7 +81,7 @@ def refine_model(
     """
     blocks = pack_population(model.scaler.with_vector(routes), id_column, max(1, routes.count()), options.block_rows)
     with cached(blocks.frame):
-        centers, sizes, n_iterations = refine_centers(blocks, model.centers, options.max_iterations)
+        centers, sizes, n_iterations = refine_centers(blocks, model.centers, max_iterations)
     return ClusterModel(model.scaler, centers, sizes), n_iterations
 
 
@@ -77,8 +89,12 @@ def score_models(routes: DataFrame, models: Mapping[int, ClusterModel]) -> dict[
     """Each model's summed squared distance from the complete routes to their nearest center, in one pass."""
     if not models:
         return {}
-    features = tuple(dict.fromkeys(name for model in models.values() for name in model.scaler.features))
     scalers = {model.scaler for model in models.values()}
+    unscaled = Scaler.identity(
+        sorted({name for scaler in scalers for name in scaler.columns}),
+        sorted({code for scaler in scalers for code in scaler.carriers}),
+    )
+    features = unscaled.features
 
     def costs(batch: pa.RecordBatch) -> np.ndarray:
         raw = as_matrix(batch["raw_vector"])
@@ -89,7 +105,7 @@ def score_models(routes: DataFrame, models: Mapping[int, ClusterModel]) -> dict[
         distances = (geometry.squared_distances(points[model.scaler], model.centers) for model in models.values())
         return np.array([of_model.min(axis=0).sum() for of_model in distances])
 
-    totals = add_up_batches(Scaler.identity(features).with_vector(routes).select("raw_vector"), costs, (len(models),))
+    totals = add_up_batches(unscaled.with_vector(routes).select("raw_vector"), costs, (len(models),))
     return dict(zip(models, totals.tolist(), strict=True))
 
 
@@ -119,7 +135,6 @@ def find_knee(costs: Mapping[int, float]) -> int | None:
     return None
 
 
-def _total_scatter(fit: Fit) -> float:
+def _total_scatter(fit: Trial) -> float:
     """The summed squared distance to the overall mean, which is the origin for scaled features."""
-    within = fit.cost - fit.sizes @ np.square(fit.means - fit.centers).sum(axis=1)
-    return float(within + fit.sizes @ np.square(fit.means).sum(axis=1))
+    return float(fit.cost + fit.sizes @ geometry.squared_norms(fit.centers))

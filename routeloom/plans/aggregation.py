@@ -13,6 +13,7 @@ from routeloom.sources.storage import Layout
 
 FILTERED_STAGE = "filtered_tickets"
 ROUTE_STAGE = "routes"
+ROUTE_CSV = "route_features_csv"
 
 
 def save_filtered(itineraries: DataFrame, options: TicketFilter, layout: Layout) -> DataFrame:
@@ -44,9 +45,9 @@ def read_routes(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def export_routes(routes: DataFrame, layout: Layout) -> DataFrame:
-    """Publish each route's model features as CSV, and return them as loaded again."""
-    features = with_carrier_indicators(routes, leading_carrier_codes(routes)).drop("n_tickets", "top_carrier")
-    return write_csv_stage(features, layout.stage("route_features_csv"))
+    """Publish routes as CSV, with 0/1 columns in place of the leading carrier, and return them as loaded again."""
+    features = with_carrier_indicators(routes, leading_carrier_codes(routes)).drop("top_carrier")
+    return write_csv_stage(features, layout.stage(ROUTE_CSV))
 
 
 def filter_and_aggregate(

@@ -11,6 +11,9 @@ from routeloom.operators.blocks import pack_groups
 from routeloom.operators.checks import require
 from routeloom.operators.diagnostics import cluster_map, intercluster_distances, summarize_clusters
 from routeloom.operators.features import (
+    ROUTE_FEATURES,
+    FeatureSet,
+    Scaler,
     check_vectors,
     feature_values,
     fit_scaler,
@@ -20,7 +23,7 @@ from routeloom.operators.features import (
     scale_groups,
 )
 from routeloom.operators.filters import MAX_STUDIES
-from routeloom.operators.kmeans import DEFAULT_OPTIONS, GROUP_OPTIONS, KMeansOptions, fit_groups, label_groups
+from routeloom.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions, fit_groups, label_groups
 from routeloom.operators.model import ClusterModel
 from routeloom.operators.silhouette import silhouette_samples, silhouette_summary
 from routeloom.operators.training import CANDIDATE_KS, DEFAULT_K, choose_k, train
@@ -48,6 +51,7 @@ def cluster_routes(
     k: int | None = None,
     diagnostics: bool = False,
     options: KMeansOptions = DEFAULT_OPTIONS,
+    features: FeatureSet = ROUTE_FEATURES,
 ) -> Clustering:
     """Group routes into ``k`` clusters, or into as many as the elbow of the cost curve suggests.
 
@@ -58,18 +62,24 @@ def cluster_routes(
     sweep = CANDIDATE_KS if diagnostics or k is None else ()
     ks = sorted({*sweep, DEFAULT_K if k is None else k})
     training, _ = run_together(
-        spark, lambda: train(routes, id_column, ks, options), lambda: _report_incomplete(routes, [id_column], layout)
+        spark,
+        lambda: train(routes, id_column, ks, options, features),
+        lambda: _report_incomplete(routes, [id_column], layout, features),
     )
     k = choose_k(training.costs()) if k is None else k
     model = training.model(k)
     labelled = write_stage(training.label(routes, k), layout.result(LABELLED_ROUTES, k))
 
     def save_summary() -> DataFrame:
-        summary = write_stage(summarize_clusters(labelled, model.scaler.carriers), layout.result("cluster_summary", k))
+        summary = write_stage(summarize_clusters(labelled, model.scaler), layout.result("cluster_summary", k))
         require(_check_summary(summary, model.n_clusters, training.n_routes), "every route in one summarised cluster")
         return summary
 
-    saves = [save_summary, lambda: save_model(spark, model, layout.result("model", k))]
+    saves = [
+        save_summary,
+        lambda: save_model(spark, model, layout.result("model", k)),
+        lambda: _require_whole_vectors(labelled, model.scaler, training.n_routes),
+    ]
     if sweep:
         saves.append(lambda: write_stage(training.elbow_curve(spark).coalesce(1), layout.result("elbow_curve")))
     if diagnostics:
@@ -97,13 +107,12 @@ def fit_and_store_model(
 def standardize_routes(routes: DataFrame, id_column: str, layout: Layout) -> DataFrame:
     """Return the validated feature matrix with a row per route and feature, and report the routes left out."""
     scaler, n_routes = fit_scaler(routes)
-    vectors = scaler.with_vector(routes)
     run_together(
         routes.sparkSession,
         lambda: _report_incomplete(routes, [id_column], layout),
-        lambda: require(check_vectors(vectors, scaler, n_routes), "scaling to keep every route and feature"),
+        lambda: _require_whole_vectors(routes, scaler, n_routes),
     )
-    return feature_values(vectors, scaler, id_column)
+    return feature_values(scaler.with_vector(routes), scaler, id_column)
 
 
 def cluster_groups(
@@ -112,7 +121,7 @@ def cluster_groups(
     id_column: str,
     layout: Layout,
     k: int | Callable[[Column], Column] = DEFAULT_K,
-    options: KMeansOptions = GROUP_OPTIONS,
+    options: KMeansOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Cluster each group of routes on its own, with its own indicators and scaling, all in one job.
 
@@ -135,7 +144,7 @@ def cluster_groups(
 
 
 def cluster_studies(
-    routes: DataFrame, studies: DataFrame, layout: Layout, options: KMeansOptions = GROUP_OPTIONS
+    routes: DataFrame, studies: DataFrame, layout: Layout, options: KMeansOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Cluster the routes of every study with its own cluster count, and report studies that have none to use."""
     chosen = studies.where(F.col("n_clusters") > 0).select("study_id", "n_clusters")
@@ -160,7 +169,7 @@ def export_clusters(routes: DataFrame, model: ClusterModel, layout: Layout) -> D
     """
     k = model.n_clusters
     labelled = model.label(routes.where(is_complete()))
-    summary = summarize_clusters(labelled, model.scaler.carriers)
+    summary = summarize_clusters(labelled, model.scaler)
     saved, _ = run_together(
         routes.sparkSession,
         lambda: write_csv_stage(summary, layout.result("cluster_summary_csv", k)),
@@ -175,8 +184,14 @@ def _save_group_models(models: DataFrame, by: str, layout: Layout) -> None:
     write_stage(summary, layout.result(f"cluster_summary_by_{by}"))
 
 
-def _report_incomplete(routes: DataFrame, ids: Sequence[str], layout: Layout) -> None:
-    write_report(incomplete_routes(routes, *ids), layout.report("incomplete_routes"))
+def _report_incomplete(
+    routes: DataFrame, ids: Sequence[str], layout: Layout, features: FeatureSet = ROUTE_FEATURES
+) -> None:
+    write_report(incomplete_routes(routes, ids, features.columns), layout.report("incomplete_routes"))
+
+
+def _require_whole_vectors(routes: DataFrame, scaler: Scaler, n_routes: int) -> None:
+    require(check_vectors(scaler.with_vector(routes), scaler, n_routes), "scaling to keep every route and feature")
 
 
 def _check_summary(summary: DataFrame, n_clusters: int, n_routes: int) -> DataFrame:

@@ -1,15 +1,18 @@
 """The entry points: ingest a quarter once, then model it as often as the analyst has questions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from routeloom.execution import run_together
+from pyspark.sql import DataFrame, SparkSession
+
+from routeloom.execution import cached, run_together
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits
+from routeloom.operators.features import FeatureSet
 from routeloom.operators.filters import ALL_TICKETS, TicketFilter
 from routeloom.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions
 from routeloom.operators.routes import CarrierRule
 from routeloom.plans import aggregation, clustering, landing, preparation
 from routeloom.schemas import DOUBLE, INT, PREPARED_TICKET, ROUTE_TABLE, schema_of
-from routeloom.sources.stages import finished_at, read_stage
+from routeloom.sources.stages import finished_at, read_feature_csv, read_stage
 from routeloom.sources.storage import Layout
 
 
@@ -34,6 +37,7 @@ def model_route_study(
     k: int | None = None,
     rule: CarrierRule = "most",
     options: KMeansOptions = DEFAULT_OPTIONS,
+    diagnostics: bool = True,
 ) -> clustering.Clustering:
     """Filter prepared tickets, describe their routes, cluster those, and save results, model and diagnostics.
 
@@ -41,7 +45,26 @@ def model_route_study(
     """
     layout = Layout(output_dir)
     routes = aggregation.filter_and_aggregate(itineraries, selection, layout, rule)
-    return clustering.cluster_routes(routes, "od_ndir", layout, k, diagnostics=True, options=options)
+    return clustering.cluster_routes(routes, "od_ndir", layout, k, diagnostics, options)
+
+
+def cluster_route_csv(
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    features: Sequence[str] | None = None,
+    k: int | None = None,
+    id_column: str = "od_ndir",
+    options: KMeansOptions = DEFAULT_OPTIONS,
+) -> clustering.Clustering:
+    """Cluster a saved CSV table with one row per id, and save labels, summary and model.
+
+    Without ``features``, every column counts but the id and the labels of an earlier clustering.
+    """
+    routes = read_feature_csv(spark, path, id_column)
+    chosen = FeatureSet.of_table(routes, id_column, features)
+    with cached(routes):
+        return clustering.cluster_routes(routes, id_column, Layout(output_dir), k, options=options, features=chosen)
 
 
 def raw_to_route_clusters(tickets: DataFrame, coupons: DataFrame, output_dir: str, k: int) -> DataFrame:

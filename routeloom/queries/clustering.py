@@ -1,17 +1,24 @@
 """Fitting cluster models to routes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.execution import cached, run_together
 from routeloom.operators import training
 from routeloom.operators.filters import ALL_TICKETS, TicketFilter
 from routeloom.operators.model_comparison import compare_models
+from routeloom.operators.routes import route_features
 from routeloom.plans import aggregation, clustering, workflows
 from routeloom.queries.studies import ONE_WAY_HUB_TRAFFIC
 from routeloom.sources.models import model_from_table, model_table
 from routeloom.sources.storage import output_layout
 from routeloom.sources.tables import read_raw_tables, read_table
 
+# How contested, direct, dear and long a route is.
+MARKET_FEATURES = ("share_top_carrier", "prop_nonstop", "fare_per_mile", "distance")
+
 
 def model_route_study(
     spark: SparkSession,
@@ -29,8 +36,36 @@ def study_cluster_summary(
     spark: SparkSession, data_dir: str, selection: TicketFilter = ALL_TICKETS, output_dir: str | None = None
 ) -> DataFrame:
     """Run a study with the cluster count left to the elbow. Returns each cluster's size and feature means."""
-    itineraries = read_table(spark, data_dir, "itineraries")
-    return workflows.model_route_study(itineraries, output_layout(spark, output_dir).root, selection).summary
+    itineraries, layout = read_table(spark, data_dir, "itineraries"), output_layout(spark, output_dir)
+    return workflows.model_route_study(itineraries, layout.root, selection, diagnostics=False).summary
+
+
+def cluster_route_table(
+    spark: SparkSession,
+    data_dir: str,
+    chosen: Sequence[str] = MARKET_FEATURES,
+    k: int = 3,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Save the route table as CSV, and cluster that file twice: on ``all`` its columns and on the ``chosen`` ones."""
+    layout = output_layout(spark, output_dir)
+    with cached(route_features(read_table(spark, data_dir, "itineraries"))) as routes:
+        aggregation.export_routes(routes, layout)
+
+    def labels(name: str, features: Sequence[str] | None) -> DataFrame:
+        table_path, results = layout.stage(aggregation.ROUTE_CSV), f"{layout.root}/feature_sets/{name}"
+        result = workflows.cluster_route_csv(spark, table_path, results, features, k)
+        return result.labelled.select(
+            F.lit(name).alias("feature_set"),
+            "od_ndir",
+            F.lit(len(result.model.scaler.features)).alias("n_features"),
+            F.isnotnull("cluster_no").alias("is_used"),
+            "cluster_no",
+            "sq_distance",
+        )
+
+    by_all, by_chosen = run_together(spark, lambda: labels("all", None), lambda: labels("chosen", chosen))
+    return by_all.union(by_chosen)
 
 
 def raw_to_route_clusters(spark: SparkSession, data_dir: str, k: int = 5, output_dir: str | None = None) -> DataFrame:
@@ -64,7 +99,7 @@ def fit_route_model(spark: SparkSession, data_dir: str, k: int = 5, output_dir:
     """Fit a model to all saved routes, save it with its scaling, and return it as loaded again."""
     profiles = read_table(spark, data_dir, "route_profiles")
     model = clustering.fit_and_store_model(profiles, "profile_id", output_layout(spark, output_dir), k)
-    return model_table(spark, model).drop("k", "feature_no", "cost")
+    return model_table(spark, model).drop("k", "feature_no", "is_indicator", "cost")
 
 
 def refine_saved_model(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -21,7 +21,7 @@ def route_features_by_least_carrier(spark: SparkSession, data_dir: str) -> DataF
 def route_indicator_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the routes to other tools as CSV, all in numbers: the measures and a 0/1 column per leading carrier."""
     itineraries, layout = read_table(spark, data_dir, "itineraries"), output_layout(spark, output_dir)
-    return aggregation.export_routes(aggregation.save_routes(itineraries, layout), layout)
+    return aggregation.export_routes(aggregation.save_routes(itineraries, layout).drop("n_tickets"), layout)
 
 
 def distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from routeloom.execution import collect_bounded, small_frame
 from routeloom.operators.features import CARRIER_PREFIX, Scaler
 from routeloom.operators.model import ClusterModel
-from routeloom.schemas import DOUBLE, INT, LONG, MEASURES, TABLES, schema_of
+from routeloom.schemas import DOUBLE, FLAG, INT, LONG, MEASURES, TABLES, schema_of
 from routeloom.sources.stages import read_stage, write_stage
 
-MODEL = schema_of(TABLES["saved_models"], feature_no=INT, n_routes=LONG, cost=DOUBLE)
+MODEL = schema_of(TABLES["saved_models"], feature_no=INT, is_indicator=FLAG, n_routes=LONG, cost=DOUBLE)
 MAX_MODEL_ROWS = 1_000_000
 
 
@@ -26,9 +26,9 @@ def model_table(spark: SparkSession, model: ClusterModel) -> DataFrame:
     k, scaler = model.n_clusters, model.scaler
     sizes = [None] * k if model.sizes is None else model.sizes.tolist()
     rows = [
-        (k, cluster, feature, center[i], scaler.means[i], scaler.scales[i], i, sizes[cluster], model.cost)
+        (k, cluster, feature, center[i], mean, scale, i, i >= scaler.n_columns, sizes[cluster], model.cost)
         for cluster, center in enumerate(model.centers.tolist())
-        for i, feature in enumerate(scaler.features)
+        for i, (feature, mean, scale) in enumerate(zip(scaler.features, scaler.means, scaler.scales, strict=True))
     ]
     return small_frame(spark, rows, MODEL)
 
@@ -42,13 +42,14 @@ def group_model_table(fits: DataFrame, scalers: DataFrame, by: str) -> DataFrame
         f"`group` AS {by}",
         "size(centers) AS k",
         "cost",
-        "posexplode(arrays_zip(centers, means, sizes)) AS (cluster_no, fit)",
+        "posexplode(arrays_zip(centers, sizes)) AS (cluster_no, fit)",
     )
     return (
         clusters.join(scalers.select(by, "scaling"), by)
         .selectExpr("*", "posexplode(scaling) AS (feature_no, entry)")
         .selectExpr("*", "entry.*", "fit.centers[feature_no] AS center", "fit.sizes AS n_routes")
-        .selectExpr(by, *MODEL.names, "fit.means[feature_no] * feature_scale + feature_mean AS cluster_mean")
+        .withColumn("is_indicator", F.col("feature_no") >= len(MEASURES))
+        .selectExpr(by, *MODEL.names, "center * feature_scale + feature_mean AS cluster_mean")
     )
 
 
@@ -77,14 +78,24 @@ def model_from_table(table: DataFrame, k: int) -> ClusterModel:
     return models[k]
 
 
-def _assemble(rows: Sequence[Row]) -> ClusterModel:
-    scaling = {row.feature: (row.feature_mean, row.feature_scale) for row in rows}
-    indicators = sorted(name for name in scaling if name.startswith(CARRIER_PREFIX))
-    features = (*[name for name in MEASURES if name in scaling], *indicators)
-    if unknown := scaling.keys() - set(features):
+def _stored_scaler(rows: Sequence[Row]) -> Scaler:
+    """Tables without ``is_indicator`` hold only the standard features, whose order and kind follow from their names."""
+    stored = {row.feature: row for row in rows}
+    if rows and rows[0].asDict().get("is_indicator") is not None:
+        features = sorted(stored, key=lambda name: stored[name].feature_no)
+        columns = [name for name in features if not stored[name].is_indicator]
+    else:
+        columns = [name for name in MEASURES if name in stored]
+        features = columns + sorted(name for name in stored if name.startswith(CARRIER_PREFIX))
+    if unknown := stored.keys() - set(features):
         raise ValueError(f"the model has features that routes lack: {sorted(unknown)}")
-    scaler = Scaler(features, *(tuple(scaling[name][part] for name in features) for part in (0, 1)))
+    scaling = (tuple(stored[name][part] for name in features) for part in ("feature_mean", "feature_scale"))
+    return Scaler(tuple(features), *scaling, len(columns))
+
 
+def _assemble(rows: Sequence[Row]) -> ClusterModel:
+    scaler = _stored_scaler(rows)
+    features = scaler.features
     cells = {(row.cluster_no, row.feature): row for row in rows}
     clusters = range(len({row.cluster_no for row in rows}))
     centers = np.array([[cells[cluster, name].center for name in features] for cluster in clusters])

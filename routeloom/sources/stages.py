@@ -3,11 +3,13 @@
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routeloom.functions.logic import quoted
 from routeloom.functions.periods import Period, in_periods
-from routeloom.sources.storage import exists, list_names, modified_at, touch
+from routeloom.sources.storage import exists, list_names, modified_at, scratch_folder, touch
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +37,17 @@ def write_stage(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load a Parquet stage with the columns of ``schema``, in that order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
+
+
+def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table, by default in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, the table can be read column by column and tells the optimizer its true size.
+    """
+    path = path or scratch_folder(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_report(findings: DataFrame, path: str) -> None:
@@ -56,6 +68,22 @@ def read_csv_stage(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return reader.csv(path)
 
 
+def read_feature_csv(spark: SparkSession, path: str, id_column: str) -> DataFrame:
+    """Load a CSV table by its header alone. All columns but the id and ``top_carrier`` must hold numbers.
+
+    An empty id is the empty text, and any other empty field is null, as is NaN.
+    """
+    texts = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+
+    def typed(name: str) -> Column:
+        text = F.col(quoted(name))
+        if name == id_column:
+            return F.coalesce(text, F.lit(""))
+        return text if name == "top_carrier" else F.nanvl(text.cast("double"), F.lit(None))
+
+    return texts.select(*[typed(name).alias(name) for name in texts.columns])
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions in which ``rows`` fall, and leave the others."""
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)

@@ -64,9 +64,9 @@ def unscaled(routes: Sequence[dict]) -> np.ndarray:
     return _raw_vectors(routes, [*MEASURES, *[f"carrier_{code}" for code in carriers]])
 
 
-def z_scores(routes: Sequence[dict]) -> np.ndarray:
-    """The vectors of complete routes, scaled among themselves."""
-    raw = unscaled(routes)
+def z_scores(routes: Sequence[dict], columns: Sequence[str] | None = None) -> np.ndarray:
+    """The vectors of complete routes, or some of their ``columns``, scaled among themselves."""
+    raw = np.array([[route[name] for name in columns] for route in routes], float) if columns else unscaled(routes)
     varies = np.ptp(raw, axis=0) > 0
     return np.where(varies, raw - raw.mean(axis=0), 0) / np.where(varies, raw.std(axis=0), 1)
 
@@ -118,10 +118,12 @@ def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array(scores)
 
 
-def assert_good_clustering(routes: Sequence[dict], id_column: str, k: int, slack: float = 0.05) -> None:
+def assert_good_clustering(
+    routes: Sequence[dict], id_column: str, k: int, slack: float = 0.05, columns: Sequence[str] | None = None
+) -> None:
     """Check labelled complete routes: numbering, distances, convergence and cost."""
     routes = sorted(routes, key=lambda route: route[id_column])
-    points, labels = z_scores(routes), np.array([route["cluster_no"] for route in routes])
+    points, labels = z_scores(routes, columns), np.array([route["cluster_no"] for route in routes])
     k = min(k, len(np.unique(points, axis=0)))
     assert list(dict.fromkeys(labels)) == list(range(k))
     assert len(np.unique(np.column_stack([points, labels]), axis=0)) == len(np.unique(points, axis=0))

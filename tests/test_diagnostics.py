@@ -113,7 +113,8 @@ def test_all_models_agree_on_well_separated_groups(spark):
     rows = [profile(n, **{name: rng.normal(30 * (n % 2)) for name in MEASURES}) for n in range(400)]
     points = brute_force.z_scores(rows)
     wcss = 200 * (points[::2].var(axis=0).sum() + points[1::2].var(axis=0).sum())
-    expected = [(name, 2, 400, 200, wcss, 1.0, 1.0) for name in ("kmeans", "bisecting_kmeans", "gaussian_mixture")]
+    converged = {"kmeans": True, "bisecting_kmeans": None, "gaussian_mixture": True}
+    expected = [(name, 2, 400, 200, wcss, 1.0, 1.0, state) for name, state in converged.items()]
     assert_same_rows(compare_models(frame(spark, "route_profiles", rows), "profile_id", 2).collect(), expected)
 
 
@@ -121,7 +122,7 @@ def test_model_comparison_covers_every_complete_route(spark, data_dir):
     points = brute_force.z_scores(brute_force.complete(read_rows(data_dir, "route_profiles")))
     kmeans, *others = clustering.compare_cluster_models(spark, data_dir).collect()
     assert kmeans.wcss == pytest.approx(brute_force.best_of_ten_cost(points, 3), rel=0.05)
-    assert len(others) == 2
+    assert [model.is_converged for model in others] == [None, True]
     for model in others:
         assert model.n_routes == len(points)
         assert 0.95 * kmeans.wcss <= model.wcss <= (points**2).sum() + 1e-6

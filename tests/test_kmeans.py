@@ -1,16 +1,21 @@
 """K-means on hand-made routes. Tiny blocks make a few hundred rows take the path of a huge table."""
 
+from functools import reduce
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from routeloom.operators import blocks, kmeans
+from routeloom.functions.kmeans_steps import Trial, combine
+from routeloom.operators import blocks
+from routeloom.operators.diagnostics import summarize_clusters
 from routeloom.operators.features import fit_scaler, indicator_column, is_complete
 from routeloom.operators.kmeans import KMeansOptions
 from routeloom.operators.training import choose_k, find_knee, train
-from routeloom.plans.clustering import cluster_groups
-from routeloom.sources.models import model_from_table
+from routeloom.plans.clustering import cluster_groups, cluster_routes
+from routeloom.sources.models import load_model, model_from_table
+from routeloom.sources.storage import Layout
 from routeloom.sources.tables import read_table
 from tests import brute_force
 from tests.building import frame, profile, read_rows
@@ -61,18 +66,64 @@ def test_rare_vectors_get_clusters_and_copies_are_never_split(spark, options):
     assert list(training.costs()) == [4]
 
 
-def test_a_fit_over_many_blocks_is_good_and_ignores_partitioning(spark, sample_dir, monkeypatch):
+def test_a_fit_over_many_blocks_is_good_ignores_partitioning_and_is_reproduced_by_its_saved_model(
+    spark, sample_dir, layout, monkeypatch
+):
+    monkeypatch.setattr(blocks, "MAX_DIRECT_PARTIALS", 2)
     profiles, options = read_table(spark, sample_dir, "route_profiles"), KMeansOptions(block_rows=500)
-    labelled = train(profiles, "profile_id", [5], options).label(profiles, 5)
+    labelled = cluster_routes(profiles.repartition(7), "profile_id", layout, 5, options=options).labelled
     brute_force.assert_good_clustering(brute_force.complete(records(labelled)), "profile_id", 5)
+    assert_same_rows(load_model(spark, layout.result("model", 5)).label(profiles).collect(), labelled.collect())
+    assert_same_rows(train(profiles, "profile_id", [5]).label(profiles, 5).collect(), labelled.collect())
 
-    monkeypatch.setattr(blocks, "MAX_DIRECT_PARTIALS", 0)
-    again = train(profiles.repartition(7), "profile_id", [5], options).label(profiles, 5)
-    assert_same_rows(again.collect(), labelled.collect())
+
+@pytest.fixture(scope="module")
+def sweep(spark, sample_dir):
+    profiles = read_table(spark, sample_dir, "route_profiles")
+    return profiles, train(profiles, "profile_id", range(2, 18), KMeansOptions(block_rows=10**6))
+
+
+def test_the_size_of_blocks_changes_no_model_and_not_the_knee(sweep):
+    profiles, whole = sweep
+    split = train(profiles, "profile_id", range(2, 18), KMeansOptions(block_rows=500))
+    for k in range(2, 18):
+        assert split.model(k).sizes.tolist() == whole.model(k).sizes.tolist()
+        np.testing.assert_allclose(split.model(k).centers, whole.model(k).centers, atol=1e-10)
+    assert choose_k(split.costs()) == choose_k(whole.costs())
+
+
+@pytest.mark.parametrize("k", range(2, 11))
+def test_each_count_keeps_every_row_and_column_and_has_that_many_summary_rows(sweep, k):
+    profiles, training = sweep
+    labelled = training.label(profiles, k)
+    assert (labelled.count(), labelled.columns) == (profiles.count(), [*profiles.columns, "cluster_no", "sq_distance"])
+    assert values(summarize_clusters(labelled, training.scaler), "cluster_no") == list(range(k))
+
+
+def take_step(trial: Trial, points: np.ndarray) -> None:
+    parts = np.array_split(np.arange(len(points)), 2)
+    observed = [[trial.observe(points[part], pa.array(part), part.astype(np.uint64))] for part in parts]
+    trial.advance(*reduce(combine, observed))
+
+
+def test_candidates_are_drawn_with_odds_by_their_squared_distance():
+    points, drawn = np.array([[0.0], [1.0], [2.0], [-3.0]]), []
+    for start in range(1000):
+        trial = Trial(2, None, (1, start), centers=points[:1])
+        take_step(trial, points)
+        drawn += trial.candidates.ravel().tolist()
+    assert [drawn.count(x) / len(drawn) for x in (0, 1, 2, -3)] == pytest.approx([0, 1 / 14, 4 / 14, 9 / 14], abs=0.03)
+
+
+def test_a_cluster_that_runs_empty_is_drawn_again():
+    points = np.array([[0.0], [1.0], [10.0], [11.0], [30.0]])
+    trial = Trial(3, None, (1, 0), step="move", centers=np.array([[99.0], [20.0], [0.0]]))
+    while not trial.is_finished:
+        take_step(trial, points)
+    assert (trial.centers.ravel().tolist(), trial.cost) == ([0.5, 10.5, 30.0], 1.0)
 
 
-def test_groups_larger_than_a_block_are_clustered_whole(spark, sample_dir, layout, monkeypatch):
-    monkeypatch.setattr(kmeans, "MODELS_PER_PASS", 2)
+def test_groups_larger_than_a_block_are_clustered_whole(spark, sample_dir, layout, tmp_path):
     profiles = read_table(spark, sample_dir, "route_profiles")
     labels = cluster_groups(profiles, "run_id", "profile_id", layout, options=KMeansOptions(block_rows=250))
     rows = records(profiles.join(labels, ["run_id", "profile_id"]))
@@ -82,6 +133,8 @@ def test_groups_larger_than_a_block_are_clustered_whole(spark, sample_dir, layou
     assert len(large) > 2
     for run in large:
         brute_force.assert_good_clustering(run, "profile_id", 3)
+    unsplit = cluster_groups(profiles, "run_id", "profile_id", Layout(str(tmp_path / "unsplit")))
+    assert_same_rows(labels.collect(), unsplit.collect())
 
     of_run = f"run_id = {large[0][0]['run_id']}"
     saved = model_from_table(spark.read.parquet(layout.result("model_by_run_id")).where(of_run), 3)

@@ -110,13 +110,13 @@ def test_large_input_is_not_shuffled_for_the_median(spark, messy_dir, configure,
 def test_a_fit_survives_losing_its_cached_blocks(spark, messy_dir, monkeypatch):
     profiles, options = read_table(spark, messy_dir, "route_profiles"), KMeansOptions(block_rows=50)
     undisturbed = train(profiles, "profile_id", [4], options).model(4)
-    add_up = Blocks.add_up
+    reduce = Blocks.reduce
 
-    def lose_cache_then_add_up(*args):
+    def lose_cache_then_reduce(*args):
         spark.catalog.clearCache()
-        return add_up(*args)
+        return reduce(*args)
 
-    monkeypatch.setattr(Blocks, "add_up", lose_cache_then_add_up)
+    monkeypatch.setattr(Blocks, "reduce", lose_cache_then_reduce)
     np.testing.assert_allclose(train(profiles, "profile_id", [4], options).model(4).centers, undisturbed.centers)
 
 
