@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _ALL_PARTITIONS = 2**31 - 1
-_SAMPLED_ROWS_PER_KEY = 50
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -39,15 +38,6 @@ def compiled_apart(array: Column) -> Column:
     return F.when(F.expr("forall(array(true), always -> always)"), array)
 
 
-def has_crowded_key(rows: DataFrame, key: str, crowded_rows: int = 100_000) -> bool:
-    """Whether a sample suggests that one value of ``key`` has about ``crowded_rows`` rows or more.
-
-    Use it only to choose between plans that give the same result.
-    """
-    sampled = rows.select(key).sample(min(1.0, _SAMPLED_ROWS_PER_KEY / crowded_rows), seed=0)
-    return sampled.groupBy(key).count().where(F.col("count") >= min(crowded_rows, _SAMPLED_ROWS_PER_KEY)).count() > 0
-
-
 def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``rows`` for broadcast if a count proves them few. Otherwise the join shuffles."""
     return F.broadcast(rows) if rows.count() <= max_rows else splittable(rows)

@@ -141,7 +141,10 @@ def check_route_coverage(itineraries: DataFrame) -> DataFrame:
 
 
 def check_route_keys(itineraries: DataFrame, routes: DataFrame) -> DataFrame:
-    """Find the routes that do not have exactly one row in ``routes``, or have a row but no ticket."""
+    """Find the routes that do not have exactly one row in ``routes``, or have a row but no ticket.
+
+    Only ``od_ndir`` is read, so the tallies of the tickets can stand in for them.
+    """
     keys = itineraries.where(F.isnotnull("od_ndir")).select("od_ndir", F.lit(True).alias("is_ticket"))
     return (
         keys.unionByName(routes.select("od_ndir", F.lit(False).alias("is_ticket")))

@@ -1,6 +1,7 @@
 """An analyst's choice of tickets, alone or for many studies at once."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -103,12 +104,17 @@ def study_filters(studies: DataFrame) -> dict[int, TicketFilter]:
 def tag_studies(itineraries: DataFrame, filters: Mapping[int, TicketFilter]) -> DataFrame:
     """Repeat each ticket for every study that it matches, adding ``study_id``.
 
-    The filters become expressions on the scan, so no ticket is joined to a study that it does not match.
+    The filters become expressions on the scan, so no ticket is joined to a study that it does not match. Studies
+    with equal options share one expression.
     """
+    ids_of = defaultdict(list)
+    for study_id, options in sorted(filters.items()):
+        ids_of[repr(options)].append(study_id)
     scans = []
-    for studies in batched(sorted(filters.items()), STUDIES_PER_SCAN):
-        matches = F.array(*[F.when(options.condition(), study_id).cast("bigint") for study_id, options in studies])
-        tagged = itineraries.withColumn("matches", compiled_apart(matches))
+    for groups in batched(ids_of.values(), STUDIES_PER_SCAN):
+        matches = [F.when(filters[ids[0]].condition(), F.lit(ids).cast("array<bigint>")) for ids in groups]
+        tagged = itineraries.withColumn("matches", compiled_apart(F.flatten(F.array_compact(F.array(*matches)))))
+        # The outer explode keeps Spark from evaluating all filters again to test the array for being empty.
         tagged = tagged.select(*itineraries.columns, F.explode_outer("matches").alias("study_id"))
         scans.append(tagged.where(F.isnotnull("study_id")))
     if not scans:

@@ -1,8 +1,8 @@
 """Rebuild itineraries from tickets and their legs.
 
 Everything that is counted over an itinerary's legs comes from one aggregate with a few numbers of state.
-Endpoints are joined rather than collected, because a faulty itinerary can have any number of them, and
-every join lets Spark split an id that holds a large share of the rows.
+That includes the endpoints of a sound itinerary. A faulty one can have any number of them, so those are
+joined rather than collected, and every join lets Spark split an id that holds a large share of the rows.
 
 Where a function takes ``within``, tickets and legs match only if they also agree in those columns.
 """
@@ -12,28 +12,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.execution import splittable
+from routeloom.execution import broadcast_if_small, splittable
 from routeloom.functions.keys import directed_pair, route_keys, undirected_pair
 from routeloom.functions.legs import CABIN_CLASSES, destination_of, in_cabin, is_break, is_first_leg, own_distance
 from routeloom.functions.logic import first_match
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits, passes_screening
 from routeloom.operators.screening import screen_tickets
 from routeloom.schemas import CABIN_FLAGS, COUPON, PREPARED_TICKET
+from routeloom.sources.stages import staged
+
+MAX_BROADCAST_FAULTY = 4_000_000
 
 # The cabins that an itinerary uses are gathered as bits, with one more for any unlisted fare class.
 _CABIN_BITS = {cabin: 1 << place for place, cabin in enumerate(CABIN_CLASSES)}
 _UNLISTED_BIT = 1 << len(CABIN_CLASSES)
 
+_ENDPOINT_COLUMNS = ("seq_num", "n_coupons", "trip_break", "origin", "origin_state", "dest", "dest_state")
+
 
 def summarize_legs(coupons: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per itinerary with what the cleaning rules need to know about its legs.
 
     ``implied_type`` is the trip type that the breaks point to: one break ends a one-way trip (0) and two
-    make a round trip (1). Spark computes only the columns that the caller goes on to use.
+    make a round trip (1). ``first_leg``, ``last_leg`` and ``turning_leg`` are endpoints only where the count
+    of such legs is 1. Spark computes only the columns that the caller goes on to use.
     """
     n_breaks = F.count_if(is_break())
     cabin_bit = first_match({bit: in_cabin(cabin) for cabin, bit in _CABIN_BITS.items()}, _UNLISTED_BIT)
-    destination = destination_of()
+    destination, arrival = destination_of(), F.struct("dest", "dest_state")
     return coupons.groupBy("itin_id", *within).agg(
         F.count("*").alias("n_legs"),
         n_breaks.alias("n_breaks"),
@@ -44,6 +50,9 @@ def summarize_legs(coupons: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         F.count_if(is_first_leg()).alias("n_first_legs"),
         F.count_if(destination == 0).alias("n_last_legs"),
         F.count_if(destination == 1).alias("n_turning_legs"),
+        F.max(F.when(is_first_leg(), F.struct("origin", "origin_state"))).alias("first_leg"),
+        F.max(F.when(destination == 0, arrival)).alias("last_leg"),
+        F.max(F.when(destination == 1, arrival)).alias("turning_leg"),
     )
 
 
@@ -69,24 +78,42 @@ def attach_endpoints(trips: DataFrame, coupons: DataFrame, within: Sequence[str]
     return splittable(arrived).join(origins, keys)
 
 
-def prepare_tickets(
+def match_tickets(
     tickets: DataFrame, coupons: DataFrame, limits: FareLimits = DEFAULT_LIMITS, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Clean raw tickets and describe each by its route, own-operated share and cabin.
+    """The screened tickets whose legs make a whole trip of their type, each with what those legs tell.
 
-    A ticket is kept if it passes screening, all its legs have a fare class, its breaks fit its trip
-    type, and its legs tell where it starts and ends.
+    The endpoints are final unless the itinerary ``is_ambiguous``, with several first legs or destinations.
     """
     keys = ["itin_id", *within]
+    arrival = F.when(F.col("implied_type") == 0, F.col("last_leg")).otherwise(F.col("turning_leg"))
     trips = (
         summarize_legs(coupons, within)
-        .where(~F.col("lacks_fare_class") & F.isnotnull("implied_type"))
-        .select(*keys, F.col("implied_type").alias("round_trip"), "cabin_bits", "own_distance")
+        .where(can_be_rebuilt())
+        .withColumn("is_ambiguous", (F.col("n_first_legs") > 1) | (count_destinations("implied_type") > 1))
+        .withColumns({"round_trip": F.col("implied_type"), "arrival": arrival})
+        .select(*keys, "round_trip", "cabin_bits", "own_distance", "is_ambiguous", "first_leg.*", "arrival.*")
     )
-    rebuilt = attach_endpoints(trips, coupons, within)
-    screened = screen_tickets(tickets, limits, within).drop("origin")
+    return screen_tickets(tickets, limits, within).drop("origin").join(splittable(trips), [*keys, "round_trip"])
+
+
+def prepare_tickets(
+    tickets: DataFrame, coupons: DataFrame, limits: FareLimits = DEFAULT_LIMITS, within: Sequence[str] = ()
+) -> DataFrame:
+    """Clean raw tickets and describe each by its route, own-operated share and cabin.
+
+    A ticket is kept if it passes screening, all its legs have a fare class, its breaks fit its trip
+    type, and its legs tell where it starts and ends. It comes once for each origin and destination, so legs
+    are paired only for kept tickets that have several of either.
+    """
+    keys = ["itin_id", *within]
+    matched = staged(match_tickets(tickets, coupons, limits, within))
+    ambiguous = matched.where("is_ambiguous").drop("origin", "origin_state", "dest", "dest_state")
+    their_legs = coupons.join(broadcast_if_small(ambiguous.select(*keys), MAX_BROADCAST_FAULTY), keys, "left_semi")
+    paired = attach_endpoints(ambiguous, staged(their_legs.select(*keys, *_ENDPOINT_COLUMNS)), within)
     features = route_keys() | _cabin_flags() | {"tk_op_share": F.try_divide("own_distance", "distance")}
-    return screened.join(rebuilt, [*keys, "round_trip"]).withColumns(features).select(*PREPARED_TICKET.names, *within)
+    rebuilt = matched.where("NOT is_ambiguous").unionByName(paired)
+    return rebuilt.withColumns(features).select(*PREPARED_TICKET.names, *within)
 
 
 def kept_itineraries(tickets: DataFrame, coupons: DataFrame, limits: FareLimits = DEFAULT_LIMITS) -> DataFrame:

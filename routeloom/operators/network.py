@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.execution import has_crowded_key, splittable
+from routeloom.execution import splittable
 from routeloom.functions.keys import undirected_pair
 from routeloom.functions.legs import CABIN_CLASSES, in_cabin, is_break, is_own_flight, own_distance
 from routeloom.functions.logic import has_values
@@ -91,17 +91,11 @@ def directional_markets(coupons: DataFrame) -> DataFrame:
     Only itineraries whose legs are numbered 1 to n, each once, have a defined order. The others give no rows.
     """
     legs = _distinct_legs(coupons).select("itin_id", "seq_num", "origin", "dest", "distance", is_break().alias("ends"))
-    if has_crowded_key(coupons, "itin_id"):
-        legs = _without_overfull_itineraries(legs)
-
-    in_order = Window.partitionBy("itin_id").orderBy("seq_num")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_trip = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.partitionBy("itin_id").orderBy("seq_num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     breaks_before = F.count_if("ends").over(so_far) - F.col("ends").cast("int")
     markets = (
-        legs.withColumns({"market_no": (breaks_before + 1).cast("int"), "place": F.row_number().over(so_far)})
-        .withColumn("in_sequence", F.bool_and(F.equal_null("seq_num", "place")).over(whole_trip))
-        .where("in_sequence")
+        _in_sequence(legs)
+        .withColumn("market_no", (breaks_before + 1).cast("int"))
         .groupBy("itin_id", "market_no")
         .agg(
             F.sort_array(F.collect_list(F.struct("seq_num", "origin", "dest"))).alias("legs"),
@@ -122,10 +116,12 @@ def directional_markets(coupons: DataFrame) -> DataFrame:
     )
 
 
-def _without_overfull_itineraries(legs: DataFrame) -> DataFrame:
-    """Drop ids with more legs than leg numbers by counting, so that a faulty id is never sorted in one task."""
-    sizes = legs.groupBy("itin_id").agg((F.count("*") > F.count_distinct("seq_num")).alias("is_overfull"))
-    return splittable(legs.join(splittable(sizes.where("is_overfull")), "itin_id", "left_anti"))
+def _in_sequence(legs: DataFrame) -> DataFrame:
+    """The legs of itineraries numbered exactly 1 to n. Counting finds them, so no task ever sorts a faulty id."""
+    n_legs = F.count("*")
+    is_numbered = (F.count_distinct("seq_num") == n_legs) & (F.min("seq_num") == 1) & (F.max("seq_num") == n_legs)
+    faulty = legs.groupBy("itin_id").agg(is_numbered.alias("is_numbered")).where("NOT is_numbered").select("itin_id")
+    return splittable(legs.join(splittable(faulty), "itin_id", "left_anti"))
 
 
 def _distinct_legs(coupons: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact quantiles per group, without sorting any group in one task.
 
-Spark's own ``percentile`` keeps all distinct values of a group in one task's memory. Here a first pass
-counts the values in narrow bands, and the running count over the bands shows which of them hold the
-wanted ranks. A second pass keeps only the distinct values of those few bands, which are then ranked.
+Spark's own ``percentile`` keeps all distinct values of a group in one task's memory. Here the rows are read
+once and counted per value. The running count over bands of values shows which bands hold the wanted ranks,
+and those are cut again into finer ones. Only the values of the few fine bands that are left are ranked.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.execution import broadcast_if_small, checkpoint
 from routeloom.functions.logic import all_of, any_of
 
 # Bands per factor of e. Coarse ones are about 1.6% wide, and fine ones cut each of those into 16,384.
@@ -20,11 +19,6 @@ FINE_BANDS = 2**20
 # Bands are of even width for values nearer to zero than this.
 LINEAR_RANGE = 1e-6
 
-# Input of this many files is worth a few more jobs. Its wanted bands are computed first and broadcast, so that the
-# second pass drops nearly all rows in the scan, and what is left is narrowed once more.
-LARGE_INPUT_FILES = 64
-MAX_BROADCAST_BANDS = 500_000
-
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], weight: str | None = None
@@ -35,17 +29,12 @@ def exact_quantiles(
     names a column that says how many times a row counts.
     """
     positions = {name: (F.col("total") - 1) * share for name, share in quantiles.items()}
-    values = rows.where(F.isnotnull(column)).selectExpr(
-        *keys, f"{column} AS value", f"{weight or 1} AS n", "0L AS skipped", "bigint(NULL) AS total"
-    )
-    is_large = len(rows.inputFiles()) >= LARGE_INPUT_FILES
-    for resolution in (COARSE_BANDS, FINE_BANDS) if is_large else (COARSE_BANDS,):
+    weighted = rows.where(F.isnotnull(column)).selectExpr(*keys, f"{column} AS value", f"{weight or 1} AS n")
+    values = weighted.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+    values = values.selectExpr("*", "0L AS skipped", "bigint(NULL) AS total")
+    for resolution in (COARSE_BANDS, FINE_BANDS):
         banded = values.withColumn("band", _band(resolution))
-        bands = _bands_holding(banded, keys, list(positions.values()))
-        if is_large:
-            values = checkpoint(_values_in(banded, broadcast_if_small(checkpoint(bands), MAX_BROADCAST_BANDS), keys))
-        else:
-            values = _values_in(banded, bands.hint("shuffle_hash"), keys)
+        values = _values_in(banded, _bands_holding(banded, keys, list(positions.values())), keys)
     ranked = values.withColumn("before", F.col("skipped") + _count_before(keys, "value"))
     return ranked.groupBy(*keys).agg(*[_interpolate(position).alias(name) for name, position in positions.items()])
 
@@ -70,7 +59,8 @@ def _bands_holding(values: DataFrame, keys: Sequence[str], positions: Sequence[C
     whole_group = whole_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = _count_before(keys, "band")
     return (
-        _count_by(values, [*keys, "band"])
+        values.groupBy(*keys, "band")
+        .agg(F.sum("n").alias("n"), F.max("skipped").alias("skipped"), F.max("total").alias("total"))
         .withColumns({"before": F.col("skipped") + running, "total": F.coalesce("total", F.sum("n").over(whole_group))})
         .where(holds_a_position)
         .withColumn("skipped", F.col("before") - running)
@@ -80,11 +70,8 @@ def _bands_holding(values: DataFrame, keys: Sequence[str], positions: Sequence[C
 
 def _values_in(values: DataFrame, bands: DataFrame, keys: Sequence[str]) -> DataFrame:
     same_band = all_of(F.equal_null(name, f"wanted_{name}") for name in (*keys, "band"))
-    return _count_by(values.drop("skipped", "total").join(bands, same_band), [*keys, "value"])
-
-
-def _count_by(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return values.groupBy(*columns).agg(*map(F.expr, ("sum(n) AS n", "max(skipped) AS skipped", "max(total) AS total")))
+    wanted = values.drop("skipped", "total").join(bands.hint("shuffle_hash"), same_band)
+    return wanted.select(*keys, "value", "n", "skipped", "total")
 
 
 def _count_before(keys: Sequence[str], order: str) -> Column:

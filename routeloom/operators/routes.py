@@ -27,10 +27,15 @@ _AVERAGED = ("distance", "round_trip", "on_line", "tk_op_share")
 _TALLIES = ("n_tickets", *[f"n_{name}" for name in _CLASSES + _AVERAGED], *[f"sum_{name}" for name in _AVERAGED])
 
 
-def route_features(itineraries: DataFrame, keys: Sequence[str] = ROUTE, rule: CarrierRule = "most") -> DataFrame:
-    """One row per non-null key with its cabin mix, stop mix, leading carrier, median fare and averages."""
+def route_features(
+    itineraries: DataFrame, keys: Sequence[str] = ROUTE, rule: CarrierRule = "most", tallies: DataFrame | None = None
+) -> DataFrame:
+    """One row per non-null key with its cabin mix, stop mix, leading carrier, median fare and averages.
+
+    The tickets are read once for their fares, and once for their ``tallies`` unless the caller has those already.
+    """
     keyed = itineraries.where(has_values(*keys))
-    features = features_from_tallies(tally_tickets(keyed, keys), keys, rule)
+    features = features_from_tallies(tally_tickets(keyed, keys) if tallies is None else tallies, keys, rule)
     return attach_medians(features, exact_median(keyed, keys, "fare_per_mile"), keys)
 
 

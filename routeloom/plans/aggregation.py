@@ -6,7 +6,7 @@ from routeloom.execution import cached, run_together
 from routeloom.operators.checks import check_route_keys, check_route_table, require
 from routeloom.operators.features import leading_carrier_codes, with_carrier_indicators
 from routeloom.operators.filters import TicketFilter, filter_itineraries, study_filters, tag_studies
-from routeloom.operators.routes import CarrierRule, route_features
+from routeloom.operators.routes import CarrierRule, route_features, tally_tickets
 from routeloom.schemas import ROUTE_TABLE
 from routeloom.sources.stages import mark_finished, read_stage, write_csv_stage, write_report, write_stage
 from routeloom.sources.storage import Layout
@@ -27,13 +27,16 @@ def save_routes(itineraries: DataFrame, layout: Layout, rule: CarrierRule = "mos
     The saved table also has a 0/1 column for each leading carrier.
     """
     spark, path = itineraries.sparkSession, layout.stage(ROUTE_STAGE)
-    with cached(route_features(itineraries, rule=rule)) as routes:
+    with (
+        cached(tally_tickets(itineraries)) as tallies,
+        cached(route_features(itineraries, rule=rule, tallies=tallies)) as routes,
+    ):
         carriers = leading_carrier_codes(routes)
         run_together(
             spark,
             lambda: write_stage(with_carrier_indicators(routes, carriers), path),
             lambda: write_report(check_route_table(routes), layout.report("doubtful_routes")),
-            lambda: require(check_route_keys(itineraries, routes), "one row per distinct route"),
+            lambda: require(check_route_keys(tallies, routes), "one row per distinct route"),
         )
     mark_finished(spark, path)
     return read_routes(spark, layout)

@@ -2,23 +2,24 @@
 
 import re
 from types import SimpleNamespace
-from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from routeloom.execution import broadcast_if_small, collect_bounded, has_crowded_key, shared_folder
+from routeloom.execution import broadcast_if_small, collect_bounded, shared_folder
 from routeloom.operators import network, quantiles
 from routeloom.operators.blocks import Blocks
-from routeloom.operators.itineraries import prepare_coupons, prepare_tickets
+from routeloom.operators.itineraries import match_tickets, prepare_coupons, prepare_tickets
 from routeloom.operators.kmeans import KMeansOptions
 from routeloom.operators.routes import route_features
 from routeloom.operators.training import train
-from routeloom.queries import ingest, network_sql, routes, routes_sql, scoring, studies
+from routeloom.queries import cleaning, ingest, routes, scoring, studies
+from routeloom.schemas import TABLES
 from routeloom.sources.tables import read_raw_tables, read_table
-from tests.building import frame, leg, ticket
-from tests.comparing import assert_matches_sql
+from tests.building import frame, itinerary, leg, ticket, write_tables
+from tests.comparing import values
+from tests.metering import metered
 
 # Make a few thousand rows look like a table that is too large to broadcast, with a key worth splitting.
 LARGE_CLUSTER = {
@@ -43,8 +44,15 @@ def plan_of(capsys):
     return explain
 
 
+def many_legs(spark, count: int, pattern: dict):
+    """Copies of a leg, whose values may also be expressions of the copy's number ``id``."""
+    columns = [F.lit(pattern[field.name]).cast(field.dataType) for field in TABLES["coupons"]]
+    return spark.range(0, count, numPartitions=8).select(*columns)
+
+
 def test_cleaning_and_aggregation_stay_in_the_jvm_and_push_filters_down(spark, sample_dir, plan_of):
-    plan = plan_of(route_features(prepare_tickets(*read_raw_tables(spark, sample_dir))))
+    raw = read_raw_tables(spark, sample_dir)
+    plan = plan_of(match_tickets(*raw)) + plan_of(route_features(prepare_tickets(*raw)))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|collect_list", plan)
     assert "EqualTo(dollar_cred,1)" in plan
     assert "EqualTo(seq_num,1)" in plan
@@ -76,10 +84,8 @@ def test_wide_expressions_stay_small_enough_to_be_compiled(spark, sample_dir, pl
 
 def test_copies_of_one_leg_are_spread_over_tasks(spark, configure):
     configure(LARGE_CLUSTER)
-    first = leg(0, n_coupons=2, trip_break=None)
     sound = frame(spark, "coupons", [leg(0, seq_num=2, n_coupons=2), *map(leg, range(1, 200))])
-    constants = [F.lit(first[field.name]).cast(field.dataType) for field in sound.schema]
-    copies = spark.range(0, 80_000, numPartitions=8).select(*constants)
+    copies = many_legs(spark, 80_000, leg(0, n_coupons=2, trip_break=None))
     tickets, coupons = frame(spark, "tickets", list(map(ticket, range(200)))), sound.union(copies)
     for rows, n_rows in ((prepare_tickets(tickets, coupons), 80_199), (prepare_coupons(coupons, tickets), 80_200)):
         per_task = np.bincount(rows.select(F.spark_partition_id(), "*").toArrow()[0])
@@ -87,24 +93,55 @@ def test_copies_of_one_leg_are_spread_over_tasks(spark, configure):
         assert per_task.max() < n_rows / 3
 
 
-def test_one_fare_on_one_route_is_split_in_the_median(spark, configure, plan_of):
+def test_legs_without_a_kept_ticket_are_never_paired(spark, configure):
+    configure(LARGE_CLUSTER)
+    coupons = frame(spark, "coupons", [leg(1), leg(2), leg(3)])
+    for itin_id in (1, 2):
+        coupons = coupons.union(many_legs(spark, 50_000, leg(itin_id, trip_break=None)))
+    with metered(spark) as work:
+        prepared = prepare_tickets(frame(spark, "tickets", [ticket(2, bulk_fare=1), ticket(3)]), coupons)
+        assert values(prepared, "itin_id") == [3]
+    assert sum(work.shuffled_rows) < 100
+
+
+def test_sound_itineraries_need_one_scan_of_the_legs_and_one_join(spark, sample_dir, configure, plan_of):
+    configure(LARGE_CLUSTER)
+    plan = plan_of(match_tickets(*read_raw_tables(spark, sample_dir)), "simple")
+    assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange")) == (2, 1, 4)
+
+
+def test_one_fare_on_one_route_is_counted_before_the_shuffle(spark, configure):
     configure(LARGE_CLUSTER)
     fares = spark.range(0, 80_000, numPartitions=8).selectExpr("if(id < 500, id, -1) AS route", "0.25D AS fare")
-    medians = quantiles.exact_median(fares, ["route"], "fare")
-    assert {row.fare for row in medians.collect()} == {0.25}
-    assert "skew=true" in plan_of(medians)
+    with metered(spark) as work:
+        assert {row.fare for row in quantiles.exact_median(fares, ["route"], "fare").collect()} == {0.25}
+    assert max(work.shuffled_rows) < 500
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column"),
+    [
+        (routes.route_features, "itineraries", "fare_per_mile"),
+        (cleaning.fare_limit_sensitivity, "tickets", "median_fare_per_mile"),
+    ],
+)
+def test_no_task_ranks_much_of_a_hot_route_even_in_one_file(spark, configure, tmp_path, query, table, column):
+    configure(LARGE_CLUSTER)
+    fares = 0.25 + 1e-8 * np.arange(30_001)
+    data_dir = write_tables(tmp_path, **{table: [itinerary(n, fare_per_mile=fare) for n, fare in enumerate(fares)]})
+    options = {"floors": [25], "caps": [2500]} if table == "tickets" else {}
+    with metered(spark) as work:
+        assert values(query(spark, data_dir, **options), column) == [np.median(fares)]
+    assert max(work.shuffled_rows) < len(fares) / 4
 
 
-def test_large_input_is_not_shuffled_for_the_median(spark, messy_dir, configure, plan_of, monkeypatch):
+def test_the_route_job_reads_the_tickets_at_most_twice(spark, configure, tmp_path):
     configure(LARGE_CLUSTER)
-    monkeypatch.setattr(quantiles, "LARGE_INPUT_FILES", 1)
-    with mock.patch.object(quantiles, "checkpoint", wraps=quantiles.checkpoint) as checkpoint:
-        quartiles = routes.fares_by_stops_and_cabin(spark, messy_dir)
-    second_pass = plan_of(*checkpoint.call_args_list[1].args, "simple").partition("== Initial Plan ==")[0]
-    below_the_join = second_pass.partition("BroadcastHashJoin")[2]
-    assert "FileScan" in below_the_join
-    assert "hashpartitioning" not in below_the_join
-    assert_matches_sql(quartiles, messy_dir, routes_sql.FARE_QUARTILES)
+    rows = [itinerary(n, f"R{n % 7}", fare_per_mile=n % 13) for n in range(10_000)]
+    data_dir = write_tables(tmp_path, itineraries=rows)
+    with metered(spark) as work:
+        assert len(routes.route_features(spark, data_dir).collect()) == 7
+    assert len(rows) < sum(work.scanned_rows) < 2.1 * len(rows)
 
 
 def test_a_fit_survives_losing_its_cached_blocks(spark, messy_dir, monkeypatch):
@@ -120,12 +157,13 @@ def test_a_fit_survives_losing_its_cached_blocks(spark, messy_dir, monkeypatch):
     np.testing.assert_allclose(train(profiles, "profile_id", [4], options).model(4).centers, undisturbed.centers)
 
 
-def test_markets_are_the_same_on_the_plan_for_crowded_ids(spark, messy_dir, monkeypatch):
-    coupons = read_table(spark, messy_dir, "coupons")
-    assert has_crowded_key(coupons, "itin_id", crowded_rows=40)
-    assert not has_crowded_key(coupons, "itin_id")
-    monkeypatch.setattr(network, "has_crowded_key", lambda *_: True)
-    assert_matches_sql(network.directional_markets(coupons), messy_dir, network_sql.DIRECTIONAL_MARKETS)
+def test_an_id_with_very_many_gapped_leg_numbers_never_reaches_one_task(spark, configure):
+    configure(LARGE_CLUSTER)
+    gapped = many_legs(spark, 200_000, leg(0, seq_num=2 * F.col("id") + 1))
+    coupons = frame(spark, "coupons", list(map(leg, range(1, 200)))).union(gapped)
+    with metered(spark) as work:
+        assert sorted(row.itin_id for row in network.directional_markets(coupons).collect()) == list(range(1, 200))
+    assert max(work.shuffled_rows) < 200_000 / 4
 
 
 def test_only_counted_rows_are_broadcast_or_collected(spark, configure, plan_of):
