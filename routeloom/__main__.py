@@ -17,7 +17,14 @@ from routeloom.sources.archives import read_archive_files
 from routeloom.sources.stages import write_csv_stage
 from routeloom.sources.storage import Layout
 
-STAGES = (preparation.TICKET_STAGE, preparation.COUPON_STAGE, aggregation.FILTERED_STAGE, aggregation.ROUTE_STAGE)
+STAGES = (
+    preparation.TICKET_STAGE,
+    preparation.COUPON_STAGE,
+    preparation.POOLED_TICKET_STAGE,
+    preparation.POOLED_COUPON_STAGE,
+    aggregation.FILTERED_STAGE,
+    aggregation.ROUTE_STAGE,
+)
 
 CHECKS = {
     "periods": quality.check_period,
@@ -39,9 +46,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    archives = read_archive_files(spark, options.archives)
-    prepared = workflows.ingest_quarter(archives, options.year, options.quarter, options.folder)
-    verdicts = landing.read_verdicts(spark, Layout(options.folder)).where(in_periods([(options.year, options.quarter)]))
+    is_wanted = in_periods([(options.year, options.quarter)])
+    prepared = workflows.ingest_folder(spark, options.archives, options.year, options.quarter, options.folder)
+    if read_archive_files(spark, options.archives).where(is_wanted).isEmpty():
+        raise SystemExit(f"no tickets were changed: found no archive of {options.year} Q{options.quarter}")
+    verdicts = landing.read_verdicts(spark, Layout(options.folder)).where(is_wanted)
     totals = F.count("*").alias("archives"), F.sum("n_rows").alias("good_lines"), F.sum("n_bad").alias("bad_lines")
     verdicts.groupBy("kind", "status").agg(*totals).orderBy("kind", "status").show()
     if not (n_tickets := prepared.count()):
@@ -49,9 +58,16 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{n_tickets} tickets prepared for {options.year} Q{options.quarter}")
 
 
+def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+    tickets, coupons = workflows.prepare_csv_folder(spark, options.csv, options.folder)
+    print(f"{tickets.count()} tickets with {coupons.count()} legs prepared")
+
+
 def _model(spark: SparkSession, options: argparse.Namespace) -> None:
     layout = Layout(options.folder)
-    tickets = preparation.read_prepared_quarters(spark, layout)
+    if options.pooled and (options.year or options.quarter):
+        raise SystemExit("pooled tickets have no year or quarter")
+    tickets = (preparation.read_pooled_tickets if options.pooled else preparation.read_prepared_quarters)(spark, layout)
     for column, wanted in (("survey_year", options.year), ("survey_quarter", options.quarter)):
         if wanted is not None:
             tickets = tickets.where(F.col(column) == wanted)
@@ -101,7 +117,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--quarter", type=int, choices=range(1, 5), required=True)
     ingest.set_defaults(run=_ingest)
 
+    prepare = commands.add_parser("prepare", parents=[shared], help="prepare unpacked CSV files as one pool")
+    prepare.add_argument("--csv", required=True, help="the folder of ticket and coupon CSV files")
+    prepare.set_defaults(run=_prepare)
+
     model = commands.add_parser("model", parents=[shared], help="filter prepared tickets and cluster their routes")
+    model.add_argument("--pooled", action="store_true", help="use the tickets of 'prepare', not those of 'ingest'")
     model.add_argument("--year", type=int, help="default: all ingested years")
     model.add_argument("--quarter", type=int, choices=range(1, 5), help="default: all ingested quarters")
     for name in ("state", "airport", "carrier"):

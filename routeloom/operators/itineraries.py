@@ -19,7 +19,7 @@ from routeloom.functions.logic import first_match
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits, passes_screening
 from routeloom.operators.screening import screen_tickets
 from routeloom.schemas import CABIN_FLAGS, COUPON, PREPARED_TICKET
-from routeloom.sources.stages import staged
+from routeloom.sources.stages import Stage, staged
 
 MAX_BROADCAST_FAULTY = 4_000_000
 
@@ -98,19 +98,23 @@ def match_tickets(
 
 
 def prepare_tickets(
-    tickets: DataFrame, coupons: DataFrame, limits: FareLimits = DEFAULT_LIMITS, within: Sequence[str] = ()
+    tickets: DataFrame,
+    coupons: DataFrame,
+    limits: FareLimits = DEFAULT_LIMITS,
+    within: Sequence[str] = (),
+    stage: Stage = staged,
 ) -> DataFrame:
     """Clean raw tickets and describe each by its route, own-operated share and cabin.
 
     A ticket is kept if it passes screening, all its legs have a fare class, its breaks fit its trip
     type, and its legs tell where it starts and ends. It comes once for each origin and destination, so legs
-    are paired only for kept tickets that have several of either.
+    are paired only for kept tickets that have several of either. ``stage`` keeps what the result is read from.
     """
     keys = ["itin_id", *within]
-    matched = staged(match_tickets(tickets, coupons, limits, within))
+    matched = stage(match_tickets(tickets, coupons, limits, within))
     ambiguous = matched.where("is_ambiguous").drop("origin", "origin_state", "dest", "dest_state")
     their_legs = coupons.join(broadcast_if_small(ambiguous.select(*keys), MAX_BROADCAST_FAULTY), keys, "left_semi")
-    paired = attach_endpoints(ambiguous, staged(their_legs.select(*keys, *_ENDPOINT_COLUMNS)), within)
+    paired = attach_endpoints(ambiguous, stage(their_legs.select(*keys, *_ENDPOINT_COLUMNS)), within)
     features = route_keys() | _cabin_flags() | {"tk_op_share": F.try_divide("own_distance", "distance")}
     rebuilt = matched.where("NOT is_ambiguous").unionByName(paired)
     return rebuilt.withColumns(features).select(*PREPARED_TICKET.names, *within)

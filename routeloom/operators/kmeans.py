@@ -28,7 +28,7 @@ from routeloom.functions import geometry
 from routeloom.functions.kmeans_steps import Observation, Trial, cheapest, combine
 from routeloom.operators.blocks import BLOCK_ROWS, Block, Blocks, unpack
 from routeloom.schemas import DOUBLE, FLAG, INT, LONG, schema_of
-from routeloom.sources.stages import staged
+from routeloom.sources.stages import staging
 
 _MATRIX = ArrayType(ArrayType(DOUBLE))
 _FIT = schema_of(group=LONG, n_blocks=LONG, centers=_MATRIX, sizes=ArrayType(LONG), cost=DOUBLE)
@@ -170,12 +170,12 @@ def _finish_in_passes(split: DataFrame, n_tasks: int, options: KMeansOptions) ->
         return pa.Table.from_pylist([advanced], to_arrow_schema(_STATE))
 
     fresh = {"trials": F.lit(None).cast("binary"), "is_finished": F.lit(False)}
-    states = staged(split.select("group", "n_blocks", "k").distinct().withColumns(fresh))
-    with cached(split.repartition(n_tasks, "group", "block")) as placed:
+    with staging(split.sparkSession) as stage, cached(split.repartition(n_tasks, "group", "block")) as placed:
+        states = stage(split.select("group", "n_blocks", "k").distinct().withColumns(fresh))
         while not (running := states.where(~F.col("is_finished"))).isEmpty():
             observed = _beside_blocks(placed, running, "trials").mapInArrow(observe, "group long, observed binary")
-            states = staged(states.groupBy("group").cogroup(observed.groupBy("group")).applyInArrow(advance, _STATE))
-    return states
+            states = stage(states.groupBy("group").cogroup(observed.groupBy("group")).applyInArrow(advance, _STATE))
+        return checkpoint(states)
 
 
 def _beside_blocks(blocks: DataFrame, groups: DataFrame, column: str) -> DataFrame:

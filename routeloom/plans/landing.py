@@ -1,16 +1,18 @@
-"""Land downloaded archives as raw ticket and coupon tables."""
+"""Land downloaded archives and CSV files as raw ticket and coupon tables."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from routeloom.execution import broadcast_if_small, cached, run_together
+from routeloom.execution import broadcast_if_small, run_together
 from routeloom.functions.periods import Period, in_periods
 from routeloom.schemas import CSV_SCHEMAS, FILE_PERIOD, INT, schema_of
 from routeloom.sources.archives import ARCHIVE_COLUMNS, VERDICT, judge_archives, unpack_archives
-from routeloom.sources.stages import read_stage, replace_periods
+from routeloom.sources.csv_files import list_files, load_lines
+from routeloom.sources.stages import read_stage, replace_periods, staging, write_report
 from routeloom.sources.storage import Layout
 from routeloom.sources.tables import list_periods
 
@@ -18,11 +20,11 @@ MAX_BROADCAST_ARCHIVES = 200_000
 
 
 def extract_archives(archives: DataFrame, layout: Layout, periods: Sequence[Period] | None = None) -> DataFrame:
-    """Land the archives of ``periods``, or of all quarters that have any, and return their verdicts.
+    """Land the archives of ``periods``, or of all quarters, and return their verdicts.
 
-    Each such quarter is replaced whole in every table, so a rerun adds no rows and other quarters stay.
+    A quarter that has archives is replaced whole in every table, so a rerun adds no rows. Any other stays as it is.
     """
-    periods = list_periods(archives) if periods is None else periods
+    periods = list_periods(archives if periods is None else archives.where(in_periods(periods)))
     save = partial(replace_periods, periods=periods, columns=FILE_PERIOD)
     land_archives(archives.where(in_periods(periods)), layout, save)
     return read_verdicts(archives.sparkSession, layout).where(in_periods(periods))
@@ -32,9 +34,12 @@ def land_archives(archives: DataFrame, layout: Layout, save: Callable[[DataFrame
     """Parse each archive once, judge it, and hand every output table to ``save`` with its path.
 
     Good lines of accepted archives go to the raw tables and their bad lines to quarantine. A rejected
-    archive is quarantined whole, with its status.
+    archive is quarantined whole, with its status. Until the verdicts are in, the parsed lines wait in a scratch
+    table, of which each step reads only the columns that it needs.
     """
-    with cached(unpack_archives(archives)) as lines, cached(judge_archives(lines)) as verdicts:
+    with staging(archives.sparkSession) as stage:
+        lines = stage(unpack_archives(archives))
+        verdicts = stage(judge_archives(lines))
         rejected = verdicts.where(F.col("status") != "ok").select("archive_name", "status")
         rejected = broadcast_if_small(rejected, MAX_BROADCAST_ARCHIVES)
         accepted = lines.where("is_data").join(rejected, "archive_name", "left_anti")
@@ -51,6 +56,17 @@ def land_archives(archives: DataFrame, layout: Layout, save: Callable[[DataFrame
         run_together(archives.sparkSession, *[partial(save, rows, path) for path, rows in outputs.items()])
 
 
+def load_csv_lines(lines: DataFrame, kind: str, layout: Layout, columns: StructType | None = None) -> DataFrame:
+    """The good lines of ``ticket`` or ``coupon`` files as typed rows. Bad lines go to that kind's quarantine."""
+    return load_lines(lines, columns or CSV_SCHEMAS[kind], layout.quarantine(f"{kind}_csv"))
+
+
+def report_unknown_files(spark: SparkSession, folder: str, known_names: str, layout: Layout) -> None:
+    """Report the files under ``folder`` that are not read because their names do not match ``known_names``."""
+    unknown = list_files(spark, folder).where(~F.col("file_name").rlike(known_names))
+    write_report(unknown, layout.report("unknown_files"))
+
+
 def read_landed(spark: SparkSession, layout: Layout, kind: str) -> DataFrame:
     """The raw table of one kind, ``ticket`` or ``coupon``."""
     schema = schema_of(CSV_SCHEMAS[kind], file_year=INT, file_quarter=INT)

@@ -12,8 +12,8 @@ from routeloom.functions.periods import Period, in_periods, is_off_period
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits
 from routeloom.operators.checks import check_prepared_tickets, invalid_breaks, require
 from routeloom.operators.itineraries import prepare_coupons, prepare_tickets
-from routeloom.schemas import CLAIMED_PERIOD, FILE_PERIOD, INT, TABLES, schema_of
-from routeloom.sources.stages import mark_finished, read_stage, replace_periods, write_report, write_stage
+from routeloom.schemas import CLAIMED_PERIOD, FILE_PERIOD, INT, PREPARED_TICKET, TABLES, schema_of
+from routeloom.sources.stages import mark_finished, read_stage, replace_periods, staging, write_report, write_stage
 from routeloom.sources.storage import Layout, list_names, touch
 from routeloom.sources.tables import list_periods
 
@@ -33,12 +33,18 @@ def save_prepared_tickets(
 ) -> DataFrame:
     """Replace the pooled ticket stage, in which rows match across quarters. Validates and returns it."""
     path = layout.stage(POOLED_TICKET_STAGE)
-    saved = write_stage(prepare_tickets(tickets, coupons, limits), path)
+    with staging(tickets.sparkSession) as stage:
+        saved = write_stage(prepare_tickets(tickets, coupons, limits, stage=stage), path)
     require(check_prepared_tickets(saved), _SOUND_TICKETS)
     mark_finished(saved.sparkSession, path)
     return saved
 
 
+def read_pooled_tickets(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The prepared tickets saved by :func:`save_prepared_tickets`."""
+    return read_stage(spark, layout.stage(POOLED_TICKET_STAGE), PREPARED_TICKET)
+
+
 def save_prepared_coupons(coupons: DataFrame, kept: DataFrame, layout: Layout) -> DataFrame:
     """Replace the pooled coupon stage with the legs of the itineraries in ``kept``, and return it."""
     path = layout.stage(POOLED_COUPON_STAGE)
@@ -68,7 +74,8 @@ def prepare_quarters(
     def save(rows: DataFrame, path: str) -> DataFrame:
         return replace_periods(rows, path, periods, CLAIMED_PERIOD)
 
-    saved = save(prepare_tickets(tickets, coupons, limits, CLAIMED_PERIOD), layout.stage(TICKET_STAGE))
+    with staging(tickets.sparkSession) as stage:
+        saved = save(prepare_tickets(tickets, coupons, limits, CLAIMED_PERIOD, stage), layout.stage(TICKET_STAGE))
     run_together(
         saved.sparkSession,
         lambda: save(prepare_coupons(coupons, saved, CLAIMED_PERIOD), layout.stage(COUPON_STAGE)),

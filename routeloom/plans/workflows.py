@@ -1,20 +1,38 @@
 """The entry points: ingest a quarter once, then model it as often as the analyst has questions."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from routeloom.execution import cached, run_together
+from routeloom.execution import cached, run_together, small_frame
+from routeloom.functions.periods import in_periods
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits
 from routeloom.operators.features import FeatureSet
 from routeloom.operators.filters import ALL_TICKETS, TicketFilter
 from routeloom.operators.kmeans import DEFAULT_OPTIONS, KMeansOptions
 from routeloom.operators.routes import CarrierRule
 from routeloom.plans import aggregation, clustering, landing, preparation
-from routeloom.schemas import DOUBLE, INT, PREPARED_TICKET, ROUTE_TABLE, schema_of
+from routeloom.schemas import DOUBLE, INT, ROUTE_TABLE, TABLES, schema_of
+from routeloom.sources.archives import ARCHIVE_NAME, read_archive_files
+from routeloom.sources.csv_files import list_files, read_lines
 from routeloom.sources.stages import finished_at, read_feature_csv, read_stage
 from routeloom.sources.storage import Layout
 
+log = logging.getLogger(__name__)
+
+# The name of an unpacked file mentions its own kind and not the other.
+CSV_NAMES = {"ticket": r"(?i)^(?!.*coupon).*ticket.*\.csv$", "coupon": r"(?i)^(?!.*ticket).*coupon.*\.csv$"}
+
+
+def ingest_folder(
+    spark: SparkSession, folder: str, year: int, quarter: int, output_dir: str, limits: FareLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Apply :func:`ingest_quarter` to the zip files under a folder, and report files whose names are not understood."""
+    landing.report_unknown_files(spark, folder, ARCHIVE_NAME, Layout(output_dir))
+    return ingest_quarter(read_archive_files(spark, folder), year, quarter, output_dir, limits)
+
 
 def ingest_quarter(
     archives: DataFrame, year: int, quarter: int, output_dir: str, limits: FareLimits = DEFAULT_LIMITS
@@ -22,14 +40,53 @@ def ingest_quarter(
     """Turn one quarter's archives into raw tables and prepared stages, and return its prepared tickets.
 
     Archives that are damaged or hold another period are quarantined, and so are bad lines. A rerun replaces
-    this quarter and no other.
+    this quarter and no other. Without any archive of the quarter, what is stored stays and no tickets are returned.
     """
     spark, layout, periods = archives.sparkSession, Layout(output_dir), [(year, quarter)]
+    if archives.where(in_periods(periods)).isEmpty():
+        log.warning("there is no archive of %s Q%s, so nothing is replaced", year, quarter)
+        return small_frame(spark, [], TABLES["itineraries"])
     landing.extract_archives(archives, layout, periods)
     tickets, coupons = landing.read_landed(spark, layout, "ticket"), landing.read_landed(spark, layout, "coupon")
     return preparation.prepare_quarters(tickets, coupons, layout, periods, limits)
 
 
+def prepare_csv_folder(
+    spark: SparkSession, folder: str, output_dir: str, limits: FareLimits = DEFAULT_LIMITS
+) -> tuple[DataFrame, DataFrame]:
+    """Apply :func:`prepare_csv_lines` to the ``.csv`` files under a folder that are named for tickets or coupons.
+
+    Other files are reported. If either kind has no file, the job fails before it replaces a stage.
+    """
+    landing.report_unknown_files(spark, folder, "|".join(CSV_NAMES.values()), Layout(output_dir))
+    for kind, pattern in CSV_NAMES.items():
+        if list_files(spark, folder).where(F.col("file_name").rlike(pattern)).isEmpty():
+            raise FileNotFoundError(f"{folder} holds no {kind} CSV file")
+    ticket_lines, coupon_lines = (read_lines(spark, folder, CSV_NAMES[kind]) for kind in ("ticket", "coupon"))
+    return prepare_csv_lines(ticket_lines, coupon_lines, output_dir, limits)
+
+
+def prepare_csv_lines(
+    ticket_lines: DataFrame, coupon_lines: DataFrame, output_dir: str, limits: FareLimits = DEFAULT_LIMITS
+) -> tuple[DataFrame, DataFrame]:
+    """Turn the lines of unpacked CSV files into the pooled ticket and coupon stages, and return both.
+
+    Bad lines are quarantined and unknown break markers reported. Rows match across all files and quarters.
+    """
+    spark, layout = ticket_lines.sparkSession, Layout(output_dir)
+    tickets, coupons = run_together(
+        spark,
+        lambda: landing.load_csv_lines(ticket_lines, "ticket", layout),
+        lambda: landing.load_csv_lines(coupon_lines, "coupon", layout),
+    )
+    prepared, _ = run_together(
+        spark,
+        lambda: preparation.save_prepared_tickets(tickets, coupons, layout, limits),
+        lambda: preparation.report_invalid_breaks(coupons, layout),
+    )
+    return prepared, preparation.save_prepared_coupons(coupons, prepared, layout)
+
+
 def model_route_study(
     itineraries: DataFrame,
     output_dir: str,
@@ -82,7 +139,7 @@ def raw_to_route_clusters(tickets: DataFrame, coupons: DataFrame, output_dir: st
 
     if not finished_at(spark, ticket_path):
         preparation.save_prepared_tickets(tickets, coupons, layout)
-    prepared = read_stage(spark, ticket_path, PREPARED_TICKET)
+    prepared = preparation.read_pooled_tickets(spark, layout)
 
     def finish_coupons() -> None:
         if not is_current(layout.stage(preparation.POOLED_COUPON_STAGE), ticket_path):

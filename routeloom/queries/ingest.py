@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routeloom.execution import splittable
 from routeloom.plans import landing, workflows
 from routeloom.schemas import CSV_SCHEMAS, PREPARED_TICKET
-from routeloom.sources.csv_files import bad_lines, load_lines, parse_files
+from routeloom.sources.csv_files import bad_lines, parse_files
 from routeloom.sources.stages import write_csv_stage, write_stage
 from routeloom.sources.storage import output_layout
 from routeloom.sources.tables import read_table
@@ -26,18 +27,27 @@ def extract_archives(spark: SparkSession, data_dir: str, output_dir: str | None
     return landing.extract_archives(read_table(spark, data_dir, "survey_archives"), output_layout(spark, output_dir))
 
 
+def prepare_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn unpacked CSV files into both prepared stages. Returns the tickets with the number of their saved legs."""
+    lines = [read_table(spark, data_dir, name) for name in ("ticket_lines", "coupon_lines")]
+    tickets, coupons = workflows.prepare_csv_lines(*lines, output_layout(spark, output_dir).root)
+    return tickets.join(splittable(coupons.groupBy("itin_id").agg(F.count("*").alias("n_legs"))), "itin_id")
+
+
 def read_ticket_csv(
-    spark: SparkSession, data_dir: str, columns: StructType = CSV_SCHEMAS["ticket"], quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str, columns: StructType = CSV_SCHEMAS["ticket"], output_dir: str | None = None
 ) -> DataFrame:
-    """The chosen ``columns`` of the raw ticket files, whatever their layout. Bad lines go to ``quarantine_dir``."""
-    return load_lines(read_table(spark, data_dir, "ticket_lines"), columns, quarantine_dir)
+    """The chosen ``columns`` of the raw ticket files, whatever their layout. Bad lines are quarantined."""
+    lines = read_table(spark, data_dir, "ticket_lines")
+    return landing.load_csv_lines(lines, "ticket", output_layout(spark, output_dir), columns)
 
 
 def read_coupon_csv(
-    spark: SparkSession, data_dir: str, columns: StructType = CSV_SCHEMAS["coupon"], quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str, columns: StructType = CSV_SCHEMAS["coupon"], output_dir: str | None = None
 ) -> DataFrame:
-    """The chosen ``columns`` of the raw coupon files, whatever their layout. Bad lines go to ``quarantine_dir``."""
-    return load_lines(read_table(spark, data_dir, "coupon_lines"), columns, quarantine_dir)
+    """The chosen ``columns`` of the raw coupon files, whatever their layout. Bad lines are quarantined."""
+    lines = read_table(spark, data_dir, "coupon_lines")
+    return landing.load_csv_lines(lines, "coupon", output_layout(spark, output_dir), columns)
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The CSV readers in DuckDB SQL."""
 
+from routeloom.queries.cleaning_sql import prepared_tickets
 from routeloom.schemas import CSV_HEADERS, CSV_SCHEMAS, DOUBLE, TABLES, TEXT
 
 
@@ -38,6 +39,12 @@ LOADED_TICKETS = f"SELECT * EXCLUDE (kind, line_text, reason) FROM ({parsed_line
 
 LOADED_COUPONS = f"SELECT * EXCLUDE (kind, line_text, reason) FROM ({parsed_lines('coupon')}) WHERE reason IS NULL"
 
+TICKETS_FROM_CSV = f"""
+WITH loaded_tickets AS ({LOADED_TICKETS}), loaded_coupons AS ({LOADED_COUPONS})
+SELECT * FROM ({prepared_tickets("loaded_tickets", "loaded_coupons")})
+JOIN (SELECT itin_id, count(*) AS n_legs FROM loaded_coupons GROUP BY 1) USING (itin_id)
+"""
+
 REJECTED_LINES = " UNION ALL ".join(
     f"SELECT kind, file_name, line_no, reason, line_text FROM ({parsed_lines(kind)}) WHERE reason IS NOT NULL"
     for kind in CSV_SCHEMAS

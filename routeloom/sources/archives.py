@@ -10,6 +10,7 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,11 @@ ARCHIVE_COLUMNS = tuple(_ARCHIVE.names)
 VERDICT = schema_of(_ARCHIVE, status=TEXT, n_rows=LONG, n_bad=LONG, n_off_period=LONG)
 CHUNK_BYTES = 1 << 20
 
-# Kind, year and quarter in a file name such as ``...Coupon_2019_3.zip``.
-_FILE_NAME = r"(?i)(ticket|coupon)s?_([0-9]{4})_([1-4])(?![0-9])"
+# A member with a longer line than this is not a CSV file, and would have to be held whole.
+MAX_LINE_BYTES = 64 << 20
+
+# Kind, year and quarter in a file name such as ``...Coupon_2019_3.zip`` or ``Ticket_2019_Q3.ZIP``.
+ARCHIVE_NAME = r"(?i)(ticket|coupon)s?_([0-9]{4})_q?([1-4])(?![0-9]).*\.zip$"
 
 # What the standard library raises for a damaged, encrypted or wrongly encoded archive.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
@@ -40,15 +44,15 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, Ru
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the zip files under a folder, taking kind and quarter from their names.
 
-    Files whose names tell no kind and quarter belong to something else and are not read.
+    Files whose names do not match ``ARCHIVE_NAME`` are not read. ``plans.workflows.ingest_folder`` reports them.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.zip", recursiveFileLookup=True).load(folder)
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     name = F.col("_metadata.file_name")
-    return files.where(name.rlike(_FILE_NAME)).select(
+    return files.where(name.rlike(ARCHIVE_NAME)).select(
         name.alias("archive_name"),
-        F.lower(F.regexp_extract(name, _FILE_NAME, 1)).alias("kind"),
-        F.regexp_extract(name, _FILE_NAME, 2).try_cast("int").alias("file_year"),
-        F.regexp_extract(name, _FILE_NAME, 3).try_cast("int").alias("file_quarter"),
+        F.lower(F.regexp_extract(name, ARCHIVE_NAME, 1)).alias("kind"),
+        F.regexp_extract(name, ARCHIVE_NAME, 2).try_cast("int").alias("file_year"),
+        F.regexp_extract(name, ARCHIVE_NAME, 3).try_cast("int").alias("file_quarter"),
         F.col("content").alias("zip_bytes"),
     )
 
@@ -132,15 +136,21 @@ def _read_chunks(payload: bytes, chunk_bytes: int) -> Iterator[dict]:
             if len(members) != 1:
                 raise zipfile.BadZipFile("expected exactly one CSV member")
             with archive.open(members[0]) as content:
-                header = _decode(content.readline()).removeprefix("\ufeff")
+                header = _decode(_rest_of_line(content)).removeprefix("\ufeff")
                 yield {"header": header, "first_line_no": 1, "text": header}
                 line_no = 2
-                while block := content.read(chunk_bytes) + content.readline():
+                while block := content.read(chunk_bytes) + _rest_of_line(content):
                     yield {"header": header, "first_line_no": line_no, "text": _decode(block)}
                     line_no += block.count(b"\n")
     except _DAMAGE:
         yield _UNREADABLE
 
 
+def _rest_of_line(content: IO[bytes]) -> bytes:
+    if len(line := content.readline(MAX_LINE_BYTES + 1)) > MAX_LINE_BYTES:
+        raise ValueError(f"a line has more than {MAX_LINE_BYTES} bytes")
+    return line
+
+
 def _decode(lines: bytes) -> str:
     return lines.replace(b"\r\n", b"\n").removesuffix(b"\n").decode("utf-8")

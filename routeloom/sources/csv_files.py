@@ -8,18 +8,20 @@ from routeloom.execution import broadcast_if_small
 from routeloom.functions.csv_text import are_plain_numbers, convert, overflowed, split_fields
 from routeloom.functions.logic import any_of, first_match
 from routeloom.schemas import CSV_HEADERS
-from routeloom.sources.stages import write_stage
+from routeloom.sources.stages import staged, write_report
+from routeloom.sources.storage import scratch_folder
 
 MAX_BROADCAST_FILES = 200_000
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``file_name, line_no, line_text``, with lines numbered from 1.
+def read_lines(spark: SparkSession, path: str, name_pattern: str = "") -> DataFrame:
+    """Read the text files under ``path`` whose names match as ``file_name, line_no, line_text``, numbered from 1.
 
     A large file is still read by many tasks: each split numbers its own lines and adds the sizes of
     the splits before it.
     """
-    lines = spark.read.text(path).select(
+    files = spark.read.text(path, recursiveFileLookup=True).where(F.col("_metadata.file_name").rlike(name_pattern))
+    lines = files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
@@ -37,11 +39,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``file_name`` of every file under ``path``, without reading any."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.select("path", "length", "_metadata.file_name")
+
+
 def load_lines(lines: DataFrame, schema: StructType, quarantine_dir: str | None = None) -> DataFrame:
-    """The good lines as typed rows. Bad lines are kept aside, and saved in ``quarantine_dir`` if that is given."""
-    parsed = parse_files(lines, schema)
-    if quarantine_dir:
-        write_stage(bad_lines(parsed), f"{quarantine_dir}/bad_lines")
+    """The good lines as typed rows. Bad lines are saved in ``quarantine_dir``, or else in a new scratch folder.
+
+    Each line is parsed once, into a table from which both kinds are read. The log names the bad lines' folder.
+    """
+    text_if_bad = F.when(F.isnotnull("reason"), F.col("line_text"))
+    parsed = staged(parse_files(lines, schema).withColumn("line_text", text_if_bad))
+    write_report(bad_lines(parsed), f"{quarantine_dir or scratch_folder(lines.sparkSession)}/bad_lines")
     return good_lines(parsed)
 
 

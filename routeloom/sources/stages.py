@@ -1,7 +1,9 @@
 """Saved stages: the tables that one job hands to the next."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from routeloom.functions.logic import quoted
 from routeloom.functions.periods import Period, in_periods
-from routeloom.sources.storage import exists, list_names, modified_at, scratch_folder, touch
+from routeloom.sources.storage import exists, list_names, modified_at, scratch_folder, temporary_folder, touch
 
 log = logging.getLogger(__name__)
 
+Stage = Callable[[DataFrame], DataFrame]
+
 FINISHED_MARKER = "_FINISHED"
 
 # The CSV dialect of exported stages: headed UTF-8 with a pipe as escape character.
@@ -50,6 +54,14 @@ def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function like :func:`staged` whose tables are removed again when the block ends."""
+    with temporary_folder(spark) as folder:
+        numbers = count()
+        yield lambda rows: staged(rows, f"{folder}/{next(numbers)}")
+
+
 def write_report(findings: DataFrame, path: str) -> None:
     """Save findings that do not stop a job, and point to them in the log if there are any."""
     if not write_stage(findings, path).isEmpty():

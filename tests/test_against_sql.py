@@ -27,6 +27,7 @@ from routeloom.queries import (
 from tests.comparing import assert_matches_sql
 
 SQL_OF = {
+    ingest.prepare_from_csv: ingest_sql.TICKETS_FROM_CSV,
     ingest.read_ticket_csv: ingest_sql.LOADED_TICKETS,
     ingest.read_coupon_csv: ingest_sql.LOADED_COUPONS,
     ingest.csv_rejected_lines: ingest_sql.REJECTED_LINES,

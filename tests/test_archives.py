@@ -1,13 +1,17 @@
 import zipfile
 from collections import defaultdict
 
+import pytest
+
+from routeloom.plans import preparation, workflows
 from routeloom.plans.landing import extract_archives, read_landed
 from routeloom.queries import cleaning_sql, ingest, streams
 from routeloom.schemas import CSV_SCHEMAS
 from routeloom.sources.archives import ARCHIVE_COLUMNS, judge_archives, read_archive_files, unpack_archives
-from tests import brute_force
+from tests import brute_force, worked_example
 from tests.building import archive, csv_text, frame, period, read_rows, ticket, write_tables, zipped
 from tests.comparing import assert_matches_sql, assert_same_rows, values
+from tests.stopping import data_files
 
 
 def landed_rows(archives: list[dict], kind: str) -> list[dict]:
@@ -79,3 +83,46 @@ def test_kind_and_quarter_come_from_file_names(spark, tmp_path):
         (tmp_path / name).write_bytes(zipped({}))
     found = read_archive_files(spark, str(tmp_path)).select("kind", "file_year", "file_quarter")
     assert_same_rows(found.collect(), [("coupon", 2019, 3), ("ticket", 2020, 1)])
+
+
+@pytest.fixture
+def downloads(tmp_path):
+    """A folder with the same quarter as archives and unpacked, and one file with an unknown name."""
+    folder = tmp_path / "downloads"
+    (folder / "unpacked").mkdir(parents=True)
+    for kind, rows in (("ticket", worked_example.TICKETS), ("coupon", worked_example.COUPONS)):
+        text = csv_text(kind, rows) + "junk\n"
+        (folder / f"{kind.title()}_2019_Q3.ZIP").write_bytes(zipped({"rows.csv": text}))
+        (folder / "unpacked" / f"{kind}s of 2019.csv").write_text("\ufeff" + text)
+    (folder / "fares.zip").write_bytes(zipped({}))
+    return folder
+
+
+def test_unpacked_files_give_the_same_stages_as_their_archives_and_others_are_reported(spark, downloads, layout):
+    def unknown_files() -> set[str]:
+        return {path.rpartition("/")[2] for path in values(spark.read.parquet(layout.report("unknown_files")), "path")}
+
+    assert workflows.ingest_folder(spark, str(downloads), 2019, 3, layout.root).count() == 7
+    assert unknown_files() == {"fares.zip", "tickets of 2019.csv", "coupons of 2019.csv"}
+    pooled = workflows.prepare_csv_folder(spark, str(downloads), layout.root)
+    assert unknown_files() == {"fares.zip", "Ticket_2019_Q3.ZIP", "Coupon_2019_Q3.ZIP"}
+    for rows, stage in zip(pooled, (preparation.TICKET_STAGE, preparation.COUPON_STAGE), strict=True):
+        assert_same_rows(rows.collect(), spark.read.parquet(layout.stage(stage)).select(*rows.columns).collect())
+    for kind in CSV_SCHEMAS:
+        assert values(spark.read.parquet(f"{layout.quarantine(f'{kind}_csv')}/bad_lines"), "line_text") == ["junk"]
+
+
+def test_a_rerun_on_the_wrong_folder_leaves_what_is_stored(spark, downloads, layout):
+    workflows.ingest_folder(spark, str(downloads), 2019, 3, layout.root)
+    stored = data_files(layout.root) - data_files(layout.report("unknown_files"))
+    assert workflows.ingest_folder(spark, str(downloads / "unpacked"), 2019, 3, layout.root).isEmpty()
+    assert extract_archives(frame(spark, "survey_archives", []), layout, [(2019, 3)]).isEmpty()
+    with pytest.raises(FileNotFoundError, match="no ticket CSV"):
+        workflows.prepare_csv_folder(spark, str(downloads / "fares.zip"), layout.root)
+    assert data_files(layout.root) - data_files(layout.report("unknown_files")) == stored
+
+
+def test_a_member_without_line_ends_is_not_held_whole(spark, monkeypatch):
+    monkeypatch.setattr("routeloom.sources.archives.MAX_LINE_BYTES", 1000)
+    endless = frame(spark, "survey_archives", [archive("a", "ticket", csv_text("ticket", []) + "x" * 5000)])
+    assert values(judge_archives(unpack_archives(endless, chunk_bytes=100)), "status") == ["unreadable"]

@@ -41,3 +41,13 @@ def test_a_failed_check_ends_the_command_with_its_findings(spark, tmp_path):
     main(["check", "periods", "breaks", "--tables", tables])
     with pytest.raises(SystemExit, match=r"ticket-keys.*'itin_id': 6.*\n.*check of legs"):
         main(["check", "ticket-keys", "periods", "legs", "--tables", tables])
+
+
+def test_prepare_unpacked_files_then_model(spark, tmp_path, layout, capsys):
+    (folder := tmp_path / "csv").mkdir()
+    (folder / "tickets.csv").write_text(csv_text("ticket", worked_example.TICKETS))
+    (folder / "coupons.csv").write_text(csv_text("coupon", worked_example.COUPONS))
+    main(f"prepare --csv {folder} --folder {layout.root}".split())
+    assert "7 tickets" in capsys.readouterr().out
+    main(f"model --pooled --state CA --no-round-trip --clusters 2 --folder {layout.root}".split())
+    assert values(spark.read.parquet(layout.result("labelled_routes", 2)), "od_ndir") == ["BOS-LAX", "SEA-SFO"]

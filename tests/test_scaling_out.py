@@ -14,8 +14,9 @@ from routeloom.operators.itineraries import match_tickets, prepare_coupons, prep
 from routeloom.operators.kmeans import KMeansOptions
 from routeloom.operators.routes import route_features
 from routeloom.operators.training import train
-from routeloom.queries import cleaning, ingest, routes, scoring, studies
-from routeloom.schemas import TABLES
+from routeloom.queries import cleaning, routes, scoring, studies
+from routeloom.schemas import CSV_SCHEMAS, TABLES
+from routeloom.sources.csv_files import parse_files
 from routeloom.sources.tables import read_raw_tables, read_table
 from tests.building import frame, itinerary, leg, ticket, write_tables
 from tests.comparing import values
@@ -76,7 +77,7 @@ def test_labelling_is_a_plain_projection(spark, sample_dir, plan_of):
 
 def test_wide_expressions_stay_small_enough_to_be_compiled(spark, sample_dir, plan_of, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    readers = ingest.read_ticket_csv(spark, sample_dir), ingest.read_coupon_csv(spark, sample_dir)
+    readers = [parse_files(read_table(spark, sample_dir, f"{kind}_lines"), own) for kind, own in CSV_SCHEMAS.items()]
     for rows in (*readers, scoring.assign_clusters(spark, sample_dir, k=17)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
         assert max(map(int, sizes)) < COMPILED_METHOD_LIMIT

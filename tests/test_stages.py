@@ -6,7 +6,16 @@ from py4j.protocol import Py4JJavaError
 from routeloom.execution import small_frame
 from routeloom.queries import ingest, routes, routes_sql
 from routeloom.schemas import INT, TEXT, schema_of
-from routeloom.sources.stages import is_finished, mark_finished, read_csv_stage, write_csv_stage, write_stage
+from routeloom.sources.stages import (
+    is_finished,
+    mark_finished,
+    read_csv_stage,
+    staged,
+    staging,
+    write_csv_stage,
+    write_stage,
+)
+from routeloom.sources.storage import exists
 from tests.building import read_rows
 from tests.comparing import assert_same_rows, run_sql, values
 
@@ -48,3 +57,12 @@ def test_writing_a_stage_again_drops_old_partitions_and_the_finished_mark(spark,
     assert is_finished(spark, path)
     assert values(write_stage(small_frame(spark, [(2, "a", "b")], NOTES), path, ["number"]), "number") == [2]
     assert not is_finished(spark, path)
+
+
+def test_staging_removes_its_own_tables_and_no_others(spark):
+    lasting = staged(spark.range(3))
+    with staging(spark) as stage:
+        files = stage(lasting).inputFiles()
+        assert all(exists(spark, path) for path in files)
+    assert not any(exists(spark, path) for path in files)
+    assert values(lasting, "id") == [0, 1, 2]
