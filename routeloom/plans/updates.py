@@ -1,5 +1,8 @@
 """Keep stored tables current as late rows, corrections and new quarters come in. Every update can be repeated."""
 
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +15,23 @@ from routeloom.operators.quantiles import exact_median
 from routeloom.operators.routes import ROUTE, add_tallies, attach_medians, features_from_tallies, tally_tickets
 from routeloom.operators.screening import latest_versions
 from routeloom.schemas import CLAIMED_PERIOD, INT, PREPARED_TICKET, ROUTE_TABLE, TABLES, TICKET, schema_of
-from routeloom.sources.stages import read_stage, replace_periods
+from routeloom.sources.stages import read_stage, replace_periods, staging
 from routeloom.sources.storage import Layout, exists
 from routeloom.sources.tables import list_periods
 from routeloom.sources.upserts import KeyedTable, MergedTable
 
 MAX_BROADCAST_IDS = 4_000_000
 
-_SPAN_BITS = 26
-_MAX_SPANS = 32
+# Ids grow with time, so the ids of one delivery lie in few ranges. Their numbers wrap around to stay bounded.
+ID_RANGE_BITS = 22
+N_ID_RANGES = 1021
+
+_SPANS_PER_SCAN = 32
+
+
+def id_range() -> Column:
+    """The number of the range of neighbouring ids that holds ``itin_id``. Raw rows may be partitioned by it."""
+    return F.pmod(F.shiftright("itin_id", ID_RANGE_BITS), F.lit(N_ID_RANGES)).cast("int")
 
 
 def prepared_ticket_table(spark: SparkSession, layout: Layout) -> KeyedTable:
@@ -38,16 +49,21 @@ def rebuild_itineraries(
 ) -> None:
     """Prepare some itineraries again from all their raw rows, and insert, replace or delete them.
 
-    ``ids`` holds each ``itin_id`` once. It is read several times, so cache or checkpoint it.
+    ``ids`` holds each ``itin_id`` once. It is read several times, so cache or checkpoint it. Scans skip the files
+    and row groups far from these ids, and whole folders if the raw rows are partitioned by ``id_range``.
     """
-    spans = _id_spans(ids)
-    in_a_span = any_of(F.col("itin_id").between(span.lowest, span.highest) for span in spans)
-    raw = [rows.where(in_a_span) for rows in (tickets, coupons)]
-    if sum(span.n_ids for span in spans) <= MAX_BROADCAST_IDS:
-        rebuilt = prepare_tickets(*[rows.join(F.broadcast(ids), "itin_id", "left_semi") for rows in raw], limits)
-    else:
-        rebuilt = splittable(prepare_tickets(*raw, limits)).join(splittable(ids), "itin_id", "left_semi")
-    table.replace(ids, rebuilt, version)
+    bounds = F.min("itin_id").alias("lowest"), F.max("itin_id").alias("highest")
+    ranges = ids.groupBy(id_range().alias("id_range")).agg(*bounds).collect()
+    in_a_span = any_of(F.col("itin_id").between(*span) for span in _covering_spans(ranges))
+    wanted = broadcast_if_small(ids, MAX_BROADCAST_IDS)
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        if "id_range" in rows.columns:
+            rows = rows.where(F.col("id_range").isin([found.id_range for found in ranges]))
+        return splittable(rows.where(in_a_span).join(wanted, "itin_id", "left_semi"))
+
+    with staging(ids.sparkSession) as stage:
+        table.replace(ids, prepare_tickets(theirs(tickets), theirs(coupons), limits, stage=stage), version)
 
 
 def merge_late_rows(
@@ -95,7 +111,7 @@ def merge_quarters_into_routes(itineraries: DataFrame, layout: Layout) -> None:
     """Bring the route table up to date with whole quarters of prepared tickets, new or corrected.
 
     Tickets of earlier quarters are not read again. Each quarter leaves its tallies and its counts per fare,
-    from which all features follow, the exact median too.
+    from which all features follow, the exact median too. Only the routes that these quarters touch are worked out.
     """
     spark = itineraries.sparkSession
     periods = list_periods(itineraries, CLAIMED_PERIOD)
@@ -109,11 +125,15 @@ def merge_quarters_into_routes(itineraries: DataFrame, layout: Layout) -> None:
 
     with cached(tally_tickets(itineraries, keys)) as tallies, cached(fare_counts) as fares:
         old_tallies, old_fares = stored(tallies, tally_path), stored(fares, fare_path)
-        touched = tallies.union(old_tallies.where(is_replaced)).select(*ROUTE).distinct()
-        features = features_from_tallies(add_tallies(tallies.union(old_tallies.where(~is_replaced))))
-        medians = exact_median(fares.union(old_fares.where(~is_replaced)), ROUTE, "fare_per_mile", weight="count")
+        touched = checkpoint(tallies.union(old_tallies.where(is_replaced)).select(*ROUTE).distinct())
+        wanted = broadcast_if_small(touched, MAX_BROADCAST_IDS)
+        other_tallies, other_fares = (
+            old.where(~is_replaced).join(wanted, list(ROUTE), "left_semi") for old in (old_tallies, old_fares)
+        )
+        features = features_from_tallies(add_tallies(tallies.union(other_tallies)))
+        medians = exact_median(fares.union(other_fares), ROUTE, "fare_per_mile", weight="count")
         # The routes go first: until the old tallies are replaced, a rerun still knows all routes they touched.
-        route_table(spark, layout).replace(touched, attach_medians(features, medians).join(touched, list(ROUTE)))
+        route_table(spark, layout).replace(touched, attach_medians(features, medians))
         run_together(
             spark,
             lambda: replace_periods(tallies, tally_path, periods, CLAIMED_PERIOD),
@@ -129,15 +149,12 @@ def describe_route_changes(routes: DataFrame, added: DataFrame) -> DataFrame:
     return counted.withColumn("outcome", first_match(outcomes, "updated"))
 
 
-def _id_spans(ids: DataFrame) -> list[Row]:
-    """A few ranges that cover ``ids``.
-
-    Ids grow with time, so a scan can skip the files outside them. With a single range, one straggler from years
-    ago would bring back everything since.
-    """
-    bounds = F.count("*").alias("n_ids"), F.min("itin_id").alias("lowest"), F.max("itin_id").alias("highest")
-    spans = ids.groupBy(F.shiftright("itin_id", _SPAN_BITS)).agg(*bounds).take(_MAX_SPANS + 1)
-    return spans if len(spans) <= _MAX_SPANS else ids.agg(*bounds).collect()
+def _covering_spans(ranges: Sequence[Row]) -> list[tuple[int, int]]:
+    """Few enough spans for one predicate that cover all ``ranges`` and leave out the widest gaps between them."""
+    ordered = sorted((found.lowest, found.highest) for found in ranges)
+    starts, ends = [start for start, _ in ordered], list(accumulate((end for _, end in ordered), max))
+    widest_gaps = sorted(range(1, len(ordered)), key=lambda at: ends[at - 1] - starts[at])[: _SPANS_PER_SCAN - 1]
+    return [(starts[first], ends[stop - 1]) for first, stop in pairwise(sorted({0, *widest_gaps, len(ordered)}))]
 
 
 def _describe_changes(ids: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits, passes_scree
 from routeloom.operators.checks import daily_delivery_counts
 from routeloom.operators.screening import SCREENED_COLUMNS, screen_tickets
 from routeloom.plans.landing import land_archives
-from routeloom.plans.updates import rebuild_itineraries
+from routeloom.plans.updates import id_range, rebuild_itineraries
 from routeloom.schemas import COUPON, FILE_PERIOD, LONG, PREPARED_TICKET, TEXT, TICKET, schema_of
 from routeloom.sources.stages import read_stage, replace_partitions, write_stage
 from routeloom.sources.storage import Layout
@@ -49,11 +49,12 @@ def start_ticket_screening(
 ) -> StreamingQuery:
     """Append each ticket that passes screening to a table, the first time that it is seen.
 
-    The tickets seen are spread over ``state_partitions``, one per core by default. The first start fixes that number.
+    The tickets seen are spread over ``state_partitions``, by default the session's shuffle partitions. The first
+    start fixes that number for good, and the state only grows, so choose it for the volume to come.
     """
     spark = tickets.sparkSession
     writer = screen_tickets(tickets, limits).writeStream.format("parquet")
-    with state_settings(spark, state_partitions or spark.sparkContext.defaultParallelism, on_disk=True):
+    with state_settings(spark, state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), on_disk=True):
         return start(writer.option("path", layout.stage("screened_tickets")), layout, "ticket_screening", interval)
 
 
@@ -71,7 +72,8 @@ def start_ticket_preparation(
     """Keep the prepared ticket table current while tickets and legs arrive apart and out of order.
 
     A later leg can undo a result, which a join of two streams cannot express. So each batch is added to a
-    history table, and the itineraries that it touches are prepared again from there.
+    history table, and the itineraries that it touches are prepared again from there. The history lies in
+    folders by range of ids and is sorted by id, so a batch reads only the parts that hold its own.
     """
     history_path = layout.raw("arrivals")
     screened = tickets.where(passes_screening(limits)).select(*TICKET.names, F.lit(True).alias("is_ticket"))
@@ -79,8 +81,9 @@ def start_ticket_preparation(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = write_stage(batch, f"{history_path}/batch={batch_id}")
-        history = read_stage(spark, history_path, batch.schema)
+        placed = batch.withColumn("id_range", id_range()).sortWithinPartitions("id_range", "itin_id")
+        arrived = write_stage(placed, f"{history_path}/batch={batch_id}", ["id_range"])
+        history = read_stage(spark, history_path, placed.schema)
         known = history.where("is_ticket"), history.where("NOT is_ticket")
         with cached(arrived.select("itin_id").distinct()) as ids:
             rebuild_itineraries(live_ticket_table(spark, layout), *known, ids, limits, batch_id)

@@ -64,7 +64,7 @@ def test_merged_late_rows_give_the_table_of_all_rows(spark, raw, messy_dir, layo
 
 
 def test_merging_delivery_after_delivery_gives_the_table_of_all_rows(spark, raw, messy_dir, layout, monkeypatch):
-    monkeypatch.setattr(updates, "_SPAN_BITS", 0)
+    monkeypatch.setattr(updates, "ID_RANGE_BITS", 0)
     for quarter in (2, 3, 4):
         landed = [rows.where(f"file_quarter <= {quarter}") for rows in raw]
         updates.merge_new_rows(*landed, in_periods([(2019, quarter)]), layout)

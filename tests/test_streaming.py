@@ -3,6 +3,7 @@
 import pytest
 
 from routeloom.plans.landing import extract_archives, summarize_landing
+from routeloom.plans.updates import ID_RANGE_BITS
 from routeloom.queries import cleaning_sql, streams_sql
 from routeloom.sources import upserts
 from routeloom.sources.models import model_from_table
@@ -12,7 +13,7 @@ from routeloom.streaming import arrivals, routes
 from routeloom.streaming.running import DISK_BACKED_STATE, replay_table, watch_folder
 from tests.building import leg, read_rows, ticket, write_file
 from tests.comparing import assert_matches_sql, assert_same_rows, values
-from tests.stopping import stopped_at
+from tests.stopping import data_files, stopped_at
 
 
 class Inbox:
@@ -76,6 +77,30 @@ def test_later_rows_complete_change_and_invalidate_an_itinerary(spark, layout, t
     assert stored_ids() == [2, 2, 3, 4]
 
 
+def test_a_small_late_batch_reads_only_the_history_of_its_own_id_range(spark, layout, tmp_path):
+    tickets, coupons = Inbox(spark, tmp_path, "tickets"), Inbox(spark, tmp_path, "coupons")
+    ids = [number << ID_RANGE_BITS for number in range(4)]
+    tickets.receive(list(map(ticket, ids)))
+    coupons.receive(list(map(leg, ids[:3])))
+    arrivals.start_ticket_preparation(tickets.stream(), coupons.stream(), layout).awaitTermination()
+
+    # The other ranges are corrupted on purpose, so that opening any of their files would fail the batch.
+    others = [path for path in data_files(layout.raw("arrivals")) if path.parent.name != "id_range=3"]
+    assert len({path.parent for path in others}) == 3
+    for path in others:
+        path.write_bytes(b"not a table")
+    coupons.receive([leg(ids[3])])
+    arrivals.start_ticket_preparation(tickets.stream(), coupons.stream(), layout).awaitTermination()
+    assert values(arrivals.live_ticket_table(spark, layout).read(), "itin_id") == ids
+
+
+def test_screening_state_is_spread_over_the_shuffle_partitions(spark, layout, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "3"})
+    query = arrivals.start_ticket_screening(Inbox(spark, tmp_path, "tickets").receive([ticket(1)]).stream(), layout)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+
+
 def test_daily_counts_keep_their_state_through_a_replayed_batch(spark, in_halves, messy_dir, layout):
     coupons = in_halves("coupons")
     with stopped_at(upserts, "mark_finished", after=True):
