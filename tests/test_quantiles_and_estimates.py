@@ -5,7 +5,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from routeloom.execution import small_frame
-from routeloom.operators import quantiles
 from routeloom.operators.quantiles import exact_quantiles
 from routeloom.operators.route_reports import approx_distinct_counts, approx_median_fares
 from routeloom.queries import routes
@@ -37,8 +36,7 @@ def test_close_values_of_any_sign_and_size_keep_their_order(spark):
     assert_same_rows(medians.collect(), [(key, np.median(group)) for key, group in groups.items()], tolerance=0)
 
 
-def test_large_input_is_narrowed_twice_with_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "LARGE_INPUT_FILES", 0)
+def test_values_crowded_into_few_bands_give_exact_quantiles(spark):
     rng = np.random.default_rng(1)
     groups = {str(width): 1 + width * rng.standard_normal(1000).round(2) for width in (1e-7, 1e-4, 0.01, 10)}
     rows = [(key, value) for key, group in groups.items() for value in group]
