@@ -20,8 +20,8 @@ _MAX_BANDS = 2000
 class Quantizer:
     """One sign bit per dimension after a random rotation, and a factor that corrects it (Gao and Long, 2024).
 
-    The ``code`` of a vector o stands for a unit vector c, and its ``factor`` is <c, o>. For any q, <c, q> / <c, o> is an
-    unbiased estimate of <o, q>. For that role q is kept in four bits per dimension (``levels``, ``low``, ``step``),
+    The ``code`` of a vector o stands for a unit vector c, and its ``factor`` is <c, o>. For any q, <c, q> / <c, o> is
+    an unbiased estimate of <o, q>. For that role q is kept in four bits per dimension (``levels``, ``low``, ``step``),
     rounded at random so that the estimate stays unbiased.
     """
 

@@ -27,6 +27,7 @@ SEED = 42
 
 _BUCKET = ["band", "key"]
 _TILE = [*_BUCKET, "left_slice", "right_slice"]
+_LINK_SCHEMA = "node long, other long, n_links long"
 _MAX_BROADCAST_BUCKETS = 1_000_000
 _VALUES_PER_STEP = 2**20
 
@@ -138,7 +139,7 @@ def _find_links(nodes: DataFrame, matcher: _Matcher, slice_rows: int) -> DataFra
     tiles = _tiles(codes.select("*", F.posexplode("keys").alias(*_BUCKET)).drop("keys"), slice_rows)
     screened = tiles.groupBy(*_TILE).applyInArrow(lambda tile: matcher.screen(tile), tiles.schema)
     fetched = screened.join(splittable(nodes.select("node", "embedding", "copies")), "node")
-    return fetched.groupBy(*_TILE).applyInArrow(lambda tile: matcher.verify(tile), "node long, other long, n_links long")
+    return fetched.groupBy(*_TILE).applyInArrow(lambda tile: matcher.verify(tile), _LINK_SCHEMA)
 
 
 def _tiles(entries: DataFrame, slice_rows: int) -> DataFrame:

@@ -4,7 +4,7 @@ All patterns are Java regular expressions and are tried in the order given. They
 and numbers with single spaces, "license" spelled with an s, and versions written like ``3.0``.
 """
 
-# A sentence is about licensing if it holds one of these stems, or one of these abbreviations as a word.
+# A sentence is about licensing if it holds one of these stems, or names a licence by one of these abbreviations.
 LEGAL_STEMS = (
     "licen", "copyright", "©", "rights reserved", "public domain", "creative commons", "warrant", "be liable",
     "held liable", "permission", "redistribut", "source distribution", "released under", "distributed under",
@@ -76,7 +76,7 @@ KNOWN_SENTENCES = (
     ("BSD_ADVERTISING", r"all advertising materials mentioning features or use of this software"),
     ("BSD_ENDORSEMENT", r"be used to endorse or promote products derived from this software"),
     ("BSD_DISCLAIMER", r"as is and any express(?:ed)? or implied warranties"),
-    ("ISC_GRANT", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without"),
+    ("ISC_GRANT", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or"),
     ("ISC_DISCLAIMER", r"disclaims? all warranties with regard to this software"),
     ("ZLIB_DISCLAIMER", r"is provided as is without any express or implied warranty"),
     ("ZLIB_GRANT", r"permission is granted to anyone to use this software for any purpose"),

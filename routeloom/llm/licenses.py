@@ -31,6 +31,7 @@ _UNWRAPPING = (
     (r"[\h\v]{2,}|[\h\v&&[^ ]]", " "),
 )
 _SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\bver\.)(?<!\binc\.)(?<!\bltd\.) "
+_AS_A_LICENSE = r"\b(?:under|of|by) (?:the )?(?:gnu )?{word}\b|\b{word}(?:[ -]nc)?(?:[ -]nd|[ -]sa)?[ -]?v?\d"
 _NORMALISING = (
     ("licenc", "licens"),
     ("©", " copyright "),
@@ -81,7 +82,7 @@ def _rewritten(text: Column, steps: Iterable[tuple[str, str]]) -> Column:
 def _is_legal(text: Column) -> Column:
     """Plain searches come first, because they rule out a text far faster than a pattern."""
     stems = [text.contains(stem) for stem in LEGAL_STEMS]
-    words = [text.contains(word) & text.rlike(rf"\b{word}(?:v?\d)?\b") for word in LEGAL_ABBREVIATIONS]
+    words = [text.contains(word) & text.rlike(_AS_A_LICENSE.format(word=word)) for word in LEGAL_ABBREVIATIONS]
     return reduce(or_, stems + words)
 
 

@@ -14,7 +14,7 @@ from routeloom.execution import splittable
 from routeloom.llm.arrays import offsets_of, owners, text_batches
 from routeloom.llm.frames import ids_and_texts, staged, unused_name, whole_text
 
-# A line break, a full-width stop, or a stop and any closing marks at the end of a word, each with the white space after.
+# A line break, a full-width stop, or a stop and any closing marks at the end of a word, and the white space after.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["')\]»”’]*(?:\s+|\Z))""")
 
 _DOCUMENT = ["doc_id", "checksum"]

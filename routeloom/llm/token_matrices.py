@@ -124,7 +124,7 @@ class _OpenBins:
 
 
 def _fill_matrices(pieces: pa.Table, width: int, pad_id: int, id_type: str) -> pa.Table:
-    lengths, doc_ids, piece_numbers = (pieces[name].to_pylist() for name in ("length", "doc_id", "piece"))
+    lengths = pieces["length"].to_pylist()
     ids, starts = from_bytes(pieces["token_ids"])[0].view(id_type), offsets_of(lengths)
     bins = best_fit_decreasing(lengths, width)
     input_ids, position_ids = np.full((len(bins), width), pad_id, id_type), np.zeros((len(bins), width), id_type)
@@ -133,6 +133,8 @@ def _fill_matrices(pieces: pa.Table, width: int, pad_id: int, id_type: str) -> p
         for member, start, stop in zip(members, bounds[row], bounds[row][1:], strict=False):
             input_ids[row, start:stop] = ids[starts[member] : starts[member + 1]]
             position_ids[row, start:stop] = np.arange(stop - start)
+    origins = pieces.select(["doc_id", "piece"]).take(np.concatenate(bins))
+    row_offsets = offsets_of([len(members) for members in bins])
     return pa.table(
         {
             "shard": pa.repeat(pieces["shard"][0], len(bins)),
@@ -142,7 +144,7 @@ def _fill_matrices(pieces: pa.Table, width: int, pad_id: int, id_type: str) -> p
             "input_ids": matrix_to_bytes(input_ids),
             "position_ids": matrix_to_bytes(position_ids),
             "cu_seqlens": pa.array(bounds, pa.list_(pa.int32())),
-            "doc_ids": pa.array([[doc_ids[member] for member in members] for members in bins], pa.list_(pa.int64())),
-            "pieces": pa.array([[piece_numbers[member] for member in members] for members in bins], pa.list_(pa.int32())),
+            "doc_ids": pa.ListArray.from_arrays(row_offsets, origins["doc_id"].combine_chunks()),
+            "pieces": pa.ListArray.from_arrays(row_offsets, origins["piece"].combine_chunks()),
         }
     )

@@ -28,11 +28,11 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "a",
     "It's 12,345.6  o'clock,we'll SEE...  \n\n  done \n",
-    "ΟΔΥΣΣΕΥΣ İstanbul Straße é ́x    y 　 \x85z \x1c\x1f\x00",
-    "漢字かな交じり文。🙂👩‍👩‍👧 ٣٤ ²½",
+    "ΟΔΥΣΣΕΥΣ İstanbul Straße e\u0301 \u0301x \u00a0 \u2003y \u3000 \x85z \x1c\x1f\x00",
+    "漢字かな交じり文。🙂👩\u200d👩\u200d👧 ٣٤ ²½",
     "before<|endoftext|>after <|startoftext|>, <|ENDOFTEXT|>",
 ]
-ODD_VECTORS = [None, [], [0.0] * 8, [1.0] * 7 + [None], [1.0] * 7 + [float("nan")], [1.0] * 7 + [float("-inf")], [1.0] * 3]
+ODD_VECTORS = [None, [], [0.0] * 8, [1.0] * 7 + [None], [1.0] * 7 + [np.nan], [1.0] * 7 + [-np.inf], [1.0] * 3]
 
 
 def words(seed: Hashable, count: int, letters: str = "abcdefghijklmnop") -> str:
@@ -68,7 +68,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def tiktoken_encoding(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:

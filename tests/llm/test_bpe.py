@@ -14,7 +14,7 @@ from routeloom.llm.word_cache import WordCache
 from tests.llm.samples import ODD_TEXTS, documents_of, odd_rows, stored_rows, tiktoken_encoding, words
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-TRICKY_TEXTS = st.lists(st.text("aAbsté漢Σ🙂́ \t\n\r  \x1f.,'!1²", max_size=40), max_size=6)
+TRICKY_TEXTS = st.lists(st.text("aAbsté漢Σ🙂\u0301 \t\n\r\u00a0\u2003\x1f.,'!1²", max_size=40), max_size=6)
 
 
 def encode(encoder, texts: list[str]) -> list[list[int]]:

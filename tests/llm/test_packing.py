@@ -78,7 +78,8 @@ def test_odd_rows_are_all_packed_and_only_longer_ones_are_cut(spark, library_wor
     rows = [*odd_rows(), (30, "a " * 4095), (31, "a " * 4096)]
     plan = queries.pack_word_tokens(documents_of(spark, rows)).collect()
     assert Counter(row[:5] for row in plan) == expected_pieces(rows, library_word_tokenizer, 4096)
-    assert sorted((row.doc_id, row.length) for row in plan if row.doc_id in (30, 31)) == [(30, 4096), (31, 1), (31, 4096)]
+    at_the_limit = sorted((row.doc_id, row.length) for row in plan if row.doc_id in (30, 31))
+    assert at_the_limit == [(30, 4096), (31, 1), (31, 4096)]
     count_gapless_sequences(plan, 4096)
 
 
@@ -100,7 +101,7 @@ def test_no_documents_give_no_pieces(spark, tokenizer):
     assert pack_documents(documents_of(spark, []), tokenizer, 1, 64).collect() == []
 
 
-def test_the_stored_documents_need_hardly_more_sequences_than_their_tokens_fill(spark, sample_dir, library_word_tokenizer):
+def test_the_stored_documents_need_at_most_one_spare_sequence(spark, sample_dir, library_word_tokenizer):
     plan = queries.packed_sequences(spark, sample_dir).collect()
     rows = stored_rows(sample_dir, "documents", "doc_id", "text")
     assert Counter(row[:5] for row in plan) == expected_pieces(rows, library_word_tokenizer, 4096)

@@ -35,7 +35,8 @@ def index(embeddings):
 def test_inverted_files_give_the_footrule_distance():
     generator = np.random.default_rng(10)
     permutations = np.array([generator.permutation(12)[:5] for _ in range(60)])
-    positions = np.array([[row.index(pivot) if pivot in row else 5 for pivot in range(12)] for row in permutations.tolist()])
+    rows = permutations.tolist()
+    positions = np.array([[row.index(pivot) if pivot in row else 5 for pivot in range(12)] for row in rows])
     found = InvertedFiles(permutations, 12).footrule(permutations[0])
     assert found.tolist() == np.abs(positions - positions[0]).sum(axis=1).tolist()
 
@@ -46,7 +47,7 @@ def test_a_share_tuned_on_some_queries_gives_high_recall_on_others(index, embedd
     cosines = cosine_matrix(vectors)
     assert share < 0.15
     assert recall(found, true_neighbours(vectors, range(300))) > 0.95
-    assert [row.score for row in found] == pytest.approx([cosines[row.query_id, row.vec_id] for row in found], abs=1e-14)
+    assert max(abs(row.score - cosines[row.query_id, row.vec_id]) for row in found) < 1e-14
 
 
 def test_reranking_everything_is_exact_over_several_shards_and_blocks(index, embeddings, vectors):
@@ -64,7 +65,8 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(20, [1.0] * 8), (20, [1.0] * 8), (21, [1.0] * 4 + [0.0] * 4), (22, [-3.0] * 8)]
     embeddings = embeddings_of(spark, [*enumerate(ODD_VECTORS), *usable, (None, [1.0] * 8)])
     found = search(build_index(embeddings), embeddings, 5).collect()
-    assert sorted(row[:3] for row in found) == [(20, 1, 21), (20, 2, 22), (21, 1, 20), (21, 2, 22), (22, 1, 21), (22, 2, 20)]
+    expected = [(20, 1, 21), (20, 2, 22), (21, 1, 20), (21, 2, 22), (22, 1, 21), (22, 2, 20)]
+    assert sorted(row[:3] for row in found) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])

@@ -25,7 +25,7 @@ def distance(one: int, other: int) -> int:
     return ((one ^ other) % 2**64).bit_count()
 
 
-@given(st.text("aAbÉé \t\n\x0b\x0c\r\x1c\x85 ", max_size=30))
+@given(st.text("aAbÉé \t\n\x0b\x0c\r\x1c\x85\u00a0", max_size=30))
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
@@ -75,7 +75,9 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_the_stored_documents_are_grouped_as_by_comparing_all_pairs(spark, sample_dir):
-    prints = {doc_id: plain_fingerprint(text) for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text")}
-    groups = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2])
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text")
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
+    links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    groups = smallest_reachable(prints, links)
     expected = [(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()]
     assert sorted(queries.simhash_duplicates(spark, sample_dir).collect()) == sorted(expected)
