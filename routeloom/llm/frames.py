@@ -7,8 +7,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.sources.storage import scratch_folder
-
 
 def whole_text() -> Column:
     """The ``text`` column as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -27,16 +25,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared checkpoint folder, where they outlive any executor.
-
-    Unlike a checkpoint, the table can be read column by column and tells the optimizer its true size.
-    """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def one_per_worker[T](spark: SparkSession, tool: T) -> Callable[[], T]:
     """Broadcast a model-sized ``tool``, and return the function by which a task gets its Python worker's copy.
 

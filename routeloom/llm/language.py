@@ -15,16 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.execution import splittable
 from routeloom.llm.arrays import owners, text_slices
-from routeloom.llm.frames import one_per_worker, staged, whole_text
+from routeloom.llm.frames import one_per_worker, whole_text
+from routeloom.sources.stages import staging
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
 MIN_FREQUENCY = 1e-6
 MIN_SCORE = 0.5
-MAX_MODEL_CELLS = 200_000_000
+MAX_MODEL_BYTES = 2**30
 
+_BYTES_PER_ENTRY = 32
 _WORD = r"\p{L}[\p{L}\p{M}]*"
 _WHOLE_WORDS = 0
 _SLICE_BYTES = 4 * 2**20
@@ -94,18 +95,17 @@ def train_language_model(
     """
     labelled = documents.where(F.isnotnull("lang"))
     words = labelled.select(F.col("lang").cast("string"), F.explode(_words()).alias("feature"))
-    word_counts = staged(words.groupBy("lang", F.lit(_WHOLE_WORDS).alias("order"), "feature").count())
-    grams = reduce(DataFrame.union, (_grams(word_counts, order) for order in range(1, max_order + 1)))
-    gram_counts = staged(grams.groupBy("lang", "order", "feature").agg(F.sum("count").alias("count")))
-    counts = word_counts.union(gram_counts)
-    totals = staged(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
-    frequencies = counts.join(splittable(totals), ["lang", "order"]).select(
-        "lang", "order", "feature", (F.col("count") / F.col("total")).alias("frequency")
-    )
-    kept = staged(frequencies.where(F.col("frequency") >= min_frequency))
-    if kept.count() * totals.where(F.col("order") == _WHOLE_WORDS).count() > MAX_MODEL_CELLS:
-        raise ValueError("the model would be too large to broadcast: raise min_frequency")
-    return _assemble(kept.toArrow(), max_order, log(min_frequency / 10))
+    with staging(documents.sparkSession) as stage:
+        word_counts = stage(words.groupBy("lang", F.lit(_WHOLE_WORDS).alias("order"), "feature").count())
+        grams = reduce(DataFrame.union, (_grams(word_counts, order) for order in range(1, max_order + 1)))
+        counts = word_counts.union(stage(grams.groupBy("lang", "order", "feature").agg(F.sum("count").alias("count"))))
+        totals = stage(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
+        frequencies = counts.join(totals, ["lang", "order"]).withColumn("frequency", F.col("count") / F.col("total"))
+        kept = stage(frequencies.where(F.col("frequency") >= min_frequency).drop("count", "total"))
+        n_entries, n_languages = kept.agg(F.count("*"), F.count_distinct("lang")).first()
+        if n_entries * (_BYTES_PER_ENTRY + 4 * n_languages) > MAX_MODEL_BYTES:
+            raise ValueError("the model would be too large to broadcast: raise min_frequency")
+        return _assemble(kept.toArrow(), max_order, log(min_frequency / 10))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeloom.llm.arrays import matrix_from_lists, matrix_to_lists, offsets_of, owners, ranges
-from routeloom.llm.frames import one_per_worker, staged
+from routeloom.llm.frames import one_per_worker
 from routeloom.llm.vectors import Vectors, is_comparable, usual_dimension
+from routeloom.sources.stages import staged
 
 N_PIVOTS = 2048
 PREFIX_LENGTH = 64

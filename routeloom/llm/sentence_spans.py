@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from routeloom.execution import splittable
 from routeloom.llm.arrays import offsets_of, owners, text_batches
-from routeloom.llm.frames import ids_and_texts, staged, unused_name, whole_text
+from routeloom.llm.frames import ids_and_texts, unused_name, whole_text
+from routeloom.sources.stages import Stage, staged, staging
 
 # A line break, a full-width stop, or a stop and any closing marks at the end of a word, and the white space after.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["')\]»”’]*(?:\s+|\Z))""")
@@ -74,8 +75,9 @@ def remove_repeated_spans(
     checksum, cut_id, cut_checksum, covered, result = (
         unused_name(documents, name) for name in ("checksum", "cut_id", "cut_checksum", "covered", "result")
     )
-    cuts = repeated_spans(documents, rule).groupBy(*_DOCUMENT).agg(F.collect_set(F.array("first", "size")))
-    cuts = splittable(cuts.toDF(cut_id, cut_checksum, covered)).hint("shuffle_hash")
+    with staging(documents.sparkSession) as stage:
+        spans = repeated_spans(documents, rule, stage).groupBy(*_DOCUMENT).agg(F.collect_set(F.array("first", "size")))
+        cuts = staged(spans.toDF(cut_id, cut_checksum, covered)).hint("shuffle_hash")
     is_its_cut = (F.col("doc_id") == F.col(cut_id)) & (F.col(checksum) == F.col(cut_checksum))
     joined = documents.withColumn(checksum, _checksum()).join(cuts, is_its_cut, "left")
 
@@ -86,7 +88,7 @@ def remove_repeated_spans(
     return applied.withColumns(columns).drop(*{checksum, cut_id, cut_checksum, covered, result} - {removed_col})
 
 
-def repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+def repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule(), stage: Stage = staged) -> DataFrame:
     """Every span that is not the first of its kind: ``doc_id``, the text's ``checksum``, ``first`` sentence, ``size``.
 
     Spans travel as 64-bit digests. The first document of each is an aggregate that is combined before the shuffle, and
@@ -101,7 +103,7 @@ def repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
             yield pa.record_batch({name: batch[name].take(rows) for name in _DOCUMENT} | columns)
 
     texts = ids_and_texts(documents).where(F.isnotnull("doc_id")).withColumn("checksum", _checksum())
-    spans = staged(texts.mapInArrow(hash_spans, _SPAN_SCHEMA))
+    spans = stage(texts.mapInArrow(hash_spans, _SPAN_SCHEMA))
     fresh = spans.where(~F.col("is_echo"))
     origins = fresh.groupBy("digest").agg(F.min("doc_id").alias("origin"), F.count("*").alias("n_documents"))
     shared = origins.where(F.col("n_documents") > 1).select("digest", "origin")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from routeloom.execution import splittable
 from routeloom.llm.components import label_components
-from routeloom.llm.frames import staged, unused_name, whole_text
+from routeloom.llm.frames import unused_name, whole_text
+from routeloom.sources.stages import staged
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
