@@ -6,11 +6,12 @@ Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.llm.frames import staged, unused_name
+from routeloom.llm.frames import unused_name
 from routeloom.llm.language import keep_identified, train_language_model
 from routeloom.llm.queries import is_held_out, pack_word_tokens, read_documents
 from routeloom.llm.sentence_spans import remove_repeated_spans
 from routeloom.llm.simhash import drop_near_duplicates
+from routeloom.sources.stages import staged, staging
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each is written to the shared folder and read from there."""
+    """Apply the stages to the table ``documents``.
+
+    Each is written to the shared folder and read from there. Only the table of the last one outlasts the run.
+    """
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, pack) = STAGES
+    with staging(spark) as write_and_reread:
+        for _, clean in cleaning:
+            docs = write_and_reread(clean(spark, docs, sf_dir))
+        return staged(pack(spark, docs, sf_dir))
