@@ -62,8 +62,12 @@ def load_csv_lines(lines: DataFrame, kind: str, layout: Layout, columns: StructT
 
 
 def report_unknown_files(spark: SparkSession, folder: str, known_names: str, layout: Layout) -> None:
-    """Report the files under ``folder`` that are not read because their names do not match ``known_names``."""
-    unknown = list_files(spark, folder).where(~F.col("file_name").rlike(known_names))
+    """Report the files under ``folder`` that are not read because their names do not match ``known_names``.
+
+    Parquet files are left out. They are the jobs' own tables if the output folder lies inside, this report among them.
+    """
+    name = F.col("file_name")
+    unknown = list_files(spark, folder).where(~name.rlike(known_names) & ~name.endswith(".parquet"))
     write_report(unknown, layout.report("unknown_files"))
 
 
