@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
@@ -18,10 +18,15 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches``, cut by the size of their ``text`` column."""
+    """The rows of ``batches``, cut by the size of their ``text`` column.
+
+    After the last one, freed memory goes back to the system. An idle Python worker would otherwise stay at its peak.
+    """
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -28,7 +28,6 @@ MAX_MODEL_BYTES = 2**30
 _BYTES_PER_ENTRY = 32
 _WORD = r"\p{L}[\p{L}\p{M}]*"
 _WHOLE_WORDS = 0
-_SLICE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -165,7 +164,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([local_model().predict(texts[part]) for part in text_slices(texts, _SLICE_BYTES)])
+        return pa.concat_arrays([local_model().predict(texts[part]) for part in text_slices(texts)])
 
     return predict(F.array_join(_words(), " "))
 

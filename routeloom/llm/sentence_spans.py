@@ -81,7 +81,8 @@ def remove_repeated_spans(
     is_its_cut = (F.col("doc_id") == F.col(cut_id)) & (F.col(checksum) == F.col(cut_checksum))
     joined = documents.withColumn(checksum, _checksum()).join(cuts, is_its_cut, "left")
 
-    cut = F.arrow_udf(_cut_texts, f"text string, removed {_RANGES}")
+    # Without the mark, a later filter on the result would get its own copy of the cutting, in a second worker.
+    cut = F.arrow_udf(_cut_texts, f"text string, removed {_RANGES}").asNondeterministic()
     applied = joined.withColumn(result, cut(F.when(F.isnotnull(covered), whole_text()), covered))
     columns = {"text": F.coalesce(F.col(result)["text"], F.col("text").cast("string"))}
     columns |= {removed_col: F.col(result)["removed"]} if removed_col else {}

@@ -5,11 +5,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from routeloom.llm.arrays import from_bytes, from_lists, text_slices, to_bytes, to_lists
 
-CACHE_BYTES = 32 * 2**20
-_BYTES_PER_CALL = 2**18
+CACHE_BYTES = 48 * 2**20
+
+WordEncoder = Callable[[list[str]], pa.ListArray]
+
+_BYTES_PER_CALL = 2**16
+_MAX_CHUNKS = 64
+_ID_LISTS = pa.list_(pa.int32())
 
 _BLANK, _UNSURE, _OTHER, _LETTER, _STOP = range(5)
 
@@ -43,27 +49,32 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordCache:
-    """Remembers the token ids of up to ``max_bytes`` of words. Its size changes the speed and never the ids."""
+    """Remembers the token ids of about ``max_bytes`` of words. Its size changes the speed and never the ids."""
 
     def __init__(self, max_bytes: int = CACHE_BYTES):
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._known = pa.schema({"word": pa.string(), "ids": _ID_LISTS}).empty_table()
 
-    def encode(self, texts: pa.Array, encode_words: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
+    def encode(self, texts: pa.Array, encode_words: WordEncoder) -> pa.ListArray:
         """The token ids of each text. ``encode_words`` is asked only for the words that are new."""
         words, word_offsets = cut_into_words(texts)
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[n_known:]
-        new_ids = [encode_words(new[part].to_pylist()) for part in text_slices(new, _BYTES_PER_CALL)]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        ids, id_offsets = from_lists(self._ids.take(coded.indices[n_known:]))
-        self._shrink()
+        coded = words.dictionary_encode()
+        ids, id_offsets = from_lists(self._ids_of(coded.dictionary, encode_words).take(coded.indices))
         return to_lists(ids, id_offsets[word_offsets])
 
-    def _shrink(self) -> None:
-        """Forget the words that came last. Frequent words tend to have come early."""
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            kept = len(self._words) * 7 // 8
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
+    def _ids_of(self, words: pa.Array, encode_words: WordEncoder) -> pa.ListArray:
+        # Looking up the cache in the words, rather than the reverse, needs a hash table only of the smaller side.
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.setdiff1d(np.arange(len(words)), found, assume_unique=True)
+        new = words.take(missing)
+        new_ids = [encode_words(new[part].to_pylist()) for part in text_slices(new, _BYTES_PER_CALL)]
+        added = pa.table({"word": new, "ids": pa.chunked_array(new_ids, _ID_LISTS).combine_chunks()})
+        in_use = pa.concat_tables([self._known.filter(places.is_valid()), added]).combine_chunks()
+
+        self._known = pa.concat_tables([self._known, added])
+        if self._known.nbytes > self._max_bytes:
+            self._known = in_use
+        elif self._known["word"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+        return in_use["ids"].combine_chunks().take(np.argsort(np.concatenate([found, missing])))
