@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from routeloom.llm.tokenizing import Tokenizer, in_piece_order, shard_of_piece, token_pieces
+from routeloom.llm.tokenizing import Tokenizer, by_shard, in_piece_order, token_pieces
 from routeloom.sources.stages import staged
 
 SHARD_PIECES = 20_000
@@ -42,8 +42,7 @@ def pack_documents(
         plan = {name: shard[name] for name in _PIECE_COLUMNS}
         return pa.table(plan | {"sequence_id": sequence_ids, "offset": offsets})
 
-    sharded = pieces.withColumn("shard", shard_of_piece(ceil(pieces.count() / shard_pieces)))
-    return sharded.groupBy("shard").applyInArrow(pack, _PLAN_SCHEMA)
+    return by_shard(pieces, ceil(pieces.count() / shard_pieces)).applyInArrow(pack, _PLAN_SCHEMA)
 
 
 def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from routeloom.llm.arrays import from_bytes, matrix_from_bytes, matrix_to_bytes, offsets_of
 from routeloom.llm.frames import whole_text
-from routeloom.llm.tokenizing import Tokenizer, in_piece_order, shard_of_piece, token_pieces
+from routeloom.llm.tokenizing import Tokenizer, by_shard, in_piece_order, token_pieces
 
 SHARD_BYTES = 16 * 2**20
 
@@ -51,8 +51,7 @@ def pack_token_matrices(
     def pack(shard: pa.Table) -> pa.Table:
         return _fill_matrices(in_piece_order(shard), sequence_length, end_id, id_type)
 
-    sharded = pieces.withColumn("shard", shard_of_piece(ceil(total_bytes / shard_bytes)))
-    return sharded.groupBy("shard").applyInArrow(pack, _SCHEMA)
+    return by_shard(pieces, ceil(total_bytes / shard_bytes)).applyInArrow(pack, _SCHEMA)
 
 
 def write_token_matrices(packed: DataFrame, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import tokenizers
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from routeloom.llm.arrays import from_lists, offsets_of, owners, ranges, text_batches, to_bytes
@@ -20,6 +20,8 @@ from routeloom.llm.word_cache import WordCache
 # Tells pieces apart and orders them, even those of rows that repeat or have no id.
 PIECE_KEY = ("doc_id", "occurrence", "piece", "ids_crc32")
 
+MAX_TASKS = 200_000
+
 
 class Tokenizer(Protocol):
     vocabulary_size: int
@@ -89,9 +91,14 @@ def token_pieces(
     return ids_and_texts(documents).mapInArrow(cut, schema + (", token_ids binary" if id_type else ""))
 
 
-def shard_of_piece(n_shards: int) -> Column:
-    """Deal pieces evenly and reproducibly, so that every shard gets the corpus's mix of lengths."""
-    return F.pmod(F.xxhash64(*PIECE_KEY), F.lit(max(1, n_shards))).cast("int")
+def by_shard(pieces: DataFrame, n_shards: int) -> GroupedData:
+    """Deal pieces by hash, so that every ``shard`` gets the corpus's mix of lengths.
+
+    Each shard gets a task, and beyond ``MAX_TASKS`` they take turns. Hashing them would leave the tasks uneven.
+    """
+    n_shards = max(1, n_shards)
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64(*PIECE_KEY), F.lit(n_shards)).cast("int"))
+    return sharded.repartitionById(min(n_shards, MAX_TASKS), "shard").groupBy("shard")
 
 
 def in_piece_order(pieces: pa.Table) -> pa.Table:
