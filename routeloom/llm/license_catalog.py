@@ -45,7 +45,7 @@ LICENSE_NAMES = (
 )
 
 # Names are the only words with a capital once they have been put in. They carry their version, as in ``GPL-3.0``.
-_NAME = r"(?:either )?(?:of )?(?:the |an? )?([A-Z][\w.-]*)"
+_NAME = r"(?:either |both )?(?:of )?(?:the |an? )?([A-Z][\w.-]*)"
 _UNDER = r"under (?:the terms (?:and conditions )?of )?" + _NAME
 _OFFERED = r"(?:licensed|released|distributed|published|available|provided|offered)"
 
@@ -101,6 +101,8 @@ _BSD_OPENING = r"(?:<TITLE:BSD[^>]*>)?(?:<COPYRIGHT>|<RESERVATION>){0,20}<BSD_GR
 # The licence that a run of sentences states. A rule uses up the sentences that it matches and leaves [its licence]
 # in their place, so the longer and stricter rules come first.
 LICENSE_RULES = (
+    # A whole GNU licence names its sister licences and ends with a sample notice, none of which it states.
+    ("[$1]", rf"<TITLE:({_GNU}[^>]*)><COPYRIGHT><GNU_VERBATIM>(?:<(?!TITLE|GNU_COPY|(?!GNU)\w+_GRANT)[^>]+>)*+"),
     ("[BSD-4-Clause]", f"{_BSD_OPENING}<BSD_ADVERTISING><BSD_ENDORSEMENT>"),
     ("[BSD-3-Clause]", f"{_BSD_OPENING}<BSD_ENDORSEMENT>"),
     ("[BSD-2-Clause]", f"{_BSD_OPENING}(?:<BSD_DISCLAIMER>|$)"),
@@ -116,6 +118,8 @@ LICENSE_RULES = (
     ("[$1][$2]", rf"<{_STATEMENT}:([^>]+)><ALTERNATIVE:([^>]+)>"),
     ("[$1]", rf"<{_STATEMENT}:([^>]+)>"),
     ("[Public-Domain]", r"<DEDICATION>"),
+    # Between a copyright line and a licence, the reservation is only a formula.
+    ("", r"<COPYRIGHT><RESERVATION>(?=(?:<COPYRIGHT>|<RESERVATION>){0,20}\[)"),
     ("[All-Rights-Reserved]", r"<RESERVATION>"),
 )
 
