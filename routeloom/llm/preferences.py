@@ -61,14 +61,16 @@ def format_preferences(
     - ``chosen_mask`` and ``rejected_mask``: the ranges of their characters that count for the loss.
     - ``is_trainable``: whether both have such a range. That is not so for equal conversations or a missing side.
     - ``part``: 0, unless the pair has more than ``turns_per_row`` turns. So that no task has to hold such a pair, it is
-      cut by turn number into parts of about that size, whose prompts and completions add up to its own.
+      cut into equal ranges of turn numbers with about that many turns, whose prompts and completions add up to its
+      own. Turns that share a number may then be dealt to several parts, by a hash of role and text.
 
     Repeated rows count once. Turns are ordered by number, null first, and then by role and text. A null role is
     ``unknown`` and a null text is empty. Rows without ``conv_id`` belong to no pair, and no rows give no pairs.
     """
     turns = _side(chosen, "chosen").union(_side(rejected, "rejected"))
     long_pairs = broadcast_if_small(staged(_long_pairs(turns, turns_per_row)), _MAX_BROADCAST_PAIRS)
-    part = F.floor((F.col("turn").cast("double") - F.col("first_turn")) / F.col("numbers_per_part"))
+    tie = F.pmod(F.xxhash64("role", "text"), F.lit(2**32)) / 2**32
+    part = F.floor((F.coalesce("turn", "first_turn") - F.col("first_turn") + tie) / F.col("numbers_per_part"))
     parted = turns.join(long_pairs, "conv_id", "left").withColumn("part", F.coalesce(part, F.lit(0)))
 
     # Turns that are equal again in a later part are no longer a prefix.
@@ -102,10 +104,12 @@ def _side(turns: DataFrame, side: str) -> DataFrame:
 
 def _long_pairs(turns: DataFrame, turns_per_row: int) -> DataFrame:
     """The pairs that need several rows, and the width of the range of turn numbers that each row takes."""
-    numbers = turns.select("conv_id", F.col("turn").cast("double")).distinct().groupBy("conv_id")
-    sizes = numbers.agg(F.count("turn").alias("n"), F.min("turn").alias("first_turn"), F.max("turn").alias("last_turn"))
-    width = (F.col("last_turn") - F.col("first_turn") + 1) * turns_per_row / F.col("n")
-    return sizes.where(F.col("n") > turns_per_row).select("conv_id", "first_turn", width.alias("numbers_per_part"))
+    distinct = turns.select("conv_id", F.col("turn").cast("double"), F.xxhash64("role", "text")).distinct()
+    # Turns without a number take the one before the lowest.
+    first = F.coalesce(F.min("turn"), F.lit(0.0)) - F.max(F.isnull("turn").cast("int"))
+    width = (F.coalesce(F.max("turn"), first) - first + 1) * turns_per_row / F.count("*")
+    columns = F.count("*").alias("n_turns"), first.alias("first_turn"), width.alias("numbers_per_part")
+    return distinct.groupBy("conv_id").agg(*columns).where(F.col("n_turns") > turns_per_row).drop("n_turns")
 
 
 def _compared_parts(turns: DataFrame) -> DataFrame:

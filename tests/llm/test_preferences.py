@@ -3,6 +3,8 @@
 import random
 from itertools import takewhile
 
+import pytest
+
 from routeloom.llm.preferences import ChatTemplate, format_preferences
 from tests.llm.samples import physical_plan, with_clashing_columns
 
@@ -27,6 +29,10 @@ def answers(turns) -> list[str]:
     return [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]
 
 
+def count_turns(row) -> int:
+    return (row.prompt + row.chosen).count("<|im_start|>")
+
+
 def test_a_pair_worked_by_hand(spark):
     chosen = turns_of(spark, [(1, 0, "user", "2+2?"), (1, 1, "bot", "4 🙂"), (1, 2, "user", "ok"), (1, 3, "bot", "bye")])
     rejected = turns_of(spark, [(1, 10, "user", "2+2?"), (1, 11, "bot", "5"), (1, 12, "user", "ok")])
@@ -69,11 +75,20 @@ def test_a_huge_conversation_is_cut_into_parts_that_add_up(spark):
     bad = [*good[:451], ("assistant", "differs"), *good[452:900]]
     chosen, rejected = (turns_of(spark, numbered({1: turns, 2: turns[:4]})) for turns in (good, bad))
     *parts, short = sorted(format_preferences(chosen, rejected, turns_per_row=100).collect())
-    assert ([row.part for row in parts], short[:3]) == (list(range(10)), (2, 0, 4))
+    assert short[:3] == (2, 0, 4)
+    assert max(count_turns(row) for row in parts) <= 101
     for column, turns in {"prompt": good[:451], "chosen": good[451:], "rejected": bad[451:]}.items():
         assert "".join(row[column] for row in parts) == rendered(turns)
     assert trained(parts, "rejected") == answers(bad[451:])
 
 
+@pytest.mark.parametrize("numbers", [[7], [None], [None, 0, 1]])
+def test_very_many_turns_that_share_their_numbers_are_cut_too(spark, numbers):
+    turns = turns_of(spark, [(1, numbers[at % len(numbers)], "user", f"turn {at}") for at in range(1000)])
+    parts = format_preferences(turns, turns, turns_per_row=100).collect()
+    assert sum(row.n_prompt_turns for row in parts) == 1000
+    assert max(count_turns(row) for row in parts) < 150
+
+
 def test_no_turns_give_no_pairs(spark):
     assert format_preferences(turns_of(spark, []), turns_of(spark, [])).collect() == []
