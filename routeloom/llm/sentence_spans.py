@@ -18,6 +18,9 @@ from routeloom.sources.stages import Stage, staged, staging
 # A line break, a full-width stop, or a stop and any closing marks at the end of a word, and the white space after.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["')\]»”’]*(?:\s+|\Z))""")
 
+# Kana and ideographs, which are written without spaces. Each counts as a word.
+_UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
+
 _DOCUMENT = ["doc_id", "checksum"]
 _SPAN_SCHEMA = "doc_id long, checksum int, digest long, first int, size int, is_echo boolean"
 _RANGES = "array<struct<start: int, end: int>>"
@@ -30,6 +33,10 @@ class SpanRule:
 
     That takes ``sentences`` sentences with at least ``min_words`` words, so that a few short stock phrases do not
     match by chance. Fewer sentences are enough if they hold ``ample_words`` words.
+
+    A copied passage may start and end in the middle of sentences, and then hold too few whole ones. So a sentence also
+    counts together with its context: on either side, half of the words that it lacks of ``ample_words``. In a passage
+    of that many words, every whole sentence has so many on at least one side.
     """
 
     sentences: int = 3
@@ -40,23 +47,29 @@ class SpanRule:
         if min(self.sentences, self.min_words, self.ample_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
-    def spans(self, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first sentence and the size of the shortest such run from each sentence on, and up to each sentence.
+    def spans(self, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first sentence of each span, its size, and its words of context, which lie before it if negative.
 
-        Together these cover every longer run to its last sentence.
+        These are the shortest run from each sentence on and up to each sentence, which together cover every longer run
+        to its last sentence, and the sentences whose context does not hold such a run anyway.
         """
         n = len(word_counts)
-        starts, stops = self._shortest_runs(word_counts)
-        mirrored_starts, mirrored_stops = self._shortest_runs(word_counts[::-1])
+        starts, stops, leading, after = self._spans_ahead(word_counts)
+        mirrored_starts, mirrored_stops, trailing, before = self._spans_ahead(word_counts[::-1])
         runs = np.unique(np.concatenate([starts << 32 | stops, (n - mirrored_stops) << 32 | (n - mirrored_starts)]))
-        return runs >> 32, (runs & 0xFFFFFFFF) - (runs >> 32)
+        first = np.concatenate([runs >> 32, leading, n - 1 - trailing[::-1]])
+        size = np.concatenate([(runs & 0xFFFFFFFF) - (runs >> 32), np.ones(len(first) - len(runs), np.int64)])
+        return first, size, np.concatenate([np.zeros_like(runs), after, -before[::-1]])
 
-    def _shortest_runs(self, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _spans_ahead(self, word_counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where the runs start and stop, and the sentences that need the words after them, with their number."""
         words_before, starts = offsets_of(word_counts), np.arange(len(word_counts))
         usual = np.maximum(starts + self.sentences, words_before.searchsorted(words_before[:-1] + self.min_words))
         stops = np.minimum(usual, words_before.searchsorted(words_before[:-1] + self.ample_words))
         fits = stops <= len(word_counts)
-        return starts[fits], stops[fits]
+        context = (self.ample_words - word_counts + 1) // 2
+        is_needed = (context > 0) & (words_before[1:] + context <= words_before.take(stops, mode="clip"))
+        return starts[fits], stops[fits], starts[is_needed], context[is_needed]
 
 
 def remove_repeated_spans(
@@ -69,8 +82,9 @@ def remove_repeated_spans(
     and the rest stays as it was, so a whole copy becomes empty. ``removed_col`` names a column, new or replaced, for
     the ranges of characters that were cut, counted from 0 and without their end.
 
-    Null texts, texts shorter than a span and rows without id stay unchanged. Rows that share an id count as one
-    document, and so do not cut each other. No rows give no rows.
+    Only whole sentences go, so a repeated passage that holds none stays. Null texts, texts shorter than a span and rows
+    without id stay unchanged. Rows that share an id count as one document, and so do not cut each other. No rows give
+    no rows.
     """
     checksum, cut_id, cut_checksum, covered, result = (
         unused_name(documents, name) for name in ("checksum", "cut_id", "cut_checksum", "covered", "result")
@@ -119,14 +133,25 @@ def _checksum() -> Column:
 
 
 def _hashed_spans(text: str, rule: SpanRule) -> dict[str, np.ndarray]:
-    """The spans of one text in order. An echo repeats an earlier span of the same text."""
-    sentences = [sentence.split() for sentence in _SENTENCE_END.split(text.lower())]
-    if not sentences[-1]:
+    """The spans of one text, each kind in order. An echo repeats an earlier span of the same text."""
+    sentences = _SENTENCE_END.split(text.lower())
+    if not sentences[-1].strip():
         sentences.pop()
-    first, size = rule.spans(np.fromiter(map(len, sentences), np.int64))
-    hashes = b"".join([xxhash.xxh3_64_digest(" ".join(words).encode()) for words in sentences])
-    bounds = zip((8 * first).tolist(), (8 * (first + size)).tolist(), strict=True)
-    digest = np.frombuffer(b"".join([xxhash.xxh3_64_digest(hashes[start:stop]) for start, stop in bounds]), "<i8")
+    if not text.isascii() and _UNSPACED.search(text):
+        sentences = [_UNSPACED.sub(r" \g<0> ", sentence) for sentence in sentences]
+    # With a space after every word and a line break after every sentence, each span is one slice.
+    plain = "".join([" ".join([*sentence.split(), "\n"]) for sentence in sentences]).encode()
+    preceding = np.frombuffer(b"\n" + plain, np.uint8)
+    sentence_at, word_end = np.flatnonzero(preceding == ord("\n")), np.flatnonzero(preceding == ord(" "))
+    words_before = word_end.searchsorted(sentence_at)
+    first, size, context = rule.spans(np.diff(words_before))
+
+    starts, stops = sentence_at[first], sentence_at[first + size]
+    stops[context > 0] = word_end[(words_before[first + 1] + context - 1)[context > 0]]
+    starts[context < 0] = np.append(0, word_end)[(words_before[first] + context)[context < 0]]
+    bounds = zip(starts.tolist(), stops.tolist(), (context < 0).tolist(), strict=True)
+    keys = (b" " + plain[start:stop].lstrip() if is_open else plain[start:stop] for start, stop, is_open in bounds)
+    digest = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, keys)), "<i8")
     is_echo = np.ones(len(digest), bool)
     is_echo[np.unique(digest, return_index=True)[1]] = False
     return {"digest": digest, "first": first.astype(np.int32), "size": size.astype(np.int32), "is_echo": is_echo}
