@@ -11,6 +11,9 @@ from routeloom.schemas import COUPON
 
 UNKNOWN_AIRPORT = "?"
 
+# The most legs of one itinerary that a task puts in order. Leg numbers have 31 bits, so the stretches are fewer still.
+STRETCH_LEGS = 2**16
+
 
 def segment_traffic(coupons: DataFrame) -> DataFrame:
     """Measure the traffic on every directed airport pair, and how much of it the selling carrier flies."""
@@ -85,23 +88,44 @@ def operating_partners(coupons: DataFrame) -> DataFrame:
     )
 
 
-def directional_markets(coupons: DataFrame) -> DataFrame:
+def directional_markets(coupons: DataFrame, stretch_legs: int = STRETCH_LEGS) -> DataFrame:
     """Cut each itinerary at its breaks into one-direction journeys with their airport paths.
 
-    Only itineraries whose legs are numbered 1 to n, each once, have a defined order. The others give no rows.
+    Only itineraries whose legs are numbered 1 to n, each once, have a defined order. The others give no rows. Counting
+    finds them, so no task ever sorts a faulty id. One with more than ``stretch_legs`` legs is ordered in stretches.
     """
-    legs = _distinct_legs(coupons).select("itin_id", "seq_num", "origin", "dest", "distance", is_break().alias("ends"))
-    so_far = Window.partitionBy("itin_id").orderBy("seq_num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    breaks_before = F.count_if("ends").over(so_far) - F.col("ends").cast("int")
-    markets = (
-        _in_sequence(legs)
-        .withColumn("market_no", (breaks_before + 1).cast("int"))
-        .groupBy("itin_id", "market_no")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("seq_num", "origin", "dest"))).alias("legs"),
-            F.sum("distance").alias("distance"),
-            F.bool_or("ends").alias("ends_at_break"),
-        )
+    legs = _distinct_legs(coupons.where(F.isnotnull("itin_id")))
+    legs = legs.select("itin_id", "seq_num", "origin", "dest", "distance", is_break().alias("ends"))
+    n_legs = F.count("*")
+    is_numbered = (F.count_distinct("seq_num") == n_legs) & (F.min("seq_num") == 1) & (F.max("seq_num") == n_legs)
+    ids = legs.groupBy("itin_id").agg(is_numbered.alias("is_numbered"), (n_legs > stretch_legs).alias("is_long"))
+    ordinary = splittable(legs.join(splittable(ids.where("is_long OR NOT is_numbered")), "itin_id", "left_anti"))
+    long = legs.join(splittable(ids.where("is_long AND is_numbered")), "itin_id", "left_semi")
+    markets = _markets(ordinary.withColumn("breaks_before", _breaks_before("itin_id")))
+    return markets.union(_markets(_counted_in_stretches(splittable(long), stretch_legs)))
+
+
+def _breaks_before(*keys: str) -> Column:
+    so_far = Window.partitionBy(*keys).orderBy("seq_num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.count_if("ends").over(so_far) - F.col("ends").cast("int")
+
+
+def _counted_in_stretches(legs: DataFrame, stretch_legs: int) -> DataFrame:
+    """Add ``breaks_before``: the breaks earlier in a leg's own stretch, and those of the stretches before it."""
+    stretch = ["itin_id", "stretch"]
+    # A key that may be null would put a filter on the scan, and the other legs could then not share that scan.
+    legs = legs.withColumn("stretch", F.expr(f"coalesce(seq_num div {stretch_legs}, 0)"))
+    counts = legs.groupBy(*stretch).agg(F.count_if("ends").alias("n_breaks"))
+    earlier = F.sum("n_breaks").over(Window.partitionBy("itin_id").orderBy("stretch")) - F.col("n_breaks")
+    joined = legs.join(counts.select(*stretch, earlier.alias("earlier")), stretch)
+    return joined.withColumn("breaks_before", F.col("earlier") + _breaks_before(*stretch))
+
+
+def _markets(legs: DataFrame) -> DataFrame:
+    markets = legs.groupBy("itin_id", (F.col("breaks_before") + 1).cast("int").alias("market_no")).agg(
+        F.sort_array(F.collect_list(F.struct("seq_num", "origin", "dest"))).alias("legs"),
+        F.sum("distance").alias("distance"),
+        F.bool_or("ends").alias("ends_at_break"),
     )
     origin = F.element_at("legs", 1)["origin"]
     return markets.select(
@@ -116,14 +140,6 @@ def directional_markets(coupons: DataFrame) -> DataFrame:
     )
 
 
-def _in_sequence(legs: DataFrame) -> DataFrame:
-    """The legs of itineraries numbered exactly 1 to n. Counting finds them, so no task ever sorts a faulty id."""
-    n_legs = F.count("*")
-    is_numbered = (F.count_distinct("seq_num") == n_legs) & (F.min("seq_num") == 1) & (F.max("seq_num") == n_legs)
-    faulty = legs.groupBy("itin_id").agg(is_numbered.alias("is_numbered")).where("NOT is_numbered").select("itin_id")
-    return splittable(legs.join(splittable(faulty), "itin_id", "left_anti"))
-
-
 def _distinct_legs(coupons: DataFrame) -> DataFrame:
     return coupons.select(*COUPON.names).distinct()
 

@@ -167,6 +167,26 @@ def test_an_id_with_very_many_gapped_leg_numbers_never_reaches_one_task(spark, c
     assert max(work.shuffled_rows) < 200_000 / 4
 
 
+def test_a_sound_itinerary_of_very_many_legs_is_cut_into_markets_by_many_tasks(spark, configure):
+    configure(LARGE_CLUSTER | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    every_third = F.when(F.col("id") % 3 == 2, "X")
+    tour = leg(0, seq_num=F.col("id") + 1, origin=F.col("id"), dest=F.col("id") + 1, trip_break=every_third)
+    coupons = frame(spark, "coupons", list(map(leg, range(1, 200)))).union(many_legs(spark, 60_000, tour))
+    with metered(spark) as work:
+        markets = sorted(network.directional_markets(coupons, stretch_legs=500).collect())
+    expected = [(n + 1, "-".join(map(str, range(3 * n, 3 * n + 4)))) for n in range(20_000)]
+    assert [(row.market_no, row.airport_path) for row in markets[:-199]] == expected
+    assert max(work.shuffled_rows) < 60_000 / 3
+
+
+def test_markets_take_one_scan_of_the_legs(spark, sample_dir, configure):
+    configure(LARGE_CLUSTER)
+    coupons = read_table(spark, sample_dir, "coupons")
+    with metered(spark) as work:
+        network.directional_markets(coupons).collect()
+    assert sum(work.scanned_rows) == coupons.count()
+
+
 def test_only_counted_rows_are_broadcast_or_collected(spark, configure, plan_of):
     configure(LARGE_CLUSTER)
     assert "BroadcastHashJoin" in plan_of(spark.range(99).join(broadcast_if_small(spark.range(5), 5), "id"))
