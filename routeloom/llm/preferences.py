@@ -2,16 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.execution import broadcast_if_small
+from routeloom.execution import broadcast_if_small, splittable
 from routeloom.llm.frames import whole_text
 from routeloom.sources.stages import staged
 
 TURNS_PER_ROW = 2000
 
 _MAX_BROADCAST_PAIRS = 1_000_000
+_RANGE_KEY_CHARS = 100
 _SIDES = ("chosen", "rejected")
 
 
@@ -60,25 +61,22 @@ def format_preferences(
     - ``chosen`` and ``rejected``: the rest of each side, so that the prompt and either are that whole conversation.
     - ``chosen_mask`` and ``rejected_mask``: the ranges of their characters that count for the loss.
     - ``is_trainable``: whether both have such a range. That is not so for equal conversations or a missing side.
-    - ``part``: 0, unless the pair has more than ``turns_per_row`` turns. So that no task has to hold such a pair, it is
-      cut into equal ranges of turn numbers with about that many turns, whose prompts and completions add up to its
-      own. Turns that share a number may then be dealt to several parts, by a hash of role and text.
+    - ``part``: 0, unless a side has more than ``turns_per_row`` turns. So that no task has to hold such a pair, both
+      sides are cut after every ``turns_per_row`` turns, into parts whose prompts and completions add up to its own.
 
     Repeated rows count once. Turns are ordered by number, null first, and then by role and text. A null role is
     ``unknown`` and a null text is empty. Rows without ``conv_id`` belong to no pair, and no rows give no pairs.
     """
+    if turns_per_row < 1:
+        raise ValueError("turns_per_row must be at least 1")
     turns = _side(chosen, "chosen").union(_side(rejected, "rejected"))
-    long_pairs = broadcast_if_small(staged(_long_pairs(turns, turns_per_row)), _MAX_BROADCAST_PAIRS)
-    tie = F.pmod(F.xxhash64("role", "text"), F.lit(2**32)) / 2**32
-    part = F.floor((F.coalesce("turn", "first_turn") - F.col("first_turn") + tie) / F.col("numbers_per_part"))
-    parted = turns.join(long_pairs, "conv_id", "left").withColumn("part", F.coalesce(part, F.lit(0)))
-
-    # Turns that are equal again in a later part are no longer a prefix.
-    long_parts = _compared_parts(parted.where(F.isnotnull("first_turn")))
-    forked = long_parts.where(F.col("n_equal") < F.greatest(*map(F.size, _SIDES)))
-    forks = staged(forked.groupBy("conv_id").agg(F.min("part").alias("fork")))
-    parts = _compared_parts(parted).join(broadcast_if_small(forks, _MAX_BROADCAST_PAIRS), "conv_id", "left")
-    parts = parts.withColumn("n_prompt_turns", F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("n_equal")))
+    long_ids = staged(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_row).select("conv_id"))
+    if long_ids.isEmpty():
+        parts = _whole_pairs(turns)
+    else:
+        long_ids = broadcast_if_small(long_ids, _MAX_BROADCAST_PAIRS)
+        long_parts = _long_pairs(turns.join(long_ids, "conv_id", "left_semi"), turns_per_row)
+        parts = _whole_pairs(turns.join(long_ids, "conv_id", "left_anti")).unionByName(long_parts)
 
     rests = {side: F.slice(side, F.col("n_prompt_turns") + 1, F.size(side)) for side in _SIDES}
     formatted = parts.select(
@@ -102,20 +100,37 @@ def _side(turns: DataFrame, side: str) -> DataFrame:
     )
 
 
+def _whole_pairs(turns: DataFrame) -> DataFrame:
+    return _compared_parts(turns.withColumn("part", F.lit(0).cast("long")))
+
+
 def _long_pairs(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """The pairs that need several rows, and the width of the range of turn numbers that each row takes."""
-    distinct = turns.select("conv_id", F.col("turn").cast("double"), F.xxhash64("role", "text")).distinct()
-    # Turns without a number take the one before the lowest.
-    first = F.coalesce(F.min("turn"), F.lit(0.0)) - F.max(F.isnull("turn").cast("int"))
-    width = (F.coalesce(F.max("turn"), first) - first + 1) * turns_per_row / F.count("*")
-    columns = F.count("*").alias("n_turns"), first.alias("first_turn"), width.alias("numbers_per_part")
-    return distinct.groupBy("conv_id").agg(*columns).where(F.col("n_turns") > turns_per_row).drop("n_turns")
+    """Compare pairs part by part. Turns that are equal again after the part in which they fork are no prefix."""
+    parts = staged(_compared_parts(_with_positions(turns).withColumn("part", F.expr(f"position div {turns_per_row}"))))
+    forked = parts.where(F.col("n_prompt_turns") < F.greatest(*map(F.size, _SIDES)))
+    forks = forked.groupBy("conv_id").agg(F.min("part").alias("fork"))
+    n_prompt_turns = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("n_prompt_turns"))
+    return parts.join(splittable(forks), "conv_id", "left").withColumn("n_prompt_turns", n_prompt_turns).drop("fork")
+
+
+def _with_positions(turns: DataFrame) -> DataFrame:
+    """Number the distinct turns of each side from 0. Each task counts one sorted range, after the ranges before it."""
+    side = ["conv_id", "side"]
+    order = [*side, "turn", "role"]
+    # Spark samples the keys to find the ranges, so they are kept short. The order is that of the whole texts.
+    ranged = turns.distinct().repartitionByRange(*order, F.left("text", F.lit(_RANGE_KEY_CHARS)))
+    counters = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    counted = staged(ranged.sortWithinPartitions(*order, "text").withColumns(counters))
+    ranges = counted.groupBy(*side, "range").agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+    last_position = F.sum("size").over(Window.partitionBy(*side).orderBy("range")) - 1
+    shifts = ranges.select(*side, "range", (last_position - F.col("last_serial")).alias("shift"))
+    return counted.join(splittable(shifts), [*side, "range"]).withColumn("position", F.col("serial") + F.col("shift"))
 
 
 def _compared_parts(turns: DataFrame) -> DataFrame:
-    """The ordered turns of both sides per part, and ``n_equal``, the number with which both start."""
+    """The ordered turns of both sides per part, and ``n_prompt_turns``, the number with which both start."""
     turn = F.struct("turn", "role", "text")
     sides = [F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in _SIDES]
     is_equal = F.zip_with(*_SIDES, lambda a, b: a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
     n_equal = F.array_position(F.array_append(is_equal, False), False) - 1
-    return turns.groupBy("conv_id", "part").agg(*sides).withColumn("n_equal", n_equal.cast("int"))
+    return turns.groupBy("conv_id", "part").agg(*sides).withColumn("n_prompt_turns", n_equal.cast("int"))

@@ -7,6 +7,7 @@ import pytest
 
 from routeloom.llm.preferences import ChatTemplate, format_preferences
 from tests.llm.samples import physical_plan, with_clashing_columns
+from tests.metering import metered
 
 
 def turns_of(spark, rows):
@@ -90,5 +91,26 @@ def test_very_many_turns_that_share_their_numbers_are_cut_too(spark, numbers):
     assert max(count_turns(row) for row in parts) < 150
 
 
+def test_parts_are_even_and_aligned_however_the_sides_are_numbered(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    good = [(("user", "assistant")[at % 2], f"turn {at}") for at in range(6000)]
+    bad = [*good[:4551], ("assistant", "differs")]
+    chosen = turns_of(spark, [(1, at if at < 5999 else 2**62, *turn) for at, turn in enumerate(good)])
+    rejected = turns_of(spark, [(1, at**3 - 500, *turn) for at, turn in enumerate(bad)])
+    with metered(spark) as work:
+        parts = sorted(format_preferences(chosen, rejected, turns_per_row=50).collect())
+    assert [(row.part, count_turns(row)) for row in parts] == [(part, 50) for part in range(120)]
+    for column, turns in {"prompt": good[:4551], "chosen": good[4551:], "rejected": bad[4551:]}.items():
+        assert "".join(row[column] for row in parts) == rendered(turns)
+    assert max(work.shuffled_rows) < (len(good) + len(bad)) / 2
+
+
+def test_many_copies_of_a_short_pair_give_its_one_row(spark):
+    chosen, rejected = ([(1, 0, "user", "hi"), (1, 1, "assistant", answer)] for answer in ("hello", "go away"))
+    once = format_preferences(turns_of(spark, chosen), turns_of(spark, rejected))
+    copied = format_preferences(turns_of(spark, chosen * 50), turns_of(spark, rejected), turns_per_row=10)
+    assert copied.collect() == once.collect()
+
+
 def test_no_turns_give_no_pairs(spark):
     assert format_preferences(turns_of(spark, []), turns_of(spark, [])).collect() == []
