@@ -8,11 +8,11 @@ and numbers with single spaces, "license" spelled with an s, and versions writte
 LEGAL_STEMS = (
     "licen", "copyright", "©", "rights reserved", "public domain", "creative commons", "warrant", "be liable",
     "held liable", "permission", "redistribut", "source distribution", "released under", "distributed under",
-    "published under", "available under", "advertising materials", "misrepresented",
+    "published under", "available under", "advertising materials", "misrepresented", "creativecommons.org",
 )
 LEGAL_ABBREVIATIONS = ("gpl", "lgpl", "agpl", "cc by", "cc-by", "cc0")
 
-_CC_BY = r"(?:cc by|creative commons (?:attribution|by))"
+_CC_BY = r"(?:cc by|creative commons (?:attribution|by)|creativecommons org licenses by)"
 _NON_COMMERCIAL = r"(?:nc|non ?commercial)"
 _SHARE_ALIKE = r"(?:sa|share ?alike)"
 _NO_DERIVATIVES = r"(?:nd|no ?deriv(?:s|atives|ative works))"
@@ -26,6 +26,16 @@ LICENSE_NAMES = (
     ("Apache", r"apache(?: software)?"),
     ("MPL", r"mozilla public license|mpl"),
     ("EPL", r"eclipse public license|epl"),
+    ("CDDL", r"common development and distribution license|cddl"),
+    ("EUPL", r"european union public license|eupl"),
+    ("OFL", r"(?:sil )?open font license|(?:sil )?ofl"),
+    ("ODbL", r"open database license|odbl"),
+    ("SSPL", r"server side public license|sspl"),
+    ("BUSL", r"business source license|busl"),
+    ("PSF", r"(?:python software foundation|psf)(?= license| \d\.\d)"),
+    ("Artistic", r"artistic(?= license \d\.\d| \d\.\d)"),
+    ("WTFPL", r"wtfpl"),
+    ("0BSD", r"0bsd|(?:zero|0) clause bsd|bsd (?:zero|0) clause"),
     ("BSL", r"boost software license|bsl"),
     ("BSD-4-Clause", r"bsd 4 clause|(?:4 clause|original) bsd"),
     ("BSD-3-Clause", r"bsd 3 clause|(?:3 clause|new|modified|revised) bsd"),
@@ -35,7 +45,7 @@ LICENSE_NAMES = (
     ("ISC", r"isc"),
     ("Zlib", r"zlib"),
     ("Unlicense", r"unlicense"),
-    ("CC0", r"(?:creative commons )?cc0|creative commons zero|cc zero"),
+    ("CC0", r"(?:creative commons )?cc0|creative commons zero|cc zero|creativecommons org publicdomain zero"),
     ("CC-BY-NC-SA", f"{_CC_BY} {_NON_COMMERCIAL} {_SHARE_ALIKE}"),
     ("CC-BY-NC-ND", f"{_CC_BY} {_NON_COMMERCIAL} {_NO_DERIVATIVES}"),
     ("CC-BY-NC", f"{_CC_BY} {_NON_COMMERCIAL}"),
@@ -45,13 +55,19 @@ LICENSE_NAMES = (
 )
 
 # Names are the only words with a capital once they have been put in. They carry their version, as in ``GPL-3.0``.
-_NAME = r"(?:either |both )?(?:of )?(?:the |an? )?([A-Z][\w.-]*)"
+_NAME = r"(?:either |both )?(?:of )?(?:the |an? )?(0?[A-Z][\w.-]*)"
 _UNDER = r"under (?:the terms (?:and conditions )?of )?" + _NAME
 _OFFERED = r"(?:licensed|released|distributed|published|available|provided|offered)"
+_OTHER_WORKS = r"(?:other|any) (?:software|works?|code|programs?) (?:(?:that|which) (?:is|are) )?"
+_OLD_PERMISSION = (
+    r"permission to use copy modify (?:and distribute|distribute and sell) "
+    r"this software and its (?:associated )?documentation for any purpose"
+)
 
 # The identifier of each known sentence and its telling words. A group in the pattern becomes its argument.
 KNOWN_SENTENCES = (
     ("DENIAL", rf"(?:not|never|no longer|n t) (?:be |been )?{_OFFERED} {_UNDER}"),
+    ("MENTION", f"{_OTHER_WORKS}{_OFFERED} {_UNDER}"),
     ("SPDX_TAG", f"spdx license identifier {_NAME}"),
     ("GNU_GRANT", f"you can redistribute it and or modify it {_UNDER}"),
     ("GNU_VERSION", r"as published by the free software foundation (?:either )?(\d\.\d)"),
@@ -66,6 +82,12 @@ KNOWN_SENTENCES = (
     ("APACHE_DETAILS", r"see the license for the specific language governing permissions"),
     ("APACHE_TERMS", r"terms and conditions for use reproduction and distribution"),
     ("MPL_COPY", r"if a copy of the MPL was not distributed with this file"),
+    ("MPL_PORTIONS", r"portions created by .{0,80}?are copyright(?: c)?"),
+    ("PSF_PARTIES", r"this license agreement is between the python software foundation"),
+    ("PSF_GRANT", r"hereby grants licensee a non ?exclusive royalty free world ?wide license to reproduce"),
+    ("QUOTED_NOTICE", r"notice of copyright i e .{0,400}?all rights reserved"),
+    ("ARTISTIC_INTENT", r"the intent of this document is to state the conditions under which a package may be copied"),
+    ("OFL_GRANT", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
     ("BOOST_GRANT", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
     ("MIT_GRANT", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("MIT_NOTICE", r"the above copyright notice and this permission notice .{0,40}?shall be included in all copies"),
@@ -77,6 +99,10 @@ KNOWN_SENTENCES = (
     ("BSD_ENDORSEMENT", r"be used to endorse or promote products derived from this software"),
     ("BSD_DISCLAIMER", r"as is and any express(?:ed)? or implied warranties"),
     ("ISC_GRANT", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or"),
+    ("ISC_NOTICE", r"the above copyright notice and this permission notice appear in all copies"),
+    ("POSTGRESQL_GRANT", f"{_OLD_PERMISSION} without fee and without a written agreement"),
+    ("HPND_GRANT", _OLD_PERMISSION),
+    ("HPND_NOTICE", r"provided that the above copyright notice appears? in all copies"),
     ("ISC_DISCLAIMER", r"disclaims? all warranties with regard to this software"),
     ("ZLIB_DISCLAIMER", r"is provided as is without any express or implied warranty"),
     ("ZLIB_GRANT", r"permission is granted to anyone to use this software for any purpose"),
@@ -88,6 +114,9 @@ KNOWN_SENTENCES = (
     ("DEDICATION", r"(?<!not )(?:released into|dedicated to|placed in(?:to)?|is in) the public domain"),
     ("GRANT", f"{_OFFERED} {_UNDER}"),
     ("GRANT", f"(?:subject to the terms of|governed by|covered by) {_NAME}"),
+    ("GRANT", f"dual (?:licensed )?{_NAME}"),
+    ("LINK", r"https? (?:www )?(CC[\w.-]*)"),
+    ("ALTERNATIVE", f"(?<=> ){_NAME}(?= or | and | licenses|$)"),
     ("ALTERNATIVE", f"(?:or|and) (?:under )?{_NAME}"),
     ("TITLE", rf"^(?:license )?{_NAME}(?=(?: [A-Z][\w.-]*| \d*\s?\w+ \d{{4}}\b.*| copyright .*)?$)"),
     ("RESERVATION", r"all rights reserved"),
@@ -95,8 +124,9 @@ KNOWN_SENTENCES = (
 )
 
 _GNU = r"(?:AGPL|LGPL|GPL|GFDL)"
-_STATEMENT = r"(?:SPDX_TAG|GNU_GRANT|GRANT|TITLE)"
-_BSD_OPENING = r"(?:<TITLE:BSD[^>]*>)?(?:<COPYRIGHT>|<RESERVATION>){0,20}<BSD_GRANT><BSD_SOURCE><BSD_BINARY>"
+_STATEMENT = r"(?:SPDX_TAG|GNU_GRANT|GRANT|LINK|TITLE)"
+_HOLDERS = r"(?:<COPYRIGHT>|<RESERVATION>){0,40}"
+_BSD_OPENING = f"(?:<TITLE:BSD[^>]*>)?{_HOLDERS}<BSD_GRANT><BSD_SOURCE><BSD_BINARY>"
 
 # The licence that a run of sentences states. A rule uses up the sentences that it matches and leaves [its licence]
 # in their place, so the longer and stricter rules come first.
@@ -109,27 +139,35 @@ LICENSE_RULES = (
     ("[MIT]", r"<MIT_GRANT><MIT_NOTICE>"),
     ("[MIT-0]", r"<MIT_GRANT><MIT_DISCLAIMER>"),
     ("[BSL-1.0]", r"<BOOST_GRANT>(?:<UNKNOWN>)?<MIT_DISCLAIMER>"),
-    ("[ISC]", r"<ISC_GRANT>(?:<ISC_DISCLAIMER>|$)"),
+    ("[ISC]", r"<ISC_GRANT><ISC_NOTICE>"),
+    ("[0BSD]", r"<ISC_GRANT>(?:<ISC_DISCLAIMER>|$)"),
+    ("[HPND]", r"<HPND_GRANT><HPND_NOTICE>"),
+    ("[PostgreSQL]", r"<POSTGRESQL_GRANT>"),
+    ("[PSF-2.0]", r"<PSF_PARTIES><PSF_GRANT>"),
+    ("[Artistic-1.0]", r"<ARTISTIC_INTENT>"),
+    ("[OFL]", r"<OFL_GRANT>"),
     ("[Zlib]", r"<ZLIB_GRANT><ZLIB_ORIGIN><ZLIB_ALTERED><ZLIB_NOTICE>"),
     ("[Unlicense]", r"<UNLICENSE_GRANT>"),
     ("[$1-$2-or-later]", rf"<{_STATEMENT}:({_GNU})><GNU_VERSION:([\d.]+)><OR_LATER>"),
     ("[$1-$2]", rf"<{_STATEMENT}:({_GNU})><GNU_VERSION:([\d.]+)>"),
     ("[$1-or-later]", rf"<{_STATEMENT}:({_GNU}-[\d.]+)><OR_LATER>"),
-    ("[$1][$2]", rf"<{_STATEMENT}:([^>]+)><ALTERNATIVE:([^>]+)>"),
     ("[$1]", rf"<{_STATEMENT}:([^>]+)>"),
+    # Any number of alternatives, each right after a stated licence or the alternative before it.
+    ("[$1]", r"(?:(?<=\])|\G(?!^))<ALTERNATIVE:([^>]+)>"),
     ("[Public-Domain]", r"<DEDICATION>"),
     # Between a copyright line and a licence, the reservation is only a formula.
-    ("", r"<COPYRIGHT><RESERVATION>(?=(?:<COPYRIGHT>|<RESERVATION>){0,20}\[)"),
+    ("", rf"<COPYRIGHT><RESERVATION>(?={_HOLDERS}(?:<UNKNOWN>)?\[)|<MPL_PORTIONS><RESERVATION>"),
     ("[All-Rights-Reserved]", r"<RESERVATION>"),
 )
 
 # What the licences allow, from the most restrictive on.
 CATEGORIES = (
     ("proprietary", r"^All-Rights-Reserved"),
+    ("source_available", r"^(?:BUSL|SSPL)"),
     ("non_commercial", r"^CC-BY-NC"),
     ("no_derivatives", r"^CC-BY-ND"),
-    ("copyleft", r"^(?:AGPL|GPL|GFDL|CC-BY-SA)"),
-    ("weak_copyleft", r"^(?:LGPL|MPL|EPL)"),
-    ("permissive", r"^(?:MIT|BSD|BSL|Apache|ISC|Zlib|CC-BY)"),
+    ("copyleft", r"^(?:AGPL|GPL|GFDL|EUPL|ODbL|CC-BY-SA)"),
+    ("weak_copyleft", r"^(?:LGPL|MPL|EPL|CDDL|OFL|Artistic)"),
+    ("permissive", r"^(?:MIT|0?BSD|BSL|Apache|ISC|HPND|PostgreSQL|PSF|WTFPL|Zlib|CC-BY)"),
     ("public_domain", r"^(?:CC0|Unlicense|Public-Domain)"),
 )

@@ -57,6 +57,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     - ``doc_id``.
     - ``licenses``: the distinct licences in the order of the text, by SPDX name and with the version that it gives.
+      A name without a version is left out if the text also gives it with one.
     - ``category``: that of the most restrictive of them. It is ``unrecognised`` for a text that speaks of licensing
       but matches no rule, and ``none`` for the others, which include null and empty texts.
     - ``sentence_ids``: the evidence. ``UNKNOWN`` stands for a sentence about licensing that is not in the catalog.
@@ -72,6 +73,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         F.array_distinct(F.regexp_extract_all(matched, F.lit(r"\[([^\]]+)\]"))).alias("licenses"),
         F.regexp_extract_all("sequence", F.lit("<([^>]+)>")).alias("sentence_ids"),
     )
+    found = found.withColumn("licenses", _without_vaguer_names(F.col("licenses")))
     return found.select("doc_id", "licenses", _category().alias("category"), "sentence_ids")
 
 
@@ -87,20 +89,27 @@ def _is_legal(text: Column) -> Column:
 
 
 def _identifiers(sentence: Column) -> Column:
-    """One sentence as ``<IDENTIFIER>`` or ``<IDENTIFIER:argument>``. Notices that run together give several."""
+    """One sentence as ``<IDENTIFIER>`` or ``<IDENTIFIER:argument>``. Notices that run together give several.
+
+    An alternative belongs to a statement in its own sentence, so a sentence that has none before it is unknown.
+    """
     marking = (
         (rf"(?<![\w:])(?:{pattern})(?![\w>])", f"<{name}:$1>" if _has_argument(pattern) else f"<{name}>")
         for name, pattern in KNOWN_SENTENCES
     )
     marked = _rewritten(sentence, (*_NORMALISING, *_NAMING, *marking))
     identifiers = F.array_join(F.regexp_extract_all(marked, F.lit("<[^>]+>"), 0), "")
-    return F.regexp_replace(identifiers, "^$", f"<{UNKNOWN}>")
+    return F.regexp_replace(identifiers, "^(?=<ALTERNATIVE|$)", f"<{UNKNOWN}>")
 
 
 def _has_argument(pattern: str) -> bool:
     return pattern.count("(") > pattern.count("(?")
 
 
+def _without_vaguer_names(licenses: Column) -> Column:
+    return F.array_except(licenses, F.transform(licenses, lambda name: F.regexp_extract(name, "^(.+?)-[1-9]", 1)))
+
+
 def _category() -> Column:
     def has_license(pattern: str) -> Column:
         return F.exists("licenses", lambda name: name.rlike(pattern))
