@@ -3,10 +3,15 @@
 Equal vectors are merged, and the distinct ones are dealt into buckets as short binary codes. Within a bucket, an
 estimate from the codes and its confidence bound rule out nearly all pairs. Only the rows with a pair left fetch
 their vectors, and only those pairs are computed exactly. Tasks return counts and one link per row, never the pairs.
+
+A larger table is dealt more often. The deals run a few at a time, so the executors' disks hold a fixed multiple of
+the codes at any size, and a lost executor costs only the deals in progress.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +22,9 @@ from routeloom.execution import broadcast_if_small, splittable
 from routeloom.llm.arrays import matrix_from_bytes, matrix_to_bytes, matrix_to_lists
 from routeloom.llm.binary_codes import CODE_SCHEMA, Bands, Quantizer
 from routeloom.llm.components import label_components
+from routeloom.llm.frames import settled
 from routeloom.llm.vectors import Vectors, is_comparable, usual_dimension
-from routeloom.sources.stages import staged
+from routeloom.sources.stages import Stage, staging
 
 MIN_COSINE = 0.95
 RISK = 1e-6
@@ -28,6 +34,7 @@ SEED = 42
 _BUCKET = ["band", "key"]
 _TILE = [*_BUCKET, "left_slice", "right_slice"]
 _LINK_SCHEMA = "node long, other long, n_links long"
+_BANDS_PER_WAVE = 6
 _MAX_BROADCAST_BUCKETS = 1_000_000
 _VALUES_PER_STEP = 2**20
 
@@ -58,12 +65,13 @@ def group_similar_embeddings(
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
     comparable = rows.where(is_comparable(dimension))
     distinct = comparable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = staged(distinct.withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}))
+    nodes = settled(distinct.withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}))
 
     generator = np.random.default_rng(seed)
     quantizer = Quantizer.random(dimension, generator)
     bands = Bands.random(dimension, nodes.count() / bucket_rows, min_cosine, risk / 2, generator)
-    links = staged(_find_links(nodes, _Matcher(quantizer, bands, min_cosine, risk / 2), 2 * bucket_rows))
+    with staging(embeddings.sparkSession) as stage:
+        links = settled(_find_links(nodes, _Matcher(quantizer, bands, min_cosine, risk / 2), 2 * bucket_rows, stage))
 
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = label_components(nodes.drop("embedding"), links).join(counts, "node", "left")
@@ -133,19 +141,24 @@ class _Matcher:
         return left, right
 
 
-def _find_links(nodes: DataFrame, matcher: _Matcher, slice_rows: int) -> DataFrame:
+def _find_links(nodes: DataFrame, matcher: _Matcher, slice_rows: int, stage: Stage) -> DataFrame:
     schema = f"node long, keys array<long>, signature binary, {CODE_SCHEMA}"
-    codes = staged(nodes.select("node", "embedding").mapInArrow(matcher.encode, schema))
-    tiles = _tiles(codes.select("*", F.posexplode("keys").alias(*_BUCKET)).drop("keys"), slice_rows)
-    screened = tiles.groupBy(*_TILE).applyInArrow(lambda tile: matcher.screen(tile), tiles.schema)
+    codes = stage(nodes.select("node", "embedding").mapInArrow(matcher.encode, schema))
+    tiles = _tiles(codes.select("*", F.posexplode("keys").alias(*_BUCKET)).drop("keys"), slice_rows, stage)
+
+    def screen(bands: tuple[int, ...]) -> DataFrame:
+        wave = tiles.where(F.col("band").isin(*bands)).groupBy(*_TILE)
+        return settled(wave.applyInArrow(lambda tile: matcher.screen(tile), tiles.schema), stage)
+
+    screened = reduce(DataFrame.union, map(screen, batched(range(len(matcher.bands.bits)), _BANDS_PER_WAVE)))
     fetched = screened.join(splittable(nodes.select("node", "embedding", "copies")), "node")
     return fetched.groupBy(*_TILE).applyInArrow(lambda tile: matcher.verify(tile), _LINK_SCHEMA)
 
 
-def _tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
+def _tiles(entries: DataFrame, slice_rows: int, stage: Stage) -> DataFrame:
     """Send each entry to the tiles of its slice. An ordinary bucket is one slice and one tile."""
     sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
-    crowded = broadcast_if_small(staged(sizes.where(F.col("n_slices") > 1)), _MAX_BROADCAST_BUCKETS)
+    crowded = broadcast_if_small(settled(sizes.where(F.col("n_slices") > 1), stage), _MAX_BROADCAST_BUCKETS)
     n_slices = F.coalesce("n_slices", F.lit(1))
     sliced = entries.join(crowded, _BUCKET, "left").withColumn("slice", F.pmod(F.xxhash64("node"), n_slices))
     paired = sliced.withColumn("partner", F.explode(F.sequence(F.lit(0), n_slices - 1)))

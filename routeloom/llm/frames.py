@@ -7,6 +7,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.execution import overridden
+from routeloom.sources.stages import Stage, staged
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def whole_text() -> Column:
     """The ``text`` column as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -25,6 +30,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def settled(rows: DataFrame, stage: Stage = staged) -> DataFrame:
+    """Stage ``rows`` and have Spark free the shuffles behind them at once, not at some later garbage collection."""
+    with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return stage(rows)
+
+
 def one_per_worker[T](spark: SparkSession, tool: T) -> Callable[[], T]:
     """Broadcast a model-sized ``tool``, and return the function by which a task gets its Python worker's copy.
 
