@@ -5,7 +5,8 @@ positions. A query reads the lists of its own nearest pivots, ranks the vectors
 the two orders, and computes the exact cosine only for the best of them.
 
 The index is dealt by hash into shards of even size, whatever clusters the vectors form. A task searches one shard
-for one block of queries, and only its few best per query are shuffled.
+for one block of queries, and only its few best per query are shuffled. Every query goes to every shard and every
+shard to every block, so both are as large as a task's memory allows.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,15 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.llm.arrays import matrix_from_lists, matrix_to_lists, offsets_of, owners, ranges
+from routeloom.llm.arrays import matrix_from_lists, matrix_to_lists
 from routeloom.llm.frames import one_per_worker
 from routeloom.llm.vectors import Vectors, is_comparable, usual_dimension
 from routeloom.sources.stages import staged
 
 N_PIVOTS = 2048
 PREFIX_LENGTH = 64
-SHARD_ROWS = 4096
-BLOCK_ROWS = 16_384
 N_PROBES = 256
 TARGET_RECALL = 0.98
 
@@ -33,6 +32,11 @@ _MAX_PIVOT_COSINE = 0.95
 _ROWS_PER_STEP = 512
 _TILE = ["shard", "block"]
 
+# The components and pivot numbers of a full shard or block. A small index is cut finer, to keep several tasks busy.
+_VALUES_PER_SIDE = 2**22
+_SMALL_SHARD_ROWS = 4096
+_SMALL_SHARDS = 16
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -45,23 +49,32 @@ class PermutationIndex:
 
 
 def build_index(
-    embeddings: DataFrame, n_pivots: int = N_PIVOTS, prefix_length: int = PREFIX_LENGTH, shard_rows: int = SHARD_ROWS
+    embeddings: DataFrame, n_pivots: int = N_PIVOTS, prefix_length: int = PREFIX_LENGTH, shard_rows: int | None = None
 ) -> PermutationIndex:
     """Index every row. The pivots are a sample of at most ``n_pivots`` rows, drawn by hash.
 
     Rows take no part if their id is null, or their vector is null, empty or zero, holds a null or non-finite value,
     or differs from the table's usual length. Repeated rows count once. An index without rows finds nothing.
+
+    A shard holds up to about ``shard_rows``, by default as many as fit a task at this length of vector.
     """
     dimension = usual_dimension(embeddings)
     sample = _sample(_usable(embeddings, dimension), n_pivots, "pivots").toArrow()
     pivots = _spread_out(Vectors.of(sample["embedding"]).directions()) if len(sample) else np.eye(1, dimension)
     prefix_length = min(prefix_length, len(pivots))
     entries = _with_permutations(embeddings, pivots, prefix_length)
-    return PermutationIndex(pivots, prefix_length, entries, max(1, ceil(entries.count() / shard_rows)))
+    n_rows = entries.count()
+    n_full_shards = ceil(n_rows / (shard_rows or _rows_per_side(dimension, prefix_length)))
+    n_small_shards = min(_SMALL_SHARDS, ceil(n_rows / _SMALL_SHARD_ROWS))
+    return PermutationIndex(pivots, prefix_length, entries, max(1, n_full_shards, n_small_shards))
 
 
 def search(
-    index: PermutationIndex, queries: DataFrame, k: int, rerank_share: float | None = None, block_rows: int = BLOCK_ROWS
+    index: PermutationIndex,
+    queries: DataFrame,
+    k: int,
+    rerank_share: float | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, or all if there are fewer, without those of the query's own id.
 
@@ -85,7 +98,7 @@ def tune_rerank_share(
     The probes are compared with all rows, which shows how deep in the footrule order their true neighbours lie.
     """
     probes = _sample(_usable(queries, index.pivots.shape[1]), n_probes, "probes")
-    depths = _nearest(index, probes, k, 1.0, BLOCK_ROWS).select("depth").toArrow()["depth"].to_numpy()
+    depths = _nearest(index, probes, k, 1.0).select("depth").toArrow()["depth"].to_numpy()
     return float(np.quantile(depths, recall, method="higher")) if len(depths) else 1.0
 
 
@@ -94,20 +107,25 @@ class InvertedFiles:
 
     def __init__(self, permutations: np.ndarray, n_pivots: int):
         self._n_rows, self._prefix_length = permutations.shape
-        self._rows, self._positions = np.divmod(np.argsort(permutations, None, kind="stable"), self._prefix_length)
-        self._sizes = np.bincount(permutations.ravel(), minlength=n_pivots)
-        self._starts = offsets_of(self._sizes)
+        pivots = permutations.ravel().astype(np.min_scalar_type(n_pivots))
+        postings = np.stack(np.divmod(pivots.argsort(kind="stable").astype(np.int32), self._prefix_length))
+        self._sizes = np.bincount(pivots, minlength=n_pivots)
+        self._files = np.split(postings, np.cumsum(self._sizes)[:-1], axis=1)
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """Each row's sum of the differences of all pivots' positions. Pivots beyond a prefix stand right behind it.
 
         Rows start at the distance of two prefixes that share nothing, and each posting takes off what it saves.
         """
-        sizes = self._sizes[permutation]
-        postings = ranges(self._starts[permutation], sizes)
-        saved = 2 * (self._prefix_length - np.maximum(self._positions[postings], owners(sizes)))
+        rows, positions = np.concatenate([self._files[pivot] for pivot in permutation.tolist()], axis=1)
+        own_positions = np.arange(self._prefix_length, dtype=np.int32).repeat(self._sizes[permutation])
+        saved = 2 * (self._prefix_length - np.maximum(positions, own_positions))
         unrelated = self._prefix_length * (self._prefix_length + 1)
-        return unrelated - np.bincount(self._rows[postings], saved, self._n_rows).astype(np.int64)
+        return unrelated - np.bincount(rows, saved, self._n_rows).astype(np.int64)
+
+
+def _rows_per_side(dimension: int, prefix_length: int) -> int:
+    return ceil(_VALUES_PER_SIDE / (dimension + prefix_length))
 
 
 def _usable(embeddings: DataFrame, dimension: int) -> DataFrame:
@@ -140,7 +158,10 @@ def _with_permutations(embeddings: DataFrame, pivots: np.ndarray, prefix_length:
     return staged(_usable(embeddings, pivots.shape[1]).distinct().withColumn("permutation", permutation("embedding")))
 
 
-def _nearest(index: PermutationIndex, queries: DataFrame, k: int, share: float, block_rows: int) -> DataFrame:
+def _nearest(
+    index: PermutationIndex, queries: DataFrame, k: int, share: float, block_rows: int | None = None
+) -> DataFrame:
+    block_rows = block_rows or _rows_per_side(index.pivots.shape[1], index.prefix_length)
     queries = _with_permutations(queries, index.pivots, index.prefix_length)
     counts = {"shard": index.n_shards, "block": max(1, ceil(queries.count() / block_rows))}
 
@@ -164,8 +185,8 @@ def _tile_search(n_pivots: int, k: int, share: float) -> Callable[[pa.Table, pa.
         targets, permutations = Vectors.of(queries["embedding"]), matrix_from_lists(queries["permutation"])
         for number, query_id in enumerate(queries["vec_id"].to_pylist()):
             others = np.flatnonzero(ids != query_id)
-            ranked = np.sort(files.footrule(permutations[number])[others] << 32 | others)
-            shortlist = ranked[: max(k, ceil(share * len(ids)))] & 0xFFFFFFFF
+            distances_and_rows = files.footrule(permutations[number])[others] << 32 | others
+            shortlist = _smallest(distances_and_rows, max(k, ceil(share * len(ids)))) & 0xFFFFFFFF
             scores = vectors[shortlist].cosines(targets[number])
             best = np.lexsort((shortlist, -scores))[:k]
             yield np.full(len(best), query_id), ids[shortlist[best]], scores[best], (best + 1) / len(ids)
@@ -178,3 +199,8 @@ def _tile_search(n_pivots: int, k: int, share: float) -> Callable[[pa.Table, pa.
         return pa.table([np.concatenate(column) for column in columns], schema=schema)
 
     return search_tile
+
+
+def _smallest(values: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` smallest values in order, without sorting the others."""
+    return np.sort(np.partition(values, count)[:count] if count < len(values) else values)

@@ -55,6 +55,11 @@ def test_reranking_everything_is_exact_over_several_shards_and_blocks(index, emb
     assert sorted(row[:3] for row in found) == true_neighbours(vectors, range(60))
 
 
+def test_long_vectors_get_smaller_shards(spark):
+    long = spark.range(300).selectExpr("id AS vec_id", "array_append(array_repeat(1F, 16383), float(id)) AS embedding")
+    assert build_index(long, n_pivots=4).n_shards == 2
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark, vectors):
     embeddings = embeddings_of(spark, [(n, vectors[n if n % 3 else 0]) for n in range(900)])
     found = search(build_index(embeddings, shard_rows=200), embeddings.where("vec_id IN (3, 600)"), 5).collect()
