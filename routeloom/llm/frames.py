@@ -22,6 +22,12 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def id_draws(seed: int) -> list[Column]:
+    """Eight unsigned 32-bit numbers per document: the SHA-256 of ``seed:doc_id``, in which a null id is empty."""
+    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
+    return [F.conv(F.substring(digest, start + 1, 8), 16, 10).cast("long") for start in range(0, 64, 8)]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name like ``name`` for a working column that does not clash with one of ``rows``."""
     taken = {column.lower() for column in rows.columns}
