@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs on a folder with the Parquet tables ``documents`` and ``embeddings``.
+"""Ready-made corpus jobs on a folder with the Parquet tables ``documents``, ``embeddings`` and ``benchmark``.
 
 Vocabulary files are looked up in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
 """
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from routeloom.llm.bpe import ByteBpe, encode_documents
 from routeloom.llm.embedding_dedup import group_similar_embeddings
+from routeloom.llm.exact_search import build_block_index, search_exactly
+from routeloom.llm.fill_in_middle import fill_in_middle, restored_text
 from routeloom.llm.language import identify_languages, train_language_model
 from routeloom.llm.licenses import scan_licenses
 from routeloom.llm.packing import pack_documents
 from routeloom.llm.permutation_index import build_index, search
+from routeloom.llm.resampling import HashedNgrams, resample_to_target
 from routeloom.llm.sentence_spans import remove_repeated_spans
 from routeloom.llm.simhash import group_near_duplicates
 from routeloom.llm.token_matrices import pack_token_matrices, write_token_matrices
@@ -87,6 +90,32 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_word_tokens(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble those of the benchmark, and draw a tenth by that weight."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return resample_to_target(read_documents(spark, data_dir), benchmark, HashedNgrams(shortest=1, longest=1))
+
+
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move some lines of every text to its end and restore it, and digest both texts so that runs can be compared."""
+    return fill_in_middle(read_documents(spark, data_dir), "line").select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact five highest inner products with all vectors, for each vector whose id is divisible by 50."""
+    embeddings = read_embeddings(spark, data_dir)
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return search_exactly(build_block_index(embeddings), queries, N_NEIGHBOURS)
+
+
 def pack_word_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack any documents as ``packed_sequences`` does."""
     tokenizer = JsonTokenizer(_vocabulary_path(tokenizer_dir, WORD_TOKENIZER_FILE), by_word=True)
