@@ -54,6 +54,30 @@ LICENSE_NAMES = (
     ("CC-BY", _CC_BY),
 )
 
+# These also name universities, peoples and programs. They stand for a licence only if a version follows them, or if
+# the list of names that they are in follows a word like "licensed" or comes right before it.
+_AMBIGUOUS = r"(?:mit|expat|apache|bsd|isc|zlib|mpl|epl|ofl|bsl)"
+_LIST_WORDS = r"or|and|either|both|of|the|an?|new|modified|revised|simplified|original|clause|style|software|only|later"
+_LISTED = rf"(?: (?:{_AMBIGUOUS}|[al]?gpl|gnu|0bsd|cc0|unlicense|[\d.]+|{_LIST_WORDS})\b){{0,20}}"
+_LEAD = (
+    r"\blicensed under(?: the terms(?: and conditions)? of)?|\blicense identifier|\bdual licensed|^license|"
+    r"\blicense(?= or| and)|\d clause|\d\.\d of|\bcopy of|\b(?:released|distributed) under(?= \w+ ?$)"
+)
+_ANY_NAME = "|".join(pattern for _, pattern in LICENSE_NAMES)
+
+# Replacements that remove the ambiguous words which name no licence, and spell out "uses the ... license".
+CONFIRMING = (
+    (rf"((?:{_LEAD}){_LISTED})|\b{_AMBIGUOUS}\b(?!{_LISTED} licens| \d\.\d| \d clause)", "$1"),
+    (rf"\buses(?= (?:the|an?) (?:{_ANY_NAME})(?: \d\.\d)?(?: license|(?<=license))\b)", "is under"),
+)
+
+# A negation covers the words after it up to the end of its clause.
+NEGATION = (
+    r"(?:not(?! only)|no(?! warrant| guarantee| charge| cost| fee| event)|cannot|never|nothing|none|neither|nor|"
+    r"forbidden|prohibited)"
+)
+_NEW_CLAUSE = r"(?:but|although|instead|except|(?<!or )otherwise|while|whereas|all rights|and (?:it )?(?:is|are))"
+
 # Names are the only words with a capital once they have been put in. They carry their version, as in ``GPL-3.0``.
 _NAME = r"(?:either |both )?(?:of )?(?:the |an? )?(0?[A-Z][\w.-]*)"
 _UNDER = r"under (?:the terms (?:and conditions )?of )?" + _NAME
@@ -63,10 +87,23 @@ _OLD_PERMISSION = (
     r"permission to use copy modify (?:and distribute|distribute and sell) "
     r"this software and its (?:associated )?documentation for any purpose"
 )
+_NEGATED = rf"{NEGATION} (?:(?!{_NEW_CLAUSE}\b)[^ <]+ ){{0,20}}?"
+_WORK = r"(?:photo(?:graph)?|image|picture|illustration|figure|map|icons?|video|music|text)"
+
+# The ways in which a sentence says on what terms a work is offered. Each counts unless it is negated.
+_CLAIMS = (
+    ("DEDICATION", r"(?:released into|dedicated to|placed in(?:to)?|is in) the public domain"),
+    ("GRANT", f"{_OFFERED} {_UNDER}"),
+    ("GRANT", f"(?:subject to the terms of|governed by|covered by) {_NAME}"),
+    ("GRANT", f"dual (?:licensed )?{_NAME}"),
+    ("DESCRIPTION", rf"this (?:\w+ ){{1,2}}is {_UNDER}"),
+    ("DESCRIPTION", f"(?:is|are) {_NAME} licensed"),
+    ("CREDIT", rf"{_WORK} (?:by|from|credit) (?:(?!{NEGATION}\b)[^ <]+ ){{1,8}}?(CC[\w.-]*)"),
+)
 
 # The identifier of each known sentence and its telling words. A group in the pattern becomes its argument.
 KNOWN_SENTENCES = (
-    ("DENIAL", rf"(?:not|never|no longer|n t) (?:be |been )?{_OFFERED} {_UNDER}"),
+    *(("DENIAL", _NEGATED + claim) for _, claim in _CLAIMS),
     ("MENTION", f"{_OTHER_WORKS}{_OFFERED} {_UNDER}"),
     ("SPDX_TAG", f"spdx license identifier {_NAME}"),
     ("GNU_GRANT", f"you can redistribute it and or modify it {_UNDER}"),
@@ -111,10 +148,8 @@ KNOWN_SENTENCES = (
     ("ZLIB_NOTICE", r"this notice may not be removed or altered from any source distribution"),
     ("NO_LIABILITY", r"in no event (?:shall|will) .{0,100}?be (?:held )?liable"),
     ("UNLICENSE_GRANT", r"this is free and unencumbered software released into the public domain"),
-    ("DEDICATION", r"(?<!not )(?:released into|dedicated to|placed in(?:to)?|is in) the public domain"),
-    ("GRANT", f"{_OFFERED} {_UNDER}"),
-    ("GRANT", f"(?:subject to the terms of|governed by|covered by) {_NAME}"),
-    ("GRANT", f"dual (?:licensed )?{_NAME}"),
+    *_CLAIMS,
+    ("GRANT", f"(?<=> )but (?:only |rather )?{_UNDER}"),
     ("LINK", r"https? (?:www )?(CC[\w.-]*)"),
     ("ALTERNATIVE", f"(?<=> ){_NAME}(?= or | and | licenses|$)"),
     ("ALTERNATIVE", f"(?:or|and) (?:under )?{_NAME}"),
@@ -124,7 +159,7 @@ KNOWN_SENTENCES = (
 )
 
 _GNU = r"(?:AGPL|LGPL|GPL|GFDL)"
-_STATEMENT = r"(?:SPDX_TAG|GNU_GRANT|GRANT|LINK|TITLE)"
+_STATEMENT = r"(?:SPDX_TAG|GNU_GRANT|GRANT|DESCRIPTION|CREDIT|LINK|TITLE)"
 _HOLDERS = r"(?:<COPYRIGHT>|<RESERVATION>){0,40}"
 _BSD_OPENING = f"(?:<TITLE:BSD[^>]*>)?{_HOLDERS}<BSD_GRANT><BSD_SOURCE><BSD_BINARY>"
 

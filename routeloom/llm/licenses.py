@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from routeloom.llm.frames import whole_text
 from routeloom.llm.license_catalog import (
     CATEGORIES,
+    CONFIRMING,
     KNOWN_SENTENCES,
     LEGAL_ABBREVIATIONS,
     LEGAL_STEMS,
     LICENSE_NAMES,
     LICENSE_RULES,
+    NEGATION,
 )
 
 UNKNOWN = "UNKNOWN"
@@ -32,18 +34,23 @@ _UNWRAPPING = (
 )
 _SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\bver\.)(?<!\binc\.)(?<!\bltd\.) "
 _AS_A_LICENSE = r"\b(?:under|of|by) (?:the )?(?:gnu )?{word}\b|\b{word}(?:[ -]nc)?(?:[ -]nd|[ -]sa)?[ -]?v?\d"
-_NORMALISING = (
+_SINGLE_SPACES = (r"^ +| +$| (?= )", "")
+NORMALISING = (
     ("licenc", "licens"),
     ("©", " copyright "),
     (r"""\blicense["']? ?[:=]""", "licensed under "),
+    (r"n['’]t\b", " not"),
+    (rf"(\b{NEGATION}\b[^;]{{0,300}}?)(?:;|,(?= (?:it|this|they) (?:is|are) ))", "$1 but "),
     (r"(?<=\d)\+", " or later"),
     (r"(?<!\d)\.|\.(?!\d)", " "),
     (r"[^\p{L}\p{N}.]+", " "),
     (r"(?:\b(?:version|ver|v) ?|(?<=gpl) ?v?)(\d\.\d)\b", " $1"),
     (r"(?:\b(?:version|ver|v) ?|(?<=gpl|apache) ?v?)(\d)\b(?!\.)", " $1.0"),
-    (r"^ +| +$| (?= )", ""),
+    _SINGLE_SPACES,
+    *CONFIRMING,
+    _SINGLE_SPACES,
 )
-_NAMING = (
+NAMING = (
     *((rf"\b(?:{pattern})\b(?: license\b)?", name) for name, pattern in LICENSE_NAMES),
     (r"\b(\d\.\d) of the ([A-Z][\w-]*)", "$2 $1"),
     (r"\b([A-Z][\w-]*)(?: \1)? (\d\.\d)(?: international| universal| unported)?(?: public)?(?: license)?\b", "$1-$2"),
@@ -61,6 +68,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     - ``category``: that of the most restrictive of them. It is ``unrecognised`` for a text that speaks of licensing
       but matches no rule, and ``none`` for the others, which include null and empty texts.
     - ``sentence_ids``: the evidence. ``UNKNOWN`` stands for a sentence about licensing that is not in the catalog.
+
+    A licence that the text denies or only mentions is not listed. No rows give no rows.
     """
     unwrapped = documents.select("doc_id", F.lower(_rewritten(whole_text(), _UNWRAPPING)).alias("text"))
     sentences = F.when(_is_legal(F.col("text")), F.filter(F.split("text", _SENTENCE_END), _is_legal))
@@ -97,7 +106,7 @@ def _identifiers(sentence: Column) -> Column:
         (rf"(?<![\w:])(?:{pattern})(?![\w>])", f"<{name}:$1>" if _has_argument(pattern) else f"<{name}>")
         for name, pattern in KNOWN_SENTENCES
     )
-    marked = _rewritten(sentence, (*_NORMALISING, *_NAMING, *marking))
+    marked = _rewritten(sentence, (*NORMALISING, *NAMING, *marking))
     identifiers = F.array_join(F.regexp_extract_all(marked, F.lit("<[^>]+>"), 0), "")
     return F.regexp_replace(identifiers, "^(?=<ALTERNATIVE|$)", f"<{UNKNOWN}>")
 
