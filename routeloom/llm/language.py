@@ -7,7 +7,6 @@ its known character n-grams of the greatest length that has any. A text scores t
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.llm.arrays import owners, text_slices
+from routeloom.llm.arrays import offsets_of, owners, ranges, text_slices
 from routeloom.llm.frames import one_per_worker, whole_text
 from routeloom.sources.stages import staging
 
@@ -26,21 +25,35 @@ MIN_SCORE = 0.5
 MAX_MODEL_BYTES = 2**30
 
 _BYTES_PER_ENTRY = 32
+_FEATURES_PER_STEP = 2**14
 _WORD = r"\p{L}[\p{L}\p{M}]*"
 _WHOLE_WORDS = 0
 
 
 @dataclass(frozen=True)
 class FrequencyTable:
-    """Words or n-grams of one length, and their log frequencies with one row per language."""
+    """Words or n-grams of one length. Between its ``offsets``, each has an entry for every language that knows it.
+
+    An entry's ``gains`` is the log of how much more frequent the feature is there than one that the language lacks.
+    """
 
     features: pa.Array
-    log_frequencies: np.ndarray
+    offsets: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
 
     def find(self, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the known ones among ``features``, and their columns in the table."""
-        columns = pc.index_in(features, self.features).fill_null(-1).to_numpy()
-        return np.flatnonzero(columns >= 0), columns[columns >= 0]
+        """The positions of the known ones among ``features``, and their numbers in the table."""
+        numbers = pc.index_in(features, self.features).fill_null(-1).to_numpy()
+        return np.flatnonzero(numbers >= 0), numbers[numbers >= 0]
+
+    def add_gains(self, numbers: np.ndarray, scores: np.ndarray, columns: np.ndarray) -> None:
+        """Add the gains of each numbered feature to one of the ``columns`` of ``scores``, whose rows are languages."""
+        for start in range(0, len(numbers), _FEATURES_PER_STEP):
+            some = slice(start, start + _FEATURES_PER_STEP)
+            sizes = self.offsets[numbers[some] + 1] - self.offsets[numbers[some]]
+            entries = ranges(self.offsets[numbers[some]], sizes)
+            np.add.at(scores, (self.languages[entries], columns[some].repeat(sizes)), self.gains[entries])
 
 
 @dataclass(frozen=True)
@@ -68,19 +81,19 @@ class LanguageModel:
 
     def _score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's score per language, and whether anything of it is known. If not, it favours no language."""
-        scores, is_scored = np.zeros((len(self.languages), len(words)), np.float32), np.zeros(len(words), bool)
-        known, columns = self.tables[_WHOLE_WORDS].find(words)
-        scores[:, known], is_scored[known] = self.tables[_WHOLE_WORDS].log_frequencies[:, columns], True
+        scores, n_known = np.zeros((len(self.languages), len(words)), np.float32), np.zeros(len(words), np.float32)
+        known, numbers = self.tables[_WHOLE_WORDS].find(words)
+        self.tables[_WHOLE_WORDS].add_gains(numbers, scores, known)
+        n_known[known] = 1
         for order in range(len(self.tables) - 1, 0, -1):
-            unseen = np.flatnonzero(~is_scored)
+            unseen = np.flatnonzero(n_known == 0)
             padded = [_padding(order) + word + _padding(order) for word in words.take(unseen).to_pylist()]
             grams = [word[start : start + order] for word in padded for start in range(len(word) - order + 1)]
-            known, columns = self.tables[order].find(pa.array(grams, pa.string()))
-            word_of = owners([max(0, len(word) - order + 1) for word in padded])[known]
-            n_known = np.bincount(word_of, minlength=len(unseen))
-            sums = _sums(self.tables[order].log_frequencies, columns, word_of, len(unseen))
-            scores[:, unseen], is_scored[unseen] = sums / np.maximum(n_known, 1), n_known > 0
-        return scores, is_scored
+            known, numbers = self.tables[order].find(pa.array(grams, pa.string()))
+            word_of = unseen[owners([max(0, len(word) - order + 1) for word in padded])[known]]
+            self.tables[order].add_gains(numbers, scores, word_of)
+            n_known += np.bincount(word_of, minlength=len(words))
+        return scores / np.maximum(n_known, 1), n_known > 0
 
 
 def train_language_model(
@@ -89,9 +102,13 @@ def train_language_model(
     """Count the words and the character n-grams up to ``max_order`` in all texts that have a ``lang``.
 
     The model keeps what makes up at least ``min_frequency`` of a language's words, or of its n-grams of one length.
-    So it has at most 1 / ``min_frequency`` entries for each, however large the corpus is. What a language lacks counts
-    as a tenth of that frequency. Repeated rows count each time, and without labelled words the model has no language.
+    So it has at most 1 / ``min_frequency`` entries for each, however large the corpus is. At 0 it keeps everything.
+    What a language lacks counts as a tenth of that frequency, or at 0 as a tenth of the lowest one in the model.
+
+    Repeated rows count each time, and without labelled words, as in an empty table, the model has no language.
     """
+    if not 0 <= min_frequency <= 1:
+        raise ValueError("min_frequency must lie between 0 and 1")
     labelled = documents.where(F.isnotnull("lang"))
     words = labelled.select(F.col("lang").cast("string"), F.explode(_words()).alias("feature"))
     with staging(documents.sparkSession) as stage:
@@ -101,10 +118,10 @@ def train_language_model(
         totals = stage(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))
         frequencies = counts.join(totals, ["lang", "order"]).withColumn("frequency", F.col("count") / F.col("total"))
         kept = stage(frequencies.where(F.col("frequency") >= min_frequency).drop("count", "total"))
-        n_entries, n_languages = kept.agg(F.count("*"), F.count_distinct("lang")).first()
-        if n_entries * (_BYTES_PER_ENTRY + 4 * n_languages) > MAX_MODEL_BYTES:
+        entry_bytes = F.octet_length("feature") + F.octet_length("lang") + _BYTES_PER_ENTRY
+        if (kept.agg(F.sum(entry_bytes)).first()[0] or 0) > MAX_MODEL_BYTES:
             raise ValueError("the model would be too large to broadcast: raise min_frequency")
-        return _assemble(kept.toArrow(), max_order, log(min_frequency / 10))
+        return _assemble(kept.toArrow(), max_order, min_frequency)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -113,7 +130,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Returns per input row, whatever its id, ``doc_id``, ``lang_pred`` and ``score``. The score lies between 0 and 1: the
     winner's share of the per-word likelihood of all languages, times the share of words of which anything is known.
     Ties go to the first language by name. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if the model has no language.
+    every text if the model has no language. No rows give no rows.
     """
     predicted = documents.select("doc_id", _prediction(documents.sparkSession, model).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
@@ -146,16 +163,17 @@ def _grams(word_counts: DataFrame, order: int) -> DataFrame:
     return word_counts.select("lang", F.lit(order).alias("order"), F.explode(overlapping).alias("feature"), "count")
 
 
-def _assemble(entries: pa.Table, max_order: int, penalty: float) -> LanguageModel:
+def _assemble(entries: pa.Table, max_order: int, min_frequency: float) -> LanguageModel:
     languages = entries["lang"].unique().sort()
+    if_lacking = (min_frequency or entries["frequency"].to_numpy().min(initial=1)) / 10
     tables = []
     for order in range(max_order + 1):
         own = entries.filter(pc.field("order") == order)
-        features = own["feature"].unique()
-        log_frequencies = np.full((len(languages), len(features)), penalty, np.float32)
-        cells = pc.index_in(own["lang"], languages).to_numpy(), pc.index_in(own["feature"], features).to_numpy()
-        log_frequencies[cells] = np.log(own["frequency"].to_numpy())
-        tables.append(FrequencyTable(features, log_frequencies))
+        coded = own["feature"].combine_chunks().dictionary_encode()
+        own = own.take(pc.sort_indices(coded.indices))
+        offsets = offsets_of(np.bincount(coded.indices.to_numpy())).astype(np.int32)
+        gains = np.log(own["frequency"].to_numpy() / if_lacking).astype(np.float32)
+        tables.append(FrequencyTable(coded.dictionary, offsets, pc.index_in(own["lang"], languages).to_numpy(), gains))
     return LanguageModel(languages.to_pylist(), tables)
 
 

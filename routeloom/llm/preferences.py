@@ -38,7 +38,7 @@ class ChatTemplate:
         def add(so_far: Column, turn: Column) -> Column:
             length = so_far["length"] + F.length(self._rendered(turn))
             end = length - len(self.separator)
-            trained = F.struct((end - len(self.end_of_turn) - F.length(turn["text"])).alias("start"), end.alias("end"))
+            trained = _range(end - len(self.end_of_turn) - F.length(turn["text"]), end)
             ranges = F.when(turn["role"] == self.trained_role, F.array_append(so_far["ranges"], trained))
             return F.struct(length.alias("length"), ranges.otherwise(so_far["ranges"]).alias("ranges"))
 
@@ -60,12 +60,15 @@ def format_preferences(
     - ``prompt``: the longest common prefix, rendered once. It has ``n_prompt_turns`` turns equal in role and text.
     - ``chosen`` and ``rejected``: the rest of each side, so that the prompt and either are that whole conversation.
     - ``chosen_mask`` and ``rejected_mask``: the ranges of their characters that count for the loss.
-    - ``is_trainable``: whether both have such a range. That is not so for equal conversations or a missing side.
-    - ``part``: 0, unless a side has more than ``turns_per_row`` turns. So that no task has to hold such a pair, both
-      sides are cut after every ``turns_per_row`` turns, into parts whose prompts and completions add up to its own.
+    - ``is_trainable``: whether the row is a whole pair, and both sides have such a range. They have none if the
+      conversations are equal or one is missing.
+    - ``part`` and ``n_parts``: 0 and 1, unless a side has more than ``turns_per_row`` turns. So that no task has to
+      hold such a pair, both sides are cut after every ``turns_per_row`` turns, into parts whose prompts and completions
+      add up to its own. No part is trainable on its own. ``join_parts`` gives the whole pair.
 
     Repeated rows count once. Turns are ordered by number, null first, and then by role and text. A null role is
-    ``unknown`` and a null text is empty. Rows without ``conv_id`` belong to no pair, and no rows give no pairs.
+    ``unknown`` and a null text is empty. A text of any length is rendered whole. Rows without ``conv_id`` belong to no
+    pair, and no rows give no pairs.
     """
     if turns_per_row < 1:
         raise ValueError("turns_per_row must be at least 1")
@@ -86,8 +89,49 @@ def format_preferences(
         template.render(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt"),
         *(template.render(rest).alias(side) for side, rest in rests.items()),
         *(template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
+        "n_parts",
     )
-    return formatted.withColumn("is_trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
+    return _judged(formatted)
+
+
+def join_parts(formatted: DataFrame) -> DataFrame:
+    """One row per pair, the same as if ``format_preferences`` had cut none.
+
+    One task then holds a whole pair, so first leave out by ``n_parts`` those that no model could take in.
+    """
+
+    def mask(side: str) -> Column:
+        def shifted(part: Column) -> Column:
+            shift = part[f"{side}_start"]
+            return F.transform(part[f"{side}_mask"], lambda own: _range(own["start"] + shift, own["end"] + shift))
+
+        return F.flatten(F.transform("parts", shifted)).alias(f"{side}_mask")
+
+    so_far = Window.partitionBy("conv_id").orderBy("part")
+    starts = {f"{side}_start": (F.sum(F.length(side)).over(so_far) - F.length(side)).cast("int") for side in _SIDES}
+    cut = formatted.where("n_parts > 1").withColumns(starts)
+    gathered = cut.groupBy("conv_id").agg(
+        F.sum("n_prompt_turns").cast("int").alias("n_prompt_turns"),
+        F.sort_array(F.collect_list(F.struct(*cut.columns))).alias("parts"),
+    )
+    joined = gathered.select(
+        "conv_id",
+        F.lit(0).alias("part"),
+        "n_prompt_turns",
+        *(F.array_join(F.col("parts")[name], "").alias(name) for name in ("prompt", *_SIDES)),
+        *map(mask, _SIDES),
+        F.lit(1).alias("n_parts"),
+    )
+    return formatted.where("n_parts = 1").unionByName(_judged(joined))
+
+
+def _judged(formatted: DataFrame) -> DataFrame:
+    has_answers = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
+    return formatted.withColumn("is_trainable", (F.col("n_parts") == 1) & has_answers)
+
+
+def _range(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _side(turns: DataFrame, side: str) -> DataFrame:
@@ -101,16 +145,16 @@ def _side(turns: DataFrame, side: str) -> DataFrame:
 
 
 def _whole_pairs(turns: DataFrame) -> DataFrame:
-    return _compared_parts(turns.withColumn("part", F.lit(0).cast("long")))
+    return _compared_parts(turns.selectExpr("*", "0L AS part")).selectExpr("*", "1L AS n_parts")
 
 
 def _long_pairs(turns: DataFrame, turns_per_row: int) -> DataFrame:
     """Compare pairs part by part. Turns that are equal again after the part in which they fork are no prefix."""
     parts = staged(_compared_parts(_with_positions(turns).withColumn("part", F.expr(f"position div {turns_per_row}"))))
-    forked = parts.where(F.col("n_prompt_turns") < F.greatest(*map(F.size, _SIDES)))
-    forks = forked.groupBy("conv_id").agg(F.min("part").alias("fork"))
+    fork = F.min(F.when(F.col("n_prompt_turns") < F.greatest(*map(F.size, _SIDES)), F.col("part")))
+    pairs = parts.groupBy("conv_id").agg(fork.alias("fork"), F.count("*").alias("n_parts"))
     n_prompt_turns = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("n_prompt_turns"))
-    return parts.join(splittable(forks), "conv_id", "left").withColumn("n_prompt_turns", n_prompt_turns).drop("fork")
+    return parts.join(splittable(pairs), "conv_id").withColumn("n_prompt_turns", n_prompt_turns).drop("fork")
 
 
 def _with_positions(turns: DataFrame) -> DataFrame:

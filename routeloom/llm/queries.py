@@ -12,10 +12,11 @@ from routeloom.llm.bpe import ByteBpe, encode_documents
 from routeloom.llm.embedding_dedup import group_similar_embeddings
 from routeloom.llm.exact_search import build_block_index, search_exactly
 from routeloom.llm.fill_in_middle import fill_in_middle, restored_text
-from routeloom.llm.language import identify_languages, train_language_model
+from routeloom.llm.language import MIN_FREQUENCY, identify_languages, train_language_model
 from routeloom.llm.licenses import scan_licenses
 from routeloom.llm.packing import pack_documents
 from routeloom.llm.permutation_index import build_index, search
+from routeloom.llm.preferences import format_preferences
 from routeloom.llm.resampling import HashedNgrams, resample_to_target
 from routeloom.llm.sentence_spans import remove_repeated_spans
 from routeloom.llm.simhash import group_near_duplicates
@@ -63,10 +64,19 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), N_NEIGHBOURS)
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the languages from four fifths of the documents and predict all. The others show the accuracy."""
+def preference_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A prompt and two masked completions for each conversation in the tables of turns ``chosen`` and ``rejected``."""
+    return format_preferences(*(spark.read.parquet(table_path(data_dir, name)) for name in ("chosen", "rejected")))
+
+
+def document_languages(spark: SparkSession, data_dir: str, min_frequency: float = MIN_FREQUENCY) -> DataFrame:
+    """Learn the languages from four fifths of the documents and predict all. The others show the accuracy.
+
+    With a ``min_frequency`` of 0 the model keeps even the rarest word.
+    """
     documents = read_documents(spark, data_dir)
-    predicted = identify_languages(documents, train_language_model(documents.where(~is_held_out())))
+    model = train_language_model(documents.where(~is_held_out()), min_frequency=min_frequency)
+    predicted = identify_languages(documents, model)
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 

@@ -27,19 +27,20 @@ def features_of(word: str, order: int) -> list[str]:
     return [padded[start : start + order] for start in range(len(padded) - order + 1)] if order else [word]
 
 
-def plain_predictions(texts: list[str]) -> list[tuple[str, float]]:
+def plain_predictions(texts: list[str], min_frequency: float) -> list[tuple[str, float]]:
     known = defaultdict(dict)
     for _, text, lang in TRAINING:
         for order in range(4):
             counts = Counter(feature for word in text.split() for feature in features_of(word, order))
             for feature, count in counts.items():
-                if count / counts.total() >= MIN_FREQUENCY:
+                if count / counts.total() >= min_frequency:
                     known[order, feature][lang] = log(count / counts.total())
+    lowest = log(min_frequency) if min_frequency else min(min(by_lang.values()) for by_lang in known.values())
 
     def score(word: str, lang: str) -> float:
         for order in (0, 3, 2, 1):
             if found := [known[order, gram] for gram in features_of(word, order) if (order, gram) in known]:
-                return fmean(by_lang.get(lang, log(MIN_FREQUENCY / 10)) for by_lang in found)
+                return fmean(by_lang.get(lang, lowest - log(10)) for by_lang in found)
         return 0
 
     predictions = []
@@ -51,12 +52,14 @@ def plain_predictions(texts: list[str]) -> list[tuple[str, float]]:
     return predictions
 
 
-def test_words_back_off_to_ever_shorter_grams(spark, model):
+@pytest.mark.parametrize("min_frequency", [MIN_FREQUENCY, 0])
+def test_words_back_off_to_ever_shorter_grams(spark, model, min_frequency):
+    model = model if min_frequency else train_language_model(documents_of(spark, TRAINING), 3, min_frequency)
     known_word = TRAINING[1][1].split()[0]
     texts = [known_word.upper(), "xax", "xyz", f"{known_word}, xyz 12", "É𐐀"]
     texts += [words(seed, 1 + seed % 6, "abcdefghijklmnopé𐐨xyz") for seed in range(60)]
     found = sorted(identify_languages(documents_of(spark, enumerate(texts)), model).collect())
-    languages, scores = zip(*plain_predictions(texts), strict=True)
+    languages, scores = zip(*plain_predictions(texts, min_frequency), strict=True)
     assert [row.lang_pred for row in found] == list(languages)
     assert [row.score for row in found] == pytest.approx(scores, abs=1e-5)
 
@@ -94,8 +97,17 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     assert sorted(row[:3] for row in found) == [(doc_id, lang == "held out", "seen") for doc_id, _, lang in rows]
 
 
-def test_held_out_stored_documents_are_identified(spark, sample_dir):
+def test_the_model_grows_with_its_entries_and_not_with_entries_times_languages(spark):
+    rows = [(n, words(n, 60, "".join(chr(0x4E00 + 9 * n + at) for at in range(9))), f"l{n}") for n in range(300)]
+    many = train_language_model(documents_of(spark, rows))
+    assert sum(table.gains.nbytes + table.languages.nbytes for table in many.tables) < 2_000_000
+    found = identify_languages(documents_of(spark, rows), many).collect()
+    assert sorted(row[:2] for row in found) == [row[::2] for row in rows]
+
+
+@pytest.mark.parametrize("options", [{}, {"min_frequency": 0}])
+def test_held_out_stored_documents_are_identified(spark, sample_dir, options):
     labels = dict(stored_rows(sample_dir, "documents", "doc_id", "lang"))
-    found = queries.document_languages(spark, sample_dir).collect()
+    found = queries.document_languages(spark, sample_dir, **options).collect()
     assert len(found) == len(labels)
     assert fmean(row.lang_pred == labels[row.doc_id] for row in found if row.held_out and row.lang_pred != "und") > 0.98

@@ -5,7 +5,8 @@ from itertools import takewhile
 
 import pytest
 
-from routeloom.llm.preferences import ChatTemplate, format_preferences
+from routeloom.llm import queries
+from routeloom.llm.preferences import ChatTemplate, format_preferences, join_parts
 from tests.llm.samples import physical_plan, with_clashing_columns
 from tests.metering import metered
 
@@ -39,7 +40,7 @@ def test_a_pair_worked_by_hand(spark):
     rejected = turns_of(spark, [(1, 10, "user", "2+2?"), (1, 11, "bot", "5"), (1, 12, "user", "ok")])
     found = format_preferences(chosen, rejected, ChatTemplate("[", "]", "$", " ", "bot"))
     completions = "[bot]4 🙂$ [user]ok$ [bot]bye$ ", "[bot]5$ [user]ok$ "
-    assert found.collect() == [(1, 0, 1, "[user]2+2?$ ", *completions, [(5, 9), (25, 29)], [(5, 7)], True)]
+    assert found.collect() == [(1, 0, 1, "[user]2+2?$ ", *completions, [(5, 9), (25, 29)], [(5, 7)], 1, True)]
     assert not any(step in physical_plan(found) for step in ("Python", "Arrow", "Pandas"))
 
 
@@ -83,6 +84,21 @@ def test_a_huge_conversation_is_cut_into_parts_that_add_up(spark):
     assert trained(parts, "rejected") == answers(bad[451:])
 
 
+def test_no_part_of_a_long_pair_is_trainable_and_joined_they_are_the_whole_pair(spark):
+    good = [(("user", "assistant")[at % 2], f"turn {at} 🙂") for at in range(2002)]
+    bad = {fork: [*good[:fork], ("assistant", "differs"), *good[fork + 1 :]] for fork in (3, 2001)} | {0: good}
+    chosen = turns_of(spark, numbered(dict.fromkeys(bad, good) | {1: good[:4]}))
+    rejected = turns_of(spark, numbered(bad | {1: bad[3][:4]}))
+    parts = format_preferences(chosen, rejected)
+    fragments = [(conv_id, part, 2, False) for conv_id in bad for part in (0, 1)]
+    found = parts.select("conv_id", "part", "n_parts", "is_trainable").collect()
+    assert sorted(found) == sorted([*fragments, (1, 0, 1, True)])
+
+    joined = sorted(join_parts(parts).collect())
+    assert joined == sorted(format_preferences(chosen, rejected, turns_per_row=10_000).collect())
+    assert [(row.n_prompt_turns, row.is_trainable) for row in joined] == [(2002, False), *[(3, True)] * 2, (2001, True)]
+
+
 @pytest.mark.parametrize("numbers", [[7], [None], [None, 0, 1]])
 def test_very_many_turns_that_share_their_numbers_are_cut_too(spark, numbers):
     turns = turns_of(spark, [(1, numbers[at % len(numbers)], "user", f"turn {at}") for at in range(1000)])
@@ -114,3 +130,12 @@ def test_many_copies_of_a_short_pair_give_its_one_row(spark):
 
 def test_no_turns_give_no_pairs(spark):
     assert format_preferences(turns_of(spark, []), turns_of(spark, [])).collect() == []
+
+
+def test_the_job_pairs_two_stored_tables(spark, tmp_path):
+    for side, answer in {"chosen": "hello", "rejected": "go away"}.items():
+        turns = turns_of(spark, [(1, 0, "user", "hi"), (1, 1, "assistant", answer)])
+        turns.write.parquet(str(tmp_path / f"{side}.parquet"))
+    [row] = queries.preference_pairs(spark, str(tmp_path)).collect()
+    assert (row.prompt, row.is_trainable) == (rendered([("user", "hi")]), True)
+    assert trained([row], "chosen") + trained([row], "rejected") == ["hello<|im_end|>", "go away<|im_end|>"]
