@@ -165,7 +165,7 @@ def encode_documents(documents: DataFrame, bpe: ByteBpe, round_trip: bool = Fals
 
     Returns one row per input row, also for repeated rows and null ids: ``doc_id``, ``n_tokens`` and ``token_ids``,
     the ids as little-endian unsigned 32-bit integers. A null or empty text has no tokens. With ``round_trip`` the ids
-    are decoded again in the same pass, into the bytes ``decoded``.
+    are decoded again in the same pass, into the bytes ``decoded``. No rows give no rows.
     """
     local_bpe = one_per_worker(documents.sparkSession, bpe)
 

@@ -25,7 +25,8 @@ def pack_documents(
 
     Returns the pieces of ``token_pieces``, each with its ``sequence_id`` and its ``offset`` there. A null or empty
     text is a piece of one token, every repeated row and row without id is packed, and no rows give no pieces. Pieces of
-    equal length are taken in order of id.
+    equal length are taken in order of id. A special token that a text spells out, such as ``<|endoftext|>``, becomes
+    its id if the tokenizer reads it so.
 
     Only lengths are shuffled. They are dealt by hash into shards of about ``shard_pieces`` that are packed on their
     own, which costs about one partly filled sequence per shard.

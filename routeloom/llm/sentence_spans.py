@@ -83,8 +83,8 @@ def remove_repeated_spans(
     the ranges of characters that were cut, counted from 0 and without their end.
 
     Only whole sentences go, so a repeated passage that holds none stays. Null texts, texts shorter than a span and rows
-    without id stay unchanged. Rows that share an id count as one document, and so do not cut each other. No rows give
-    no rows.
+    without id stay unchanged. Rows that share an id count as one document, and so do not cut each other. A text of
+    any length is read whole, and no rows give no rows.
     """
     checksum, cut_id, cut_checksum, covered, result = (
         unused_name(documents, name) for name in ("checksum", "cut_id", "cut_checksum", "covered", "result")
