@@ -1,25 +1,34 @@
 """From raw documents to packed training sequences: identify languages, deduplicate twice, and pack.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents.
+Every stage takes ``(spark, docs, sf_dir)`` and reads whole texts of any length. All but the last return the columns of
+the documents, among them any extra ones, whatever their names. A stage that gets no rows returns none.
 """
 
+import logging
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.llm.frames import unused_name
-from routeloom.llm.language import keep_identified, train_language_model
+from routeloom.llm.language import MIN_FREQUENCY, keep_identified, train_language_model
 from routeloom.llm.queries import is_held_out, pack_word_tokens, read_documents
 from routeloom.llm.sentence_spans import remove_repeated_spans
 from routeloom.llm.simhash import drop_near_duplicates
-from routeloom.sources.stages import staged, staging
+from routeloom.sources.stages import is_finished, mark_finished, write_stage
+from routeloom.sources.storage import output_layout
+
+log = logging.getLogger(__name__)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, min_frequency: float = MIN_FREQUENCY
+) -> DataFrame:
     """Drop the texts that are null, have no letter, or are not clearly in one of the labelled languages.
 
     If no document has a label to learn from, all texts with a letter stay. Repeated rows share their fate.
     """
-    return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
+    return keep_identified(docs, train_language_model(docs.where(~is_held_out()), min_frequency=min_frequency))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,14 +62,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``.
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages: Sequence[tuple[str, Callable]] = STAGES
+) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each is written as Parquet, and read from there by the next.
 
-    Each is written to the shared folder and read from there. Only the table of the last one outlasts the run.
+    The tables lie under ``output_dir``, by default a new folder in the shared one. After a stop, a run on the same
+    folder goes on with the first stage that is not finished. So use a new folder for new input.
     """
-    docs = read_documents(spark, sf_dir)
-    *cleaning, (_, pack) = STAGES
-    with staging(spark) as write_and_reread:
-        for _, clean in cleaning:
-            docs = write_and_reread(clean(spark, docs, sf_dir))
-        return staged(pack(spark, docs, sf_dir))
+    layout, docs, is_resuming = output_layout(spark, output_dir), read_documents(spark, sf_dir), True
+    log.info("the stages are kept in %s", layout.root)
+    for name, stage in stages:
+        path = layout.stage(name)
+        if not (is_resuming := is_resuming and is_finished(spark, path)):
+            write_stage(stage(spark, docs, sf_dir), path)
+            mark_finished(spark, path)
+        docs = spark.read.parquet(path)
+    return docs
