@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from routeloom.sources.stages import staged
 from tests.llm.samples import documents_of, odd_rows, sentences, words
+from tests.stopping import data_files, stopped_at
 
 
 def run_stages(spark, documents) -> list[list]:
@@ -46,6 +47,13 @@ def test_texts_that_were_empty_before_are_not_dropped_for_their_cuts(spark):
     assert corpus_pipeline.cut_repeated_passages(spark, documents, "").count() == 3
 
 
-def test_most_stored_documents_reach_the_sequences(spark, sample_dir):
+def test_most_stored_documents_reach_the_sequences_also_after_a_stop(spark, sample_dir, layout):
+    with stopped_at(corpus_pipeline, "pack_word_tokens"):
+        corpus_pipeline.run(spark, sample_dir, layout.root)
+    finished = data_files(layout.root)
+    assert {path.parent.name for path in finished} == {name for name, _ in corpus_pipeline.STAGES[:-1]}
+
+    n_packed = corpus_pipeline.run(spark, sample_dir, layout.root).where("piece = 0").count()
     n_documents = spark.read.parquet(f"{sample_dir}/documents.parquet").count()
-    assert 0.8 * n_documents < corpus_pipeline.run(spark, sample_dir).where("piece = 0").count() < n_documents
+    assert 0.8 * n_documents < n_packed < n_documents
+    assert finished < data_files(layout.root)
