@@ -1,11 +1,15 @@
 """Matrix arithmetic on one bounded block of points. Spark tasks call these and Spark combines the results."""
 
+from collections import Counter
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 # Squared distances below this are rounding noise, so the two points count as the same.
 SAME_POINT = 1e-12
 
 _STRIP_CELLS = 1 << 17
+_MIN_STRIP_POINTS = 256
 
 
 def squared_norms(points: np.ndarray) -> np.ndarray:
@@ -32,6 +36,37 @@ def residuals(points: np.ndarray, centers: np.ndarray, labels: np.ndarray) -> np
     return squared_norms(offsets)
 
 
+def distances_to_nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The squared distance from each point to the nearest of many centers."""
+    factors, norms = -2 * centers.T, squared_norms(centers)
+    labels = [(points[strip] @ factors + norms).argmin(axis=1) for strip in _strips(len(points), len(centers))]
+    return residuals(points, centers, np.concatenate(labels))
+
+
+def tally_clusters(points: np.ndarray, models: Sequence[np.ndarray], summed: np.ndarray) -> list[np.ndarray]:
+    """For each center of each model: how many points are nearest to it, their squared norms, and their ``summed`` rows.
+
+    All models are stacked, so that one product gives their distances and a second one their sums.
+    """
+    order = sorted(range(len(models)), key=lambda number: len(models[number]))
+    sizes = [len(models[number]) for number in order]
+    centers = np.vstack([models[number] for number in order])
+    factors = np.column_stack([squared_norms(centers), -2 * centers])
+    tallies = np.zeros((len(centers), 2 + summed.shape[1]))
+    for strip in _strips(len(points), len(centers) + summed.shape[1]):
+        ones = np.ones(len(points[strip]))
+        members = _mark_least(factors @ np.column_stack([ones, points[strip]]).T, Counter(sizes))
+        tallies += members @ np.column_stack([ones, squared_norms(points[strip]), summed[strip]])
+    tallies = np.split(tallies, np.cumsum(sizes)[:-1])
+    return [tallies[place] for place in np.argsort(order)]
+
+
+def sizes_and_means(tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The clusters of one model's tally that have any point."""
+    filled = tally[tally[:, 0] > 0]
+    return filled[:, 0].astype(np.int64), filled[:, 2:] / filled[:, :1]
+
+
 def membership(labels: np.ndarray, k: int) -> np.ndarray:
     """A matrix with a 1 for each point in the row of its cluster. Multiplying by it sums per cluster."""
     matrix = np.zeros((k, len(labels)))
@@ -62,6 +97,24 @@ def distance_sums(
     return left_sums, right_sums.T
 
 
+def _strips(n_points: int, cells_per_point: int) -> Iterator[slice]:
+    step = max(_MIN_STRIP_POINTS, _STRIP_CELLS // cells_per_point)
+    return (slice(start, start + step) for start in range(0, n_points, step))
+
+
+def _mark_least(distances: np.ndarray, n_models_by_size: Counter) -> np.ndarray:
+    """Overwrite the distances of stacked models with 1 at each point's first nearest center of each, and else 0."""
+    start = 0
+    for size, n_models in n_models_by_size.items():
+        stack = distances[start : start + n_models * size].reshape(n_models, size, -1)
+        is_least = stack == stack.min(axis=1, keepdims=True)
+        if np.count_nonzero(is_least) > n_models * distances.shape[1]:
+            is_least = is_least.argmax(axis=1, keepdims=True) == np.arange(size)[:, None]
+        stack[:] = is_least
+        start += n_models * size
+    return distances
+
+
 def _relative_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Squared distances less each point's own squared norm, which is enough to compare centers."""
     distances = (-2 * centers) @ points.T

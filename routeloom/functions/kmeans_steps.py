@@ -1,10 +1,11 @@
-"""The steps of one k-means run, cut so that Spark can spread each of them over any number of blocks.
+"""The steps of many k-means runs, cut so that Spark can spread each step over any number of blocks.
 
-In every step a trial *observes* each block, the observations are *combined* in any order, and the trial *advances*
-on the result. Chance comes from a hash of each row's id, so the outcome does not depend on how the rows are split.
+In every step a sweep *observes* each block, the observations are *combined* in any order, and the sweep *advances*
+on the result. The outcome does not depend on how the rows are split, nor on which trials run together.
 """
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -12,121 +13,151 @@ import numpy as np
 import pyarrow as pa
 
 from routeloom.functions import geometry
+from routeloom.functions.kmeans_seeding import (
+    ROUNDING,
+    Pool,
+    Race,
+    draw_size_for,
+    first_least,
+    merge_races,
+    run_race,
+    winners,
+)
 
-# How many rows compete for each new center, as in greedy k-means++.
-N_CANDIDATES = 4
-
-# Sums differ by less than this share when their terms come in another order.
-_ROUNDING = 1e-11
-
-# An array is combined by adding, and a list by taking the least entry at each place.
-Observation = np.ndarray | list[tuple]
+# What one step found, by the kind of step and the key of its pool or the number of its trial.
+Observation = dict[tuple[str, object], object]
 
 
 @dataclass
 class Trial:
     """One start for ``k`` clusters, on the vector positions in ``columns`` or on all.
 
-    It draws candidates with odds by their squared distance to the centers so far, weighs which of them lowers the
-    cost most, and repeats that until it has ``k`` centers or every row lies on one. Then it moves the centers to their
-    means until no label changes, and draws again if a cluster runs empty. Last, it orders them by their smallest id.
+    It takes its first centers from a pool of candidates. Then it moves them to their means until no label changes,
+    and draws new ones for clusters that run empty. Last, it orders them by their smallest id.
     """
 
     k: int
     columns: list[int] | None
     seed: tuple[int, ...]
-    step: Literal["draw", "weigh", "move", "order", "finished"] = "draw"
-    n_draws: int = 0
+    step: Literal["seed", "move", "refill", "order", "finished"] = "seed"
+    n_refills: int = 0
     cost_at_refill: float = np.inf
-    candidates: np.ndarray | None = None
     centers: np.ndarray | None = None
     means: np.ndarray | None = None
     sizes: np.ndarray | None = None
     cost: float = np.inf
 
     @property
-    def is_finished(self) -> bool:
-        return self.step == "finished"
+    def pool_key(self) -> tuple:
+        return draw_size_for(self.k), self.seed[0], self.columns and tuple(self.columns)
 
     def view(self, points: np.ndarray) -> np.ndarray:
         """The part of ``points`` that distances are measured on. ``means`` keep all positions."""
         return points if self.columns is None else points[:, self.columns]
 
-    def observe(self, points: np.ndarray, ids: pa.Array, hashes: np.ndarray) -> Observation:
-        """What the current step needs to know of one block, whose rows are in order of their ids."""
-        seen = self.view(points)
-        if self.step == "draw":
-            return self._draw(seen, hashes)
-        if self.step == "weigh":
-            return np.minimum(self._costs(seen), geometry.squared_distances(seen, self.candidates)).sum(axis=1)
-        labels = geometry.nearest_center(seen, self.centers)
-        members = geometry.membership(labels, len(self.centers))
-        if self.step == "move":
-            return np.column_stack([members.sum(axis=1), members @ geometry.squared_norms(seen), members @ points])
-        return [(0, ids[row.argmax()].as_py()) if row.any() else (1,) for row in members]
+    def start(self, pool: Pool) -> None:
+        self.centers, self.step = pool.choose_centers(self.k, self.seed), "move"
 
-    def advance(self, observed: Observation) -> None:
-        """Take the current step, given the combined observations of all blocks."""
-        steps = {"draw": self._nominate, "weigh": self._add_center, "move": self._move, "order": self._order}
-        self.step = steps[self.step](observed)
-
-    def _costs(self, seen: np.ndarray) -> np.ndarray:
-        return geometry.residuals(seen, self.centers, geometry.nearest_center(seen, self.centers))
-
-    def _draw(self, seen: np.ndarray, hashes: np.ndarray) -> list[tuple]:
-        """Races in which each row waits an exponential time with its cost as the rate, and the first one wins."""
-        odds = np.ones(len(seen)) if self.centers is None else self._costs(seen)
-        salts = np.random.SeedSequence([*self.seed, self.n_draws]).generate_state(N_CANDIDATES, np.uint64)
-        slowness = np.divide(1, odds, out=np.full(len(odds), np.inf), where=odds > geometry.SAME_POINT)
-        times = -np.log(_uniform(hashes ^ salts[:, None])) * slowness
-        return [(race.min(), seen[race.argmin()].tolist()) for race in times]
-
-    def _nominate(self, winners: list[tuple]) -> str:
-        self.n_draws += 1
-        self.candidates = np.array([point for time, point in winners if time < np.inf])
-        if self.centers is None:
-            return self._add_center(np.zeros(1))
-        return "weigh" if len(self.candidates) else "move"
-
-    def _add_center(self, costs: np.ndarray) -> str:
-        chosen = self.candidates[[_first_least(costs)]]
-        self.centers = chosen if self.centers is None else np.vstack([self.centers, chosen])
-        return "draw" if len(self.centers) < self.k else "move"
-
-    def _move(self, tally: np.ndarray) -> str:
-        before, tally = self.centers, tally[tally[:, 0] > 0]
-        self.sizes, self.means = tally[:, 0].astype(np.int64), tally[:, 2:] / tally[:, :1]
+    def move(self, tally: np.ndarray) -> None:
+        before, (self.sizes, self.means) = self.centers, geometry.sizes_and_means(tally)
         self.centers = self.view(self.means)
         self.cost = max(0.0, float(tally[:, 1].sum() - self.sizes @ geometry.squared_norms(self.centers)))
-        if len(self.centers) == len(before):
-            return "order" if np.allclose(self.centers, before, _ROUNDING, _ROUNDING) else "move"
-        # Rows that differ only by rounding cannot hold a cluster of their own, however often they are drawn.
-        is_worth_refilling, self.cost_at_refill = self.cost < self.cost_at_refill, self.cost
-        return "draw" if is_worth_refilling else "move"
+        if len(self.centers) < len(before):
+            # Rows that differ only by rounding cannot hold a cluster of their own, however often they are drawn.
+            self.step = "refill" if self.cost < self.cost_at_refill else "move"
+            self.cost_at_refill = self.cost
+        elif np.allclose(self.centers, before, ROUNDING, ROUNDING):
+            self.step = "order"
+
+    def draw(self, points: np.ndarray, hashes: np.ndarray) -> Race:
+        seed = (*self.seed, self.n_refills + 1)
+        return run_race(self.view(points), hashes, self.centers, seed, self.k - len(self.centers))
+
+    def refill(self, race: Race) -> None:
+        self.centers, self.step = np.vstack([self.centers, *winners(race)]), "move"
+        self.n_refills += 1
+
+    def first_ids(self, points: np.ndarray, ids: pa.Array) -> list[tuple]:
+        """Each cluster's first id in a block, in a form that sorts a cluster without rows last."""
+        members = geometry.nearest_center(self.view(points), self.centers) == np.arange(len(self.centers))[:, None]
+        return [(0, ids[row.argmax()].as_py()) if row.any() else (1,) for row in members]
 
-    def _order(self, first_ids: list[tuple]) -> str:
+    def order(self, first_ids: list[tuple]) -> None:
         order = sorted(range(len(first_ids)), key=first_ids.__getitem__)
         self.centers, self.means, self.sizes = self.centers[order], self.means[order], self.sizes[order]
-        return "finished"
+        self.step = "finished"
 
 
-def combine(ones: Sequence[Observation], others: Sequence[Observation]) -> list[Observation]:
-    """Merge what the same trials have observed in two sets of blocks."""
-    pairs = zip(ones, others, strict=True)
-    return [one + other if isinstance(one, np.ndarray) else list(map(min, one, other)) for one, other in pairs]
+class Sweep:
+    """Trials that take their steps together. Those on the same columns share their pool and their matrix products."""
 
+    def __init__(self, trials: Sequence[Trial], pools: dict[tuple, Pool] | None = None):
+        self.trials = trials
+        self._pools = pools or {trial.pool_key: Pool(*trial.pool_key[:2]) for _, trial in self._at("seed")}
 
-def cheapest(trials: Sequence[Trial]) -> Trial:
-    return trials[_first_least(np.array([trial.cost for trial in trials]))]
+    @property
+    def is_finished(self) -> bool:
+        return all(trial.step == "finished" for trial in self.trials)
 
+    def observe(self, points: np.ndarray, ids: pa.Array, hashes: np.ndarray) -> Observation:
+        """What the current step needs to know of one block, whose rows are in order of their ids."""
+        observed = {("refill", number): trial.draw(points, hashes) for number, trial in self._at("refill")}
+        observed |= {("order", number): trial.first_ids(points, ids) for number, trial in self._at("order")}
+        for key, trials in self._grouped("seed").items():
+            pool, seen = self._pools[key], self.trials[trials[0]].view(points)
+            if pool.draws_left:
+                observed["draw", key] = pool.draw(seen, hashes)
+            else:
+                [observed["weigh", key]] = geometry.tally_clusters(seen, [pool.points], seen)
+        for trials in self._grouped("move").values():
+            seen, centers = self.trials[trials[0]].view(points), [self.trials[number].centers for number in trials]
+            tallies = geometry.tally_clusters(seen, centers, points)
+            observed |= {("move", number): tally for number, tally in zip(trials, tallies, strict=True)}
+        return observed
 
-def _first_least(costs: np.ndarray) -> int:
-    """The first of the costs that equal the least but for rounding."""
-    return int(np.isclose(costs, costs.min(), _ROUNDING, _ROUNDING).argmax())
+    def advance(self, observed: Observation) -> None:
+        """Take the current step, given the combined observations of all blocks."""
+        of_pools = {"draw": Pool.add, "weigh": Pool.weigh}
+        of_trials = {"move": Trial.move, "refill": Trial.refill, "order": Trial.order}
+        for (step, key), found in observed.items():
+            if step in of_pools:
+                of_pools[step](self._pools[key], found)
+            else:
+                of_trials[step](self.trials[key], found)
+        for key, trials in self._grouped("seed").items():
+            if self._pools[key].weights is not None:
+                pool = self._pools.pop(key)
+                for number in trials:
+                    self.trials[number].start(pool)
+
+    def dump(self) -> bytes:
+        """The state as plain values, which any process can load without having this package."""
+        return pickle.dumps((list(map(vars, self.trials)), {key: vars(pool) for key, pool in self._pools.items()}))
+
+    @classmethod
+    def load(cls, dumped: bytes) -> "Sweep":
+        trials, pools = pickle.loads(dumped)
+        return cls([Trial(**fields) for fields in trials], {key: Pool(**fields) for key, fields in pools.items()})
+
+    def _at(self, step: str) -> Iterator[tuple[int, Trial]]:
+        return ((number, trial) for number, trial in enumerate(self.trials) if trial.step == step)
+
+    def _grouped(self, step: str) -> dict[tuple, list[int]]:
+        numbers = {}
+        for number, trial in self._at(step):
+            numbers.setdefault(trial.pool_key, []).append(number)
+        return numbers
+
+
+def combine(one: Observation, other: Observation) -> Observation:
+    """Merge what a sweep has observed in two sets of blocks."""
+    merges = {"draw": merge_races, "refill": merge_races, "weigh": np.add, "move": np.add, "order": _least_of_each}
+    return {key: merges[key[0]](found, other[key]) for key, found in one.items()}
+
+
+def cheapest(trials: Sequence[Trial]) -> Trial:
+    return trials[first_least(np.array([trial.cost for trial in trials]))]
 
 
-def _uniform(keys: np.ndarray) -> np.ndarray:
-    """A number strictly between 0 and 1 for each 64-bit key, by the mixing function of SplitMix64."""
-    keys = (keys ^ keys >> 30) * 0xBF58476D1CE4E5B9
-    keys = (keys ^ keys >> 27) * 0x94D049BB133111EB
-    return ((keys >> 12) + 0.5) / 2**52
+def _least_of_each(ones: list[tuple], others: list[tuple]) -> list[tuple]:
+    return list(map(min, ones, others))

@@ -1,8 +1,8 @@
 """K-means for many models at once: several cluster counts, several starts, or one model per group.
 
 MLlib fits one model from one start per call, and cannot start from given centers, so a sweep with restarts
-would take thousands of passes over the data. Here every pass over the blocks takes one step of all trials. Each
-start sees all rows and runs until no label changes, and the lowest cost over all rows wins.
+would take thousands of passes over the data. Here six passes seed all trials, and every further one takes one step
+of all. Each start sees all rows and runs until no label changes, and the lowest cost over all rows wins.
 
 Rows that fit one block have no other block to wait for, so their task takes step after step without a pass in
 between. The steps and the result are the same for any size of block.
@@ -14,7 +14,8 @@ import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,18 @@ from pyspark.sql.types import ArrayType, BinaryType
 
 from routeloom.execution import cached, checkpoint
 from routeloom.functions import geometry
-from routeloom.functions.kmeans_steps import Observation, Trial, cheapest, combine
+from routeloom.functions.kmeans_steps import Observation, Sweep, Trial, cheapest, combine
 from routeloom.operators.blocks import BLOCK_ROWS, Block, Blocks, unpack
 from routeloom.schemas import DOUBLE, FLAG, INT, LONG, schema_of
 from routeloom.sources.stages import staging
 
+# A task combines at most this many observations of one group.
+FAN_IN = 64
+
 _MATRIX = ArrayType(ArrayType(DOUBLE))
 _FIT = schema_of(group=LONG, n_blocks=LONG, centers=_MATRIX, sizes=ArrayType(LONG), cost=DOUBLE)
 _STATE = schema_of(group=LONG, n_blocks=LONG, k=INT, trials=BinaryType(), is_finished=FLAG)
+_OBSERVED = schema_of(group=LONG, block=LONG, observed=BinaryType())
 
 
 @dataclass(frozen=True)
@@ -43,10 +48,11 @@ class KMeansOptions:
     starts: int = 10
     block_rows: int = BLOCK_ROWS
 
-    def trials(self, k: int, columns: Sequence[int] | None = None) -> list[Trial]:
-        if k < 1:
-            raise ValueError(f"the number of clusters must be at least 1, not {k}")
-        return [Trial(k, columns and list(columns), (self.seed, start)) for start in range(self.starts)]
+    def trials(self, ks: Sequence[int], columns: Sequence[int] | None = None) -> list[Trial]:
+        """The first start of every cluster count, then the second, and so on."""
+        if min(ks, default=1) < 1:
+            raise ValueError(f"the number of clusters must be at least 1, not {min(ks)}")
+        return [Trial(k, columns and list(columns), (self.seed, start)) for start in range(self.starts) for k in ks]
 
 
 DEFAULT_OPTIONS = KMeansOptions()
@@ -59,12 +65,13 @@ def fit_population(
     subsets: Sequence[Sequence[int] | None] = (None,),
 ) -> list[Trial]:
     """The best trial for each cluster count and each subset of the vector's positions. Cache ``blocks`` first."""
-    trials = [trial for k in ks for subset in subsets for trial in options.trials(k, subset)]
-    if blocks.is_single:
-        trials = _finish_side_by_side(blocks.frame, trials)
-    while running := _running(trials):
-        _advance(running, blocks.reduce(lambda block: _observe(running, block), combine))
-    return [cheapest(starts) for starts in batched(trials, options.starts)]
+    sweep = Sweep([trial for subset in subsets for trial in options.trials(ks, subset)])
+    if blocks.is_single and sweep.trials:
+        sweep = Sweep(_finish_side_by_side(blocks.frame, sweep.trials))
+    while not sweep.is_finished:
+        sweep.advance(blocks.reduce(lambda block: _observe(sweep, block), combine))
+    by_subset = batched(sweep.trials, max(1, len(ks) * options.starts))
+    return [cheapest(trials[place :: len(ks)]) for trials in by_subset for place in range(len(ks))]
 
 
 def fit_groups(blocks: Blocks, k: Column, options: KMeansOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -77,15 +84,15 @@ def fit_groups(blocks: Blocks, k: Column, options: KMeansOptions = DEFAULT_OPTIO
     def fit_whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = zip(unpack([batch]), batch["k"].to_pylist(), strict=True)
-            yield _best_fits(batch, [_finish(options.trials(count), block) for block, count in groups])
+            yield _best_fits(batch, [_finish(options.trials([count]), block) for block, count in groups])
 
     def pick_fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _best_fits(batch, [_load(trials) for trials in batch["trials"].to_pylist()])
+            yield _best_fits(batch, list(map(Sweep.load, batch["trials"].to_pylist())))
 
     fits, split = rows.where(F.col("n_blocks") == 1).mapInArrow(fit_whole_groups, _FIT), rows.where("n_blocks > 1")
-    if split.count():
-        fits = fits.union(_finish_in_passes(split, blocks.n_tasks, options).mapInArrow(pick_fits, _FIT))
+    if most_blocks := split.agg(F.max("n_blocks")).first()[0]:
+        fits = fits.union(_finish_in_passes(split, blocks.n_tasks, most_blocks, options).mapInArrow(pick_fits, _FIT))
     return checkpoint(fits)
 
 
@@ -132,48 +139,54 @@ def _tally_moves(blocks: Blocks, centers: np.ndarray, previous: np.ndarray | Non
     return blocks.add_up(tally, (len(centers), 2 + centers.shape[1]))
 
 
-def _finish_side_by_side(single_block: DataFrame, trials: list[Trial]) -> list[Trial]:
-    """Deal the trials to all cores, each of which gets a copy of the only block."""
-    n_tasks = min(len(trials), single_block.sparkSession.sparkContext.defaultParallelism)
+def _finish_side_by_side(single_block: DataFrame, trials: Sequence[Trial]) -> list[Trial]:
+    """Deal runs of trials to all cores, each of which gets a copy of the only block."""
+    runs = list(batched(trials, ceil(len(trials) / single_block.sparkSession.sparkContext.defaultParallelism)))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, task in zip(unpack([batch]), batch["task"].to_pylist(), strict=True):
-                yield pa.record_batch({"task": [task], "trials": [_dump(_finish(trials[task::n_tasks], block))]})
+                yield pa.record_batch({"task": [task], "trials": [_finish(runs[task], block).dump()]})
 
-    copies = single_block.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-    results = copies.repartitionById(n_tasks, "task").mapInArrow(finish, "task long, trials binary")
-    finished = list(trials)
-    for task, dumped in results.collect():
-        finished[task::n_tasks] = _load(dumped)
-    return finished
+    copies = single_block.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(len(runs) - 1))))
+    results = copies.repartitionById(len(runs), "task").mapInArrow(finish, "task long, trials binary")
+    return list(chain.from_iterable(Sweep.load(dumped).trials for _, dumped in sorted(results.collect())))
 
 
-def _finish_in_passes(split: DataFrame, n_tasks: int, options: KMeansOptions) -> DataFrame:
+def _finish_in_passes(split: DataFrame, n_tasks: int, most_blocks: int, options: KMeansOptions) -> DataFrame:
     """Run the trials of all groups in ``split`` to their end. Each pass moves only states and observations."""
 
-    def trials_of(state: dict) -> list[Trial]:
-        return _load(state["trials"]) if state["trials"] else options.trials(state["k"])
+    def sweep_of(state: dict) -> Sweep:
+        return Sweep.load(state["trials"]) if state["trials"] else Sweep(options.trials([state["k"]]))
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(unpack([batch]), batch.select(["k", "trials"]).to_pylist(), strict=True)
-            observed = [pickle.dumps(_observe(_running(trials_of(state)), block)) for block, state in pairs]
-            yield pa.record_batch({"group": batch["group"], "observed": observed})
+            observed = [pickle.dumps(_observe(sweep_of(state), block)) for block, state in pairs]
+            yield pa.record_batch({"group": batch["group"], "block": batch["block"], "observed": observed})
+
+    def merge(blocks: pa.Table) -> pa.Table:
+        return blocks.select(["group", "block"])[:1].append_column("observed", [[pickle.dumps(_combined(blocks))]])
 
     def advance(states: pa.Table, blocks: pa.Table) -> pa.Table:
         [state] = states.to_pylist()
-        trials = trials_of(state)
-        if running := _running(trials):
-            _advance(running, reduce(combine, (pickle.loads(block.as_py()) for block in blocks["observed"])))
-        advanced = state | {"trials": _dump(trials), "is_finished": not _running(trials)}
+        sweep = sweep_of(state)
+        if not sweep.is_finished:
+            sweep.advance(_combined(blocks))
+        advanced = state | {"trials": sweep.dump(), "is_finished": sweep.is_finished}
         return pa.Table.from_pylist([advanced], to_arrow_schema(_STATE))
 
+    def in_a_tree(observed: DataFrame, per_group: int) -> DataFrame:
+        if per_group <= FAN_IN:
+            return observed
+        runs = observed.withColumn("block", F.floor(F.col("block") / FAN_IN)).groupBy("group", "block")
+        return in_a_tree(runs.applyInArrow(merge, _OBSERVED), ceil(per_group / FAN_IN))
+
     fresh = {"trials": F.lit(None).cast("binary"), "is_finished": F.lit(False)}
     with staging(split.sparkSession) as stage, cached(split.repartition(n_tasks, "group", "block")) as placed:
         states = stage(split.select("group", "n_blocks", "k").distinct().withColumns(fresh))
         while not (running := states.where(~F.col("is_finished"))).isEmpty():
-            observed = _beside_blocks(placed, running, "trials").mapInArrow(observe, "group long, observed binary")
+            observed = in_a_tree(_beside_blocks(placed, running, "trials").mapInArrow(observe, _OBSERVED), most_blocks)
             states = stage(states.groupBy("group").cogroup(observed.groupBy("group")).applyInArrow(advance, _STATE))
         return checkpoint(states)
 
@@ -184,36 +197,25 @@ def _beside_blocks(blocks: DataFrame, groups: DataFrame, column: str) -> DataFra
     return blocks.join(groups.select("group", every_block, column).hint("shuffle_hash"), ["group", "block"])
 
 
-def _running(trials: Sequence[Trial]) -> list[Trial]:
-    return [trial for trial in trials if not trial.is_finished]
-
-
-def _observe(trials: Sequence[Trial], block: Block) -> list[Observation]:
-    return [trial.observe(block.points, block.ids, block.hashes) for trial in trials]
+def _observe(sweep: Sweep, block: Block) -> Observation:
+    return sweep.observe(block.points, block.ids, block.hashes)
 
 
-def _advance(trials: Sequence[Trial], observations: Sequence[Observation]) -> None:
-    for trial, observed in zip(trials, observations, strict=True):
-        trial.advance(observed)
+def _combined(blocks: pa.Table) -> Observation:
+    return reduce(combine, (pickle.loads(block.as_py()) for block in blocks["observed"]))
 
 
-def _finish(trials: list[Trial], only_block: Block) -> list[Trial]:
-    while running := _running(trials):
-        _advance(running, _observe(running, only_block))
-    return trials
+def _finish(trials: Sequence[Trial], only_block: Block) -> Sweep:
+    sweep = Sweep(trials)
+    while not sweep.is_finished:
+        sweep.advance(_observe(sweep, only_block))
+    return sweep
 
 
-def _best_fits(groups: pa.RecordBatch, trials: Sequence[Sequence[Trial]]) -> pa.RecordBatch:
+def _best_fits(groups: pa.RecordBatch, sweeps: Sequence[Sweep]) -> pa.RecordBatch:
+    fits = (cheapest(sweep.trials) for sweep in sweeps)
     rows = [
         group | {"centers": best.centers.tolist(), "sizes": best.sizes.tolist(), "cost": best.cost}
-        for group, best in zip(groups.select(["group", "n_blocks"]).to_pylist(), map(cheapest, trials), strict=True)
+        for group, best in zip(groups.select(["group", "n_blocks"]).to_pylist(), fits, strict=True)
     ]
     return pa.RecordBatch.from_pylist(rows, to_arrow_schema(_FIT))
-
-
-def _dump(trials: Sequence[Trial]) -> bytes:
-    return pickle.dumps([vars(trial) for trial in trials])
-
-
-def _load(dumped: bytes) -> list[Trial]:
-    return [Trial(**fields) for fields in pickle.loads(dumped)]

@@ -6,20 +6,25 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from routeloom.functions.kmeans_steps import Trial, combine
-from routeloom.operators import blocks
+from routeloom.functions import geometry
+from routeloom.functions.kmeans_seeding import merge_races, run_race, winners
+from routeloom.functions.kmeans_steps import Sweep, Trial, combine
+from routeloom.operators import blocks, kmeans
 from routeloom.operators.diagnostics import summarize_clusters
 from routeloom.operators.features import fit_scaler, indicator_column, is_complete
 from routeloom.operators.kmeans import KMeansOptions
 from routeloom.operators.training import choose_k, find_knee, train
 from routeloom.plans.clustering import cluster_groups, cluster_routes
 from routeloom.sources.models import load_model, model_from_table
+from routeloom.sources.stages import staged
 from routeloom.sources.storage import Layout
 from routeloom.sources.tables import read_table
 from tests import brute_force
 from tests.building import frame, profile, read_rows
 from tests.comparing import assert_same_rows, records, values
+from tests.metering import metered
 
 ONE_BLOCK, MANY_BLOCKS = KMeansOptions(), KMeansOptions(block_rows=16)
 
@@ -100,29 +105,81 @@ def test_each_count_keeps_every_row_and_column_and_has_that_many_summary_rows(sw
     assert values(summarize_clusters(labelled, training.scaler), "cluster_no") == list(range(k))
 
 
-def take_step(trial: Trial, points: np.ndarray) -> None:
-    parts = np.array_split(np.arange(len(points)), 2)
-    observed = [[trial.observe(points[part], pa.array(part), part.astype(np.uint64))] for part in parts]
-    trial.advance(*reduce(combine, observed))
+def take_step(sweep: Sweep, points: np.ndarray, n_blocks: int = 2) -> None:
+    parts = np.array_split(np.arange(len(points)), n_blocks)
+    sweep.advance(reduce(combine, [sweep.observe(points[at], pa.array(at), at.astype(np.uint64)) for at in parts]))
+
+
+def plain_labels(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.square(points[:, None] - centers).sum(axis=2).argmin(axis=1)
 
 
 def test_candidates_are_drawn_with_odds_by_their_squared_distance():
-    points, drawn = np.array([[0.0], [1.0], [2.0], [-3.0]]), []
-    for start in range(1000):
-        trial = Trial(2, None, (1, start), centers=points[:1])
-        take_step(trial, points)
-        drawn += trial.candidates.ravel().tolist()
-    assert [drawn.count(x) / len(drawn) for x in (0, 1, 2, -3)] == pytest.approx([0, 1 / 14, 4 / 14, 9 / 14], abs=0.03)
+    points, hashes, drawn = np.array([[0.0], [1.0], [2.0], [-3.0], [1.0]]), np.arange(5, dtype=np.uint64), []
+    for start in range(4000):
+        races = [run_race(points[part], hashes[part], points[:1], (1, start), 1) for part in ([0, 1], [2, 3, 4])]
+        drawn += winners(merge_races(*races))[0].tolist()
+    assert [drawn.count(x) / len(drawn) for x in (0, 1, 2, -3)] == pytest.approx([0, 2 / 15, 4 / 15, 9 / 15], abs=0.03)
+
+
+@pytest.mark.parametrize("k", [2, 17, 400])
+def test_seeding_takes_six_passes_for_any_count_even_if_most_rows_are_copies(k):
+    points = np.random.default_rng(k).normal(size=(18_000, 3))
+    points[6000:] = [40.0, 0.0, 0.0]
+    sweep = Sweep(KMeansOptions(starts=2).trials([k]))
+    for _ in range(6):
+        take_step(sweep, points)
+    assert [(trial.step, len(np.unique(trial.centers, axis=0))) for trial in sweep.trials] == [("move", k)] * 2
+
+
+def test_stacked_steps_give_the_labels_of_plain_lloyd_steps():
+    points = np.random.default_rng(0).normal(size=(1500, 4))
+    starts = [(9, None), (2, None), (5, [0, 2]), (9, None), (3, None), (4, [0, 2])]
+    trials = [Trial(k, columns, (1, start), "move") for start, (k, columns) in enumerate(starts)]
+    for start, trial in enumerate(trials):
+        trial.centers = trial.view(points)[10 * start :][: trial.k]
+    sweep = Sweep(trials)
+    while moving := [(trial, trial.centers) for trial in trials if trial.step == "move"]:
+        take_step(sweep, points, n_blocks=3)
+        for trial, centers in moving:
+            labels = plain_labels(trial.view(points), centers)
+            assert trial.sizes.tolist() == np.bincount(labels).tolist()
+            np.testing.assert_allclose(trial.means, [points[labels == label].mean(axis=0) for label in range(trial.k)])
+
+
+def test_a_point_between_two_centers_counts_once_for_the_first():
+    points = np.array([[0.0], [1.0], [2.0]])
+    tallies = geometry.tally_clusters(points, [np.array([[2.0], [0.0]]), np.array([[0.0], [2.0]])], points)
+    assert [tally.tolist() for tally in tallies] == [[[2, 5, 3], [1, 0, 0]], [[2, 1, 1], [1, 4, 2]]]
+
+
+def test_a_count_gets_the_same_model_alone_as_in_a_sweep(sweep):
+    profiles, training = sweep
+    alone = train(profiles, "profile_id", [7])
+    np.testing.assert_allclose(alone.model(7).centers, training.model(7).centers, atol=1e-10)
 
 
 def test_a_cluster_that_runs_empty_is_drawn_again():
     points = np.array([[0.0], [1.0], [10.0], [11.0], [30.0]])
     trial = Trial(3, None, (1, 0), step="move", centers=np.array([[99.0], [20.0], [0.0]]))
-    while not trial.is_finished:
-        take_step(trial, points)
+    sweep = Sweep([trial])
+    while not sweep.is_finished:
+        take_step(sweep, points)
     assert (trial.centers.ravel().tolist(), trial.cost) == ([0.5, 10.5, 30.0], 1.0)
 
 
+def test_the_observations_of_a_large_group_are_combined_in_a_tree(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(kmeans, "FAN_IN", 8)
+    vectors = spark.range(640).selectExpr("id", "1 AS run", "640 AS n_routes", "array(double(id % 2)) AS vector")
+    packed = blocks.pack_groups(vectors, "run", "id", 640, block_rows=10)
+    packed = packed._replace(frame=staged(packed.frame), n_tasks=8)
+    with metered(spark) as work:
+        [fit] = kmeans.fit_groups(packed, F.lit(2), KMeansOptions(starts=1)).collect()
+    assert (fit.n_blocks, fit.centers, fit.sizes) == (64, [[0.0], [1.0]], [320, 320])
+    assert max(work.shuffled_rows) < 40
+
+
 def test_groups_larger_than_a_block_are_clustered_whole(spark, sample_dir, layout, tmp_path):
     profiles = read_table(spark, sample_dir, "route_profiles")
     labels = cluster_groups(profiles, "run_id", "profile_id", layout, options=KMeansOptions(block_rows=250))
