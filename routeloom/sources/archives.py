@@ -2,14 +2,16 @@
 
 A zip member cannot be split, so one task has to inflate it. That task does nothing else: it cuts the
 text into chunks of whole lines, and the chunks are shuffled and parsed by all executors. One huge
-archive therefore neither fills a task's memory nor leaves the parsing to one core.
+archive therefore neither fills a task's memory nor leaves the parsing to one core. Nor does one huge
+line, of which only the needed fields are handed on.
 """
 
+import codecs
 import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import IO
 
 import pyarrow as pa
@@ -19,11 +21,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from routeloom.functions.logic import first_match
 from routeloom.functions.periods import is_off_period
-from routeloom.schemas import CSV_HEADERS, CSV_SCHEMAS, INT, LONG, TEXT, schema_of
+from routeloom.schemas import CSV_HEADERS, CSV_SCHEMAS, FLAG, INT, LONG, TEXT, schema_of
 from routeloom.sources.csv_files import is_data_line, locate_fields, parse_located
+from routeloom.sources.long_lines import read_pieces, shorten_header, shorten_line
 
 _ARCHIVE = schema_of(archive_name=TEXT, kind=TEXT, file_year=INT, file_quarter=INT)
-_CHUNK = schema_of(_ARCHIVE, header=TEXT, first_line_no=LONG, text=TEXT)
+_CHUNK = schema_of(_ARCHIVE, header=TEXT, first_line_no=LONG, text=TEXT, is_cut=FLAG)
 _UNREADABLE = {"text": None}
 _ALL_FIELDS = schema_of(**{field.name: field.dataType for schema in CSV_SCHEMAS.values() for field in schema})
 
@@ -31,7 +34,7 @@ ARCHIVE_COLUMNS = tuple(_ARCHIVE.names)
 VERDICT = schema_of(_ARCHIVE, status=TEXT, n_rows=LONG, n_bad=LONG, n_off_period=LONG)
 CHUNK_BYTES = 1 << 20
 
-# A member with a longer line than this is not a CSV file, and would have to be held whole.
+# A longer line is not held whole, but read through in pieces.
 MAX_LINE_BYTES = 64 << 20
 
 # Kind, year and quarter in a file name such as ``...Coupon_2019_3.zip`` or ``Ticket_2019_Q3.ZIP``.
@@ -62,6 +65,9 @@ def unpack_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Data
 
     ``is_data`` tells data lines from headers and empty lines. ``reason`` is null for a good line and
     ``unreadable`` on the row that marks a damaged archive. Only bad lines keep their ``line_text``.
+
+    A line of any length is judged by the usual rules. Above ``MAX_LINE_BYTES`` its ``line_text`` lacks the fields
+    that are not needed, and it is bad as ``too_long`` if the needed ones alone exceed that size.
     """
     wanted = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(_needed_headers(kind))) for kind in CSV_SCHEMAS])
     chunks = (
@@ -73,14 +79,15 @@ def unpack_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> Data
         locate_fields(chunks, "header", wanted)
         .select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line_text"))
         .withColumn("line_no", F.col("first_line_no") + F.col("offset"))
-        .select(*ARCHIVE_COLUMNS, "line_no", "line_text", "n_fields", "positions")
+        .select(*ARCHIVE_COLUMNS, "line_no", "line_text", "is_cut", "n_fields", "positions")
     )
-    return parse_located(lines, _ALL_FIELDS).withColumns(
-        {
-            "is_data": F.coalesce(is_data_line(), F.lit(False)),
-            "reason": F.when(F.isnull("line_text"), "unreadable").otherwise(F.col("reason")),
-            "line_text": F.when(F.isnotnull("reason"), F.col("line_text")),
-        }
+    is_too_long = F.col("is_cut") & (F.isnull("reason") | ~F.col("reason").isin("header", "field_count"))
+    reason = first_match({"unreadable": F.isnull("line_text"), "too_long": is_too_long}, F.col("reason"))
+    return (
+        parse_located(lines, _ALL_FIELDS)
+        .withColumns({"is_data": F.coalesce(is_data_line(), F.lit(False)), "reason": reason})
+        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+        .drop("is_cut")
     )
 
 
@@ -115,8 +122,8 @@ def _inflate(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa
     for batch in batches:
         pending, pending_size = [], 0
         for archive, payload in zip(batch.select(ARCHIVE_COLUMNS).to_pylist(), batch["zip_bytes"], strict=True):
-            chunks = _read_chunks(payload.as_py(), chunk_bytes) if archive["kind"] in CSV_SCHEMAS else [_UNREADABLE]
-            for chunk in chunks:
+            kind = archive["kind"]
+            for chunk in _read_chunks(payload.as_py(), kind, chunk_bytes) if kind in CSV_SCHEMAS else [_UNREADABLE]:
                 pending.append(archive | chunk)
                 pending_size += len(chunk["text"] or "")
                 if pending_size >= chunk_bytes:
@@ -125,7 +132,7 @@ def _inflate(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _read_chunks(payload: bytes, chunk_bytes: int) -> Iterator[dict]:
+def _read_chunks(payload: bytes, kind: str, chunk_bytes: int) -> Iterator[dict]:
     """Yield the CSV member in runs of whole lines. A chunk without text reports damage.
 
     A wrong checksum shows only at the end, so that chunk may follow sound ones.
@@ -136,20 +143,26 @@ def _read_chunks(payload: bytes, chunk_bytes: int) -> Iterator[dict]:
             if len(members) != 1:
                 raise zipfile.BadZipFile("expected exactly one CSV member")
             with archive.open(members[0]) as content:
-                header = _decode(_rest_of_line(content)).removeprefix("\ufeff")
-                yield {"header": header, "first_line_no": 1, "text": header}
-                line_no = 2
-                while block := content.read(chunk_bytes) + _rest_of_line(content):
-                    yield {"header": header, "first_line_no": line_no, "text": _decode(block)}
-                    line_no += block.count(b"\n")
+                yield from _cut_into_chunks(content, [name for name in _needed_headers(kind) if name], chunk_bytes)
     except _DAMAGE:
         yield _UNREADABLE
 
 
-def _rest_of_line(content: IO[bytes]) -> bytes:
-    if len(line := content.readline(MAX_LINE_BYTES + 1)) > MAX_LINE_BYTES:
-        raise ValueError(f"a line has more than {MAX_LINE_BYTES} bytes")
-    return line
+def _cut_into_chunks(content: IO[bytes], needed: Sequence[str], chunk_bytes: int) -> Iterator[dict]:
+    """An oversized line is shortened as it passes, and makes a chunk of its own."""
+    first_line = read_pieces(content, content.readline(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8), chunk_bytes)
+    header = shorten_header(first_line, needed, MAX_LINE_BYTES)
+    chunk = {"header": header.decode(), "first_line_no": 1}
+    yield chunk | {"text": header.decode()}
+    chunk["first_line_no"] += 1
+    while block := content.read(chunk_bytes) + (rest := content.readline(MAX_LINE_BYTES)):
+        n_whole = block.rfind(b"\n") + 1 if len(rest) >= MAX_LINE_BYTES else len(block)
+        yield chunk | {"text": _decode(block[:n_whole])}
+        chunk["first_line_no"] += block.count(b"\n")
+        if n_whole < len(block):
+            line, fits = shorten_line(read_pieces(content, block[n_whole:], chunk_bytes), header, MAX_LINE_BYTES)
+            yield chunk | {"text": line.decode(), "is_cut": not fits}
+            chunk["first_line_no"] += 1
 
 
 def _decode(lines: bytes) -> str:

@@ -1,3 +1,5 @@
+import io
+import tracemalloc
 import zipfile
 from collections import defaultdict
 
@@ -8,6 +10,7 @@ from routeloom.plans.landing import extract_archives, read_landed
 from routeloom.queries import cleaning_sql, ingest, streams
 from routeloom.schemas import CSV_SCHEMAS
 from routeloom.sources.archives import ARCHIVE_COLUMNS, judge_archives, read_archive_files, unpack_archives
+from routeloom.sources.long_lines import read_pieces, shorten_line
 from tests import brute_force, worked_example
 from tests.building import archive, csv_text, frame, period, read_rows, ticket, write_tables, zipped
 from tests.comparing import assert_matches_sql, assert_same_rows, values
@@ -122,7 +125,54 @@ def test_a_rerun_on_the_wrong_folder_leaves_what_is_stored(spark, downloads, lay
     assert data_files(layout.root) - data_files(layout.report("unknown_files")) == stored
 
 
-def test_a_member_without_line_ends_is_not_held_whole(spark, monkeypatch):
+def with_remarks(rows: list[dict], remarks: dict[int, str], line_end: str = "\n") -> str:
+    """A ticket file with an extra column in front and one behind, which are filled on the lines in ``remarks``."""
+    lines = enumerate(csv_text("ticket", rows).splitlines(), 1)
+    return line_end.join(f"{remarks.get(number, '')},{line},{remarks.get(number, '')}" for number, line in lines)
+
+
+@pytest.mark.parametrize(("chunk_bytes", "line_end"), [(1, "\r\n"), (100, "\n")])
+def test_oversized_lines_are_judged_like_any_other(spark, monkeypatch, chunk_bytes, line_end):
+    rows = [ticket(number, itin_fare="junk" if number == 6 else 99.0) for number in range(2, 10)]
+    quoted = '"' + 'a,""b"",' * 500 + '"'
+    remarks = {1: "N" * 3000, 3: "é" * 3000, 4: quoted, 5: "," * 3000, 6: "x" * 3000, 9: "y" * 3000}
+    members = {"remarks": with_remarks(rows, remarks, line_end), "endless": csv_text("ticket", []) + "x" * 5000}
+    members |= {"headless": "x" * 5000 + "\n" + "y" * 5000}
+    made = [archive(name, "ticket", text) for name, text in members.items()]
+    # Corrupted on purpose: a byte that is not UTF-8, deep in a field that nobody needs.
+    made.append(archive("misencoded", "ticket", zipped({"rows.csv": members["endless"].encode() + b"\xffx"})))
+    archives = frame(spark, "survey_archives", made)
+    held_whole = unpack_archives(archives).where("is_data AND archive_name != 'misencoded'").drop("line_text").collect()
+
     monkeypatch.setattr("routeloom.sources.archives.MAX_LINE_BYTES", 1000)
-    endless = frame(spark, "survey_archives", [archive("a", "ticket", csv_text("ticket", []) + "x" * 5000)])
-    assert values(judge_archives(unpack_archives(endless, chunk_bytes=100)), "status") == ["unreadable"]
+    lines = unpack_archives(archives, chunk_bytes)
+    assert_same_rows(lines.where("is_data").drop("line_text").collect(), held_whole)
+    assert values(lines.where("is_data AND reason IS NULL"), "itin_id") == [2, 3, 4, 7, 8, 9]
+    verdicts = {row.archive_name: (row.status, row.n_rows, row.n_bad) for row in judge_archives(lines).collect()}
+    assert verdicts == {
+        "remarks": ("ok", 6, 2),
+        "endless": ("ok", 0, 1),
+        "headless": ("bad_header", None, None),
+        "misencoded": ("unreadable", None, None),
+    }
+
+
+def test_a_line_whose_needed_fields_cannot_be_held_is_quarantined_and_the_others_land(spark, layout, monkeypatch):
+    monkeypatch.setattr("routeloom.sources.archives.MAX_LINE_BYTES", 5000)
+    text = csv_text("ticket", [ticket(1), ticket(2, origin="Å" * 2**20), ticket(3)])
+    verdicts = extract_archives(frame(spark, "survey_archives", [archive("a", "ticket", text)]), layout)
+    assert verdicts.select("status", "n_rows", "n_bad").collect() == [("ok", 2, 1)]
+    assert values(read_landed(spark, layout, "ticket"), "itin_id") == [1, 3]
+    [bad] = spark.read.parquet(layout.quarantine("archive_lines")).collect()
+    assert (bad.line_no, bad.reason, bad.line_text[:6]) == (3, "too_long", "2,1,ÅÅ")
+
+
+def test_a_line_of_any_length_is_read_in_bounded_memory():
+    payload = zipped({"rows.csv": b"1," + b"x" * 2**24 + b",SEA\nnext"})
+    with zipfile.ZipFile(io.BytesIO(payload)) as packed, packed.open("rows.csv") as content:
+        tracemalloc.start()
+        shortened = shorten_line(read_pieces(content, b"", 2**16), b"ItinID,,Origin", 2**16)
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert (shortened, content.read()) == (("1,…,SEA".encode(), True), b"next")
+    assert peak_bytes < 2**21
