@@ -38,9 +38,12 @@ def compiled_apart(array: Column) -> Column:
     return F.when(F.expr("forall(array(true), always -> always)"), array)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if a count proves them few. Otherwise the join shuffles."""
-    return F.broadcast(rows) if rows.count() <= max_rows else splittable(rows)
+def broadcast_if_small(rows: DataFrame, max_rows: int, n_rows: int | None = None) -> DataFrame:
+    """Mark ``rows`` for broadcast if a count proves them few. Otherwise the join shuffles.
+
+    Pass ``n_rows`` if they were counted already.
+    """
+    return F.broadcast(rows) if (rows.count() if n_rows is None else n_rows) <= max_rows else splittable(rows)
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -16,6 +16,10 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def quoted(name: str) -> str:
     """A column name that may hold dots, spaces or any other character, as SQL and ``col`` take it."""
     return "`" + name.replace("`", "``") + "`"

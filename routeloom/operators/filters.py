@@ -4,20 +4,23 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import batched
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.execution import collect_bounded, compiled_apart
-from routeloom.functions.logic import all_of, any_of
+from routeloom.execution import broadcast_if_small, collect_bounded, compiled_apart, small_frame
+from routeloom.functions.logic import add_up, all_of, any_of
+from routeloom.schemas import INT, LONG, schema_of
 
 log = logging.getLogger(__name__)
 
 MAX_STUDIES = 10_000
-STUDIES_PER_SCAN = 64
+
+# The columns that tell which of 64 selections a ticket matches, and which 64 those are.
+MATCHES = ("mask_no", "mask")
+_MASK_BITS = 64
 
 Codes = str | Sequence[str] | None
 
@@ -101,39 +104,64 @@ def study_filters(studies: DataFrame) -> dict[int, TicketFilter]:
     return filters
 
 
-def tag_studies(itineraries: DataFrame, filters: Mapping[int, TicketFilter]) -> DataFrame:
-    """Repeat each ticket for every study that it matches, adding ``study_id``.
+class Selections:
+    """The distinct filters of some studies, numbered from 0. Studies with equal options share one *selection*."""
 
-    The filters become expressions on the scan, so no ticket is joined to a study that it does not match. Studies
-    with equal options share one expression.
-    """
-    ids_of = defaultdict(list)
-    for study_id, options in sorted(filters.items()):
-        ids_of[repr(options)].append(study_id)
-    scans = []
-    for groups in batched(ids_of.values(), STUDIES_PER_SCAN):
-        matches = [F.when(filters[ids[0]].condition(), F.lit(ids).cast("array<bigint>")) for ids in groups]
-        tagged = itineraries.withColumn("matches", compiled_apart(F.flatten(F.array_compact(F.array(*matches)))))
+    def __init__(self, filters: Mapping[int, TicketFilter]):
+        ids_of = defaultdict(list)
+        for study_id, options in sorted(filters.items()):
+            ids_of[repr(options)].append(study_id)
+        self._filters = [filters[ids[0]] for ids in ids_of.values()]
+        self._studies = [(study_id, number) for number, ids in enumerate(ids_of.values()) for study_id in ids]
+
+    def mark(self, itineraries: DataFrame) -> DataFrame:
+        """Add ``MATCHES`` to the tickets that match any selection. A ticket comes once for each mask with a bit set.
+
+        The filters become expressions on the scan, so no ticket is joined to a study.
+        """
+
+        def mask(filters: Sequence[TicketFilter]) -> Column:
+            matches = (F.when(options.condition(), 1).otherwise(0).cast(LONG) for options in filters)
+            return add_up(F.shiftleft(match, bit) for bit, match in enumerate(matches))
+
+        masks = F.array(*map(mask, batched(self._filters, _MASK_BITS))).cast("array<bigint>")
+        marked = itineraries.withColumn("masks", compiled_apart(masks))
         # The outer explode keeps Spark from evaluating all filters again to test the array for being empty.
-        tagged = tagged.select(*itineraries.columns, F.explode_outer("matches").alias("study_id"))
-        scans.append(tagged.where(F.isnotnull("study_id")))
-    if not scans:
-        return itineraries.withColumn("study_id", F.lit(None).cast("bigint")).limit(0)
-    return reduce(DataFrame.unionByName, scans)
+        return marked.select(*itineraries.columns, F.posexplode_outer("masks").alias(*MATCHES)).where("mask != 0")
+
+    def repeat_for_each(self, marked: DataFrame) -> DataFrame:
+        """Repeat rows with ``MATCHES``, such as counts of marked tickets, for every ``selection`` that they match."""
+        bits = F.sequence(F.lit(0), F.lit(max(1, min(len(self._filters), _MASK_BITS)) - 1))
+        matching = marked.withColumn("bit", F.explode(bits)).where("bit_get(mask, bit) = 1")
+        return matching.withColumn("selection", F.col("mask_no") * _MASK_BITS + F.col("bit")).drop(*MATCHES, "bit")
+
+    def for_each_study(self, results: DataFrame) -> DataFrame:
+        """Give every study the rows of its ``selection``, under its ``study_id``."""
+        studies = small_frame(results.sparkSession, self._studies, schema_of(study_id=LONG, selection=INT))
+        others = [name for name in results.columns if name != "selection"]
+        studies = broadcast_if_small(studies, MAX_STUDIES, len(self._studies))
+        return results.join(studies, "selection").select("study_id", *others)
 
 
 def study_scope_counts(itineraries: DataFrame, studies: DataFrame) -> DataFrame:
     """Count the tickets and routes that each study selects, with their mean fare."""
+    selections = Selections(study_filters(studies))
+    shared = (
+        selections.mark(itineraries)
+        .groupBy(*MATCHES, "od_ndir")
+        .agg(F.count("*").alias("n_tickets"), F.count("itin_fare").alias("n_fares"), F.sum("itin_fare").alias("fares"))
+    )
     counts = (
-        tag_studies(itineraries, study_filters(studies))
-        .groupBy("study_id")
+        selections.repeat_for_each(shared)
+        .groupBy("selection")
         .agg(
-            F.count("*").alias("n_tickets"),
+            F.sum("n_tickets").alias("n_tickets"),
             F.count_distinct("od_ndir").alias("n_routes"),
-            F.avg("itin_fare").alias("mean_fare"),
+            F.try_divide(F.sum("fares"), F.sum("n_fares")).alias("mean_fare"),
         )
     )
-    return studies.select("study_id").join(counts, "study_id", "left").fillna({"n_tickets": 0, "n_routes": 0})
+    counted = studies.select("study_id").join(selections.for_each_study(counts), "study_id", "left")
+    return counted.fillna({"n_tickets": 0, "n_routes": 0})
 
 
 def _match_codes(codes: str | Sequence[str], searched: str, listed: Sequence[str]) -> Column:

@@ -1,42 +1,46 @@
-"""Exact quantiles per group, without sorting any group in one task.
+"""Exact quantiles per group, by histograms first and values last.
 
-Spark's own ``percentile`` keeps all distinct values of a group in one task's memory. Here the rows are read
-once and counted per value. The running count over bands of values shows which bands hold the wanted ranks,
-and those are cut again into finer ones. Only the values of the few fine bands that are left are ranked.
+Spark's own ``percentile`` keeps all distinct values of a group in one task's memory. Here one scan counts the values
+per *band*, and keeps each band's lowest and highest. A running count shows which bands hold the wanted ranks. That
+settles every rank at the edge of a band, and so most small groups. A second scan fetches only the values of the bands
+that are still *open*. Crowded ones are cut finer, without another scan, until what is left is little enough to rank.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from routeloom.functions.logic import all_of, any_of
+from routeloom.execution import broadcast_if_small
+from routeloom.functions.logic import all_of, any_of, named
+from routeloom.sources.stages import Stage, measured, staged
 
-# Bands per factor of e. Coarse ones are about 1.6% wide, and fine ones cut each of those into 16,384.
-COARSE_BANDS = 2**6
-FINE_BANDS = 2**20
-
-# Bands are of even width for values nearer to zero than this.
+# Bands per factor of e, each about 6% wide. They are of even width for values nearer to zero than LINEAR_RANGE.
+COARSE_BANDS = 16
 LINEAR_RANGE = 1e-6
 
+# A task ranks at most this many values of a band. A fuller band is cut into FINE_BANDS of even width.
+RANKED_VALUES = 4096
+FINE_BANDS = 256
+
+MAX_BROADCAST_BANDS = 1_000_000
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], weight: str | None = None
 ) -> DataFrame:
     """Return ``keys`` and one column per named quantile, interpolated between neighbouring values.
 
-    Nulls are skipped, and a group without values gives no row. A null key is a group. ``weight``
-    names a column that says how many times a row counts.
+    Nulls are skipped, and a group without values gives no row. A null key is a group. ``weight`` names a column that
+    says how many times a row counts. ``rows`` are read at once, and again when the result is.
     """
-    positions = {name: (F.col("total") - 1) * share for name, share in quantiles.items()}
-    weighted = rows.where(F.isnotnull(column)).selectExpr(*keys, f"{column} AS value", f"{weight or 1} AS n")
-    values = weighted.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
-    values = values.selectExpr("*", "0L AS skipped", "bigint(NULL) AS total")
-    for resolution in (COARSE_BANDS, FINE_BANDS):
-        banded = values.withColumn("band", _band(resolution))
-        values = _values_in(banded, _bands_holding(banded, keys, list(positions.values())), keys)
-    ranked = values.withColumn("before", F.col("skipped") + _count_before(keys, "value"))
-    return ranked.groupBy(*keys).agg(*[_interpolate(position).alias(name) for name, position in positions.items()])
+    search = QuantileSearch(keys, column, quantiles, weight)
+    known = rows.where(F.isnotnull(column))
+    histogram = known.groupBy(*keys, coarse_band(column).alias("band")).agg(*named(band_counts(column, weight)))
+    return search.settle(histogram, known).groupBy(*keys).agg(*named(search.results()))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str, weight: str | None = None) -> DataFrame:
@@ -44,44 +48,98 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, weight: str
     return exact_quantiles(rows, keys, column, {column: 0.5}, weight)
 
 
-def _band(resolution: int) -> Column:
+def coarse_band(column: str) -> Column:
     """A band number that never falls as the value rises."""
-    return F.floor(F.signum("value") * F.log1p(F.abs("value") / LINEAR_RANGE) * resolution)
-
-
-def _bands_holding(values: DataFrame, keys: Sequence[str], positions: Sequence[Column]) -> DataFrame:
-    """The bands around each position, with the group's ``total`` and the smaller values ``skipped`` from now on."""
-    holds_a_position = any_of(
-        (F.col("before") <= F.ceil(position)) & (F.floor(position) < F.col("before") + F.col("n"))
-        for position in positions
-    )
-    whole_group = Window.partitionBy(*keys).orderBy("band")
-    whole_group = whole_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = _count_before(keys, "band")
-    return (
-        values.groupBy(*keys, "band")
-        .agg(F.sum("n").alias("n"), F.max("skipped").alias("skipped"), F.max("total").alias("total"))
-        .withColumns({"before": F.col("skipped") + running, "total": F.coalesce("total", F.sum("n").over(whole_group))})
-        .where(holds_a_position)
-        .withColumn("skipped", F.col("before") - running)
-        .selectExpr(*[f"{name} AS wanted_{name}" for name in (*keys, "band")], "skipped", "total")
-    )
-
-
-def _values_in(values: DataFrame, bands: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same_band = all_of(F.equal_null(name, f"wanted_{name}") for name in (*keys, "band"))
-    wanted = values.drop("skipped", "total").join(bands.hint("shuffle_hash"), same_band)
-    return wanted.select(*keys, "value", "n", "skipped", "total")
-
-
-def _count_before(keys: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("n").over(so_far) - F.col("n")
-
-
-def _interpolate(position: Column) -> Column:
-    """Aggregate ranked values to the value at a fractional ``position``, counted from 0."""
-    lower = F.max(F.when(F.col("before") <= F.floor(position), F.col("value")))
-    upper = F.max(F.when(F.col("before") <= F.ceil(position), F.col("value")))
-    fraction = F.max(position - F.floor(position))
-    return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
+    magnitude = F.ln(F.abs(column) + LINEAR_RANGE) - math.log(LINEAR_RANGE)
+    return F.rint(F.signum(column) * magnitude * COARSE_BANDS)
+
+
+def band_counts(column: str, weight: str | None = None) -> dict[str, Column]:
+    """The aggregates that describe a band: its ``n`` values, from ``low`` to ``high``. All are null without values."""
+    n = F.sum(F.when(F.isnotnull(column), F.col(weight) if weight else 1))
+    return {"n": n, "low": F.min(column), "high": F.max(column)}
+
+
+def merged_band_counts() -> dict[str, Column]:
+    """The aggregates that add up the same band of several histograms."""
+    return {"n": F.sum("n"), "low": F.min("low"), "high": F.max("high")}
+
+
+@dataclass(frozen=True)
+class QuantileSearch:
+    """The steps after the first histogram, for callers that count it in a scan of their own."""
+
+    keys: Sequence[str]
+    column: str
+    quantiles: Mapping[str, float]
+    weight: str | None = None
+
+    def settle(self, histogram: DataFrame, rows: DataFrame, stage: Stage = staged) -> DataFrame:
+        """Narrow a ``histogram`` of ``rows`` down to bands from which :meth:`results` can read every quantile.
+
+        The histogram has the :func:`band_counts` of each key and coarse band. Its rows without ``n`` are passed on, so
+        that other totals per key can travel through the same shuffles. ``stage`` keeps what the result is read from.
+        """
+        values = rows.selectExpr(*self.keys, f"{self.column} AS value", f"bigint({self.weight or 1}) AS n")
+        bands, left = self._save(histogram.selectExpr("*", "0L AS skipped", "bigint(NULL) AS total"), stage)
+        found = [bands]
+        while left.n_open and left.fullest > RANKED_VALUES:
+            share = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
+            finer = [*self.keys, "skipped", "total", "band"]
+            inside = self._inside(values, bands, left.n_open).withColumn("band", F.rint(share * FINE_BANDS))
+            values = stage(inside.groupBy(*finer, "value").agg(F.sum("n").alias("n")))
+            bands, left = self._save(values.groupBy(*finer).agg(*named(band_counts("value", "n"))), stage)
+            found.append(bands)
+        if left.n_open:
+            inside = self._inside(values, bands, left.n_open)
+            found.append(self._wanted(inside.withColumns(dict.fromkeys(("low", "high"), F.col("value"))).drop("value")))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found).where("NOT is_open")
+
+    def results(self) -> dict[str, Column]:
+        """Aggregates that give each quantile from the settled bands of a group."""
+        results = {}
+        for name, position in self._positions().items():
+            lower, upper = _value_at(F.floor(position)), _value_at(F.ceil(position))
+            fraction = F.max(position - F.floor(position))
+            results[name] = F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
+        return results
+
+    def _positions(self) -> dict[str, Column]:
+        return {name: (F.col("total") - 1) * share for name, share in self.quantiles.items()}
+
+    def _wanted(self, histogram: DataFrame) -> DataFrame:
+        """The bands that hold a wanted rank, with the values ``before`` them, of which ``skipped`` are not listed."""
+        ranks = [rounded(position) for position in self._positions().values() for rounded in (F.floor, F.ceil)]
+        ordered = Window.partitionBy(*self.keys, "skipped").orderBy("low")
+        so_far = F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        in_all = F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        counted = {"before": F.col("skipped") + so_far - F.col("n"), "total": F.coalesce("total", in_all)}
+        has_inner_rank = any_of((rank - F.col("before")).between(1, F.col("n") - 2) for rank in ranks)
+        return (
+            histogram.withColumns(counted)
+            .where(F.isnull("n") | any_of(map(_holds, ranks)))
+            .withColumn("is_open", ~F.equal_null("low", "high") & has_inner_rank)
+        )
+
+    def _save(self, histogram: DataFrame, stage: Stage) -> tuple[DataFrame, Row]:
+        fullest = F.max(F.when(F.col("is_open"), F.col("n")))
+        return measured(stage, self._wanted(histogram), n_open=F.count_if("is_open"), fullest=fullest)
+
+    def _inside(self, values: DataFrame, bands: DataFrame, n_open: int) -> DataFrame:
+        """The values that lie in an open band. While those bands are few, the others never leave their scan."""
+        renamed = [f"{key} AS open_{key}" for key in self.keys]
+        opened = bands.where("is_open").selectExpr(*renamed, "before AS skipped", "total", "low", "high")
+        same_group = all_of(F.equal_null(key, f"open_{key}") for key in self.keys)
+        in_band = (coarse_band("value") == coarse_band("low")) & F.expr("value BETWEEN low AND high")
+        opened = broadcast_if_small(opened, MAX_BROADCAST_BANDS, n_open)
+        inside = values.select(*self.keys, "value", "n").join(opened, same_group & in_band)
+        return inside.drop(*[f"open_{key}" for key in self.keys])
+
+
+def _holds(rank: Column) -> Column:
+    return (rank - F.col("before")).between(0, F.col("n") - 1)
+
+
+def _value_at(rank: Column) -> Column:
+    """A settled band holds a wanted rank only as its first or last value, or else all its values are equal."""
+    return F.max(F.when(rank == F.col("before"), F.col("low")).when(_holds(rank), F.col("high")))

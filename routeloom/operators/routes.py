@@ -2,7 +2,8 @@
 
 All features but the median follow from *tallies*: counts and sums per route and carrier. Tallies are
 combined before the shuffle, so a busy route costs no more than a quiet one, and tallies of different
-quarters or stream batches can simply be added.
+quarters or stream batches can simply be added. The scan that tallies also counts the fares per band, so
+that a second one has to fetch only the few fares around each median.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.functions.logic import has_values
+from routeloom.functions.logic import has_values, named
 from routeloom.functions.tickets import STOP_CLASSES, stop_classes
-from routeloom.operators.quantiles import exact_median
+from routeloom.operators.filters import MATCHES, Selections
+from routeloom.operators.quantiles import QuantileSearch, band_counts, coarse_band, merged_band_counts
 from routeloom.schemas import CABIN_FLAGS, ROUTE_TABLE
+from routeloom.sources.stages import Stage, staged
 
 ROUTE = ("od_ndir",)
 FEATURE_COLUMNS = tuple(name for name in ROUTE_TABLE.names if name not in ROUTE)
@@ -22,50 +25,57 @@ FEATURE_COLUMNS = tuple(name for name in ROUTE_TABLE.names if name not in ROUTE)
 # Whether a route's leading carrier is its most or its least frequent one.
 CarrierRule = Literal["most", "least"]
 
+_FARE = "fare_per_mile"
 _CLASSES = (*CABIN_FLAGS, *STOP_CLASSES)
 _AVERAGED = ("distance", "round_trip", "on_line", "tk_op_share")
-_TALLIES = ("n_tickets", *[f"n_{name}" for name in _CLASSES + _AVERAGED], *[f"sum_{name}" for name in _AVERAGED])
 
 
-def route_features(
-    itineraries: DataFrame, keys: Sequence[str] = ROUTE, rule: CarrierRule = "most", tallies: DataFrame | None = None
-) -> DataFrame:
+def route_features(itineraries: DataFrame, keys: Sequence[str] = ROUTE, rule: CarrierRule = "most") -> DataFrame:
     """One row per non-null key with its cabin mix, stop mix, leading carrier, median fare and averages.
 
-    The tickets are read once for their fares, and once for their ``tallies`` unless the caller has those already.
+    The tickets are read at once, and again when the result is if the first read has left a median open.
+    """
+    return features_from_digest(digest_tickets(itineraries, keys), keys, rule)
+
+
+def study_route_features(
+    itineraries: DataFrame, selections: Selections, rule: CarrierRule = "most", stage: Stage = staged
+) -> DataFrame:
+    """The route table of every study, with its ``study_id``, from two scans for any number of studies.
+
+    Tickets are counted together if they match the same studies. Only those counts are repeated for each of them.
     """
-    keyed = itineraries.where(has_values(*keys))
-    features = features_from_tallies(tally_tickets(keyed, keys) if tallies is None else tallies, keys, rule)
-    return attach_medians(features, exact_median(keyed, keys, "fare_per_mile"), keys)
+    keys, marked = ["selection", *ROUTE], selections.mark(itineraries)
+    shared = selections.repeat_for_each(_tallies_and_bands(marked, [*MATCHES, *ROUTE]))
+    counts = shared.groupBy(*keys, "rp_carrier", "band").agg(*named(_added_tallies() | merged_band_counts()))
+    digest = _median(keys).settle(counts, selections.repeat_for_each(marked), stage)
+    return selections.for_each_study(features_from_digest(digest, keys, rule))
+
+
+def digest_tickets(itineraries: DataFrame, keys: Sequence[str] = ROUTE, stage: Stage = staged) -> DataFrame:
+    """A few rows per key from which all its features follow: its tallies, and the bands at its median fare."""
+    return _median(keys).settle(_tallies_and_bands(itineraries, keys), itineraries.where(has_values(*keys)), stage)
+
+
+def features_from_digest(digest: DataFrame, keys: Sequence[str] = ROUTE, rule: CarrierRule = "most") -> DataFrame:
+    """The route table, from the result of :func:`digest_tickets`."""
+    features = _tallied_features(rule) | _median(keys).results()
+    return digest.groupBy(*keys).agg(*named(features)).select(*keys, *FEATURE_COLUMNS)
 
 
 def tally_tickets(itineraries: DataFrame, keys: Sequence[str] = ROUTE) -> DataFrame:
     """Count and sum prepared tickets per non-null key and reporting carrier."""
-    classes = {cabin: F.col(flag) for cabin, flag in CABIN_FLAGS.items()} | stop_classes()
-    return (
-        itineraries.where(has_values(*keys))
-        .groupBy(*keys, "rp_carrier")
-        .agg(
-            F.count("*").alias("n_tickets"),
-            *[F.count_if(member).alias(f"n_{name}") for name, member in classes.items()],
-            *[F.count(name).alias(f"n_{name}") for name in _AVERAGED],
-            *[F.sum(name).alias(f"sum_{name}") for name in _AVERAGED],
-        )
-    )
+    return itineraries.where(has_values(*keys)).groupBy(*keys, "rp_carrier").agg(*named(_tallies()))
 
 
 def add_tallies(tallies: DataFrame, keys: Sequence[str] = ROUTE) -> DataFrame:
     """Add up the tallies of several deliveries to one row per key and carrier."""
-    return tallies.groupBy(*keys, "rp_carrier").agg(*[F.sum(name).alias(name) for name in _TALLIES])
+    return tallies.groupBy(*keys, "rp_carrier").agg(*named(_added_tallies()))
 
 
 def features_from_tallies(tallies: DataFrame, keys: Sequence[str] = ROUTE, rule: CarrierRule = "most") -> DataFrame:
     """Every route feature but the median fare, from one tally per key and carrier."""
-    n_tickets = F.sum("n_tickets")
-    carrier, share = _leading_carrier(rule)
-    features = {"n_tickets": n_tickets, "top_carrier": carrier, "share_top_carrier": share}
-    features |= {f"prop_{name}": F.sum(f"n_{name}") / n_tickets for name in _CLASSES}
-    features |= {name: F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")) for name in _AVERAGED}
+    features = _tallied_features(rule)
     return tallies.groupBy(*keys).agg(*[features[name].alias(name) for name in FEATURE_COLUMNS if name in features])
 
 
@@ -104,6 +114,42 @@ def leading_carriers(itineraries: DataFrame) -> DataFrame:
     )
 
 
+def _median(keys: Sequence[str]) -> QuantileSearch:
+    return QuantileSearch(keys, _FARE, {_FARE: 0.5})
+
+
+def _tallies_and_bands(itineraries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row per key and carrier with its tallies, and one per key and band of fares with its counts."""
+    is_tally = F.grouping("band") == 1
+    tallies = {name: F.when(is_tally, tally) for name, tally in _tallies().items()}
+    counts = {name: F.when(~is_tally, count) for name, count in band_counts(_FARE).items()}
+    return (
+        itineraries.where(has_values(*keys))
+        .withColumn("band", coarse_band(_FARE))
+        .groupingSets([[*keys, "rp_carrier"], [*keys, "band"]], *keys, "rp_carrier", "band")
+        .agg(*named(tallies | counts))
+    )
+
+
+def _tallies() -> dict[str, Column]:
+    classes = {cabin: F.col(flag) for cabin, flag in CABIN_FLAGS.items()} | stop_classes()
+    tallies = {"n_tickets": F.count("*")} | {f"n_{name}": F.count_if(member) for name, member in classes.items()}
+    tallies |= {f"n_{name}": F.count(name) for name in _AVERAGED}
+    return tallies | {f"sum_{name}": F.sum(name) for name in _AVERAGED}
+
+
+def _added_tallies() -> dict[str, Column]:
+    return {name: F.sum(name) for name in _tallies()}
+
+
+def _tallied_features(rule: CarrierRule) -> dict[str, Column]:
+    n_tickets = F.sum("n_tickets")
+    carrier, share = _leading_carrier(rule)
+    features = {"n_tickets": n_tickets, "top_carrier": carrier, "share_top_carrier": share}
+    features |= {f"prop_{name}": F.sum(f"n_{name}") / n_tickets for name in _CLASSES}
+    return features | {name: F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")) for name in _AVERAGED}
+
+
 def _leading_carrier(rule: CarrierRule) -> tuple[Column, Column]:
     """Aggregates over tallies for the leading carrier and its share. Ties go to the lowest code."""
     if rule not in ("most", "least"):

@@ -1,19 +1,22 @@
-"""Filter prepared tickets and aggregate them to the route table."""
+"""Filter prepared tickets, aggregate them to the route table, and carry route labels back to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.execution import cached, run_together
 from routeloom.operators.checks import check_route_keys, check_route_table, require
 from routeloom.operators.features import leading_carrier_codes, with_carrier_indicators
-from routeloom.operators.filters import TicketFilter, filter_itineraries, study_filters, tag_studies
-from routeloom.operators.routes import CarrierRule, route_features, tally_tickets
+from routeloom.operators.filters import Selections, TicketFilter, filter_itineraries, study_filters
+from routeloom.operators.model import ClusterModel
+from routeloom.operators.routes import CarrierRule, digest_tickets, features_from_digest, study_route_features
+from routeloom.operators.traffic import label_tickets
 from routeloom.schemas import ROUTE_TABLE
-from routeloom.sources.stages import mark_finished, read_stage, write_csv_stage, write_report, write_stage
+from routeloom.sources.stages import mark_finished, read_stage, staging, write_csv_stage, write_report, write_stage
 from routeloom.sources.storage import Layout
 
 FILTERED_STAGE = "filtered_tickets"
 ROUTE_STAGE = "routes"
 ROUTE_CSV = "route_features_csv"
+LABELLED_TICKETS = "labelled_tickets"
 
 
 def save_filtered(itineraries: DataFrame, options: TicketFilter, layout: Layout) -> DataFrame:
@@ -27,17 +30,17 @@ def save_routes(itineraries: DataFrame, layout: Layout, rule: CarrierRule = "mos
     The saved table also has a 0/1 column for each leading carrier.
     """
     spark, path = itineraries.sparkSession, layout.stage(ROUTE_STAGE)
-    with (
-        cached(tally_tickets(itineraries)) as tallies,
-        cached(route_features(itineraries, rule=rule, tallies=tallies)) as routes,
-    ):
-        carriers = leading_carrier_codes(routes)
-        run_together(
-            spark,
-            lambda: write_stage(with_carrier_indicators(routes, carriers), path),
-            lambda: write_report(check_route_table(routes), layout.report("doubtful_routes")),
-            lambda: require(check_route_keys(tallies, routes), "one row per distinct route"),
-        )
+    with staging(spark) as stage:
+        digest = digest_tickets(itineraries, stage=stage)
+        tallies = digest.where("n_tickets IS NOT NULL")
+        with cached(features_from_digest(digest, rule=rule)) as routes:
+            carriers = leading_carrier_codes(routes)
+            run_together(
+                spark,
+                lambda: write_stage(with_carrier_indicators(routes, carriers), path),
+                lambda: write_report(check_route_table(routes), layout.report("doubtful_routes")),
+                lambda: require(check_route_keys(tallies, routes), "one row per distinct route"),
+            )
     mark_finished(spark, path)
     return read_routes(spark, layout)
 
@@ -64,5 +67,14 @@ def save_study_routes(
     itineraries: DataFrame, studies: DataFrame, layout: Layout, rule: CarrierRule = "most"
 ) -> DataFrame:
     """Build the route tables of all studies in one job, save them in a folder each, and return them."""
-    routes = route_features(tag_studies(itineraries, study_filters(studies)), ["study_id", "od_ndir"], rule)
-    return write_stage(routes.hint("rebalance", "study_id"), layout.stage("study_routes"), ["study_id"])
+    with staging(itineraries.sparkSession) as stage:
+        routes = study_route_features(itineraries, Selections(study_filters(studies)), rule, stage)
+        return write_stage(routes.hint("rebalance", "study_id"), layout.stage("study_routes"), ["study_id"])
+
+
+def save_labelled_tickets(itineraries: DataFrame, model: ClusterModel, layout: Layout) -> DataFrame:
+    """Label the routes of the tickets with ``model``, and save and return every ticket with its route's cluster."""
+    with staging(itineraries.sparkSession) as stage:
+        routes = model.label(features_from_digest(digest_tickets(itineraries, stage=stage)))
+        labelled = label_tickets(itineraries, stage(routes.select("od_ndir", "cluster_no")))
+        return write_stage(labelled, layout.result(LABELLED_TICKETS, model.n_clusters))

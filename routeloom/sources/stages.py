@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,6 +62,13 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: staged(rows, f"{folder}/{next(numbers)}")
 
 
+def measured[T](save: Callable[[DataFrame], T], rows: DataFrame, **metrics: Column) -> tuple[T, Row]:
+    """Return what ``save`` does, and aggregates of ``rows`` that were taken on the way and so cost no second read."""
+    observation = Observation()
+    saved = save(rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))
+    return saved, Row(**observation.get)
+
+
 def write_report(findings: DataFrame, path: str) -> None:
     """Save findings that do not stop a job, and point to them in the log if there are any."""
     if not write_stage(findings, path).isEmpty():

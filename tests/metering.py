@@ -10,10 +10,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """One entry per task: the rows that it read from storage, and those that a shuffle brought it."""
+    """One entry per task: the rows that it read from storage, and those that a shuffle brought it.
+
+    ``shuffles`` has one entry per shuffle instead, with the rows that went into it.
+    """
 
     scanned_rows: list[int] = field(default_factory=list)
     shuffled_rows: list[int] = field(default_factory=list)
+    shuffles: list[int] = field(default_factory=list)
 
 
 @contextmanager
@@ -28,8 +32,11 @@ def metered(spark: SparkSession) -> Iterator[Work]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        tasks = store.taskList(stage, 0, 2**31 - 1).iterator()
+        tasks, n_written = store.taskList(stage, 0, 2**31 - 1).iterator(), 0
         while tasks.hasNext():
             if (metrics := tasks.next().taskMetrics()).isDefined():
                 work.scanned_rows.append(metrics.get().inputMetrics().recordsRead())
                 work.shuffled_rows.append(metrics.get().shuffleReadMetrics().recordsRead())
+                n_written += metrics.get().shuffleWriteMetrics().recordsWritten()
+        if n_written:
+            work.shuffles.append(n_written)

@@ -1,10 +1,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from routeloom.execution import small_frame
+from routeloom.operators import quantiles
 from routeloom.operators.quantiles import exact_quantiles
 from routeloom.operators.route_reports import approx_distinct_counts, approx_median_fares
 from routeloom.queries import routes
@@ -45,6 +47,26 @@ def test_values_crowded_into_few_bands_give_exact_quantiles(spark):
     assert_same_rows(exact_quantiles(table, ["key"], "x", SHARES).collect(), expected, tolerance=1e-13)
 
 
+@pytest.mark.parametrize("max_broadcast_bands", [quantiles.MAX_BROADCAST_BANDS, 0])
+def test_crowded_bands_are_cut_until_few_values_are_left(spark, monkeypatch, max_broadcast_bands):
+    monkeypatch.setattr(quantiles, "RANKED_VALUES", 16)
+    monkeypatch.setattr(quantiles, "FINE_BANDS", 16)
+    monkeypatch.setattr(quantiles, "MAX_BROADCAST_BANDS", max_broadcast_bands)
+    rng = np.random.default_rng(2)
+    groups = {"nested": 1 + rng.random(900) * np.repeat([1e-2, 1e-3, 1e-4], 300), None: -rng.random(400).round(2)}
+    rows = [(key, value) for key, group in groups.items() for value in group]
+    table = small_frame(spark, rows, schema_of(key=TEXT, x=DOUBLE))
+    expected = [(key, *np.quantile(group, list(SHARES.values()))) for key, group in groups.items()]
+    assert_same_rows(exact_quantiles(table, ["key"], "x", SHARES).collect(), expected, tolerance=1e-13)
+
+
+def test_infinities_and_nan_are_ranked_as_spark_orders_them(spark):
+    rows = [("key", x) for x in [-np.inf] * 3 + [-1e308, 0.0, 1e308] + [np.inf] * 3 + [np.nan] * 2]
+    table = small_frame(spark, rows, schema_of(key=TEXT, x=DOUBLE))
+    found = exact_quantiles(table, ["key"], "x", {"p10": 0.1, "p40": 0.4, "median": 0.5, "p75": 0.75})
+    assert found.collect() == [("key", -np.inf, 0.0, 1e308, np.inf)]
+
+
 def test_estimated_medians_are_within_one_percent_of_the_middle(spark, data_dir):
     fares = defaultdict(list)
     for row in read_rows(data_dir, "itineraries"):
