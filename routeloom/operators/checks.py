@@ -113,10 +113,15 @@ def check_cabin_partition(itineraries: DataFrame, by: Sequence[str] = CLAIMED_PE
     )
 
 
+def is_unsound_ticket() -> Column:
+    """Whether a prepared ticket lacks a trip type, or has not exactly one cabin flag."""
+    return F.isnull("round_trip") | (cabin_flag_count() != 1)
+
+
 def check_prepared_tickets(itineraries: DataFrame) -> DataFrame:
     """Find prepared tickets without a trip type or without exactly one cabin flag."""
-    rows = itineraries.select("itin_id", "round_trip", cabin_flag_count().alias("n_cabin_flags"))
-    return rows.where(F.isnull("round_trip") | (F.col("n_cabin_flags") != 1))
+    unsound = itineraries.where(is_unsound_ticket())
+    return unsound.select("itin_id", "round_trip", cabin_flag_count().alias("n_cabin_flags"))
 
 
 def check_route_coverage(itineraries: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Rebuild itineraries from tickets and their legs.
 
-Everything that is counted over an itinerary's legs comes from one aggregate with a few numbers of state.
-That includes the endpoints of a sound itinerary. A faulty one can have any number of them, so those are
-joined rather than collected, and every join lets Spark split an id that holds a large share of the rows.
+Everything that is known of an itinerary's legs comes from one hash aggregate with a few numbers of state, so legs
+are never sorted. That includes the endpoints, which are packed into numbers. A badly faulty itinerary can have more of
+them than that state holds. Only those are joined to their legs again, and every join lets Spark split an id that
+holds a large share of the rows.
 
 Where a function takes ``within``, tickets and legs match only if they also agree in those columns.
 """
@@ -16,13 +17,17 @@ from routeloom.execution import broadcast_if_small, splittable
 from routeloom.functions.keys import directed_pair, route_keys, undirected_pair
 from routeloom.functions.legs import CABIN_CLASSES, destination_of, in_cabin, is_break, is_first_leg, own_distance
 from routeloom.functions.logic import first_match
+from routeloom.functions.places import TOO_LONG, pack_place, unpack_place
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits, passes_screening
 from routeloom.operators.screening import screen_tickets
 from routeloom.schemas import CABIN_FLAGS, COUPON, PREPARED_TICKET
-from routeloom.sources.stages import Stage, staged
+from routeloom.sources.stages import Stage, measured, staged
 
 MAX_BROADCAST_FAULTY = 4_000_000
 
+# An endpoint that was delivered more often than this is repeated by a join, which Spark can spread over tasks.
+MAX_COPIES_IN_PLACE = 16
+
 # The cabins that an itinerary uses are gathered as bits, with one more for any unlisted fare class.
 _CABIN_BITS = {cabin: 1 << place for place, cabin in enumerate(CABIN_CLASSES)}
 _UNLISTED_BIT = 1 << len(CABIN_CLASSES)
@@ -34,13 +39,19 @@ def summarize_legs(coupons: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per itinerary with what the cleaning rules need to know about its legs.
 
     ``implied_type`` is the trip type that the breaks point to: one break ends a one-way trip (0) and two
-    make a round trip (1). ``first_leg``, ``last_leg`` and ``turning_leg`` are endpoints only where the count
-    of such legs is 1. Spark computes only the columns that the caller goes on to use.
+    make a round trip (1). ``first_places``, ``last_places`` and ``turning_places`` hold the least and the
+    greatest packed place at which such legs start or end. Spark computes only the columns that the caller uses.
     """
     n_breaks = F.count_if(is_break())
     cabin_bit = first_match({bit: in_cabin(cabin) for cabin, bit in _CABIN_BITS.items()}, _UNLISTED_BIT)
-    destination, arrival = destination_of(), F.struct("dest", "dest_state")
-    return coupons.groupBy("itin_id", *within).agg(
+    destination, arrival = destination_of(), pack_place("dest", "dest_state")
+    places = {
+        "first_places": F.when(is_first_leg(), pack_place("origin", "origin_state")),
+        "last_places": F.when(destination == 0, arrival),
+        "turning_places": F.when(destination == 1, arrival),
+    }
+    legs = coupons.withColumns(places)
+    return legs.groupBy("itin_id", *within).agg(
         F.count("*").alias("n_legs"),
         n_breaks.alias("n_breaks"),
         F.when(n_breaks == 1, 0).when(n_breaks == 2, 1).alias("implied_type"),
@@ -50,9 +61,7 @@ def summarize_legs(coupons: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         F.count_if(is_first_leg()).alias("n_first_legs"),
         F.count_if(destination == 0).alias("n_last_legs"),
         F.count_if(destination == 1).alias("n_turning_legs"),
-        F.max(F.when(is_first_leg(), F.struct("origin", "origin_state"))).alias("first_leg"),
-        F.max(F.when(destination == 0, arrival)).alias("last_leg"),
-        F.max(F.when(destination == 1, arrival)).alias("turning_leg"),
+        *[F.struct(F.min(name).alias("least"), F.max(name).alias("greatest")).alias(name) for name in places],
     )
 
 
@@ -78,23 +87,34 @@ def attach_endpoints(trips: DataFrame, coupons: DataFrame, within: Sequence[str]
     return splittable(arrived).join(origins, keys)
 
 
-def match_tickets(
-    tickets: DataFrame, coupons: DataFrame, limits: FareLimits = DEFAULT_LIMITS, within: Sequence[str] = ()
-) -> DataFrame:
-    """The screened tickets whose legs make a whole trip of their type, each with what those legs tell.
+def trace_trips(coupons: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The whole trips that the legs make, once for each origin and destination, all in numbers.
 
-    The endpoints are final unless the itinerary ``is_ambiguous``, with several first legs or destinations.
+    A trip whose endpoints its summary cannot list comes once, with null for ``origin_place`` and ``dest_place``.
     """
-    keys = ["itin_id", *within]
-    arrival = F.when(F.col("implied_type") == 0, F.col("last_leg")).otherwise(F.col("turning_leg"))
-    trips = (
+    first, n_first = F.col("first_places"), F.col("n_first_legs")
+    last = F.when(F.col("implied_type") == 0, F.col("last_places")).otherwise(F.col("turning_places"))
+    n_last = count_destinations("implied_type")
+    is_listed = F.col("is_listed")
+
+    def place(places: Column, is_first_copy: Column) -> Column:
+        return F.when(is_listed, F.when(is_first_copy, places["least"]).otherwise(places["greatest"]))
+
+    return (
         summarize_legs(coupons, within)
         .where(can_be_rebuilt())
-        .withColumn("is_ambiguous", (F.col("n_first_legs") > 1) | (count_destinations("implied_type") > 1))
-        .withColumns({"round_trip": F.col("implied_type"), "arrival": arrival})
-        .select(*keys, "round_trip", "cabin_bits", "own_distance", "is_ambiguous", "first_leg.*", "arrival.*")
+        .withColumn("is_listed", _lists_all(first, n_first) & _lists_all(last, n_last))
+        .withColumn("pair", F.explode(F.sequence(F.lit(0), F.when(is_listed, n_first * n_last - 1).otherwise(0))))
+        .select(
+            "itin_id",
+            *within,
+            F.col("implied_type").alias("round_trip"),
+            "cabin_bits",
+            "own_distance",
+            place(first, F.col("pair") < n_last).alias("origin_place"),
+            place(last, F.col("pair") % n_last == 0).alias("dest_place"),
+        )
     )
-    return screen_tickets(tickets, limits, within).drop("origin").join(splittable(trips), [*keys, "round_trip"])
 
 
 def prepare_tickets(
@@ -107,16 +127,23 @@ def prepare_tickets(
     """Clean raw tickets and describe each by its route, own-operated share and cabin.
 
     A ticket is kept if it passes screening, all its legs have a fare class, its breaks fit its trip
-    type, and its legs tell where it starts and ends. It comes once for each origin and destination, so legs
-    are paired only for kept tickets that have several of either. ``stage`` keeps what the result is read from.
+    type, and its legs tell where it starts and ends. It comes once for each origin and destination.
+    The legs are read at once, into a narrow table of trips that ``stage`` keeps for the result to be read from.
     """
-    keys = ["itin_id", *within]
-    matched = stage(match_tickets(tickets, coupons, limits, within))
-    ambiguous = matched.where("is_ambiguous").drop("origin", "origin_state", "dest", "dest_state")
-    their_legs = coupons.join(broadcast_if_small(ambiguous.select(*keys), MAX_BROADCAST_FAULTY), keys, "left_semi")
-    paired = attach_endpoints(ambiguous, stage(their_legs.select(*keys, *_ENDPOINT_COLUMNS)), within)
+    trips, found = measured(stage, trace_trips(coupons, within), n_unlisted=F.count_if(F.isnull("origin_place")))
+    places = unpack_place("origin_place", "origin", "origin_state") | unpack_place("dest_place", "dest", "dest_state")
+    rebuilt = _match(tickets, trips.where(F.isnotnull("origin_place")), limits, within).withColumns(places)
+    if found.n_unlisted:
+        keys, unlisted = ["itin_id", *within], trips.where(F.isnull("origin_place"))
+
+        def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+            ids = broadcast_if_small(wanted.select(*keys).distinct(), MAX_BROADCAST_FAULTY, found.n_unlisted)
+            return splittable(rows.join(ids, keys, "left_semi"))
+
+        kept = stage(_match(among(tickets, unlisted), unlisted, limits, within))
+        their_legs = stage(among(coupons, kept).select(*keys, *_ENDPOINT_COLUMNS))
+        rebuilt = rebuilt.unionByName(attach_endpoints(kept, their_legs, within))
     features = route_keys() | _cabin_flags() | {"tk_op_share": F.try_divide("own_distance", "distance")}
-    rebuilt = matched.where("NOT is_ambiguous").unionByName(paired)
     return rebuilt.withColumns(features).select(*PREPARED_TICKET.names, *within)
 
 
@@ -154,6 +181,16 @@ def sample_itineraries(rows: DataFrame, last_digit: int = 0) -> DataFrame:
     return rows.where(F.abs(F.col("itin_id") % 10) == last_digit)
 
 
+def _lists_all(places: Column, n_legs: Column) -> Column:
+    """Whether one of the legs has the least of the ``places``, and all others the greatest."""
+    are_few_copies = (places["least"] == places["greatest"]) & (n_legs <= MAX_COPIES_IN_PLACE)
+    return (places["greatest"] != TOO_LONG) & ((n_legs <= 2) | are_few_copies)
+
+
+def _match(tickets: DataFrame, trips: DataFrame, limits: FareLimits, within: Sequence[str]) -> DataFrame:
+    return screen_tickets(tickets, limits, within).drop("origin").join(trips, ["itin_id", *within, "round_trip"])
+
+
 def _cabin_flags() -> dict[str, Column]:
     bits = F.col("cabin_bits")
     single = {CABIN_FLAGS[cabin]: bits == bit for cabin, bit in _CABIN_BITS.items()}

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,19 @@ from pyspark.sql import functions as F
 from routeloom.execution import run_together, small_frame
 from routeloom.functions.periods import Period, in_periods, is_off_period
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits
-from routeloom.operators.checks import check_prepared_tickets, invalid_breaks, require
+from routeloom.operators.checks import check_prepared_tickets, invalid_breaks, is_unsound_ticket, require
 from routeloom.operators.itineraries import prepare_coupons, prepare_tickets
 from routeloom.schemas import CLAIMED_PERIOD, FILE_PERIOD, INT, PREPARED_TICKET, TABLES, schema_of
-from routeloom.sources.stages import mark_finished, read_stage, replace_periods, staging, write_report, write_stage
+from routeloom.sources.stages import (
+    Stage,
+    mark_finished,
+    measured,
+    read_stage,
+    replace_periods,
+    staging,
+    write_report,
+    write_stage,
+)
 from routeloom.sources.storage import Layout, list_names, touch
 from routeloom.sources.tables import list_periods
 
@@ -25,8 +35,6 @@ COUPON_STAGE = "prepared_coupons"
 POOLED_TICKET_STAGE = "pooled_tickets"
 POOLED_COUPON_STAGE = "pooled_coupons"
 
-_SOUND_TICKETS = "a trip type and exactly one cabin flag on every prepared ticket"
-
 
 def save_prepared_tickets(
     tickets: DataFrame, coupons: DataFrame, layout: Layout, limits: FareLimits = DEFAULT_LIMITS
@@ -34,8 +42,7 @@ def save_prepared_tickets(
     """Replace the pooled ticket stage, in which rows match across quarters. Validates and returns it."""
     path = layout.stage(POOLED_TICKET_STAGE)
     with staging(tickets.sparkSession) as stage:
-        saved = write_stage(prepare_tickets(tickets, coupons, limits, stage=stage), path)
-    require(check_prepared_tickets(saved), _SOUND_TICKETS)
+        saved = _save_validated(prepare_tickets(tickets, coupons, limits, stage=stage), partial(write_stage, path=path))
     mark_finished(saved.sparkSession, path)
     return saved
 
@@ -75,12 +82,12 @@ def prepare_quarters(
         return replace_periods(rows, path, periods, CLAIMED_PERIOD)
 
     with staging(tickets.sparkSession) as stage:
-        saved = save(prepare_tickets(tickets, coupons, limits, CLAIMED_PERIOD, stage), layout.stage(TICKET_STAGE))
+        prepared = prepare_tickets(tickets, coupons, limits, CLAIMED_PERIOD, stage)
+        saved = _save_validated(prepared, partial(save, path=layout.stage(TICKET_STAGE)))
     run_together(
         saved.sparkSession,
         lambda: save(prepare_coupons(coupons, saved, CLAIMED_PERIOD), layout.stage(COUPON_STAGE)),
         lambda: save(invalid_breaks(coupons, CLAIMED_PERIOD), layout.report("invalid_breaks")),
-        lambda: require(check_prepared_tickets(saved), _SOUND_TICKETS),
     )
     return saved
 
@@ -139,6 +146,15 @@ class QuarterLedger:
         return f"{self._path}/{period[0]}Q{period[1]}"
 
 
+def _save_validated(prepared: DataFrame, save: Stage) -> DataFrame:
+    """Count the unsound tickets while they are written. They are read again only to show some in the error."""
+    saved, found = measured(save, prepared, n_tickets=F.count("*"), n_unsound=F.count_if(is_unsound_ticket()))
+    if found.n_unsound:
+        require(check_prepared_tickets(saved), "a trip type and exactly one cabin flag on every prepared ticket")
+    log.info("prepared %s tickets", found.n_tickets)
+    return saved
+
+
 def _backfill_pass(
     tickets: DataFrame, coupons: DataFrame, layout: Layout, periods: Sequence[Period], limits: FareLimits
 ) -> None:

@@ -1,13 +1,21 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
+from routeloom.execution import small_frame
+from routeloom.functions.places import TOO_LONG, pack_place, unpack_place
 from routeloom.functions.tickets import FareLimits, cabin_name
+from routeloom.operators.checks import DataQualityError
 from routeloom.operators.filters import TicketFilter, filter_itineraries
 from routeloom.operators.itineraries import kept_itineraries, prepare_coupons, prepare_tickets
 from routeloom.operators.routes import route_features
 from routeloom.operators.screening import judge_tickets
+from routeloom.plans import preparation
+from routeloom.schemas import TEXT, schema_of
+from routeloom.sources.stages import is_finished
 from tests import worked_example
-from tests.building import frame, leg, ticket
+from tests.building import frame, itinerary, leg, ticket
 from tests.comparing import assert_same_rows, records, values
 
 
@@ -61,6 +69,35 @@ def test_conflicting_tickets_and_ambiguous_endpoints_give_every_combination(spar
     assert_same_rows(rows.select("itin_fare", "od_ndir").collect(), expected)
 
 
+def test_any_two_codes_of_up_to_seven_bytes_survive_packing(spark):
+    codes = [None, "", " ", "\x00", "\x00A\x00", "NA", "QAX", "Å\x7f", "🛫", "ÿÿÿ\x7f", "too long"]
+    pairs = small_frame(spark, product(codes, codes), schema_of(airport=TEXT, state=TEXT))
+    packed = pairs.withColumn("place", pack_place("airport", "state"))
+    for row in packed.withColumns(unpack_place("place", "airport_again", "state_again")).collect():
+        fits = len(f"{row.airport or ''}{row.state or ''}".encode()) <= 7
+        assert row[3:] == row[:2] and row.place < TOO_LONG if fits else row.place == TOO_LONG
+
+
+def test_endpoints_that_a_summary_cannot_list_are_fetched_from_the_legs(spark):
+    origins = {1: ["AAA", "BBB", "CCC"], 2: ["a whole name"], 3: ["AAA"] * 17, 4: ["AAA"] * 3, 5: ["", None]}
+    destinations = {1: ["XXX"], 2: ["XXX"], 3: ["XXX", "YYY"], 4: ["XXX", "YYY"], 5: ["XXX", "XXX", "YYY"]}
+    coupons = [leg(n, origin=code, n_coupons=2, trip_break=None) for n in origins for code in origins[n]]
+    for n, codes in destinations.items():
+        coupons += [leg(n, dest=code, seq_num=2, n_coupons=2, trip_break="X0"[at > 0]) for at, code in enumerate(codes)]
+    rows = prepare_tickets(frame(spark, "tickets", list(map(ticket, origins))), frame(spark, "coupons", coupons))
+    expected = [(n, *ends) for n in origins for ends in product(origins[n], destinations[n])]
+    assert_same_rows(rows.select("itin_id", "origin", "dest").collect(), expected)
+
+
+def test_an_unsound_ticket_is_caught_while_it_is_written(spark, raw, layout, monkeypatch):
+    # Corrupted on purpose: no cleaning would give a ticket two cabins.
+    unsound = frame(spark, "itineraries", [itinerary(1), itinerary(2, first_only=True)])
+    monkeypatch.setattr(preparation, "prepare_tickets", lambda *args, **kwargs: unsound)
+    with pytest.raises(DataQualityError, match="'itin_id': 2"):
+        preparation.save_prepared_tickets(*raw, layout)
+    assert not is_finished(spark, layout.stage(preparation.POOLED_TICKET_STAGE))
+
+
 @pytest.mark.parametrize(
     ("options", "kept"),
     [

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small data would otherwise never show."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,16 +11,19 @@ from pyspark.sql import functions as F
 from routeloom.execution import broadcast_if_small, collect_bounded, shared_folder
 from routeloom.operators import network, quantiles
 from routeloom.operators.blocks import Blocks
-from routeloom.operators.itineraries import match_tickets, prepare_coupons, prepare_tickets
+from routeloom.operators.filters import Selections, study_filters
+from routeloom.operators.itineraries import attach_endpoints, prepare_coupons, prepare_tickets, trace_trips
 from routeloom.operators.kmeans import KMeansOptions
-from routeloom.operators.routes import route_features
+from routeloom.operators.routes import route_features, study_route_features
 from routeloom.operators.training import train
+from routeloom.plans import aggregation, preparation
 from routeloom.queries import cleaning, routes, scoring, studies
 from routeloom.schemas import CSV_SCHEMAS, TABLES
 from routeloom.sources.csv_files import parse_files
+from routeloom.sources.stages import staged
 from routeloom.sources.tables import read_raw_tables, read_table
 from tests.building import frame, itinerary, leg, ticket, write_tables
-from tests.comparing import values
+from tests.comparing import assert_same_rows, values
 from tests.metering import metered
 
 # Make a few thousand rows look like a table that is too large to broadcast, with a key worth splitting.
@@ -52,8 +56,10 @@ def many_legs(spark, count: int, pattern: dict):
 
 
 def test_cleaning_and_aggregation_stay_in_the_jvm_and_push_filters_down(spark, sample_dir, plan_of):
-    raw = read_raw_tables(spark, sample_dir)
-    plan = plan_of(match_tickets(*raw)) + plan_of(route_features(prepare_tickets(*raw)))
+    tickets, coupons = read_raw_tables(spark, sample_dir)
+    prepared = prepare_tickets(tickets, coupons)
+    steps = trace_trips(coupons), attach_endpoints(tickets, coupons), prepared, route_features(prepared)
+    plan = "".join(map(plan_of, steps))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|collect_list", plan)
     assert "EqualTo(dollar_cred,1)" in plan
     assert "EqualTo(seq_num,1)" in plan
@@ -105,10 +111,26 @@ def test_legs_without_a_kept_ticket_are_never_paired(spark, configure):
     assert sum(work.shuffled_rows) < 100
 
 
-def test_sound_itineraries_need_one_scan_of_the_legs_and_one_join(spark, sample_dir, configure, plan_of):
+def test_legs_are_summarised_by_hashing_and_joined_once(spark, sample_dir, configure, plan_of):
     configure(LARGE_CLUSTER)
-    plan = plan_of(match_tickets(*read_raw_tables(spark, sample_dir)), "simple")
-    assert (plan.count("FileScan"), plan.count("Join"), plan.count("Exchange")) == (2, 1, 4)
+    plan = plan_of(trace_trips(read_table(spark, sample_dir, "coupons")), "simple")
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("HashAggregate")) == (1, 1, 2)
+    assert not re.search("Sort|ObjectHash", plan)
+    plan = plan_of(prepare_tickets(frame(spark, "tickets", [ticket(1)]), frame(spark, "coupons", [leg(1)])), "simple")
+    assert plan.count("Join") == 1
+    assert plan.count("Exchange") <= 3
+
+
+def test_preparing_reads_each_raw_table_once_and_validates_while_it_writes(spark, configure, tmp_path, layout):
+    configure(LARGE_CLUSTER)
+    n_trips, stopover = 1000, {"n_coupons": 2, "trip_break": None}
+    legs = [row for n in range(n_trips) for row in (leg(n, **stopover), leg(n, seq_num=2, n_coupons=2))]
+    legs += [leg(0, **stopover)] * 3 + [leg(1, origin="PDX", **stopover)]
+    data_dir = write_tables(tmp_path, tickets=list(map(ticket, range(n_trips))), coupons=legs)
+    with metered(spark) as work:
+        saved = preparation.save_prepared_tickets(*read_raw_tables(spark, data_dir), layout)
+    assert sum(work.scanned_rows) == len(legs) + 2 * n_trips + 4
+    assert saved.count() == n_trips + 4
 
 
 def test_one_fare_on_one_route_is_counted_before_the_shuffle(spark, configure):
@@ -145,6 +167,46 @@ def test_the_route_job_reads_the_tickets_at_most_twice(spark, configure, tmp_pat
     assert len(rows) < sum(work.scanned_rows) < 2.1 * len(rows)
 
 
+@pytest.fixture(scope="module")
+def busy_routes(spark):
+    """Four files with 400,000 tickets on five routes, nearly every one with a fare of its own."""
+    number = F.col("id")
+    varying = {"rp_carrier": number % 3, "round_trip": number % 2, "fare_per_mile": 0.2 * F.exp(0.6 * F.randn(1))}
+    pattern = itinerary(number, F.least(number % 7, F.lit(4)), distance=number % 1000, **varying)
+    columns = [F.lit(pattern.get(field.name)).cast(field.dataType).alias(field.name) for field in TABLES["itineraries"]]
+    return staged(spark.range(0, 400_000, numPartitions=4).select(*columns))
+
+
+def test_medians_of_busy_routes_shuffle_under_a_tenth_of_the_tickets(spark, configure, busy_routes, layout):
+    configure(LARGE_CLUSTER)
+    with metered(spark) as work:
+        found = aggregation.save_routes(busy_routes, layout).select("od_ndir", "fare_per_mile").collect()
+    assert_same_rows(found, busy_routes.groupBy("od_ndir").agg(F.median("fare_per_mile")).collect(), tolerance=1e-15)
+    assert sum(work.shuffles) < 0.1 * busy_routes.count()
+    assert sum(work.scanned_rows) < 2.1 * busy_routes.count()
+
+
+def test_the_route_job_takes_at_most_eight_shuffles(spark, configure, sample_dir):
+    configure(LARGE_CLUSTER)
+    with metered(spark) as work:
+        routes.route_features(spark, sample_dir)
+    assert 4 <= len(work.shuffles) <= 8
+
+
+def test_many_studies_share_two_scans_and_shuffle_only_counts(spark, configure, busy_routes, layout):
+    configure(LARGE_CLUSTER)
+    tickets = busy_routes.withColumn("fare_per_mile", F.round(F.col("fare_per_mile") / 10 + 1, 1))
+    options = [{"study_id": n, "distance_min": n % 70} for n in range(75)]
+    with metered(spark) as work:
+        found = study_route_features(tickets, Selections(study_filters(frame(spark, "studies", options)))).collect()
+    sizes = Counter()
+    for row in found:
+        sizes[row.study_id] += row.n_tickets
+    assert sizes == {n: 400 * (999 - n % 70) for n in range(75)}
+    assert sum(work.scanned_rows) < 2.1 * 400_000
+    assert sum(work.shuffles) < 0.1 * 400_000
+
+
 def test_a_fit_survives_losing_its_cached_blocks(spark, messy_dir, monkeypatch):
     profiles, options = read_table(spark, messy_dir, "route_profiles"), KMeansOptions(block_rows=50)
     undisturbed = train(profiles, "profile_id", [4], options).model(4)
