@@ -18,7 +18,7 @@ from routeloom.schemas import CLAIMED_PERIOD, INT, PREPARED_TICKET, ROUTE_TABLE,
 from routeloom.sources.stages import read_stage, replace_periods, staging
 from routeloom.sources.storage import Layout, exists
 from routeloom.sources.tables import list_periods
-from routeloom.sources.upserts import KeyedTable, MergedTable
+from routeloom.sources.upserts import KeyedTable, MergedTable, PartitionedTable
 
 MAX_BROADCAST_IDS = 4_000_000
 
@@ -40,22 +40,21 @@ def prepared_ticket_table(spark: SparkSession, layout: Layout) -> KeyedTable:
 
 
 def rebuild_itineraries(
-    table: KeyedTable,
+    table: KeyedTable | PartitionedTable,
     tickets: DataFrame,
     coupons: DataFrame,
     ids: DataFrame,
     limits: FareLimits = DEFAULT_LIMITS,
-    version: int | None = None,
 ) -> None:
     """Prepare some itineraries again from all their raw rows, and insert, replace or delete them.
 
     ``ids`` holds each ``itin_id`` once. It is read several times, so cache or checkpoint it. Scans skip the files
     and row groups far from these ids, and whole folders if the raw rows are partitioned by ``id_range``.
     """
-    bounds = F.min("itin_id").alias("lowest"), F.max("itin_id").alias("highest")
+    bounds = F.min("itin_id").alias("lowest"), F.max("itin_id").alias("highest"), F.count("*").alias("n_ids")
     ranges = ids.groupBy(id_range().alias("id_range")).agg(*bounds).collect()
     in_a_span = any_of(F.col("itin_id").between(*span) for span in _covering_spans(ranges))
-    wanted = broadcast_if_small(ids, MAX_BROADCAST_IDS)
+    wanted = broadcast_if_small(ids, MAX_BROADCAST_IDS, sum(found.n_ids for found in ranges))
 
     def theirs(rows: DataFrame) -> DataFrame:
         if "id_range" in rows.columns:
@@ -63,7 +62,7 @@ def rebuild_itineraries(
         return splittable(rows.where(in_a_span).join(wanted, "itin_id", "left_semi"))
 
     with staging(ids.sparkSession) as stage:
-        table.replace(ids, prepare_tickets(theirs(tickets), theirs(coupons), limits, stage=stage), version)
+        table.replace(ids, prepare_tickets(theirs(tickets), theirs(coupons), limits, stage=stage))
 
 
 def merge_late_rows(

@@ -7,21 +7,25 @@ table, so that reads stay cheap. Folders before the last snapshot are no longer
 the retention rules of the storage.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from routeloom.execution import small_frame
+from routeloom.execution import collect_bounded, small_frame
 from routeloom.functions.logic import all_of
-from routeloom.schemas import FLAG, LONG, schema_of
-from routeloom.sources.stages import is_finished, mark_finished
+from routeloom.schemas import FLAG, INT, LONG, schema_of
+from routeloom.sources.stages import is_finished, mark_finished, replace_partitions
 from routeloom.sources.storage import list_names
 
 # Every version that is a multiple of this number holds the whole table.
 SNAPSHOT_INTERVAL = 16
 
+MAX_PARTITIONS = 10_000
+
 
 class MergedTable:
     """A table whose content is ``merge`` applied to all saved changes. It takes one writer at a time.
@@ -36,7 +40,7 @@ class MergedTable:
         """The number of the last finished change, or -1 for a new table."""
         names = [name for name in list_names(self._spark, self._path) if name.startswith("version=")]
         versions = sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
-        return next((version for version in versions if is_finished(self._spark, self._folder(version))), -1)
+        return next((version for version in versions if is_finished(self._spark, self.folder(version))), -1)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not alter the returned rows."""
@@ -52,26 +56,26 @@ class MergedTable:
         if expected and expected % SNAPSHOT_INTERVAL == 0:
             numbered = change.select(*self._schema.names, F.lit(expected).cast(LONG).alias("version"))
             change = self._merge(self._changes_up_to(expected - 1).unionByName(numbered))
-        change.select(*self._schema.names).write.mode("overwrite").parquet(self._folder(expected))
-        mark_finished(self._spark, self._folder(expected))
+        change.select(*self._schema.names).write.mode("overwrite").parquet(self.folder(expected))
+        mark_finished(self._spark, self.folder(expected))
 
-    def _changes_up_to(self, version: int) -> DataFrame:
-        schema = schema_of(self._schema, version=LONG)
-        if version < 0:
-            return small_frame(self._spark, [], schema)
-        folders = map(self._folder, range(version - version % SNAPSHOT_INTERVAL, version + 1))
-        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
+    def folders_up_to(self, version: int) -> list[str]:
+        """The last snapshot and the changes after it, which together hold the table at ``version``."""
+        return list(map(self.folder, range(max(0, version - version % SNAPSHOT_INTERVAL), version + 1)))
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self._path}/version={version}"
 
+    def _changes_up_to(self, version: int) -> DataFrame:
+        return _read_folders(self._spark, self._path, self.folders_up_to(version), self._schema)
+
 
 class KeyedTable:
     """A table in which a change replaces or deletes all rows of the keys that it names."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self._keys = list(keys)
-        self._changes = MergedTable(spark, path, schema_of(schema, is_tombstone=FLAG), self._drop_replaced)
+        self._changes = _keyed_changes(spark, path, schema, keys)
 
     def exists(self) -> bool:
         return self.has_version(0)
@@ -93,14 +97,74 @@ class KeyedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Delete the stored rows of ``keys`` and add ``rows``, as one change."""
-        tombstones = keys.select(*self._keys, F.lit(True).alias("is_tombstone")).where(F.lit(self.exists()))
-        added = rows.withColumn("is_tombstone", F.lit(False))
-        self._changes.apply(added.unionByName(tombstones, allowMissingColumns=True), version)
-
-    def _drop_replaced(self, changes: DataFrame) -> DataFrame:
-        tombstones = changes.where("is_tombstone").select(
-            *[F.col(name).alias(f"replaced_{name}") for name in (*self._keys, "version")]
-        )
-        same_key = all_of(F.col(name).eqNullSafe(F.col(f"replaced_{name}")) for name in self._keys)
-        is_replaced = same_key & (F.col("version") < F.col("replaced_version"))
-        return changes.where(~F.col("is_tombstone")).join(tombstones, is_replaced, "left_anti")
+        self._changes.apply(_as_change(keys.select(*self._keys).where(F.lit(self.exists())), rows), version)
+
+
+class PartitionedTable:
+    """A keyed table for each number that ``partition``, a function of the keys, takes. One job changes them all.
+
+    Each counts its own versions, so a snapshot rewrites only a partition that is being changed. A stop may leave some
+    partitions changed and others not. Making the same change again is harmless, and completes it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], name: str, partition: Column
+    ):
+        self._spark, self._path, self._schema, self._keys = spark, path, schema, list(keys)
+        self._name, self._partition = name, partition
+
+    def read(self) -> DataFrame:
+        prefix = f"{self._name}="
+        names = [name for name in list_names(self._spark, self._path) if name.startswith(prefix)]
+        changes = self._changes_of(int(name.removeprefix(prefix)) for name in names)
+        return _drop_replaced(changes, self._keys).select(*self._schema.names)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete the stored rows of ``keys``, and add ``rows``, which must all have one of those keys."""
+        touched = collect_bounded(keys.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
+        versions = {number: self._part(number).latest_version() + 1 for (number,) in touched}
+        if not versions:
+            return
+        version = F.create_map(*map(F.lit, chain(*versions.items())))[self._partition].cast(LONG)
+        change = _as_change(keys.select(*self._keys), rows)
+        change = change.withColumns({self._name: self._partition, "version": version})
+        if due := [number for number, next_one in versions.items() if next_one and next_one % SNAPSHOT_INTERVAL == 0]:
+            is_due = F.col(self._name).isin(due)
+            snapshots = _drop_replaced(self._changes_of(due).unionByName(change.where(is_due)), self._keys)
+            change = change.where(~is_due).unionByName(snapshots.withColumn("version", version))
+        replace_partitions(change, self._path, [self._name, "version"])
+        for number, written in versions.items():
+            mark_finished(self._spark, self._part(number).folder(written))
+
+    def _part(self, number: int) -> MergedTable:
+        return _keyed_changes(self._spark, f"{self._path}/{self._name}={number}", self._schema, self._keys)
+
+    def _changes_of(self, numbers: Iterable[int]) -> DataFrame:
+        folders = [folder for part in map(self._part, numbers) for folder in part.folders_up_to(part.latest_version())]
+        schema = schema_of(self._schema, is_tombstone=FLAG, **{self._name: INT})
+        return _read_folders(self._spark, self._path, folders, schema)
+
+
+def _keyed_changes(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> MergedTable:
+    return MergedTable(spark, path, schema_of(schema, is_tombstone=FLAG), partial(_drop_replaced, keys=keys))
+
+
+def _read_folders(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    schema = schema_of(schema, version=LONG)
+    if not folders:
+        return small_frame(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def _as_change(deleted_keys: DataFrame, rows: DataFrame) -> DataFrame:
+    tombstones = deleted_keys.withColumn("is_tombstone", F.lit(True))
+    return rows.withColumn("is_tombstone", F.lit(False)).unionByName(tombstones, allowMissingColumns=True)
+
+
+def _drop_replaced(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    tombstones = changes.where("is_tombstone AND version > 0").select(
+        *[F.col(name).alias(f"replaced_{name}") for name in (*keys, "version")]
+    )
+    same_key = all_of(F.col(name).eqNullSafe(F.col(f"replaced_{name}")) for name in keys)
+    is_replaced = same_key & (F.col("version") < F.col("replaced_version"))
+    return changes.where(~F.col("is_tombstone")).join(tombstones, is_replaced, "left_anti")

@@ -16,9 +16,9 @@ from routeloom.operators.screening import SCREENED_COLUMNS, screen_tickets
 from routeloom.plans.landing import land_archives
 from routeloom.plans.updates import id_range, rebuild_itineraries
 from routeloom.schemas import COUPON, FILE_PERIOD, LONG, PREPARED_TICKET, TEXT, TICKET, schema_of
-from routeloom.sources.stages import read_stage, replace_partitions, write_stage
+from routeloom.sources.stages import measured, read_stage, replace_partitions
 from routeloom.sources.storage import Layout
-from routeloom.sources.upserts import KeyedTable
+from routeloom.sources.upserts import KeyedTable, PartitionedTable
 from routeloom.streaming.running import start, state_settings
 
 # Legs are counted before the shuffle, so a few partitions hold the daily counts of any volume.
@@ -72,28 +72,33 @@ def start_ticket_preparation(
     """Keep the prepared ticket table current while tickets and legs arrive apart and out of order.
 
     A later leg can undo a result, which a join of two streams cannot express. So each batch is added to a
-    history table, and the itineraries that it touches are prepared again from there. The history lies in
-    folders by range of ids and is sorted by id, so a batch reads only the parts that hold its own.
+    history table, and the itineraries that it touches are prepared again from there. History and result lie in
+    folders by range of ids, so a batch lists, reads and writes only the ranges that hold its own.
     """
     history_path = layout.raw("arrivals")
     screened = tickets.where(passes_screening(limits)).select(*TICKET.names, F.lit(True).alias("is_ticket"))
     legs = coupons.select(*COUPON.names, F.lit(False).alias("is_ticket")).drop("mkt_id", "rp_carrier")
 
+    def add_to_history(placed: DataFrame) -> None:
+        folders = ["id_range", "batch"]
+        replace_partitions(placed.sortWithinPartitions(*folders, "itin_id"), history_path, folders)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        placed = batch.withColumn("id_range", id_range()).sortWithinPartitions("id_range", "itin_id")
-        arrived = write_stage(placed, f"{history_path}/batch={batch_id}", ["id_range"])
-        history = read_stage(spark, history_path, placed.schema)
-        known = history.where("is_ticket"), history.where("NOT is_ticket")
-        with cached(arrived.select("itin_id").distinct()) as ids:
-            rebuild_itineraries(live_ticket_table(spark, layout), *known, ids, limits, batch_id)
+        placed = batch.withColumns({"id_range": id_range(), "batch": F.lit(batch_id)})
+        _, touched = measured(add_to_history, placed, ranges=F.collect_set("id_range"))
+        if folders := [f"{history_path}/id_range={number}" for number in touched.ranges]:
+            history = spark.read.schema(placed.schema).option("basePath", history_path).parquet(*folders)
+            known = history.where("is_ticket"), history.where("NOT is_ticket")
+            with cached(history.where(F.col("batch") == batch_id).select("itin_id").distinct()) as ids:
+                rebuild_itineraries(live_ticket_table(spark, layout), *known, ids, limits)
 
     arrivals = screened.unionByName(legs, allowMissingColumns=True)
     return start(arrivals.writeStream.foreachBatch(merge), layout, "ticket_preparation", interval)
 
 
-def live_ticket_table(spark: SparkSession, layout: Layout) -> KeyedTable:
-    return KeyedTable(spark, layout.stage("live_tickets"), PREPARED_TICKET, ["itin_id"])
+def live_ticket_table(spark: SparkSession, layout: Layout) -> PartitionedTable:
+    return PartitionedTable(spark, layout.stage("live_tickets"), PREPARED_TICKET, ["itin_id"], "id_range", id_range())
 
 
 def start_delivery_checks(coupons: DataFrame, layout: Layout, interval: str | None = None) -> StreamingQuery:

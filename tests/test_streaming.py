@@ -85,7 +85,7 @@ def test_a_small_late_batch_reads_only_the_history_of_its_own_id_range(spark, la
     arrivals.start_ticket_preparation(tickets.stream(), coupons.stream(), layout).awaitTermination()
 
     # The other ranges are corrupted on purpose, so that opening any of their files would fail the batch.
-    others = [path for path in data_files(layout.raw("arrivals")) if path.parent.name != "id_range=3"]
+    others = [path for path in data_files(layout.raw("arrivals")) if "id_range=3" not in path.parts]
     assert len({path.parent for path in others}) == 3
     for path in others:
         path.write_bytes(b"not a table")
@@ -94,6 +94,23 @@ def test_a_small_late_batch_reads_only_the_history_of_its_own_id_range(spark, la
     assert values(arrivals.live_ticket_table(spark, layout).read(), "itin_id") == ids
 
 
+def test_none_of_seventeen_batches_rewrites_an_id_range_that_it_does_not_touch(spark, layout, tmp_path):
+    tickets, coupons = Inbox(spark, tmp_path, "tickets"), Inbox(spark, tmp_path, "coupons")
+    busy, quiet = list(range(17)), 1 << ID_RANGE_BITS
+    table, quiet_folder = arrivals.live_ticket_table(spark, layout), f"{layout.stage('live_tickets')}/id_range=1"
+    tickets.receive([ticket(busy[0]), ticket(quiet)])
+    coupons.receive(list(map(leg, [*busy, quiet])))
+    arrivals.start_ticket_preparation(tickets.stream(), coupons.stream(), layout).awaitTermination()
+    quiet_files = data_files(quiet_folder)
+
+    tickets.receive(*[[ticket(itin_id)] for itin_id in busy[1:]])
+    arrivals.start_ticket_preparation(tickets.stream(), coupons.stream(), layout).awaitTermination()
+    assert values(table.read(), "itin_id") == [*busy, quiet]
+    assert quiet_files and data_files(quiet_folder) == quiet_files
+    in_use = {tuple(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert in_use == {("id_range=0", "version=16"), ("id_range=1", "version=0")}
+
+
 def test_screening_state_is_spread_over_the_shuffle_partitions(spark, layout, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": "3"})
     query = arrivals.start_ticket_screening(Inbox(spark, tmp_path, "tickets").receive([ticket(1)]).stream(), layout)

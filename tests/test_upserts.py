@@ -1,11 +1,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from routeloom.execution import small_frame
 from routeloom.schemas import INT, TEXT, schema_of
 from routeloom.sources import upserts
-from routeloom.sources.upserts import KeyedTable
+from routeloom.sources.upserts import KeyedTable, PartitionedTable
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at
 
@@ -45,3 +46,20 @@ def test_a_replayed_version_is_skipped_and_a_gap_is_refused(spark, table):
     with pytest.raises(ValueError, match="lacks version 1"):
         table.upsert(small_frame(spark, [("a", 3)], PAIRS), version=2)
     assert_same_rows(table.read().collect(), [("a", 1)])
+
+
+def test_partitions_take_snapshots_on_their_own_and_a_stopped_change_can_be_repeated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "SNAPSHOT_INTERVAL", 2)
+    table = PartitionedTable(spark, str(tmp_path / "table"), PAIRS, ["key"], "size", F.length("key"))
+
+    def replace(keys: list[str], rows: list[tuple]) -> list:
+        table.replace(small_frame(spark, [(key, 0) for key in keys], PAIRS), small_frame(spark, rows, PAIRS))
+        return sorted(table.read().collect())
+
+    assert replace([], []) == []
+    assert replace(["a", "b", "cc"], [("a", 0), ("b", 0), ("cc", 0)]) == [("a", 0), ("b", 0), ("cc", 0)]
+    assert replace(["a"], [("a", 1), ("a", 1)]) == [("a", 1), ("a", 1), ("b", 0), ("cc", 0)]
+    assert replace(["a", "b", "dd"], [("dd", 2)]) == [("cc", 0), ("dd", 2)]
+    with stopped_at(upserts, "mark_finished", call=2):
+        replace(["a", "cc"], [("a", 3), ("cc", 3)])
+    assert replace(["a", "cc"], [("a", 3), ("cc", 3)]) == [("a", 3), ("cc", 3), ("dd", 2)]
