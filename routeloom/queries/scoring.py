@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.execution import run_together, small_frame
-from routeloom.operators import diagnostics, silhouette, training
+from routeloom.operators import diagnostics, silhouette, traffic, training
 from routeloom.operators.model import ClusterModel
+from routeloom.plans.aggregation import save_labelled_tickets
 from routeloom.plans.clustering import export_clusters
 from routeloom.schemas import DOUBLE, FLAG, INT, MEASURES, schema_of
 from routeloom.sources.models import model_from_table, models_from_table
@@ -88,6 +89,12 @@ def cluster_migration(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     return diagnostics.cluster_migration(read_table(spark, data_dir, "itineraries"), _stored_model(spark, data_dir, k))
 
 
+def cluster_carrier_traffic(spark: SparkSession, data_dir: str, k: int = 3, output_dir: str | None = None) -> DataFrame:
+    """Save every ticket with its route's cluster, and show how each carrier's traffic and fares spread over them."""
+    itineraries, model = read_table(spark, data_dir, "itineraries"), _stored_model(spark, data_dir, k)
+    return traffic.carrier_traffic(save_labelled_tickets(itineraries, model, output_layout(spark, output_dir)))
+
+
 def feature_drift(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Show how far the saved routes have moved from those that a model was fitted on."""
     return diagnostics.feature_drift(read_table(spark, data_dir, "route_profiles"), _stored_model(spark, data_dir, k))

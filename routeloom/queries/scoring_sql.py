@@ -2,7 +2,7 @@
 
 from routeloom.queries.features_sql import COMPLETE_PROFILES, RAW_VALUE, SCALED_FEATURES
 from routeloom.queries.quality_sql import IS_COMPLETE
-from routeloom.queries.routes_sql import QUARTERLY_ROUTE_FEATURES
+from routeloom.queries.routes_sql import QUARTERLY_ROUTE_FEATURES, ROUTE_FEATURES
 from routeloom.schemas import MEASURES
 
 
@@ -109,6 +109,17 @@ FROM labelled later JOIN labelled earlier ON earlier.od_ndir = later.od_ndir
 GROUP BY ALL
 """
 
+CARRIER_TRAFFIC = f"""{labelled_with("k = 3", f"SELECT * FROM ({ROUTE_FEATURES}) WHERE {IS_COMPLETE}", "od_ndir")},
+totals AS (
+    SELECT coalesce(cluster_no, -1) AS cluster_no, rp_carrier, count(*) AS n_tickets,
+        count(DISTINCT od_ndir) AS n_routes, sum(itin_fare) AS total_fare
+    FROM itineraries LEFT JOIN labelled USING (od_ndir) GROUP BY 1, 2
+)
+SELECT *, n_tickets / sum(n_tickets) OVER (PARTITION BY cluster_no) AS share_of_cluster,
+    n_tickets / sum(n_tickets) OVER (PARTITION BY rp_carrier) AS share_of_carrier
+FROM totals
+"""
+
 FEATURE_DRIFT = f"""
 SELECT feature, CASE WHEN k IS NULL THEN 'new' WHEN mean IS NULL THEN 'gone' ELSE 'known' END AS status,
     feature_mean AS model_mean, coalesce(mean, 0) AS current_mean, (current_mean - model_mean) / feature_scale AS shift

@@ -85,6 +85,7 @@ SQL_OF = {
     scoring.intercluster_distance: scoring_sql.INTERCLUSTER_DISTANCES,
     scoring.cluster_extremes: scoring_sql.CLUSTER_EXTREMES,
     scoring.cluster_migration: scoring_sql.CLUSTER_MOVES,
+    scoring.cluster_carrier_traffic: scoring_sql.CARRIER_TRAFFIC,
     scoring.feature_drift: scoring_sql.FEATURE_DRIFT,
     streams.stream_screen_tickets: streams_sql.SCREENED_TICKETS,
     streams.stream_prepare_tickets: cleaning_sql.PREPARED_TICKETS,

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from routeloom.operators import audits, diagnostics, network, route_reports, screening
+from routeloom.operators import audits, diagnostics, network, route_reports, routes, screening, silhouette, traffic
 from routeloom.operators.features import Scaler
 from routeloom.operators.model import ClusterModel
+from routeloom.plans.aggregation import save_labelled_tickets
 from routeloom.queries import cleaning
 from routeloom.schemas import TABLES
 from tests.building import frame, itinerary, leg, profile, ticket, write_tables
@@ -87,6 +88,108 @@ def test_network_reports(spark, report, expected):
     assert_same_rows(report(frame(spark, "coupons", FLOWN)).collect(), expected)
 
 
+def test_reconciling_tickets_and_legs(spark):
+    tickets = [ticket(1), ticket(1), ticket(2), ticket(4), ticket(5, distance=700.5), ticket(6, distance=700.6)]
+    tickets += [ticket(7), ticket(7, origin="sea"), ticket(8, n_coupons=None, distance=None, origin=None)]
+    tickets += [ticket(9, n_coupons=2, distance=700.0)]
+    coupons = [leg(n) for n in (1, 3, 4, 4, 5, 6, 7, 8)] + [leg(9, origin=None), leg(9, seq_num=None, distance=None)]
+    found = audits.reconcile(frame(spark, "tickets", tickets), frame(spark, "coupons", coupons))
+    delivered_twice = [(4, "sequence"), (4, "leg_count"), (4, "distance")]
+    expected = [(2, "no_coupons"), (3, "no_ticket"), *delivered_twice, (6, "distance"), (7, "origin"), (9, "sequence")]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_distinct_routes_with_repeats_equal_ends_and_a_null_end(spark):
+    trips = [("A-B", "A", "B", 2018, 4)] * 2 + [("A-B", "B", "A", 2019, 1), ("A-B", "B", None, 2019, 3)]
+    trips += [("C-C", "C", "C", 2019, 2), ("a-b", None, "b", 2019, 2), (None, "A", None, 2019, 2)]
+    rows = [itinerary(1, route, origin=a, dest=b, survey_year=y, survey_quarter=q) for route, a, b, y, q in trips]
+    expected = [("A-B", 20184, 20193, 3, 2), ("C-C", 20192, 20192, 1, 1), ("a-b", 20192, 20192, 1, 0)]
+    assert_same_rows(route_reports.distinct_routes(frame(spark, "itineraries", rows)).collect(), expected)
+
+
+def test_carrier_shares_with_a_tie_and_a_null_carrier(spark):
+    sold = {"A-B": ["UA", "aa", "UA", "aa", "", None, None, None], "C-D": [None], None: ["UA"]}
+    rows = [itinerary(1, route, rp_carrier=carrier) for route, carriers in sold.items() for carrier in carriers]
+    expected = [("A-B", "UA", 2, 5, 0.4, 1), ("A-B", "aa", 2, 5, 0.4, 2), ("A-B", "", 1, 5, 0.2, 3)]
+    assert_same_rows(routes.carrier_shares(frame(spark, "itineraries", rows)).collect(), expected)
+
+
+def test_a_state_pair_takes_the_median_of_its_tickets_and_not_of_its_routes(spark):
+    rows = [itinerary(1, "SEA-SFO", fare_per_mile=fare) for fare in (0.1, 0.1, 0.3)]
+    rows += [itinerary(2, "LAX-SEA", fare_per_mile=0.9, rp_carrier="UA", n_coupons=2, distance=1200.0, on_line=0)]
+    rows += [itinerary(3, None, fare_per_mile=None, rp_carrier=None, round_trip=1, coach_only=False, first_only=True)]
+    rows += [itinerary(4, None, state_ndir="WA-WA"), itinerary(5, state_ndir=None)]
+    expected = [
+        ("CA-WA", 2, 5, "AS", 0.8, 0.2, 0, 0, 0, 0.75, 0.6, 0.2, 0, 0.2, 800, 0.2, 0.8, 1),
+        ("WA-WA", 0, 1, "AS", 1, 0, 0, 0, 0, 1, 1, 0, 0, 0.2, 700, 0, 1, 1),
+    ]
+    assert_same_rows(route_reports.state_pair_features(frame(spark, "itineraries", rows)).collect(), expected)
+
+
+def test_fare_quartiles_by_stops_and_cabin(spark):
+    rows = [itinerary(1, fare_per_mile=fare) for fare in (1.0, 2.0, 4.0, 8.0, None)]
+    rows += [itinerary(2, round_trip=1, n_coupons=n, fare_per_mile=0.1 * n, first_only=True) for n in (3, 4, 5)]
+    rows += [itinerary(3, rp_carrier=None, round_trip=1, coach_only=False, fare_per_mile=None)]
+    expected = [
+        ("AS", "nonstop", "coach", 5, 1.75, 3.0, 5.0),
+        ("AS", "onestop", "coach", 2, 0.325, 0.35, 0.375),
+        ("AS", "multistop", "coach", 1, 0.5, 0.5, 0.5),
+        (None, "none", "none", 1, None, None, None),
+    ]
+    assert_same_rows(route_reports.fares_by_stops_and_cabin(frame(spark, "itineraries", rows)).collect(), expected)
+
+
+def test_feature_correlations(spark):
+    measures = [(100.0, 0.3, 0.0), (200.0, 0.2, 1.0), (300.0, 0.1, 0.5), (900.0, 0.9, None)]
+    rows = [profile(1, distance=miles, fare_per_mile=fare, on_line=share) for miles, fare, share in measures]
+    found = diagnostics.feature_correlations(frame(spark, "route_profiles", rows))
+    expected = [("distance", "fare_per_mile", -1.0), ("distance", "on_line", 0.5), ("fare_per_mile", "on_line", -0.5)]
+    assert_same_rows(found.dropna().drop("n_routes").collect(), expected)
+    assert values(found, "n_routes") == [3] * 91
+
+
+def test_distances_between_centers_and_between_means_with_an_empty_cluster(spark):
+    scaler = Scaler(("distance", "fare_per_mile"), (1000.0, 0.0), (100.0, 0.5), 2)
+    model = ClusterModel(scaler, np.array([[0.0, 0.0], [3.0, 4.0], [-60.0, -80.0]]))
+    # Scaled, these lie at (-1, 0) and (1, 0), and at (5, 12). The last has no fare, and so no cluster.
+    measures = [(900.0, 0.0), (1100.0, 0.0), (1500.0, 6.0), (-5000.0, None)]
+    saved = frame(spark, "route_profiles", [profile(1, distance=miles, fare_per_mile=fare) for miles, fare in measures])
+    expected = [(0, 1, 2, 1, 5.0, 13.0), (0, 2, 2, 0, 100.0, None), (1, 2, 1, 0, 105.0, None)]
+    assert_same_rows(diagnostics.intercluster_distances(model.label(saved), model).collect(), expected)
+
+
+def test_silhouette_summary_with_a_run_of_one_cluster(spark):
+    # In run 1, the routes at 0, 1 and 8 score 5.5 / 10, 5 / 9 and -5.5 / 7.5. The one at 10 is alone and scores 0.
+    placed = [(1, 0, 0.0), (1, 0, 1.0), (1, 0, 8.0), (1, 2, 10.0), (2, 1, 3.0), (2, 1, 4.0)]
+    rows = [(number, run, cluster, [x]) for number, (run, cluster, x) in enumerate(placed)]
+    vectors = spark.createDataFrame(rows, "id long, run long, cluster_no int, vector array<double>")
+    found = silhouette.silhouette_summary(silhouette.silhouette_samples(vectors, "id", 3, by="run"), by="run")
+    expected = [
+        (1, 0, 3, 1, 67 / 540, -11 / 15, 5 / 9),
+        (1, 2, 1, 0, 0.0, 0.0, 0.0),
+        (1, -1, 4, 1, 67 / 720, -11 / 15, 5 / 9),
+        (2, 1, 2, 0, None, None, None),
+        (2, -1, 2, 0, None, None, None),
+    ]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_every_ticket_is_saved_with_its_cluster_and_counted_for_its_own_carrier(spark, layout):
+    trips = [("A", "AS", 400.0), ("A", "AS", 400.0), ("A", "UA", 1600.0), ("B", "AS", 700.0), ("C", None, 2100.0)]
+    trips += [("no distance", "AS", None), (None, "AS", 700.0)]
+    rows = [itinerary(1, route, rp_carrier=carrier, distance=miles) for route, carrier, miles in trips]
+    saved = save_labelled_tickets(frame(spark, "itineraries", rows), SHORT_OR_LONG, layout)
+    assert saved.columns == [*TABLES["itineraries"].names, "cluster_no"]
+    assert values(saved, "cluster_no") == [-1, -1, 0, 0, 0, 0, 1]
+    expected = [
+        (0, "AS", 3, 2, 420.0, 0.75, 0.6),
+        (0, "UA", 1, 1, 140.0, 0.25, 1.0),
+        (1, None, 1, 1, 140.0, 1.0, 1.0),
+        (-1, "AS", 2, 1, 280.0, 1.0, 0.4),
+    ]
+    assert_same_rows(traffic.carrier_traffic(saved).collect(), expected)
+
+
 def test_quarter_trends(spark):
     rows = [itinerary(1, survey_year=2017), itinerary(2, survey_year=2017, fare_per_mile=0.4)]
     rows += [itinerary(3, survey_year=2018, rp_carrier="UA"), itinerary(4, survey_year=2020)]
@@ -115,8 +218,8 @@ def test_cluster_extremes(spark):
 
 def test_feature_drift(spark):
     model = ClusterModel(Scaler(("distance", "carrier_UA"), (500.0, 0.5), (100.0, 0.5), 1), np.zeros((1, 2)))
-    routes = frame(spark, "route_profiles", [profile(1, distance=600.0, top_carrier="AS"), profile(2, distance=800.0)])
-    found = diagnostics.feature_drift(routes, model).where("feature RLIKE '^(distance|carrier_)'")
+    saved = frame(spark, "route_profiles", [profile(1, distance=600.0, top_carrier="AS"), profile(2, distance=800.0)])
+    found = diagnostics.feature_drift(saved, model).where("feature RLIKE '^(distance|carrier_)'")
     carriers = [("carrier_UA", "gone", 0.5, 0.0, -1.0), ("carrier_AS", "new", None, 0.5, None)]
     assert_same_rows(found.collect(), [("distance", "known", 500.0, 700.0, 2.0), *carriers])
 
