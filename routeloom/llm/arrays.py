@@ -29,6 +29,10 @@ def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
     pa.system_memory_pool().release_unused()
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch[start : start + max_rows] for batch in batches for start in range(0, len(batch), max_rows))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,47 +1,62 @@
-"""Short codes of unit vectors, from which tasks tell the pairs that may be close without seeing the vectors."""
+"""Short codes of unit vectors, from which tasks tell the pairs that may be close without seeing the vectors.
 
-from dataclasses import dataclass
-from math import acos, ceil, comb, log, log2, pi, sqrt
+Real embeddings often share a direction, which says nothing about any pair. So codes and buckets describe *residuals*:
+what is left of the vectors once a common point is taken off. That changes no distance between two of them.
+"""
+
+from dataclasses import dataclass, replace
+from math import acos, ceil, comb, log, log2, pi, sin, sqrt
 
 import numpy as np
 import pyarrow as pa
 
 from routeloom.llm.arrays import matrix_from_bytes, matrix_to_bytes
 
-CODE_SCHEMA = "code binary, factor float, levels binary, low float, step float"
+CODE_SCHEMA = "code binary, norm float, factor float, levels binary, low float, step float"
 
 _TOP_LEVEL = 15
 _SIGNATURE_BITS = 512
 _MIN_BAND_BITS = 4
 _MAX_BANDS = 2000
+_N_ANGLES = 256
+
+# A center this far inside the unit sphere leaves every vector a residual with a direction.
+_INSIDE = 0.999
+
+# The layouts that a sample chooses from: shares of its mean to take off, and multiples of the number of buckets.
+_SHIFTS = (0.0, 0.5, 0.75, 1.0)
+_FINER = (1, 2, 8, 64)
 
 
 @dataclass(frozen=True)
 class Quantizer:
-    """One sign bit per dimension after a random rotation, and a factor that corrects it (Gao and Long, 2024).
+    """One sign bit per dimension after a random rotation, and factors that correct it (Gao and Long, 2024).
 
-    The ``code`` of a vector o stands for a unit vector c, and its ``factor`` is <c, o>. For any q, <c, q> / <c, o> is
-    an unbiased estimate of <o, q>. For that role q is kept in four bits per dimension (``levels``, ``low``, ``step``),
-    rounded at random so that the estimate stays unbiased.
+    A vector is ``center`` plus its ``norm`` times a unit vector o. The ``code`` of o stands for a unit vector c, and
+    its ``factor`` is <c, o>. For any q, <c, q> / <c, o> is an unbiased estimate of <o, q>. For that role q is kept in
+    four bits per dimension (``levels``, ``low``, ``step``), rounded at random so that the estimate stays unbiased.
     """
 
+    center: np.ndarray | float
     rotation: np.ndarray
     dither: np.ndarray
 
     @classmethod
-    def random(cls, dimension: int, generator: np.random.Generator) -> "Quantizer":
-        """A uniformly random rotation, after padding to a multiple of 64 dimensions."""
+    def random(cls, dimension: int, generator: np.random.Generator, mean: np.ndarray | float = 0.0) -> "Quantizer":
+        """A uniformly random rotation around the ``mean`` vector, after padding to a multiple of 64 dimensions."""
         width = 64 * ceil(dimension / 64)
         axes, triangle = np.linalg.qr(generator.standard_normal((width, dimension)))
-        return cls((axes * np.sign(np.diag(triangle))).T, generator.random(width))
+        return cls(mean * _INSIDE, (axes * np.sign(np.diag(triangle))).T, generator.random(width))
 
     def encode(self, directions: np.ndarray) -> dict[str, pa.Array]:
-        rotated = directions @ self.rotation
+        norms = np.linalg.norm(directions - self.center, axis=1)
+        rotated = (directions - self.center) / norms[:, None] @ self.rotation
         low = rotated.min(axis=1, keepdims=True)
         step = (rotated.max(axis=1, keepdims=True) - low) / _TOP_LEVEL
         levels = np.minimum((rotated - low) / step + self.dither, _TOP_LEVEL).astype(np.uint8)
         return {
             "code": matrix_to_bytes(np.packbits(rotated > 0, axis=1)),
+            "norm": pa.array(norms, pa.float32()),
             "factor": pa.array(np.abs(rotated).sum(axis=1) / sqrt(len(self.dither)), pa.float32()),
             "levels": matrix_to_bytes(levels[:, ::2] << 4 | levels[:, 1::2]),
             "low": pa.array(low[:, 0], pa.float32()),
@@ -49,50 +64,102 @@ class Quantizer:
         }
 
     def estimates(self, left: pa.Table, right: pa.Table) -> np.ndarray:
-        """The estimated cosine of each encoded row of ``left`` with each of ``right``."""
+        """The estimated cosine of each encoded row of ``left`` with each of ``right``, by the law of cosines."""
+        own, others = left["norm"].to_numpy()[:, None], right["norm"].to_numpy()
         signs = np.unpackbits(matrix_from_bytes(left["code"]), axis=1).astype(np.float32) * 2 - 1
-        corrected = signs / (left["factor"].to_numpy()[:, None] * sqrt(len(self.dither)))
+        corrected = signs * (own / (left["factor"].to_numpy()[:, None] * sqrt(len(self.dither))))
         packed = matrix_from_bytes(right["levels"])
         levels = np.stack([packed >> 4, packed & _TOP_LEVEL], axis=2).reshape(len(packed), -1)
-        return corrected @ (right["low"].to_numpy() + right["step"].to_numpy() * levels.T)
+        residuals = (right["low"].to_numpy() + right["step"].to_numpy() * levels.T) * others
+        left_terms = np.hstack([corrected, (1 - own**2) / 2, np.ones_like(own)])
+        return left_terms @ np.vstack([residuals, np.ones_like(others), (1 - others**2) / 2])
 
     def margins(self, left: pa.Table, right: pa.Table, cosine: float, risk: float) -> np.ndarray:
         """How far the estimate of a pair with at least ``cosine`` falls short, except with probability ``risk``.
 
-        The errors from rotating and from rounding are both sub-Gaussian, so their variance bounds add up.
+        Rotating errs by the part of the right residual that is at right angles to the left one, which is no longer than
+        the pair's distance. That error and the one from rounding are sub-Gaussian, so their variance bounds add up.
         """
-        factors, steps = left["factor"].to_numpy()[:, None], right["step"].to_numpy()
-        from_rotating = np.maximum(1 - factors**2, 0) * ((1 - cosine**2) / (len(self.dither) - 1))
-        return np.sqrt(from_rotating + steps**2 / 4) * (sqrt(-2 * log(risk)) / factors)
+        factors, own = (left[name].to_numpy()[:, None] for name in ("factor", "norm"))
+        steps = right["step"].to_numpy() * right["norm"].to_numpy()
+        from_rotating = np.maximum(1 - factors**2, 0) * (_distance(cosine) ** 2 / (len(self.dither) - 1))
+        return np.sqrt(from_rotating + steps**2 / 4) * (sqrt(-2 * log(risk)) * own / factors)
 
 
 @dataclass(frozen=True)
 class Bands:
     """Deals vectors into buckets several times over, so that close vectors share at least one (Charikar, 2002).
 
-    A signature tells on which side of each random plane a vector lies, and a band's key is a few of its bits.
+    A signature tells on which side of each random plane through ``origin`` a vector lies, and a band's key is a few of
+    its bits. Seen from there, a pair at ``distance`` spans a wider angle the nearer it is, and so needs more bands:
+    ``needed`` has their number for each of ``angles``.
     """
 
     planes: np.ndarray
     bits: np.ndarray
+    distance: float
+    angles: np.ndarray
+    needed: np.ndarray
+    origin: np.ndarray
 
     @classmethod
     def random(
         cls, dimension: int, n_buckets: float, cosine: float, risk: float, generator: np.random.Generator
+    ) -> "Bands | None":
+        """Bands of about ``n_buckets``, of which a pair with ``cosine`` shares none with probability ``risk``.
+
+        Returns ``None`` if that would take too many.
+        """
+        width, n = max(_MIN_BAND_BITS, ceil(log2(max(n_buckets, 1)))), _SIGNATURE_BITS
+        angles, flips = np.linspace(acos(cosine), pi / 2, _N_ANGLES), np.arange(n + 1)
+        flip, ways = angles[:, None] / pi, np.array([comb(n, count) for count in range(n + 1)], float)
+        parted = 1 - (1 - flips[:, None] / n) ** width
+        misses = (ways * flip**flips * (1 - flip) ** (n - flips)) @ parted ** np.arange(_MAX_BANDS + 1)
+        needed = np.count_nonzero(misses > risk, axis=1)[misses[:, -1] <= risk]
+        if not len(needed):
+            return None
+        planes, bits = generator.standard_normal((dimension, n)), generator.integers(n, size=(needed[-1], width))
+        return cls(planes, bits, _distance(cosine), angles[: len(needed)], needed, np.zeros(dimension))
+
+    @classmethod
+    def fitted(
+        cls, sample: np.ndarray, n_buckets: float, cosine: float, risk: float, generator: np.random.Generator
     ) -> "Bands":
-        """So many bands of about ``n_buckets`` that a pair with ``cosine`` shares none with probability ``risk``."""
-        width = max(_MIN_BAND_BITS, ceil(log2(max(n_buckets, 1))))
-        n, flip = _SIGNATURE_BITS, acos(cosine) / pi
-        chances = np.array([comb(n, flips) * flip**flips * (1 - flip) ** (n - flips) for flips in range(n + 1)])
-        parted = 1 - (1 - np.arange(n + 1) / n) ** width
-        n_bands = next((count for count in range(1, _MAX_BANDS + 1) if chances @ parted**count <= risk), None)
-        if n_bands is None:
-            raise ValueError(f"a cosine of {cosine} is too low for {width}-bit buckets: use larger buckets")
-        return cls(generator.standard_normal((dimension, n)), generator.integers(n, size=(n_bands, width)))
+        """The bands under which a ``sample`` expects the least work. The choice does not change the ``risk``."""
+        layouts = [cls.random(sample.shape[1], n_buckets * finer, cosine, risk, generator) for finer in _FINER]
+        choices = [bands.around(shift * sample.mean(axis=0)) for bands in layouts if bands for shift in _SHIFTS]
+        if not choices:
+            raise ValueError(f"a cosine of {cosine} is too low for {n_buckets:.0f} buckets: use larger buckets")
+        return min(choices, key=lambda bands: bands.expected_copies(sample, n_buckets))
+
+    def around(self, point: np.ndarray) -> "Bands":
+        """Move the origin towards ``point``, but only so near the unit sphere that the bands suffice for any pair."""
+        farthest = max(0.0, 1 - self.distance / (2 * sin(self.angles[-1] / 2)))
+        length = np.linalg.norm(point)
+        return replace(self, origin=point if length <= farthest else point * (farthest / length))
+
+    def counts(self, directions: np.ndarray) -> np.ndarray:
+        """How many of the first bands each vector enters. That is enough for any partner, so a pair has enough."""
+        to_any_partner = np.arcsin(np.minimum(1, self.distance / np.linalg.norm(directions - self.origin, axis=1)))
+        of_any_pair = 2 * np.arcsin(self.distance / (2 - 2 * np.linalg.norm(self.origin)))
+        return self.needed[np.searchsorted(self.angles[:-1], np.minimum(to_any_partner, of_any_pair))]
+
+    def expected_copies(self, sample: np.ndarray, n_buckets: float) -> float:
+        """About how often a vector is sent: once per band, and once more for each two buckets' worth that it meets."""
+        residuals = sample - self.origin
+        residuals /= np.linalg.norm(residuals, axis=1, keepdims=True)
+        meeting = (1 - np.arccos((residuals @ residuals.T).clip(-1, 1)) / pi) ** self.bits.shape[1]
+        np.fill_diagonal(meeting, 0)
+        counts = self.counts(sample)
+        return counts.mean() + (np.minimum.outer(counts, counts) * meeting).mean() * n_buckets / 2
 
     def signatures(self, directions: np.ndarray) -> np.ndarray:
-        return np.packbits(directions @ self.planes > 0, axis=1)
+        return np.packbits((directions - self.origin) @ self.planes > 0, axis=1)
 
     def keys(self, signatures: np.ndarray, band: int) -> np.ndarray:
         byte, bit = np.divmod(self.bits[band], 8)
         return (signatures[:, byte] >> bit & 1) @ (1 << np.arange(len(bit)))
+
+
+def _distance(cosine: float) -> float:
+    return sqrt(2 - 2 * cosine)

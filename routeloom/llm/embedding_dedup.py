@@ -10,32 +10,37 @@ the codes at any size, and a lost executor costs only the deals in progress.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.execution import broadcast_if_small, splittable
-from routeloom.llm.arrays import matrix_from_bytes, matrix_to_bytes, matrix_to_lists
+from routeloom.execution import broadcast_if_small, small_frame, splittable
+from routeloom.llm.arrays import matrix_from_bytes, matrix_to_bytes, offsets_of, small_batches, to_lists
 from routeloom.llm.binary_codes import CODE_SCHEMA, Bands, Quantizer
 from routeloom.llm.components import label_components
 from routeloom.llm.frames import settled
-from routeloom.llm.vectors import Vectors, is_comparable, usual_dimension
-from routeloom.sources.stages import Stage, staging
+from routeloom.llm.vectors import Vectors, count_by_length, has_direction, hash_sample
+from routeloom.schemas import LONG, schema_of
+from routeloom.sources.stages import Stage, measured, staging
 
 MIN_COSINE = 0.95
 RISK = 1e-6
 BUCKET_ROWS = 512
 SEED = 42
 
+# So many vectors choose the center and the buckets, which changes the work and not the guarantee.
+SAMPLE_ROWS = 512
+
 _BUCKET = ["band", "key"]
 _TILE = [*_BUCKET, "left_slice", "right_slice"]
-_LINK_SCHEMA = "node long, other long, n_links long"
+_LINK_SCHEMA = schema_of(node=LONG, other=LONG, n_links=LONG)
 _BANDS_PER_WAVE = 6
 _MAX_BROADCAST_BUCKETS = 1_000_000
+_ROWS_PER_STEP = 2048
 _VALUES_PER_STEP = 2**20
 
 
@@ -52,32 +57,33 @@ def group_similar_embeddings(
     that it reaches) and ``kept`` (whether that is its own). No link is false. A pair right at the threshold is missed
     with a probability of at most ``risk``, at every size of table, and a closer pair far more rarely.
 
-    Vectors that are null, empty or zero, hold a null or non-finite value, or differ from the table's usual length link
-    with nothing. Rows are linked by their vector alone, also if their ids repeat or are null, and a group without any
-    id has a null ``component_id``. No rows give no rows.
+    Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing. The others are compared
+    with all of their own length. Rows are linked by their vector alone, also if their ids repeat or are null, and a
+    group without any id has a null ``component_id``. No rows give no rows.
 
     Buckets hold about ``bucket_rows``. One that holds over twice as many is cut into slices, and each two slices are a
     task's tile. So a dense cluster of any size is spread over all executors, though its links take quadratic time.
     """
     if not (0 < min_cosine < 1 and 0 < risk < 1):
         raise ValueError("min_cosine and risk must lie strictly between 0 and 1")
-    dimension = usual_dimension(embeddings)
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    comparable = rows.where(is_comparable(dimension))
+    comparable = rows.where(has_direction())
     distinct = comparable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = settled(distinct.withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}))
 
-    generator = np.random.default_rng(seed)
-    quantizer = Quantizer.random(dimension, generator)
-    bands = Bands.random(dimension, nodes.count() / bucket_rows, min_cosine, risk / 2, generator)
-    with staging(embeddings.sparkSession) as stage:
-        links = settled(_find_links(nodes, _Matcher(quantizer, bands, min_cosine, risk / 2), 2 * bucket_rows, stage))
+    links = small_frame(embeddings.sparkSession, [], _LINK_SCHEMA)
+    for length, n_nodes in count_by_length(nodes).items():
+        if n_nodes > 1:
+            alike = nodes.where(F.size("embedding") == length)
+            matcher = _Matcher.fitted(alike, n_nodes / bucket_rows, min_cosine, risk, seed)
+            with staging(embeddings.sparkSession) as stage:
+                links = links.union(settled(_find_links(alike, matcher, 2 * bucket_rows, stage)))
 
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = label_components(nodes.drop("embedding"), links).join(counts, "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     linked = comparable.select("vec_id", _digest().alias("digest")).join(groups, "digest")
-    alone = rows.where(~is_comparable(dimension)).select("vec_id", F.lit(0), F.col("vec_id").alias("component_id"))
+    alone = rows.where(~has_direction()).select("vec_id", F.lit(0), F.col("vec_id").alias("component_id"))
     result = linked.select("vec_id", n_links.alias("n_links"), "component_id").union(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -91,12 +97,21 @@ class _Matcher:
     min_cosine: float
     risk: float
 
+    @classmethod
+    def fitted(cls, nodes: DataFrame, n_buckets: float, min_cosine: float, risk: float, seed: int) -> "_Matcher":
+        """Buckets and bounds may each miss a pair with half of the ``risk``."""
+        drawn = hash_sample(nodes.select("embedding"), SAMPLE_ROWS, "center").toArrow()
+        sample, generator = Vectors.of(drawn["embedding"]).directions(), np.random.default_rng(seed)
+        quantizer = Quantizer.random(sample.shape[1], generator, sample.mean(axis=0))
+        return cls(quantizer, Bands.fitted(sample, n_buckets, min_cosine, risk / 2, generator), min_cosine, risk / 2)
+
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, _ROWS_PER_STEP):
             directions = Vectors.of(batch["embedding"]).directions()
-            signatures = self.bands.signatures(directions)
-            keys = np.stack([self.bands.keys(signatures, band) for band in range(len(self.bands.bits))], axis=1)
-            placed = {"node": batch["node"], "keys": matrix_to_lists(keys), "signature": matrix_to_bytes(signatures)}
+            signatures, n_bands = self.bands.signatures(directions), self.bands.counts(directions)
+            keys = np.stack([self.bands.keys(signatures, band) for band in range(n_bands.max())], axis=1)
+            keys = to_lists(keys[np.arange(n_bands.max()) < n_bands[:, None]], offsets_of(n_bands))
+            placed = {"node": batch["node"], "n_bands": n_bands, "keys": keys, "signature": matrix_to_bytes(signatures)}
             yield pa.record_batch(placed | self.quantizer.encode(directions))
 
     def screen(self, tile: pa.Table) -> pa.Table:
@@ -142,23 +157,34 @@ class _Matcher:
 
 
 def _find_links(nodes: DataFrame, matcher: _Matcher, slice_rows: int, stage: Stage) -> DataFrame:
-    schema = f"node long, keys array<long>, signature binary, {CODE_SCHEMA}"
+    schema = f"node long, n_bands long, keys array<long>, signature binary, {CODE_SCHEMA}"
     codes = stage(nodes.select("node", "embedding").mapInArrow(matcher.encode, schema))
-    tiles = _tiles(codes.select("*", F.posexplode("keys").alias(*_BUCKET)).drop("keys"), slice_rows, stage)
 
-    def screen(bands: tuple[int, ...]) -> DataFrame:
-        wave = tiles.where(F.col("band").isin(*bands)).groupBy(*_TILE)
-        return settled(wave.applyInArrow(lambda tile: matcher.screen(tile), tiles.schema), stage)
+    def screen(wave: tuple[int, int]) -> DataFrame:
+        first, stop = wave
+        keys = F.posexplode(F.slice("keys", first + 1, stop - first)).alias(*_BUCKET)
+        entries = codes.where(F.col("n_bands") > first).select("*", keys).drop("n_bands", "keys")
+        tiles = _tiles(entries.withColumn("band", F.col("band") + first), slice_rows, stage)
+        return settled(tiles.groupBy(*_TILE).applyInArrow(lambda tile: matcher.screen(tile), tiles.schema), stage)
 
-    screened = reduce(DataFrame.union, map(screen, batched(range(len(matcher.bands.bits)), _BANDS_PER_WAVE)))
+    screened = reduce(DataFrame.union, map(screen, _waves(codes)))
     fetched = screened.join(splittable(nodes.select("node", "embedding", "copies")), "node")
     return fetched.groupBy(*_TILE).applyInArrow(lambda tile: matcher.verify(tile), _LINK_SCHEMA)
 
 
+def _waves(codes: DataFrame) -> Iterator[tuple[int, int]]:
+    """Ranges of bands that hold about equally many entries. The last bands may be entered by few vectors."""
+    n_bands, n_nodes = (column.to_numpy() for column in codes.groupBy("n_bands").count().toArrow().columns)
+    entries = (np.arange(n_bands.max())[:, None] < n_bands) @ n_nodes
+    wave = offsets_of(entries)[:-1] // (_BANDS_PER_WAVE * n_nodes.sum())
+    return pairwise([*np.flatnonzero(np.diff(wave, prepend=-1)).tolist(), len(wave)])
+
+
 def _tiles(entries: DataFrame, slice_rows: int, stage: Stage) -> DataFrame:
     """Send each entry to the tiles of its slice. An ordinary bucket is one slice and one tile."""
     sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
-    crowded = broadcast_if_small(settled(sizes.where(F.col("n_slices") > 1), stage), _MAX_BROADCAST_BUCKETS)
+    crowded, found = measured(partial(settled, stage=stage), sizes.where(F.col("n_slices") > 1), n_rows=F.count("*"))
+    crowded = broadcast_if_small(crowded, _MAX_BROADCAST_BUCKETS, found.n_rows)
     n_slices = F.coalesce("n_slices", F.lit(1))
     sliced = entries.join(crowded, _BUCKET, "left").withColumn("slice", F.pmod(F.xxhash64("node"), n_slices))
     paired = sliced.withColumn("partner", F.explode(F.sequence(F.lit(0), n_slices - 1)))

@@ -7,8 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routeloom.execution import collect_bounded
 from routeloom.llm.arrays import matrix_from_lists
 
+MAX_LENGTHS = 100_000
+
 
 def has_direction() -> Column:
     """Whether ``embedding`` is not null, not zero, and has no null, NaN or infinite component. Never null."""
@@ -27,6 +30,16 @@ def usual_dimension(embeddings: DataFrame) -> int:
     return usual["size"] if usual else 1
 
 
+def count_by_length(vectors: DataFrame) -> dict[int, int]:
+    """How many vectors have each length. Those of different lengths have no cosine, so each length is a population."""
+    return dict(sorted(collect_bounded(vectors.groupBy(F.size("embedding")).count(), MAX_LENGTHS, "vector lengths")))
+
+
+def hash_sample(rows: DataFrame, size: int, purpose: str) -> DataFrame:
+    """Up to ``size`` rows, the same however the table is split. Samples for different purposes are independent."""
+    return rows.orderBy(F.xxhash64(F.lit(purpose), *rows.columns)).limit(size)
+
+
 @dataclass(frozen=True)
 class Vectors:
     """Vectors in double precision with their lengths."""
@@ -49,4 +62,4 @@ class Vectors:
 
     def cosines(self, others: "Vectors") -> np.ndarray:
         """Row by row, or with a single vector. Unlike a matrix product, this gives equal rows exactly equal results."""
-        return (self.rows * others.rows).sum(axis=1) / (self.norms * others.norms)
+        return (self.rows * others.rows).sum(axis=-1) / (self.norms * others.norms)

@@ -32,7 +32,7 @@ ODD_TEXTS = [
     "漢字かな交じり文。🙂👩\u200d👩\u200d👧 ٣٤ ²½",
     "before<|endoftext|>after <|startoftext|>, <|ENDOFTEXT|>",
 ]
-ODD_VECTORS = [None, [], [0.0] * 8, [1.0] * 7 + [None], [1.0] * 7 + [np.nan], [1.0] * 7 + [-np.inf], [1.0] * 3]
+ODD_VECTORS = [None, [], [0.0] * 8, [1.0] * 7 + [None], [1.0] * 7 + [np.nan], [1.0] * 7 + [-np.inf]]
 
 
 def words(seed: Hashable, count: int, letters: str = "abcdefghijklmnop") -> str:

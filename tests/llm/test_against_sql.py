@@ -21,7 +21,7 @@ SQL_OF = {
 def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     texts = [*ODD_TEXTS, "a <M>\nb", *[words(n % 30, 10 + n, "abC\né") for n in range(60)]]
-    vectors = [*ODD_VECTORS, *np.random.default_rng(0).integers(-2, 3, (60, 8)).tolist()]
+    vectors = [*ODD_VECTORS, [1.0] * 3, *np.random.default_rng(0).integers(-2, 3, (60, 8)).tolist()]
     tables = {
         "documents": {"doc_id": range(-5, len(texts) - 5), "text": texts},
         "benchmark": {"text": texts[:20]},

@@ -22,6 +22,13 @@ def turned(generator, vectors: np.ndarray, cosine) -> np.ndarray:
     return cosine * vectors + np.sqrt(1 - cosine**2) * sideways / np.linalg.norm(sideways, axis=1, keepdims=True)
 
 
+def with_shared_direction(generator, count: int, mean_cosine: float, dimension: int = 64) -> np.ndarray:
+    """Unrelated unit vectors that all lean the same way, as the embeddings of many models do."""
+    vectors = np.sqrt(1 - mean_cosine) * directions(generator, count, dimension)
+    vectors[:, 0] += np.sqrt(mean_cosine)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def plain_groups(ids: list[int], vectors: np.ndarray) -> list[tuple]:
     is_linked = cosine_matrix(vectors) >= 0.95
     groups = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in np.argwhere(is_linked)])
@@ -57,10 +64,40 @@ def test_bands_keep_their_promise_at_every_size(n_buckets):
     assert np.mean(~meet) < 0.03
 
 
-@pytest.mark.parametrize(("dimension", "bucket_rows"), [(64, 512), (70, 40), (3, 512)])
-def test_links_and_groups_equal_those_of_comparing_all_pairs(spark, dimension, bucket_rows):
+def test_codes_around_the_mean_stay_sound_and_rule_out_vectors_that_only_share_a_direction():
+    generator = np.random.default_rng(11)
+    vectors = with_shared_direction(generator, 2000, 0.7)
+    quantizer = Quantizer.random(64, generator, vectors[:500].mean(axis=0))
+    left, right = (pa.table(quantizer.encode(side)) for side in (vectors, turned(generator, vectors, 0.95)))
+    estimates = np.diag(quantizer.estimates(left, right))
+    assert estimates.mean() == pytest.approx(0.95, abs=0.002)
+    assert np.mean(estimates + np.diag(quantizer.margins(left, right, 0.95, 0.05)) < 0.95) <= 0.05
+    assert np.mean(quantizer.estimates(left, left) + quantizer.margins(left, left, 0.95, 5e-7) >= 0.95) < 0.01
+
+
+def test_bands_around_the_mean_keep_their_promise_near_it_too_and_their_buckets_small():
+    generator = np.random.default_rng(12)
+    vectors = with_shared_direction(generator, 100_000, 0.7)
+    bands = Bands.fitted(vectors[:512], len(vectors) / 512, 0.95, 5e-7, generator)
+    counts, signatures = bands.counts(vectors), bands.signatures(vectors)
+    sizes = np.concatenate([np.bincount(bands.keys(signatures[counts > band], band)) for band in range(counts.max())])
+    assert sizes @ np.ceil(sizes / 1024) < 140 * len(vectors)
+
+    bands = Bands.random(64, 200, 0.95, 0.02, generator).around(vectors.mean(axis=0))
+    for one in (vectors[:3000], with_shared_direction(generator, 3000, 0.975)):
+        other = turned(generator, one, 0.95)
+        n_shared, signatures = np.minimum(bands.counts(one), bands.counts(other)), map(bands.signatures, (one, other))
+        differing = np.bitwise_xor(*signatures)
+        meet = [(bands.keys(differing, band) == 0) & (band < n_shared) for band in range(n_shared.max())]
+        assert np.mean(~np.any(meet, axis=0)) < 0.03
+
+
+@pytest.mark.parametrize(
+    ("dimension", "bucket_rows", "mean_cosine"), [(64, 512, 0), (70, 40, 0), (3, 512, 0), (64, 40, 0.7)]
+)
+def test_links_and_groups_equal_those_of_comparing_all_pairs(spark, dimension, bucket_rows, mean_cosine):
     generator = np.random.default_rng(8)
-    spread = directions(generator, 250, dimension)
+    spread = with_shared_direction(generator, 250, mean_cosine, dimension)
     at_threshold = turned(generator, spread[:120], generator.uniform(0.949, 0.951, (120, 1)))
     dense_cluster = turned(generator, np.repeat(spread[-1:], 300, axis=0), generator.uniform(0.96, 1, (300, 1)))
     chain = [spread[130:131]]
@@ -81,6 +118,12 @@ def test_odd_vectors_link_with_nothing_and_odd_ids_link_by_their_vectors(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_vectors_of_a_rare_length_link_among_themselves(spark):
+    vectors = [[1, 0, 0, 0], [0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1], [1, 0], [1, 0], [1, 0.1], [1, 0, 0]]
+    found = group_similar_embeddings(embeddings_of(spark, enumerate(vectors))).select("n_links", "component_id")
+    assert sorted(found.collect()) == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 7), (2, 4), (2, 4), (2, 4)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert group_similar_embeddings(embeddings_of(spark, [])).collect() == []
 
