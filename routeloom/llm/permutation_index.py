@@ -1,36 +1,45 @@
 """Approximate nearest neighbours by cosine, from inverted files of pivot permutations (Amato and Savino, 2008).
 
-Close vectors see a set of pivots in a similar order. Each vector is posted under its nearest pivots with their
-positions. A query reads the lists of its own nearest pivots, ranks the vectors by the footrule distance between
-the two orders, and computes the exact cosine only for the best of them.
+Close vectors see a set of pivots in a similar order. Each vector is posted in the lists of its few nearest pivots. A
+query reads the lists of its own nearest pivots, ranks their vectors by the footrule distance between the two orders,
+and computes the exact cosine only for the best of them.
 
-The index is dealt by hash into shards of even size, whatever clusters the vectors form. A task searches one shard
-for one block of queries, and only its few best per query are shuffled. Every query goes to every shard and every
-shard to every block, so both are as large as a task's memory allows.
+The lists lie one after the other in shards of even size, so short ones share a shard and a long one spreads over many.
+A query travels only to the shards of its lists. Pivots multiply as the table grows, so lists hold ever less of it.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from math import ceil
+from functools import reduce
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from routeloom.llm.arrays import matrix_from_lists, matrix_to_lists
-from routeloom.llm.frames import one_per_worker
-from routeloom.llm.vectors import Vectors, is_comparable, usual_dimension
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
+
+from routeloom.execution import broadcast_if_small, small_frame
+from routeloom.llm.arrays import matrix_from_lists, matrix_to_lists, offsets_of, ranges, small_batches, to_lists
+from routeloom.llm.footrule import search_lists
+from routeloom.llm.frames import one_per_worker, settled
+from routeloom.llm.vectors import Vectors, count_by_length, has_direction, hash_sample
+from routeloom.schemas import DOUBLE, INT, LONG, schema_of
 from routeloom.sources.stages import staged
 
-N_PIVOTS = 2048
+PIVOTS_PER_ROOT = 16
 PREFIX_LENGTH = 64
+N_POSTINGS = 4
 N_PROBES = 256
 TARGET_RECALL = 0.98
 
 _MAX_PIVOT_COSINE = 0.95
-_ROWS_PER_STEP = 512
+_MAX_BROADCAST_SHARDS = 4_000_000
+_SIMILARITIES_PER_STEP = 2**20
 _TILE = ["shard", "block"]
+_FOUND = schema_of(query_id=LONG, vec_id=LONG, permutation=ArrayType(INT), score=DOUBLE, footrule=INT)
+_RESULT = schema_of(query_id=LONG, rank=INT, vec_id=LONG, score=DOUBLE)
 
 # The components and pivot numbers of a full shard or block. A small index is cut finer, to keep several tasks busy.
 _VALUES_PER_SIDE = 2**22
@@ -39,41 +48,90 @@ _SMALL_SHARDS = 16
 
 
 @dataclass(frozen=True)
-class PermutationIndex:
-    """``entries`` holds every vector with its ``permutation``: the numbers of its nearest pivots, nearest first."""
+class Effort:
+    """A query reads the lists of its ``n_lists`` nearest pivots, and reranks each as far as ``max_footrule``."""
+
+    n_lists: int
+    max_footrule: int
+
+
+EXACT = Effort(n_lists=2**30, max_footrule=2**30)
+
+
+@dataclass(frozen=True)
+class InvertedFiles:
+    """The index of the vectors of one length.
+
+    ``entries`` holds every vector with its ``permutation``: the numbers of its nearest pivots, nearest first.
+    ``list_starts`` tells where each pivot's list starts if all lie in a row, and where the last one ends.
+    """
 
     pivots: np.ndarray
     prefix_length: int
     entries: DataFrame
-    n_shards: int
+    list_starts: np.ndarray
+    shard_rows: int
+
+    def postings(self, per_row: int = N_POSTINGS) -> DataFrame:
+        """Every entry once for each ``pivot`` that lists it, with the ``shard`` that holds this posting."""
+        places = zip(range(len(self.pivots)), self.list_starts, np.diff(self.list_starts), strict=False)
+        lists = small_frame(self.entries.sparkSession, places, schema_of(pivot=INT, start=LONG, size=LONG))
+        posted = self.entries.withColumn("pivot", F.explode(F.slice("permutation", 1, per_row)))
+        shard = F.expr(f"(start + pmod(xxhash64(vec_id, embedding), size)) div {self.shard_rows}")
+        return posted.join(F.broadcast(lists), "pivot").withColumn("shard", shard).drop("start", "size")
+
+    def route(self, queries: DataFrame, n_lists: int) -> DataFrame:
+        """Every query once for each ``shard`` that it needs, with its permutation and the ``lists`` to read there."""
+        first_shards = self.list_starts[:-1] // self.shard_rows
+        n_shards = -(-self.list_starts[1:] // self.shard_rows) - first_shards
+        local = one_per_worker(queries.sparkSession, (self.pivots, first_shards, n_shards))
+        prefix_length = self.prefix_length
+
+        def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pivots, firsts, counts = local()
+            for batch, order in _with_nearest_pivots(batches, pivots, max(n_lists, prefix_length)):
+                wanted = order[:, :n_lists]
+                copies = counts[wanted.ravel()]
+                query = np.arange(len(batch)).repeat(wanted.shape[1]).repeat(copies)
+                visit = ranges(firsts[wanted.ravel()], copies) * len(batch) + query
+                distinct, sizes = np.unique(visit, return_counts=True)
+                shard, query = np.divmod(distinct, len(batch))
+                lists = to_lists(wanted.ravel().repeat(copies)[visit.argsort()], offsets_of(sizes))
+                routed = batch.append_column("permutation", matrix_to_lists(order[:, :prefix_length]))
+                yield routed.take(query).append_column("lists", lists).append_column("shard", pa.array(shard))
+
+        usable = _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
+        added = schema_of(permutation=ArrayType(INT), lists=ArrayType(INT), shard=LONG)
+        return usable.mapInArrow(visits, schema_of(usable.schema, added))
 
 
 def build_index(
-    embeddings: DataFrame, n_pivots: int = N_PIVOTS, prefix_length: int = PREFIX_LENGTH, shard_rows: int | None = None
-) -> PermutationIndex:
-    """Index every row. The pivots are a sample of at most ``n_pivots`` rows, drawn by hash.
-
-    Rows take no part if their id is null, or their vector is null, empty or zero, holds a null or non-finite value,
-    or differs from the table's usual length. Repeated rows count once. An index without rows finds nothing.
-
-    A shard holds up to about ``shard_rows``, by default as many as fit a task at this length of vector.
+    embeddings: DataFrame,
+    n_pivots: int | None = None,
+    prefix_length: int = PREFIX_LENGTH,
+    shard_rows: int | None = None,
+) -> dict[int, InvertedFiles]:
+    """Index every row. Only vectors of one length have a cosine, so each length gets its own files.
+
+    The pivots are a sample of at most ``n_pivots`` rows, drawn by hash: by default 16 times the root of the number
+    of rows, as far as they fit a task. A shard holds about ``shard_rows`` postings, by default as many as fit a task.
+
+    Rows take no part if their id is null, or their vector is null, empty or zero or holds a null or non-finite value.
+    Repeated rows count once. An index without rows finds nothing.
     """
-    dimension = usual_dimension(embeddings)
-    sample = _sample(_usable(embeddings, dimension), n_pivots, "pivots").toArrow()
-    pivots = _spread_out(Vectors.of(sample["embedding"]).directions()) if len(sample) else np.eye(1, dimension)
-    prefix_length = min(prefix_length, len(pivots))
-    entries = _with_permutations(embeddings, pivots, prefix_length)
-    n_rows = entries.count()
-    n_full_shards = ceil(n_rows / (shard_rows or _rows_per_side(dimension, prefix_length)))
-    n_small_shards = min(_SMALL_SHARDS, ceil(n_rows / _SMALL_SHARD_ROWS))
-    return PermutationIndex(pivots, prefix_length, entries, max(1, n_full_shards, n_small_shards))
+    usable = _usable(embeddings)
+    index = {}
+    for length, n_rows in count_by_length(usable).items():
+        size = n_pivots or min(ceil(PIVOTS_PER_ROOT * sqrt(n_rows)), 2 * _rows_per_side(length, prefix_length))
+        index[length] = _build_files(usable.where(F.size("embedding") == length), size, prefix_length, shard_rows)
+    return index
 
 
 def search(
-    index: PermutationIndex,
+    index: Mapping[int, InvertedFiles],
     queries: DataFrame,
     k: int,
-    rerank_share: float | None = None,
+    effort: Effort | None = None,
     block_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, or all if there are fewer, without those of the query's own id.
@@ -81,126 +139,105 @@ def search(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine. Ties go to the smaller id.
     Queries that could not be indexed have no result, and those that share an id share one list.
 
-    ``rerank_share`` is the part of each shard, best by footrule, whose cosine is computed. At 1 the search is exact.
-    By default ``tune_rerank_share`` measures what the data need.
+    By default ``tune_effort`` measures the ``effort`` that the indexed data need. ``EXACT`` compares all pairs.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    share = tune_rerank_share(index, queries, k) if rerank_share is None else rerank_share
-    return _nearest(index, queries, k, share, block_rows).select("query_id", "rank", "vec_id", "score")
+    found = [_nearest(files, queries, k, effort or tune_effort(files, k), block_rows) for files in index.values()]
+    nothing = small_frame(queries.sparkSession, [], _RESULT)
+    return reduce(DataFrame.union, (rows.select(*_RESULT.names) for rows in found), nothing)
 
 
-def tune_rerank_share(
-    index: PermutationIndex, queries: DataFrame, k: int, recall: float = TARGET_RECALL, n_probes: int = N_PROBES
-) -> float:
-    """The least share to rerank for which a sample of ``n_probes`` queries reaches ``recall`` against brute force.
+def tune_effort(files: InvertedFiles, k: int, recall: float = TARGET_RECALL, n_probes: int = N_PROBES) -> Effort:
+    """The least effort at which a sample of ``n_probes`` indexed rows reaches ``recall``. It never sees the queries.
 
-    The probes are compared with all rows, which shows how deep in the footrule order their true neighbours lie.
+    Their true neighbours show how many lists must be read, and how far they lie by footrule. Each of the two limits
+    may lose half of what ``recall`` allows.
     """
-    probes = _sample(_usable(queries, index.pivots.shape[1]), n_probes, "probes")
-    depths = _nearest(index, probes, k, 1.0).select("depth").toArrow()["depth"].to_numpy()
-    return float(np.quantile(depths, recall, method="higher")) if len(depths) else 1.0
-
 
-class InvertedFiles:
-    """For each pivot, the rows of a shard that have it in their permutation, and where."""
+    def enough(needs: np.ndarray) -> int:
+        return np.quantile(needs, (1 + recall) / 2, method="higher").item()
 
-    def __init__(self, permutations: np.ndarray, n_pivots: int):
-        self._n_rows, self._prefix_length = permutations.shape
-        pivots = permutations.ravel().astype(np.min_scalar_type(n_pivots))
-        postings = np.stack(np.divmod(pivots.argsort(kind="stable").astype(np.int32), self._prefix_length))
-        self._sizes = np.bincount(pivots, minlength=n_pivots)
-        self._files = np.split(postings, np.cumsum(self._sizes)[:-1], axis=1)
+    probes = staged(hash_sample(files.entries.drop("permutation"), n_probes, "probes"))
+    truth = settled(_nearest(files, probes, k, EXACT)).toArrow()
+    if not len(truth):
+        return EXACT
+    vector_of, posted_under = dict(probes.collect()), matrix_from_lists(truth["permutation"])[:, :N_POSTINGS]
+    needs = []
+    for query_id, pivots in zip(truth["query_id"].to_pylist(), posted_under, strict=True):
+        [similarities] = Vectors.of(pa.array([vector_of[query_id]])).directions() @ files.pivots.T
+        needs.append(np.count_nonzero(similarities >= similarities[pivots].max()))
+    return Effort(enough(np.array(needs)), enough(truth["footrule"].to_numpy()))
 
-    def footrule(self, permutation: np.ndarray) -> np.ndarray:
-        """Each row's sum of the differences of all pivots' positions. Pivots beyond a prefix stand right behind it.
 
-        Rows start at the distance of two prefixes that share nothing, and each posting takes off what it saves.
-        """
-        rows, positions = np.concatenate([self._files[pivot] for pivot in permutation.tolist()], axis=1)
-        own_positions = np.arange(self._prefix_length, dtype=np.int32).repeat(self._sizes[permutation])
-        saved = 2 * (self._prefix_length - np.maximum(positions, own_positions))
-        unrelated = self._prefix_length * (self._prefix_length + 1)
-        return unrelated - np.bincount(rows, saved, self._n_rows).astype(np.int64)
+def _usable(embeddings: DataFrame) -> DataFrame:
+    return embeddings.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & has_direction())
 
 
-def _rows_per_side(dimension: int, prefix_length: int) -> int:
-    return ceil(_VALUES_PER_SIDE / (dimension + prefix_length))
+def _build_files(rows: DataFrame, n_pivots: int, prefix_length: int, shard_rows: int | None) -> InvertedFiles:
+    pivots = _spread_out(Vectors.of(hash_sample(rows, n_pivots, "pivots").toArrow()["embedding"]).directions())
+    prefix_length = min(prefix_length, len(pivots))
+    local_pivots = one_per_worker(rows.sparkSession, pivots)
 
+    def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, order in _with_nearest_pivots(batches, local_pivots(), prefix_length):
+            yield batch.append_column("permutation", matrix_to_lists(order))
 
-def _usable(embeddings: DataFrame, dimension: int) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    return rows.where(F.isnotnull("vec_id") & is_comparable(dimension))
+    entries = settled(rows.distinct().mapInArrow(permute, schema_of(rows.schema, permutation=ArrayType(INT))))
+    posted = entries.select(F.explode(F.slice("permutation", 1, N_POSTINGS)).alias("pivot"))
+    listed, sizes = (column.to_numpy() for column in posted.groupBy("pivot").count().toArrow().columns)
+    list_starts = offsets_of(np.bincount(listed, sizes, len(pivots)).astype(np.int64))
+    small_shard = max(_SMALL_SHARD_ROWS, ceil(list_starts[-1] / _SMALL_SHARDS))
+    shard_rows = shard_rows or min(small_shard, _rows_per_side(pivots.shape[1], prefix_length))
+    return InvertedFiles(pivots, prefix_length, entries, list_starts, shard_rows)
 
 
-def _sample(rows: DataFrame, size: int, purpose: str) -> DataFrame:
-    """Samples for different purposes are independent. Probes that are all pivots would overstate the recall."""
-    return rows.orderBy(F.xxhash64(F.lit(purpose), "vec_id", "embedding")).limit(size)
+def _rows_per_side(dimension: int, prefix_length: int) -> int:
+    return ceil(_VALUES_PER_SIDE / (dimension + prefix_length))
 
 
 def _spread_out(directions: np.ndarray) -> np.ndarray:
     """Drop the near copies of earlier rows. As pivots they would fill a permutation without adding anything to it."""
-    return directions[~np.tril(directions @ directions.T > _MAX_PIVOT_COSINE, -1).any(axis=1)]
-
-
-def _with_permutations(embeddings: DataFrame, pivots: np.ndarray, prefix_length: int) -> DataFrame:
-    local_pivots = one_per_worker(embeddings.sparkSession, pivots)
+    step = ceil(_SIMILARITIES_PER_STEP / len(directions))
+    is_copy = [
+        np.tril(directions[start : start + step] @ directions.T > _MAX_PIVOT_COSINE, start - 1).any(axis=1)
+        for start in range(0, len(directions), step)
+    ]
+    return directions[~np.concatenate(is_copy)]
 
-    @F.arrow_udf("array<int>")
-    def permutation(embedding: pa.Array) -> pa.Array:
-        found = []
-        for start in range(0, len(embedding), _ROWS_PER_STEP):
-            distances = -Vectors.of(embedding[start : start + _ROWS_PER_STEP]).directions() @ local_pivots().T
-            nearest = np.argpartition(distances, prefix_length - 1, axis=1)[:, :prefix_length]
-            found.append(np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1))
-        return matrix_to_lists(np.concatenate(found).astype(np.int32))
 
-    return staged(_usable(embeddings, pivots.shape[1]).distinct().withColumn("permutation", permutation("embedding")))
+def _with_nearest_pivots(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, count: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A few rows at a time, with the numbers of up to ``count`` pivots for each, nearest first."""
+    count = min(count, len(pivots))
+    for rows in small_batches(batches, ceil(_SIMILARITIES_PER_STEP / len(pivots))):
+        distances = -Vectors.of(rows["embedding"]).directions() @ pivots.T
+        nearest = np.argpartition(distances, count - 1, axis=1)[:, :count].astype(np.int32)
+        yield rows, np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
 
 
 def _nearest(
-    index: PermutationIndex, queries: DataFrame, k: int, share: float, block_rows: int | None = None
+    files: InvertedFiles, queries: DataFrame, k: int, effort: Effort, block_rows: int | None = None
 ) -> DataFrame:
-    block_rows = block_rows or _rows_per_side(index.pivots.shape[1], index.prefix_length)
-    queries = _with_permutations(queries, index.pivots, index.prefix_length)
-    counts = {"shard": index.n_shards, "block": max(1, ceil(queries.count() / block_rows))}
-
-    def tiled(rows: DataFrame, own: str, other: str):
-        dealt = rows.withColumn(own, F.pmod(F.hash("vec_id", "embedding"), F.lit(counts[own])))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))).groupBy(*_TILE)
-
-    tiles = tiled(index.entries, "shard", "block").cogroup(tiled(queries, "block", "shard"))
-    schema = "query_id long, vec_id long, score double, depth double"
-    found = tiles.applyInArrow(_tile_search(len(index.pivots), k, share), schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k)
-
-
-def _tile_search(n_pivots: int, k: int, share: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A task's search. ``depth`` is the share of its shard that had to be reranked to reach a result."""
-
-    def best_per_query(shard: pa.Table, queries: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        ids, vectors = shard["vec_id"].to_numpy(), Vectors.of(shard["embedding"])
-        files = InvertedFiles(matrix_from_lists(shard["permutation"]), n_pivots)
-        targets, permutations = Vectors.of(queries["embedding"]), matrix_from_lists(queries["permutation"])
-        for number, query_id in enumerate(queries["vec_id"].to_pylist()):
-            others = np.flatnonzero(ids != query_id)
-            distances_and_rows = files.footrule(permutations[number])[others] << 32 | others
-            shortlist = _smallest(distances_and_rows, max(k, ceil(share * len(ids)))) & 0xFFFFFFFF
-            scores = vectors[shortlist].cosines(targets[number])
-            best = np.lexsort((shortlist, -scores))[:k]
-            yield np.full(len(best), query_id), ids[shortlist[best]], scores[best], (best + 1) / len(ids)
-
-    def search_tile(shard: pa.Table, queries: pa.Table) -> pa.Table:
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "depth": pa.float64()})
-        if not (len(shard) and len(queries)):
-            return schema.empty_table()
-        columns = zip(*best_per_query(shard.sort_by("vec_id"), queries), strict=True)
-        return pa.table([np.concatenate(column) for column in columns], schema=schema)
-
-    return search_tile
-
-
-def _smallest(values: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` smallest values in order, without sorting the others."""
-    return np.sort(np.partition(values, count)[:count] if count < len(values) else values)
+    """A task searches one shard for the queries that need it. Where those are too many, they come in blocks."""
+    # Every pivot is itself a row of its list, so one list more than k always holds enough other rows.
+    n_lists, max_footrule = max(effort.n_lists, k + 1), effort.max_footrule
+    visits = staged(files.route(queries, n_lists))
+    block_rows = block_rows or _rows_per_side(files.pivots.shape[1], files.prefix_length)
+    visited = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    visited = broadcast_if_small(visited, _MAX_BROADCAST_SHARDS, ceil(files.list_starts[-1] / files.shard_rows))
+    postings = files.postings(1 if n_lists >= len(files.pivots) else N_POSTINGS).join(visited, "shard")
+    postings = postings.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    visits = visits.join(visited, "shard").withColumn("block", F.pmod(F.hash("vec_id", "embedding"), "n_blocks"))
+
+    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not (len(shard) and len(block)):
+            return to_arrow_schema(_FOUND).empty_table()
+        return search_lists(shard, block, k, max_footrule)
+
+    # Fresh column names keep the two sides apart, although both were joined to the same counts.
+    shards, blocks = (rows.toDF(*rows.columns).groupBy(*_TILE) for rows in (postings, visits))
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = shards.cogroup(blocks).applyInArrow(search_tile, _FOUND).withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.dropDuplicates(_RESULT.names)

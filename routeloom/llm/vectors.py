@@ -19,17 +19,6 @@ def has_direction() -> Column:
     return F.coalesce(is_finite & F.exists("embedding", lambda component: component != 0), F.lit(False))
 
 
-def is_comparable(dimension: int) -> Column:
-    return has_direction() & (F.size("embedding") == dimension)
-
-
-def usual_dimension(embeddings: DataFrame) -> int:
-    """The most frequent length of the vectors that have a direction, the greater one in a tie, or 1 without any."""
-    sizes = embeddings.where(has_direction()).groupBy(F.size("embedding").alias("size")).count()
-    usual = sizes.orderBy(F.desc("count"), F.desc("size")).first()
-    return usual["size"] if usual else 1
-
-
 def count_by_length(vectors: DataFrame) -> dict[int, int]:
     """How many vectors have each length. Those of different lengths have no cosine, so each length is a population."""
     return dict(sorted(collect_bounded(vectors.groupBy(F.size("embedding")).count(), MAX_LENGTHS, "vector lengths")))

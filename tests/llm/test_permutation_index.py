@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from routeloom.llm import queries
-from routeloom.llm.permutation_index import InvertedFiles, build_index, search, tune_rerank_share
+from routeloom.llm.footrule import footrule_distances
+from routeloom.llm.permutation_index import EXACT, N_POSTINGS, build_index, search, tune_effort
+from tests.comparing import values
 from tests.llm.samples import ODD_VECTORS, cosine_matrix, embeddings_of, stored_rows
 
 
@@ -37,27 +40,61 @@ def test_inverted_files_give_the_footrule_distance():
     permutations = np.array([generator.permutation(12)[:5] for _ in range(60)])
     rows = permutations.tolist()
     positions = np.array([[row.index(pivot) if pivot in row else 5 for pivot in range(12)] for row in rows])
-    found = InvertedFiles(permutations, 12).footrule(permutations[0])
-    assert found.tolist() == np.abs(positions - positions[0]).sum(axis=1).tolist()
-
-
-def test_a_share_tuned_on_some_queries_gives_high_recall_on_others(index, embeddings, vectors):
-    share = tune_rerank_share(index, embeddings.where("vec_id >= 300"), 5)
-    found = search(index, embeddings.where("vec_id < 300"), 5, share).collect()
-    cosines = cosine_matrix(vectors)
-    assert share < 0.15
-    assert recall(found, true_neighbours(vectors, range(300))) > 0.95
+    found = footrule_distances(permutations[:2], permutations)
+    assert found.tolist() == np.abs(positions - positions[:2, None]).sum(axis=2).tolist()
+
+
+def test_the_tuned_effort_gives_high_recall_on_queries_that_tuning_never_saw(spark, index, vectors):
+    both = np.vstack([vectors, np.random.default_rng(1).standard_normal((300, 64)).astype(np.float32)])
+    effort, cosines = tune_effort(index[64], 5), cosine_matrix(both)[:, :5000]
+    found = search(index, embeddings_of(spark, enumerate(both[5000:], 5000)), 5, effort).collect()
+    expected = [(query, None, vec_id) for query in range(5000, 5300) for vec_id in np.argsort(-cosines[query])[:5]]
+    permutations = np.array(values(index[64].entries, "permutation"))
+    orders = np.argsort(-both[5000:] @ index[64].pivots.T, axis=1)
+    is_read = (orders.argsort(axis=1)[:, permutations[:, :N_POSTINGS]] < effort.n_lists).any(axis=2)
+    assert np.mean(is_read & (footrule_distances(orders[:, :64], permutations) <= effort.max_footrule)) < 0.15
+    assert recall(found, expected) > 0.95
     assert max(abs(row.score - cosines[row.query_id, row.vec_id]) for row in found) < 1e-14
 
 
 def test_reranking_everything_is_exact_over_several_shards_and_blocks(index, embeddings, vectors):
-    found = search(index, embeddings.where("vec_id < 60"), 5, rerank_share=1, block_rows=25).collect()
+    found = search(index, embeddings.where("vec_id < 60"), 5, EXACT, block_rows=25).collect()
     assert sorted(row[:3] for row in found) == true_neighbours(vectors, range(60))
 
 
+def test_four_times_the_rows_and_queries_cost_under_eight_times_the_scored_pairs(spark):
+    generator = np.random.default_rng(2)
+    # Like real embeddings, these vary in far fewer directions than they have components.
+    vectors = generator.standard_normal((16_000, 12)) @ generator.standard_normal((12, 64))
+
+    def scored_pairs(n_rows: int) -> int:
+        embeddings = embeddings_of(spark, enumerate(vectors[:n_rows]))
+        files = build_index(embeddings)[64]
+        visits = files.route(embeddings.where("vec_id % 50 = 0"), tune_effort(files, 5).n_lists)
+        read = visits.select("shard", F.explode("lists").alias("pivot"))
+        return read.join(files.postings(), ["shard", "pivot"]).count()
+
+    many = scored_pairs(16_000)
+    assert many < 8 * scored_pairs(4000)
+    assert many < 0.1 * 16_000 * 320
+
+
 def test_long_vectors_get_smaller_shards(spark):
     long = spark.range(300).selectExpr("id AS vec_id", "array_append(array_repeat(1F, 16383), float(id)) AS embedding")
-    assert build_index(long, n_pivots=4).n_shards == 2
+    assert build_index(long, n_pivots=4)[16_384].shard_rows == 256
+
+
+def test_the_lists_of_a_crowded_pivot_are_spread_over_shards(spark, vectors):
+    crowded = embeddings_of(spark, [(n, vectors[n if n % 3 else 0]) for n in range(3000)])
+    sizes = build_index(crowded, shard_rows=200)[64].postings().groupBy("shard").count().toArrow()["count"].to_numpy()
+    assert (sizes.sum(), sizes.max() < 300) == (N_POSTINGS * 3000, True)
+
+
+def test_vectors_of_a_rare_length_find_each_other(spark):
+    rows = [(0, [1, 0, 0, 0]), (1, [1, 1, 0, 0]), (2, [0, 0, 1, 0]), (50, [3, 4]), (51, [3, 4]), (100, [1, 2, 3])]
+    embeddings = embeddings_of(spark, rows)
+    found = search(build_index(embeddings), embeddings.where("vec_id % 50 = 0"), 5).collect()
+    assert sorted(row[:3] for row in found) == [(0, 1, 1), (0, 2, 2), (50, 1, 51)]
 
 
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark, vectors):
