@@ -1,19 +1,21 @@
-"""Command line: bring tickets in, model them with any options, export a stage, or check tables."""
+"""Command line: bring tickets in, model them with any options, label them, export a stage, or check tables."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeloom.functions.periods import in_periods
 from routeloom.operators.checks import DataQualityError, require
 from routeloom.operators.filters import TicketFilter
+from routeloom.operators.traffic import carrier_traffic
 from routeloom.plans import aggregation, clustering, landing, preparation, workflows
 from routeloom.queries import quality
 from routeloom.session import build_session
 from routeloom.sources.archives import read_archive_files
+from routeloom.sources.models import load_model
 from routeloom.sources.stages import write_csv_stage
 from routeloom.sources.storage import Layout
 
@@ -37,6 +39,8 @@ CHECKS = {
     "profiles": quality.check_route_profiles,
 }
 
+_ROWS_SHOWN = 100
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -63,7 +67,7 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{tickets.count()} tickets with {coupons.count()} legs prepared")
 
 
-def _model(spark: SparkSession, options: argparse.Namespace) -> None:
+def _prepared_tickets(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     layout = Layout(options.folder)
     if options.pooled and (options.year or options.quarter):
         raise SystemExit("pooled tickets have no year or quarter")
@@ -71,6 +75,11 @@ def _model(spark: SparkSession, options: argparse.Namespace) -> None:
     for column, wanted in (("survey_year", options.year), ("survey_quarter", options.quarter)):
         if wanted is not None:
             tickets = tickets.where(F.col(column) == wanted)
+    return tickets
+
+
+def _model(spark: SparkSession, options: argparse.Namespace) -> None:
+    tickets, layout = _prepared_tickets(spark, options), Layout(options.folder)
     selection = TicketFilter.from_text(
         options.state, options.airport, options.carrier, options.round_trip, options.distance_min, options.distance_max
     )
@@ -81,6 +90,13 @@ def _model(spark: SparkSession, options: argparse.Namespace) -> None:
     result.summary.orderBy("cluster_no").show(result.k, vertical=True)
 
 
+def _traffic(spark: SparkSession, options: argparse.Namespace) -> None:
+    tickets, layout = _prepared_tickets(spark, options), Layout(options.folder)
+    model = load_model(spark, layout.result("model", options.clusters))
+    traffic = carrier_traffic(aggregation.save_labelled_tickets(tickets, model, layout))
+    traffic.orderBy(F.desc("n_tickets"), "cluster_no", "rp_carrier").show(_ROWS_SHOWN)
+
+
 def _cluster(spark: SparkSession, options: argparse.Namespace) -> None:
     features = options.features.split(",") if options.features else None
     result = workflows.cluster_route_csv(spark, options.table, options.folder, features, options.clusters, options.id)
@@ -121,10 +137,12 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--csv", required=True, help="the folder of ticket and coupon CSV files")
     prepare.set_defaults(run=_prepare)
 
-    model = commands.add_parser("model", parents=[shared], help="filter prepared tickets and cluster their routes")
-    model.add_argument("--pooled", action="store_true", help="use the tickets of 'prepare', not those of 'ingest'")
-    model.add_argument("--year", type=int, help="default: all ingested years")
-    model.add_argument("--quarter", type=int, choices=range(1, 5), help="default: all ingested quarters")
+    tickets = argparse.ArgumentParser(add_help=False, parents=[shared])
+    tickets.add_argument("--pooled", action="store_true", help="use the tickets of 'prepare', not those of 'ingest'")
+    tickets.add_argument("--year", type=int, help="default: all ingested years")
+    tickets.add_argument("--quarter", type=int, choices=range(1, 5), help="default: all ingested quarters")
+
+    model = commands.add_parser("model", parents=[tickets], help="filter prepared tickets and cluster their routes")
     for name in ("state", "airport", "carrier"):
         model.add_argument(f"--{name}", help="codes separated by commas, or one regular expression")
     model.add_argument("--round-trip", action=argparse.BooleanOptionalAction, help="default: both trip types")
@@ -134,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--leading-carrier", choices=("most", "least"), default="most", help="by number of tickets")
     model.set_defaults(run=_model)
 
+    traffic = commands.add_parser("traffic", parents=[tickets], help="give every ticket the cluster of its route")
+    traffic.add_argument("--clusters", type=int, required=True, help="the cluster count of a saved model")
+    traffic.set_defaults(run=_traffic)
+
     cluster = commands.add_parser("cluster", parents=[shared], help="cluster a saved CSV table of routes")
     cluster.add_argument("--table", required=True, help="a headed CSV file, or a folder of them")
     cluster.add_argument("--id", default="od_ndir", help="the column that names each route")

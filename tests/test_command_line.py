@@ -51,3 +51,8 @@ def test_prepare_unpacked_files_then_model(spark, tmp_path, layout, capsys):
     assert "7 tickets" in capsys.readouterr().out
     main(f"model --pooled --state CA --no-round-trip --clusters 2 --folder {layout.root}".split())
     assert values(spark.read.parquet(layout.result("labelled_routes", 2)), "od_ndir") == ["BOS-LAX", "SEA-SFO"]
+    main(f"traffic --pooled --clusters 2 --folder {layout.root}".split())
+    assert "share_of_carrier" in capsys.readouterr().out
+    labelled = spark.read.parquet(layout.result("labelled_tickets", 2))
+    assert labelled.count() == 7
+    assert values(labelled.where("od_ndir != 'DCA-EWR'"), "cluster_no") == [0, 0, 0, 0, 1]
