@@ -4,12 +4,14 @@ import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from routeloom.functions.logic import quoted
+from routeloom.functions.logic import named, quoted
 from routeloom.functions.periods import Period, in_periods
 from routeloom.sources.storage import exists, list_names, modified_at, scratch_folder, temporary_folder, touch
 
@@ -18,6 +20,7 @@ log = logging.getLogger(__name__)
 Stage = Callable[[DataFrame], DataFrame]
 
 FINISHED_MARKER = "_FINISHED"
+METRICS_PATIENCE_SECONDS = 120
 
 # The CSV dialect of exported stages: headed UTF-8 with a pipe as escape character.
 CSV_DIALECT = {
@@ -63,10 +66,17 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 
 
 def measured[T](save: Callable[[DataFrame], T], rows: DataFrame, **metrics: Column) -> tuple[T, Row]:
-    """Return what ``save`` does, and aggregates of ``rows`` that were taken on the way and so cost no second read."""
-    observation = Observation()
-    saved = save(rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))
-    return saved, Row(**observation.get)
+    """Return what ``save`` does, and aggregates of ``rows`` that were taken on the way and so cost no second read.
+
+    Spark reports them by an event, which it may drop under load. Then they are computed again, rather than awaited.
+    """
+    observation, reports = Observation(), SimpleQueue()
+    saved = save(rows.observe(observation, *named(metrics)))
+    Thread(target=lambda: reports.put(observation.get), daemon=True).start()
+    try:
+        return saved, Row(**reports.get(timeout=METRICS_PATIENCE_SECONDS))
+    except Empty:
+        return saved, rows.agg(*named(metrics)).first()
 
 
 def write_report(findings: DataFrame, path: str) -> None:

@@ -2,6 +2,7 @@ from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from routeloom.execution import small_frame
 from routeloom.queries import ingest, routes, routes_sql
@@ -9,6 +10,7 @@ from routeloom.schemas import INT, TEXT, schema_of
 from routeloom.sources.stages import (
     is_finished,
     mark_finished,
+    measured,
     read_csv_stage,
     staged,
     staging,
@@ -66,3 +68,11 @@ def test_staging_removes_its_own_tables_and_no_others(spark):
         assert all(exists(spark, path) for path in files)
     assert not any(exists(spark, path) for path in files)
     assert values(lasting, "id") == [0, 1, 2]
+
+
+def test_metrics_come_with_the_write_or_are_computed_if_their_report_is_lost(spark, monkeypatch):
+    saved, found = measured(staged, spark.range(5), total=F.sum("id"))
+    assert (saved.count(), found.total) == (5, 10)
+    monkeypatch.setattr("routeloom.sources.stages.METRICS_PATIENCE_SECONDS", 0.1)
+    never_written, found = measured(lambda rows: rows, spark.range(4), total=F.sum("id"))
+    assert (found.total, len(never_written.collect())) == (6, 4)
