@@ -14,10 +14,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.execution import splittable
+from routeloom.execution import broadcast_if_small, splittable
 from routeloom.llm.components import label_components
 from routeloom.llm.frames import unused_name, whole_text
-from routeloom.sources.stages import staged
+from routeloom.sources.stages import measured, staged
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -27,6 +27,8 @@ BUCKET_ROWS = 128
 # Joining on three blocks at a time gives keys of about 38 bits at distance 2, which tells billions of rows apart.
 _BLOCKS_PER_KEY = 3
 _BUCKET = ["mask", "bits"]
+_HASHES_PER_STEP = 2**14
+_MAX_BROADCAST_IDENTITIES = 500_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -38,8 +40,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))), strict=False)
     hashes = b"".join(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED)))
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-    return int.from_bytes(np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2), signed=True)
+    hashes, n_set = np.frombuffer(hashes, np.uint8).reshape(-1, 8), np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _HASHES_PER_STEP):
+        n_set += np.unpackbits(hashes[start : start + _HASHES_PER_STEP]).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return int.from_bytes(np.packbits(n_set > len(hashes) // 2), signed=True)
 
 
 def group_near_duplicates(
@@ -49,7 +53,8 @@ def group_near_duplicates(
 
     Returns per input row ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id of its group. Null and blank
     texts have the fingerprint 0 and so share a group. Rows are grouped by their text alone, also if their ids repeat
-    or are null, and a group without any id has a null ``component_id``. No rows give no rows.
+    or are null, and a group without any id has a null ``component_id``. A text of any length is read whole, and no
+    rows give no rows.
     """
     return _grouped(documents, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
@@ -60,12 +65,25 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``group_near_duplicates``, with all its columns: that of the smallest id.
 
     Rows without id come last, a hash of the text settles ties, and any one stays of rows equal in both id and text.
+    Only such rows are shuffled, unless those that go are too many to broadcast.
     """
-    precedence = F.struct(F.isnull("doc_id"), "doc_id", "identity")
-    firsts = _grouped(documents, shingle_words, max_distance).groupBy("root").agg(F.min(precedence).alias("first"))
     identity = unused_name(documents, "identity")
-    distinct = documents.withColumn(identity, _identity()).dropDuplicates([identity])
-    return distinct.join(firsts.select(F.col("first.identity").alias(identity)), identity, "left_semi").drop(identity)
+    grouped = _grouped(documents, shingle_words, max_distance)
+    versions = staged(grouped.groupBy("root", "doc_id", "identity").count())
+    firsts = versions.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "identity")).alias("first"))
+    judged = versions.join(splittable(firsts), "root").withColumn("stays", F.col("identity") == F.col("first.identity"))
+    special = judged.where("NOT stays OR count > 1").select(F.col("identity").alias(identity), "stays")
+    special, found = measured(staged, special, n_rows=F.count("*"), n_repeated=F.count_if("stays"))
+
+    def joined(identities: DataFrame, n_rows: int, how: str) -> DataFrame:
+        wanted = broadcast_if_small(identities.select(identity), _MAX_BROADCAST_IDENTITIES, n_rows)
+        return documents.withColumn(identity, _identity()).join(wanted, identity, how)
+
+    kept = joined(special, found.n_rows, "left_anti")
+    if found.n_repeated:
+        repeated = joined(special.where("stays"), found.n_repeated, "left_semi")
+        kept = kept.union(splittable(repeated).dropDuplicates([identity]))
+    return kept.drop(identity)
 
 
 def close_pairs(nodes: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
