@@ -6,10 +6,12 @@ the documents, among them any extra ones, whatever their names. A stage that get
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routeloom.execution import overridden
 from routeloom.llm.frames import unused_name
 from routeloom.llm.language import MIN_FREQUENCY, keep_identified, train_language_model
 from routeloom.llm.queries import is_held_out, pack_word_tokens, read_documents
@@ -20,7 +22,23 @@ from routeloom.sources.storage import output_layout
 
 log = logging.getLogger(__name__)
 
+# Each task holds several copies of a batch of texts outside the heap, and by the later stages the heap is fully grown.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
+
+def in_small_batches(stage: Callable) -> Callable:
+    """Have a stage set ``SMALL_BATCHES``. They stay set, as its result is computed only when the caller writes it."""
+
+    @wraps(stage)
+    def limited(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        for setting in SMALL_BATCHES.items():
+            spark.conf.set(*setting)
+        return stage(spark, *args, **kwargs)
+
+    return limited
+
+
+@in_small_batches
 def keep_known_languages(
     spark: SparkSession, docs: DataFrame, sf_dir: str, min_frequency: float = MIN_FREQUENCY
 ) -> DataFrame:
@@ -31,11 +49,13 @@ def keep_known_languages(
     return keep_identified(docs, train_language_model(docs.where(~is_held_out()), min_frequency=min_frequency))
 
 
+@in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Repeated rows are such a group, and so are blank texts."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that occurred before, and drop the documents of which nothing else is left.
 
@@ -49,6 +69,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.drop(removed)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row in sequences of 4,096 tokens, and return one row per piece. A null text is an empty one."""
     return pack_word_tokens(docs)
@@ -72,10 +93,11 @@ def run(
     """
     layout, docs, is_resuming = output_layout(spark, output_dir), read_documents(spark, sf_dir), True
     log.info("the stages are kept in %s", layout.root)
-    for name, stage in stages:
-        path = layout.stage(name)
-        if not (is_resuming := is_resuming and is_finished(spark, path)):
-            write_stage(stage(spark, docs, sf_dir), path)
-            mark_finished(spark, path)
-        docs = spark.read.parquet(path)
+    with overridden(spark, SMALL_BATCHES):
+        for name, stage in stages:
+            path = layout.stage(name)
+            if not (is_resuming := is_resuming and is_finished(spark, path)):
+                write_stage(stage(spark, docs, sf_dir), path)
+                mark_finished(spark, path)
+            docs = spark.read.parquet(path)
     return docs
