@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +8,11 @@ from tests.llm.samples import documents_of, odd_rows, sentences, words
 from tests.stopping import data_files, stopped_at
 
 
+@pytest.fixture(autouse=True)
+def settings_are_restored(configure):
+    configure(dict.fromkeys(corpus_pipeline.SMALL_BATCHES, "64m"))
+
+
 def run_stages(spark, documents) -> list[list]:
     """The rows after each stage. All but the last must keep the columns and their types."""
     results = [documents]
@@ -47,6 +53,15 @@ def test_texts_that_were_empty_before_are_not_dropped_for_their_cuts(spark):
     assert corpus_pipeline.cut_repeated_passages(spark, documents, "").count() == 3
 
 
+def test_the_result_of_a_stage_reaches_python_in_small_batches(spark):
+    @corpus_pipeline.in_small_batches
+    def batch_sizes(spark, docs):
+        return docs.mapInArrow(lambda batches: (pa.record_batch({"n": [rows.nbytes]}) for rows in batches), "n long")
+
+    texts = spark.range(0, 5000, numPartitions=1).selectExpr("repeat('x', 2000) AS text")
+    assert max(row.n for row in batch_sizes(spark, texts).collect()) < 1.1 * 2**20
+
+
 def test_most_stored_documents_reach_the_sequences_also_after_a_stop(spark, sample_dir, layout):
     with stopped_at(corpus_pipeline, "pack_word_tokens"):
         corpus_pipeline.run(spark, sample_dir, layout.root)
