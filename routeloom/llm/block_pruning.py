@@ -14,7 +14,7 @@ _EXACT_AS_DOUBLE = 2**53
 
 
 class Block(NamedTuple):
-    """Rows with neighbouring ids in order, each term's greatest and least weight, and all weights row by row."""
+    """The ids of some rows in order, each term's greatest and least weight, and all weights row by row."""
 
     ids: np.ndarray
     extremes: np.ndarray

@@ -1,11 +1,12 @@
 """The exact highest inner products, by block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-A vector's positions are its terms, and their weights are whole numbers. The index cuts the rows by id into small
-blocks. Each holds its terms' extreme weights, which bound any query's score in it, and a forward index of its rows.
+A vector's positions are its terms, and their weights are whole numbers. The index orders the rows by their heaviest
+terms and cuts them into small ranges, the blocks. Each holds its terms' extreme weights, which bound any query's score
+in it, and a forward index of its rows.
 
 The index is sorted once and never shuffled again. Queries come to it in waves of a fixed size, each task keeps their
-best rows from one run of blocks to the next, and only those are shuffled. How much is pruned depends on the data:
-nearly everything if neighbouring ids have similar or sparse vectors, and nothing if all are dense and unrelated.
+best rows from one run of blocks to the next, and only those are shuffled. How much is pruned depends on the data: most
+blocks if vectors are sparse or form tight clusters, and none if all are dense and unrelated.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +17,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
@@ -26,6 +27,7 @@ from routeloom.llm.arrays import from_lists
 from routeloom.llm.block_pruning import BestRows, Block
 from routeloom.llm.frames import settled
 from routeloom.llm.numbering import number_rows
+from routeloom.llm.vectors import MAX_LENGTHS
 from routeloom.schemas import INT, LONG, TEXT, schema_of
 from routeloom.sources.stages import read_stage, staged, staging
 from routeloom.sources.storage import scratch_folder
@@ -38,7 +40,7 @@ WAVE_VALUES = 2**22
 
 _VALUES_PER_STEP = 2**21
 _MAX_BLOCKS_PER_STEP = 1024
-_MAX_LENGTHS = 1_000_000
+_ORDERING_TERMS = 4
 _BLOCK = schema_of(width=INT, weight_type=TEXT, ids=BinaryType(), extremes=BinaryType(), forward=BinaryType())
 _RESULT = schema_of(query_id=LONG, rank=INT, vec_id=LONG, score=LONG)
 
@@ -52,8 +54,13 @@ class BlockIndex:
     block_rows: int
 
 
-def build_block_index(embeddings: DataFrame, scale: float = SCALE, block_rows: int = BLOCK_ROWS) -> BlockIndex:
-    """Index every row with the weights ``floor(scale * component)``. Smaller blocks have tighter bounds.
+def build_block_index(
+    embeddings: DataFrame, scale: float = SCALE, block_rows: int = BLOCK_ROWS, order_by_id: bool = False
+) -> BlockIndex:
+    """Index every row with the weights ``floor(scale * component)``.
+
+    Bounds are tighter for smaller blocks of more similar rows. Choose ``order_by_id`` if neighbouring ids are alike
+    already. Neither changes the results.
 
     Rows take no part if their id or vector is null, or the vector holds a null or non-finite value. Zero and empty
     vectors do. Lengths may differ: a missing component weighs 0. Repeated rows count once.
@@ -66,7 +73,8 @@ def build_block_index(embeddings: DataFrame, scale: float = SCALE, block_rows: i
             blocks = [_pack(batch[start : start + block_rows]) for start in range(0, len(batch), block_rows)]
             yield pa.RecordBatch.from_pylist(blocks, to_arrow_schema(_BLOCK))
 
-    ordered = _weighted(embeddings, scale).orderBy("vec_id", F.xxhash64("weights"))
+    placed = _weighted(embeddings, scale).withColumn("place", F.col("vec_id") if order_by_id else _heaviest_terms())
+    ordered = placed.orderBy("place", F.xxhash64("weights"), "vec_id").drop("place")
     return BlockIndex(settled(ordered.mapInArrow(cut, _BLOCK)), scale, block_rows)
 
 
@@ -83,7 +91,7 @@ def search_exactly(index: BlockIndex, queries: DataFrame, k: int, wave_values: i
     folder = scratch_folder(spark)
     with staging(spark) as stage:
         numbered = number_rows(weighted, "number", width.desc(), "vec_id", "weights", stage=stage)
-        widths = collect_bounded(numbered.groupBy(width).count(), _MAX_LENGTHS, "lengths of query vectors")
+        widths = collect_bounded(numbered.groupBy(width).count(), MAX_LENGTHS, "lengths of query vectors")
         for first, last in _waves(widths, k, wave_values):
             wave = numbered.where(F.col("number").between(first, last)).toArrow()
             shared = spark.sparkContext.broadcast((wave["vec_id"].to_numpy(), _padded(wave["weights"])))
@@ -108,6 +116,15 @@ def _weighted(embeddings: DataFrame, scale: float) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), weights.alias("weights")).distinct()
 
 
+def _heaviest_terms() -> Column:
+    """The numbers of a row's few heaviest terms, from 1 and with the signs of their weights."""
+
+    def entry(weight: Column, position: Column) -> Column:
+        return F.struct(F.abs(weight.cast("double")).alias("size"), ((position + 1) * F.signum(weight)).alias("term"))
+
+    return F.slice(F.sort_array(F.transform("weights", entry), asc=False), 1, _ORDERING_TERMS)["term"]
+
+
 def _padded(weights: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of weights as a matrix that is as wide as the longest, in the narrowest type that holds them."""
     values, offsets = from_lists(weights)
@@ -119,6 +136,7 @@ def _padded(weights: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _pack(rows: pa.RecordBatch) -> dict:
+    rows = rows.sort_by("vec_id")
     forward = _padded(rows["weights"])
     block = Block(rows["vec_id"].to_numpy(), np.stack([forward.max(axis=0), forward.min(axis=0)]), forward)
     layout = {"width": forward.shape[1], "weight_type": forward.dtype.str}

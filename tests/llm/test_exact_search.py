@@ -44,6 +44,13 @@ def topics(n_topics: int, rows_each: int) -> np.ndarray:
     return terms * generator.uniform(0.2, 1, terms.shape) * generator.choice([-1, 1], 200)
 
 
+def scattered_clusters(n_clusters: int, rows_each: int) -> np.ndarray:
+    """Dense vectors, of which neighbouring rows never share a cluster."""
+    generator = np.random.default_rng(4)
+    centers = np.tile(generator.normal(size=(n_clusters, 64)), (rows_each, 1))
+    return centers + 0.3 * generator.normal(size=centers.shape)
+
+
 @pytest.mark.parametrize(("k", "block_rows"), [(5, 32), (1, 1), (40, 7)])
 def test_signed_vectors_full_of_ties_are_ranked_as_by_brute_force(spark, configure, k, block_rows):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -67,9 +74,14 @@ def test_empty_tables_and_a_lone_row_give_no_rows(spark):
     assert searched(spark, [], one, 5) == searched(spark, one, [], 5) == searched(spark, one, one, 5) == []
 
 
-@pytest.mark.parametrize("vectors", [topics(100, 32), np.ones((3200, 200))], ids=["topics", "copies"])
-def test_blocks_that_cannot_win_are_never_scored(spark, vectors):
-    index = build_block_index(embeddings_of(spark, enumerate(vectors), pa.float64()), block_rows=16)
+@pytest.mark.parametrize(
+    ("vectors", "order_by_id", "share_scored"),
+    [(topics(100, 32), True, 0.03), (np.ones((3200, 200)), False, 0.03), (scattered_clusters(8, 400), False, 0.4)],
+    ids=["topics", "copies", "clusters"],
+)
+def test_blocks_that_cannot_win_are_never_scored(spark, vectors, order_by_id, share_scored):
+    embeddings = embeddings_of(spark, enumerate(vectors), pa.float64())
+    index = build_block_index(embeddings, block_rows=16, order_by_id=order_by_id)
     blocks = list(read_blocks(index.blocks.toArrow().to_batches()))
     weights, query_ids = np.floor(256 * vectors).astype(np.int64), np.arange(0, 3200, 50)
     best = BestRows(query_ids, weights[query_ids], 5)
@@ -77,7 +89,7 @@ def test_blocks_that_cannot_win_are_never_scored(spark, vectors):
     scores = weights[query_ids] @ weights.T
     scores[np.arange(len(query_ids)), query_ids] = -(2**62)
     assert best.found()["vec_id"].to_pylist() == np.argsort(-scores, axis=1, kind="stable")[:, :5].ravel().tolist()
-    assert best.n_blocks_scored < 0.03 * len(blocks) * len(query_ids)
+    assert best.n_blocks_scored < share_scored * len(blocks) * len(query_ids)
 
 
 def test_a_search_shuffles_only_queries_and_their_best_rows(spark):
