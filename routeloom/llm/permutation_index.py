@@ -81,7 +81,7 @@ class InvertedFiles:
         return posted.join(F.broadcast(lists), "pivot").withColumn("shard", shard).drop("start", "size")
 
     def route(self, queries: DataFrame, n_lists: int) -> DataFrame:
-        """Every query once for each ``shard`` that it needs, with its permutation and the ``lists`` to read there."""
+        """Each distinct query once per ``shard`` that it needs, with its permutation and the ``lists`` to read there."""
         first_shards = self.list_starts[:-1] // self.shard_rows
         n_shards = -(-self.list_starts[1:] // self.shard_rows) - first_shards
         local = one_per_worker(queries.sparkSession, (self.pivots, first_shards, n_shards))
@@ -100,7 +100,7 @@ class InvertedFiles:
                 routed = batch.append_column("permutation", matrix_to_lists(order[:, :prefix_length]))
                 yield routed.take(query).append_column("lists", lists).append_column("shard", pa.array(shard))
 
-        usable = _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
+        usable = _usable(queries).where(F.size("embedding") == self.pivots.shape[1]).distinct()
         added = schema_of(permutation=ArrayType(INT), lists=ArrayType(INT), shard=LONG)
         return usable.mapInArrow(visits, schema_of(usable.schema, added))
 

@@ -90,6 +90,12 @@ def test_the_lists_of_a_crowded_pivot_are_spread_over_shards(spark, vectors):
     assert (sizes.sum(), sizes.max() < 300) == (N_POSTINGS * 3000, True)
 
 
+def test_a_query_that_repeats_travels_once(spark, index, vectors):
+    copies = embeddings_of(spark, [(0, vectors[0])] * 300)
+    visits = index[64].route(copies, 10).select("shard").collect()
+    assert 0 < len(visits) == len(set(visits))
+
+
 def test_vectors_of_a_rare_length_find_each_other(spark):
     rows = [(0, [1, 0, 0, 0]), (1, [1, 1, 0, 0]), (2, [0, 0, 1, 0]), (50, [3, 4]), (51, [3, 4]), (100, [1, 2, 3])]
     embeddings = embeddings_of(spark, rows)
