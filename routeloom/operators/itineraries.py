@@ -39,8 +39,8 @@ def summarize_legs(coupons: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per itinerary with what the cleaning rules need to know about its legs.
 
     ``implied_type`` is the trip type that the breaks point to: one break ends a one-way trip (0) and two
-    make a round trip (1). ``first_places``, ``last_places`` and ``turning_places`` hold the least and the
-    greatest packed place at which such legs start or end. Spark computes only the columns that the caller uses.
+    make a round trip (1). ``first_places``, ``last_places`` and ``turning_places`` sum up the packed places at
+    which such legs start or end. Spark computes only the columns that the caller uses.
     """
     n_breaks = F.count_if(is_break())
     cabin_bit = first_match({bit: in_cabin(cabin) for cabin, bit in _CABIN_BITS.items()}, _UNLISTED_BIT)
@@ -61,7 +61,7 @@ def summarize_legs(coupons: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         F.count_if(is_first_leg()).alias("n_first_legs"),
         F.count_if(destination == 0).alias("n_last_legs"),
         F.count_if(destination == 1).alias("n_turning_legs"),
-        *[F.struct(F.min(name).alias("least"), F.max(name).alias("greatest")).alias(name) for name in places],
+        *[_sum_up_places(name).alias(name) for name in places],
     )
 
 
@@ -95,11 +95,7 @@ def trace_trips(coupons: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     first, n_first = F.col("first_places"), F.col("n_first_legs")
     last = F.when(F.col("implied_type") == 0, F.col("last_places")).otherwise(F.col("turning_places"))
     n_last = count_destinations("implied_type")
-    is_listed = F.col("is_listed")
-
-    def place(places: Column, is_first_copy: Column) -> Column:
-        return F.when(is_listed, F.when(is_first_copy, places["least"]).otherwise(places["greatest"]))
-
+    is_listed, pair = F.col("is_listed"), F.col("pair")
     return (
         summarize_legs(coupons, within)
         .where(can_be_rebuilt())
@@ -111,8 +107,8 @@ def trace_trips(coupons: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             F.col("implied_type").alias("round_trip"),
             "cabin_bits",
             "own_distance",
-            place(first, F.col("pair") < n_last).alias("origin_place"),
-            place(last, F.col("pair") % n_last == 0).alias("dest_place"),
+            F.when(is_listed, _place_of(first, n_first, F.floor(pair / n_last))).alias("origin_place"),
+            F.when(is_listed, _place_of(last, n_last, pair % n_last)).alias("dest_place"),
         )
     )
 
@@ -181,10 +177,20 @@ def sample_itineraries(rows: DataFrame, last_digit: int = 0) -> DataFrame:
     return rows.where(F.abs(F.col("itin_id") % 10) == last_digit)
 
 
+def _sum_up_places(column: str) -> Column:
+    """The least and the greatest place, and the exclusive or of all, which gives away a third one."""
+    return F.struct(F.min(column).alias("least"), F.max(column).alias("greatest"), F.bit_xor(column).alias("mixed"))
+
+
 def _lists_all(places: Column, n_legs: Column) -> Column:
-    """Whether one of the legs has the least of the ``places``, and all others the greatest."""
     are_few_copies = (places["least"] == places["greatest"]) & (n_legs <= MAX_COPIES_IN_PLACE)
-    return (places["greatest"] != TOO_LONG) & ((n_legs <= 2) | are_few_copies)
+    return (places["greatest"] != TOO_LONG) & ((n_legs <= 3) | are_few_copies)
+
+
+def _place_of(places: Column, n_legs: Column, leg: Column) -> Column:
+    least, greatest = places["least"], places["greatest"]
+    third = places["mixed"].bitwiseXOR(least).bitwiseXOR(greatest)
+    return F.when(leg == 0, least).when((leg == 2) & (n_legs == 3), third).otherwise(greatest)
 
 
 def _match(tickets: DataFrame, trips: DataFrame, limits: FareLimits, within: Sequence[str]) -> DataFrame:

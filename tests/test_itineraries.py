@@ -78,9 +78,10 @@ def test_any_two_codes_of_up_to_seven_bytes_survive_packing(spark):
         assert row[3:] == row[:2] and row.place < TOO_LONG if fits else row.place == TOO_LONG
 
 
-def test_endpoints_that_a_summary_cannot_list_are_fetched_from_the_legs(spark):
+def test_every_endpoint_is_listed_by_the_summary_or_fetched_from_the_legs(spark):
     origins = {1: ["AAA", "BBB", "CCC"], 2: ["a whole name"], 3: ["AAA"] * 17, 4: ["AAA"] * 3, 5: ["", None]}
     destinations = {1: ["XXX"], 2: ["XXX"], 3: ["XXX", "YYY"], 4: ["XXX", "YYY"], 5: ["XXX", "XXX", "YYY"]}
+    origins[6], destinations[6] = ["AAA"], ["XXX", "XXX", "YYY", "ZZZ"]
     coupons = [leg(n, origin=code, n_coupons=2, trip_break=None) for n in origins for code in origins[n]]
     for n, codes in destinations.items():
         coupons += [leg(n, dest=code, seq_num=2, n_coupons=2, trip_break="X0"[at > 0]) for at, code in enumerate(codes)]
