@@ -1,12 +1,15 @@
 """A task's share of an exact search: visit blocks by falling bound, and stop when none can enter the best k."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+Floors = Mapping[int, tuple[int, int]]
+
 _LONG = np.iinfo(np.int64)
+_NO_FLOOR = _LONG.min, _LONG.max
 _QUERIES_PER_STEP = 2048
 
 # Whole numbers up to this size are exact as doubles, which lets a matrix product use the fast routines.
@@ -22,11 +25,16 @@ class Block(NamedTuple):
 
 
 class BestRows:
-    """The ``k`` best rows so far for each of some queries. The last of them is what a block's bound has to beat."""
+    """The ``k`` best rows so far for each of some queries. The last of them is what a block's bound has to beat.
+
+    ``floors`` maps query ids to the score and id of the ``k``-th best row that was found elsewhere. Free places hold
+    that floor, so nothing worse is scored or kept.
+    """
 
-    def __init__(self, query_ids: np.ndarray, weights: np.ndarray, k: int):
+    def __init__(self, query_ids: np.ndarray, weights: np.ndarray, k: int, floors: Floors | None = None):
         self._query_ids, self._weights = query_ids, weights
-        self._scores, self._ids = np.zeros((2, len(weights), k), np.int64)
+        to_beat = np.array([(floors or {}).get(query_id, _NO_FLOOR) for query_id in query_ids.tolist()], np.int64)
+        self._scores, self._ids = np.repeat(to_beat.T[:, :, None], k, axis=2)
         self._is_free = np.ones((len(weights), k), bool)
         self.n_blocks_scored = 0
 
@@ -71,8 +79,9 @@ class BestRows:
         enters = self._beats_last(queries, scores, block.ids) & (block.ids != self._query_ids[queries, None])
         improved = np.flatnonzero(enters.any(axis=1))
         if len(improved):
-            ids = np.broadcast_to(block.ids, (len(improved), len(block.ids)))
-            self._merge(queries[improved], (ids, scores[improved], ~enters[improved]))
+            enters = enters[improved]
+            offered = np.where(enters, block.ids, _LONG.max), np.where(enters, scores[improved], _LONG.min), ~enters
+            self._merge(queries[improved], offered)
 
     def _merge(self, queries: np.ndarray, offered: Sequence[np.ndarray]) -> None:
         kept = self._ids, self._scores, self._is_free
@@ -83,7 +92,7 @@ class BestRows:
 
     def _beats_last(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
         last_score, last_id = self._scores[queries, -1:], self._ids[queries, -1:]
-        return self._is_free[queries, -1:] | (scores > last_score) | (scores == last_score) & (ids < last_id)
+        return (scores > last_score) | (scores == last_score) & (ids <= last_id)
 
 
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -7,6 +7,10 @@ in it, and a forward index of its rows.
 The index is sorted once and never shuffled again. Queries come to it in waves of a fixed size, each task keeps their
 best rows from one run of blocks to the next, and only those are shuffled. How much is pruned depends on the data: most
 blocks if vectors are sparse or form tight clusters, and none if all are dense and unrelated.
+
+Most tasks hold none of a query's best rows, and on their own would never learn how poor theirs are. So a wave first
+searches the *pilot*, a small share of the blocks from all over the index. Its k-th best row is the floor from which
+every task starts on the other blocks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,16 +28,17 @@ from pyspark.sql.types import BinaryType
 
 from routeloom.execution import collect_bounded, small_frame
 from routeloom.llm.arrays import from_lists
-from routeloom.llm.block_pruning import BestRows, Block
+from routeloom.llm.block_pruning import BestRows, Block, Floors
 from routeloom.llm.frames import settled
 from routeloom.llm.numbering import number_rows
 from routeloom.llm.vectors import MAX_LENGTHS
 from routeloom.schemas import INT, LONG, TEXT, schema_of
-from routeloom.sources.stages import read_stage, staged, staging
+from routeloom.sources.stages import Stage, read_stage, staged, staging
 from routeloom.sources.storage import scratch_folder
 
 SCALE = 256
 BLOCK_ROWS = 32
+PILOT_ONE_IN = 16
 
 # The weights and result places of the queries that are broadcast together.
 WAVE_VALUES = 2**22
@@ -47,9 +52,10 @@ _RESULT = schema_of(query_id=LONG, rank=INT, vec_id=LONG, score=LONG)
 
 @dataclass(frozen=True)
 class BlockIndex:
-    """``blocks`` is a stored table with one row per block."""
+    """``blocks`` is a stored table with one row per block, and ``pilot`` a stored copy of those searched first."""
 
     blocks: DataFrame
+    pilot: DataFrame
     scale: float
     block_rows: int
 
@@ -75,7 +81,8 @@ def build_block_index(
 
     placed = _weighted(embeddings, scale).withColumn("place", F.col("vec_id") if order_by_id else _heaviest_terms())
     ordered = placed.orderBy("place", F.xxhash64("weights"), "vec_id").drop("place")
-    return BlockIndex(settled(ordered.mapInArrow(cut, _BLOCK)), scale, block_rows)
+    blocks = settled(ordered.mapInArrow(cut, _BLOCK))
+    return BlockIndex(blocks, staged(blocks.where(_is_pilot())), scale, block_rows)
 
 
 def search_exactly(index: BlockIndex, queries: DataFrame, k: int, wave_values: int = WAVE_VALUES) -> DataFrame:
@@ -95,7 +102,7 @@ def search_exactly(index: BlockIndex, queries: DataFrame, k: int, wave_values: i
         for first, last in _waves(widths, k, wave_values):
             wave = numbered.where(F.col("number").between(first, last)).toArrow()
             shared = spark.sparkContext.broadcast((wave["vec_id"].to_numpy(), _padded(wave["weights"])))
-            settled(_search_wave(index, shared, k), partial(staged, path=f"{folder}/first_query={first}"))
+            _search_wave(index, shared, k, stage, f"{folder}/first_query={first}")
             shared.destroy()
     return read_stage(spark, folder, _RESULT) if widths else small_frame(spark, [], _RESULT)
 
@@ -154,17 +161,35 @@ def _waves(widths: Iterable[tuple[int, int]], k: int, wave_values: int) -> Itera
             n_sent += size
 
 
-def _search_wave(index: BlockIndex, wave: Broadcast, k: int) -> DataFrame:
-    block_rows = index.block_rows
+def _is_pilot() -> Column:
+    return F.xxhash64("ids") % PILOT_ONE_IN == 0
+
+
+def _search_wave(index: BlockIndex, wave: Broadcast, k: int, stage: Stage, path: str) -> None:
+    """Write the best rows of one wave to ``path``. It has at most one floor per query, so those are bounded too."""
+    leading = settled(_ranked(_candidates(index.pilot, index.block_rows, wave, k), k), stage)
+    last = leading.where(F.col("rank") == k).select("query_id", "score", "vec_id").toArrow().to_pydict()
+    floors = {query_id: (score, vec_id) for query_id, score, vec_id in zip(*last.values(), strict=True)}
+    shared = leading.sparkSession.sparkContext.broadcast(floors)
+    others = _candidates(index.blocks.where(~_is_pilot()), index.block_rows, wave, k, shared)
+    settled(_ranked(others.unionByName(leading.drop("rank")), k), partial(staged, path=path))
+    shared.destroy()
 
+
+def _candidates(
+    stored: DataFrame, block_rows: int, wave: Broadcast, k: int, floors: Broadcast[Floors] | None = None
+) -> DataFrame:
     def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, weights = wave.value
-        best = BestRows(query_ids, weights, k)
+        best = BestRows(query_ids, weights, k, floors and floors.value)
         n_blocks = min(_MAX_BLOCKS_PER_STEP, 1 + _VALUES_PER_STEP // (1 + block_rows * weights.shape[1]))
         for blocks in batched(read_blocks(batches), n_blocks):
             best.search(blocks)
         yield best.found()
 
-    found = index.blocks.mapInArrow(search_blocks, "query_id long, vec_id long, score long")
+    return stored.mapInArrow(search_blocks, "query_id long, vec_id long, score long")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(*_RESULT.names)

@@ -1,10 +1,13 @@
 import math
 import re
+from dataclasses import replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from routeloom.execution import checkpoint
 from routeloom.llm.block_pruning import BestRows
 from routeloom.llm.exact_search import build_block_index, read_blocks, search_exactly
 from tests.llm.samples import ODD_VECTORS, embeddings_of, physical_plan
@@ -92,6 +95,33 @@ def test_blocks_that_cannot_win_are_never_scored(spark, vectors, order_by_id, sh
     assert best.n_blocks_scored < share_scored * len(blocks) * len(query_ids)
 
 
+def test_a_floor_spares_the_tasks_that_hold_no_good_rows(spark):
+    vectors = scattered_clusters(8, 400)
+    index = build_block_index(embeddings_of(spark, enumerate(vectors), pa.float64()), block_rows=16)
+    blocks = list(read_blocks(index.blocks.toArrow().to_batches()))
+    weights, query_ids = np.floor(256 * vectors).astype(np.int64), np.arange(0, 3200, 50)
+    modest = np.sort(weights[query_ids] @ weights.T, axis=1)[:, -80]
+
+    def n_scored(floors: dict | None) -> int:
+        tasks = [(BestRows(query_ids, weights[query_ids], 5, floors), share) for share in batched(blocks, 5)]
+        for best, share in tasks:
+            best.search(share)
+        return sum(best.n_blocks_scored for best, _ in tasks)
+
+    assert n_scored({query_id: (score, 0) for query_id, score in zip(query_ids, modest)}) < 0.5 * n_scored(None)
+
+
+def test_the_rows_shuffled_do_not_grow_with_the_number_of_tasks(spark):
+    rows = list(enumerate(np.random.default_rng(6).normal(size=(4000, 8)).tolist()))
+    embeddings, n_tasks, n_queries, k = embeddings_of(spark, rows, pa.float64()), 80, 20, 5
+    index = build_block_index(embeddings, block_rows=4)
+    spread = replace(index, blocks=checkpoint(index.blocks.repartition(n_tasks)))
+    with metered(spark) as work:
+        found = search_exactly(spread, embeddings.where(f"vec_id < {n_queries}"), k).collect()
+    assert sorted(map(tuple, found)) == plain_search(rows, rows[:n_queries], k)
+    assert sum(work.shuffles) < n_tasks * n_queries * k / 3
+
+
 def test_a_search_shuffles_only_queries_and_their_best_rows(spark):
     embeddings = embeddings_of(spark, enumerate(np.random.default_rng(2).normal(size=(5000, 8))))
     index = build_block_index(embeddings, block_rows=2)
