@@ -88,9 +88,26 @@ _OLD_PERMISSION = (
     r"this software and its (?:associated )?documentation for any purpose"
 )
 _NEGATED = rf"{NEGATION} (?:(?!{_NEW_CLAUSE}\b)[^ <]+ ){{0,20}}?"
+
+# Right before a claim, these words put it in the past or the future, or make it a wish or a question.
+_SUPPOSED = (
+    r"(?:formerly|previously|once|used to be|(?:will|would|could|should|might)(?: \w+)? be|"
+    r"(?:if|wish) (?:\w+ ){1,3}(?:was|were|had been)|whether(?: \w+){1,4}?|"
+    r"^(?:is|are|was|were|can|may) (?:it|this|that|these|the|your)(?: \w+){0,3}?) "
+)
+
+# Right after a claim, these words make it the subject of a refusal, or take it back.
+_TAKEN_BACK = (
+    r"(?= (?:(?:or|and) (?:later|(?:the )?0?[A-Z][\w.-]*) ){0,8}(?:"
+    r"cannot|(?:is|are|was|were|will|wo|ca|may|must|shall|should) (?:not(?! only)|never|no longer)|"
+    r"(?:is|are) (?:strictly )?(?:forbidden|prohibited|banned|excluded)|"
+    r"but (?:it )?(?:is )?(?:no longer|not any ?more)(?: is)?$|"
+    r"(?:which|but (?:it|(?:this|that|the)(?: license| grant| offer)?)) (?:is|was|has been) (?:revoked|withdrawn)"
+    r")\b)"
+)
 _WORK = r"(?:photo(?:graph)?|image|picture|illustration|figure|map|icons?|video|music|text)"
 
-# The ways in which a sentence says on what terms a work is offered. Each counts unless it is negated.
+# The ways in which a sentence says on what terms a work is offered. Each counts unless it is denied.
 _CLAIMS = (
     ("DEDICATION", r"(?:released into|dedicated to|placed in(?:to)?|is in) the public domain"),
     ("GRANT", f"{_OFFERED} {_UNDER}"),
@@ -103,7 +120,8 @@ _CLAIMS = (
 
 # The identifier of each known sentence and its telling words. A group in the pattern becomes its argument.
 KNOWN_SENTENCES = (
-    *(("DENIAL", _NEGATED + claim) for _, claim in _CLAIMS),
+    *(("DENIAL", f"(?:{_NEGATED}|{_SUPPOSED}){claim}") for _, claim in _CLAIMS),
+    *(("DENIAL", claim + _TAKEN_BACK) for _, claim in _CLAIMS),
     ("MENTION", f"{_OTHER_WORKS}{_OFFERED} {_UNDER}"),
     ("SPDX_TAG", f"spdx license identifier {_NAME}"),
     ("GNU_GRANT", f"you can redistribute it and or modify it {_UNDER}"),

@@ -69,7 +69,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
       but matches no rule, and ``none`` for the others, which include null and empty texts.
     - ``sentence_ids``: the evidence. ``UNKNOWN`` stands for a sentence about licensing that is not in the catalog.
 
-    A licence that the text denies or only mentions is not listed. No rows give no rows.
+    A licence that the text denies, takes back, asks about, only plans or only mentions is not listed. No rows give
+    no rows.
     """
     unwrapped = documents.select("doc_id", F.lower(_rewritten(whole_text(), _UNWRAPPING)).alias("text"))
     sentences = F.when(_is_legal(F.col("text")), F.filter(F.split("text", _SENTENCE_END), _is_legal))
