@@ -96,10 +96,11 @@ _SUPPOSED = (
     r"^(?:is|are|was|were|can|may) (?:it|this|that|these|the|your)(?: \w+){0,3}?) "
 )
 
-# Right after a claim, these words make it the subject of a refusal, or take it back.
+# Right after a claim, these words make it the subject of a refusal, or take it back. A limit on use does neither.
 _TAKEN_BACK = (
     r"(?= (?:(?:or|and) (?:later|(?:the )?0?[A-Z][\w.-]*) ){0,8}(?:"
-    r"cannot|(?:is|are|was|were|will|wo|ca|may|must|shall|should) (?:not(?! only)|never|no longer)|"
+    r"(?:cannot|(?:is|are|was|were|will|wo|ca|may|must|shall|should) (?:not|never|no longer)) "
+    r"(?:be )?(?:accepted|acceptable|allowed|permitted|welcome|merged|submitted|possible|true|correct)|"
     r"(?:is|are) (?:strictly )?(?:forbidden|prohibited|banned|excluded)|"
     r"but (?:it )?(?:is )?(?:no longer|not any ?more)(?: is)?$|"
     r"(?:which|but (?:it|(?:this|that|the)(?: license| grant| offer)?)) (?:is|was|has been) (?:revoked|withdrawn)"
