@@ -48,6 +48,21 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str, weight: str
     return exact_quantiles(rows, keys, column, {column: 0.5}, weight)
 
 
+def quantile_summary(
+    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], stage: Stage = staged
+) -> DataFrame:
+    """Like :func:`exact_quantiles`, with each group's ``n_rows`` and ``n_values`` from the same two scans.
+
+    Nulls are counted in a band of their own, so a group without values gives a row too, with null quantiles.
+    """
+    search = QuantileSearch(keys, column, quantiles)
+    counts = band_counts(column) | {"n_missing": F.count_if(F.isnull(column))}
+    histogram = rows.groupBy(*keys, coarse_band(column).alias("band")).agg(*named(counts))
+    n_values, n_missing = (F.coalesce(count, F.lit(0)) for count in (F.max("total"), F.sum("n_missing")))
+    summary = {"n_rows": n_values + n_missing, "n_values": n_values} | search.results()
+    return search.settle(histogram, rows.where(F.isnotnull(column)), stage).groupBy(*keys).agg(*named(summary))
+
+
 def coarse_band(column: str) -> Column:
     """A band number that never falls as the value rises."""
     magnitude = F.ln(F.abs(column) + LINEAR_RANGE) - math.log(LINEAR_RANGE)

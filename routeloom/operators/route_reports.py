@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.logic import first_match, has_values
 from routeloom.functions.tickets import cabin_name, stop_classes
-from routeloom.operators.quantiles import exact_quantiles
+from routeloom.operators.quantiles import quantile_summary
 from routeloom.operators.routes import FEATURE_COLUMNS, route_features
 from routeloom.schemas import CLAIMED_PERIOD
 
@@ -53,10 +53,8 @@ def fares_by_stops_and_cabin(itineraries: DataFrame) -> DataFrame:
     """Exact quartiles of the fare per mile for each carrier, stop class and cabin."""
     keys = ["rp_carrier", "stop_class", "cabin"]
     classified = itineraries.withColumns({"stop_class": first_match(stop_classes(), "none"), "cabin": cabin_name()})
-    counts = classified.groupBy(*keys).agg(F.count("*").alias("n_tickets")).alias("counts")
-    quartiles = exact_quantiles(classified, keys, "fare_per_mile", QUARTILES).alias("quartiles")
-    same_group = [F.col(f"counts.{key}").eqNullSafe(F.col(f"quartiles.{key}")) for key in keys]
-    return counts.join(quartiles, same_group, "left").select("counts.*", *QUARTILES)
+    summary = quantile_summary(classified, keys, "fare_per_mile", QUARTILES)
+    return summary.select(*keys, F.col("n_rows").alias("n_tickets"), *QUARTILES)
 
 
 def approx_median_fares(itineraries: DataFrame, rank_error: float = 0.001) -> DataFrame:
