@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from routeloom.functions.periods import in_periods
 from routeloom.operators.checks import DataQualityError, require
+from routeloom.operators.fare_outliers import drop_fare_outliers
 from routeloom.operators.filters import TicketFilter
 from routeloom.operators.traffic import carrier_traffic
 from routeloom.plans import aggregation, clustering, landing, preparation, workflows
@@ -26,6 +27,8 @@ STAGES = (
     preparation.POOLED_COUPON_STAGE,
     aggregation.FILTERED_STAGE,
     aggregation.ROUTE_STAGE,
+    aggregation.FENCE_STAGE,
+    aggregation.JUDGED_STAGE,
 )
 
 CHECKS = {
@@ -83,6 +86,8 @@ def _model(spark: SparkSession, options: argparse.Namespace) -> None:
     selection = TicketFilter.from_text(
         options.state, options.airport, options.carrier, options.round_trip, options.distance_min, options.distance_max
     )
+    if options.drop_fare_outliers:
+        tickets = drop_fare_outliers(aggregation.save_judged_fares(tickets, layout))
     result = workflows.model_route_study(tickets, options.folder, selection, options.clusters, options.leading_carrier)
     if not result.model.n_clusters:
         raise SystemExit("no route with complete features meets these options")
@@ -148,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--round-trip", action=argparse.BooleanOptionalAction, help="default: both trip types")
     model.add_argument("--distance-min", type=float, help="keep trips longer than this many miles")
     model.add_argument("--distance-max", type=float, help="keep trips shorter than this many miles")
+    model.add_argument("--drop-fare-outliers", action="store_true", help="skip fares that are far out for their route")
     model.add_argument("--clusters", type=int, help="default: the elbow of the cost curve")
     model.add_argument("--leading-carrier", choices=("most", "least"), default="most", help="by number of tickets")
     model.set_defaults(run=_model)

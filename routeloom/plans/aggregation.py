@@ -1,9 +1,10 @@
-"""Filter prepared tickets, aggregate them to the route table, and carry route labels back to them."""
+"""Filter prepared tickets, aggregate them to the route table, and carry route labels and fare fences back to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routeloom.execution import cached, run_together
 from routeloom.operators.checks import check_route_keys, check_route_table, require
+from routeloom.operators.fare_outliers import DEFAULT_RULE, VERDICT, FenceRule, fare_fences, judge_fares
 from routeloom.operators.features import leading_carrier_codes, with_carrier_indicators
 from routeloom.operators.filters import Selections, TicketFilter, filter_itineraries, study_filters
 from routeloom.operators.model import ClusterModel
@@ -17,6 +18,8 @@ FILTERED_STAGE = "filtered_tickets"
 ROUTE_STAGE = "routes"
 ROUTE_CSV = "route_features_csv"
 LABELLED_TICKETS = "labelled_tickets"
+FENCE_STAGE = "fare_fences"
+JUDGED_STAGE = "judged_tickets"
 
 
 def save_filtered(itineraries: DataFrame, options: TicketFilter, layout: Layout) -> DataFrame:
@@ -24,6 +27,16 @@ def save_filtered(itineraries: DataFrame, options: TicketFilter, layout: Layout)
     return write_stage(filter_itineraries(itineraries, options), layout.stage(FILTERED_STAGE))
 
 
+def save_judged_fares(itineraries: DataFrame, layout: Layout, rule: FenceRule = DEFAULT_RULE) -> DataFrame:
+    """Replace the routes' fare fences and the tickets as judged by them, and return those tickets.
+
+    Each verdict has a folder of its own, so that a reader of the few outliers does not scan the others.
+    """
+    with staging(itineraries.sparkSession) as stage:
+        fences = write_stage(fare_fences(itineraries, rule, stage), layout.stage(FENCE_STAGE))
+    return write_stage(judge_fares(itineraries, fences), layout.stage(JUDGED_STAGE), [VERDICT])
+
+
 def save_routes(itineraries: DataFrame, layout: Layout, rule: CarrierRule = "most") -> DataFrame:
     """Replace the route table, validate it, report doubtful routes and return it.
 

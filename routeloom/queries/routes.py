@@ -54,6 +54,11 @@ def fares_by_stops_and_cabin(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_reports.fares_by_stops_and_cabin(read_table(spark, data_dir, "itineraries"))
 
 
+def route_fare_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell for every ticket whether its fare per mile is far out for its own route, and save fences and verdicts."""
+    return aggregation.save_judged_fares(read_table(spark, data_dir, "itineraries"), output_layout(spark, output_dir))
+
+
 def approx_route_median_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each route's median fare per mile in a single pass."""
     return route_reports.approx_median_fares(read_table(spark, data_dir, "itineraries"))

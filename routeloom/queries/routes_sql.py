@@ -76,3 +76,17 @@ SELECT rp_carrier, {_STOP_CLASS} AS stop_class,
     quantile_cont(fare_per_mile, 0.5) AS fare_median, quantile_cont(fare_per_mile, 0.75) AS fare_q3
 FROM itineraries GROUP BY 1, 2, 3
 """
+
+JUDGED_FARES = """
+WITH quartiles AS (
+    SELECT od_ndir, quantile_cont(fare_per_mile, 0.25) AS q1, quantile_cont(fare_per_mile, 0.75) AS q3
+    FROM itineraries GROUP BY 1 HAVING count(fare_per_mile) >= 8
+), fences AS (
+    SELECT od_ndir, pow(greatest(q3 / q1, 1.25), 3) AS factor, q1 / factor AS low_fence, q3 * factor AS high_fence
+    FROM quartiles WHERE q1 > 0
+)
+SELECT itineraries.*, low_fence, high_fence,
+    CASE WHEN fare_per_mile IS NULL OR low_fence IS NULL THEN 'unjudged' WHEN fare_per_mile < low_fence THEN 'too_low'
+        WHEN fare_per_mile > high_fence THEN 'too_high' ELSE 'usual' END AS fare_verdict
+FROM itineraries LEFT JOIN fences USING (od_ndir)
+"""

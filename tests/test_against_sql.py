@@ -65,6 +65,7 @@ SQL_OF = {
     routes.state_pair_features: routes_sql.STATE_PAIR_FEATURES,
     routes.route_quarter_trends: routes_sql.QUARTER_TRENDS,
     routes.fares_by_stops_and_cabin: routes_sql.FARE_QUARTILES,
+    routes.route_fare_outliers: routes_sql.JUDGED_FARES,
     network.segment_traffic: network_sql.SEGMENT_TRAFFIC,
     network.connecting_airports: network_sql.CONNECTING_AIRPORTS,
     network.operating_partners: network_sql.OPERATING_PARTNERS,

@@ -1,8 +1,9 @@
 import pytest
 
 from routeloom.__main__ import main
+from routeloom.plans import aggregation, preparation
 from tests import worked_example
-from tests.building import csv_text, leg, period, ticket, write_tables, zipped
+from tests.building import csv_text, frame, itinerary, leg, period, ticket, write_tables, zipped
 from tests.comparing import values
 
 
@@ -56,3 +57,11 @@ def test_prepare_unpacked_files_then_model(spark, tmp_path, layout, capsys):
     labelled = spark.read.parquet(layout.result("labelled_tickets", 2))
     assert labelled.count() == 7
     assert values(labelled.where("od_ndir != 'DCA-EWR'"), "cluster_no") == [0, 0, 0, 0, 1]
+
+
+def test_the_model_can_leave_out_fares_that_are_far_out_for_their_route(spark, layout):
+    fares = [0.2] * 8 + [9.0]
+    tickets = [itinerary(1, route, fare_per_mile=fare) for route in ("BOS-LAX", "SEA-SFO") for fare in fares]
+    frame(spark, "itineraries", tickets).write.parquet(layout.stage(preparation.POOLED_TICKET_STAGE))
+    main(f"model --pooled --drop-fare-outliers --clusters 2 --folder {layout.root}".split())
+    assert values(aggregation.read_routes(spark, layout), "n_tickets") == [8, 8]
