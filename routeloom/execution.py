@@ -11,10 +11,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A filter of keys is broadcast as at most this many words of 64 bits, however many the keys are.
+MAX_FILTER_WORDS = 4_000_000
+
 _ALL_PARTITIONS = 2**31 - 1
 _MAX_ROWS_PER_TASK = 1_000_000
 
@@ -46,6 +49,27 @@ def broadcast_if_small(rows: DataFrame, max_rows: int, n_rows: int | None = None
     return F.broadcast(rows) if (rows.count() if n_rows is None else n_rows) <= max_rows else splittable(rows)
 
 
+def flag_candidates(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that holds for every row with one of ``keys`` and for few others. ``rows`` are not shuffled.
+
+    Each key, null too, sets one bit in a Bloom filter of bounded size. Another row is flagged as often as bits are
+    set, once in fifty for five million keys, so let an exact join follow. Neighbouring integers share a word,
+    which keeps the filter of a run of ids short.
+    """
+    parts = [F.col(name).cast(rows.schema[name].dataType) for name in keys.columns]
+    is_integer = len(parts) == 1 and isinstance(rows.schema[keys.columns[0]].dataType, IntegralType)
+    number = F.coalesce(parts[0].cast("long"), F.lit(0)) if is_integer else F.xxhash64(*parts)
+    run = F.shiftright(number, 6)
+    word, bit = F.pmod(F.xxhash64(run), F.lit(MAX_FILTER_WORDS)), number.bitwiseXOR(F.hash(run)).bitwiseAND(63)
+    words = (
+        keys.select(word.alias("_word"), bit.alias("_bit"))
+        .groupBy("_word")
+        .agg(F.expr("bit_or(shiftleft(1L, int(_bit)))").alias("_bits"))
+    )
+    is_set = F.bit_get("_bits", bit.cast("int")).eqNullSafe(1)
+    return rows.join(F.broadcast(words), word == F.col("_word"), "left").withColumn(flag, is_set).drop(*words.columns)
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect settings or model parameters, and fail rather than fetch more than ``max_rows``."""
     collected = rows.limit(max_rows + 1).collect()

@@ -6,7 +6,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.execution import broadcast_if_small, cached, checkpoint, run_together, splittable
+from routeloom.execution import broadcast_if_small, cached, checkpoint, flag_candidates, run_together
 from routeloom.functions.logic import any_of, first_match, has_values
 from routeloom.functions.periods import in_periods, is_late
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits
@@ -49,20 +49,21 @@ def rebuild_itineraries(
     """Prepare some itineraries again from all their raw rows, and insert, replace or delete them.
 
     ``ids`` holds each ``itin_id`` once. It is read several times, so cache or checkpoint it. Scans skip the files
-    and row groups far from these ids, and whole folders if the raw rows are partitioned by ``id_range``.
+    and row groups far from these ids, and whole folders if the raw rows are partitioned by ``id_range``. A filter
+    drops the rows of nearly all other itineraries as they are read, so no raw row is shuffled just to be picked.
     """
-    bounds = F.min("itin_id").alias("lowest"), F.max("itin_id").alias("highest"), F.count("*").alias("n_ids")
+    bounds = F.min("itin_id").alias("lowest"), F.max("itin_id").alias("highest")
     ranges = ids.groupBy(id_range().alias("id_range")).agg(*bounds).collect()
     in_a_span = any_of(F.col("itin_id").between(*span) for span in _covering_spans(ranges))
-    wanted = broadcast_if_small(ids, MAX_BROADCAST_IDS, sum(found.n_ids for found in ranges))
 
     def theirs(rows: DataFrame) -> DataFrame:
         if "id_range" in rows.columns:
             rows = rows.where(F.col("id_range").isin([found.id_range for found in ranges]))
-        return splittable(rows.where(in_a_span).join(wanted, "itin_id", "left_semi"))
+        flagged = flag_candidates(rows.where(in_a_span), ids.select("itin_id"), "is_candidate")
+        return flagged.where("is_candidate").drop("is_candidate")
 
     with staging(ids.sparkSession) as stage:
-        table.replace(ids, prepare_tickets(theirs(tickets), theirs(coupons), limits, stage=stage))
+        table.replace(ids, prepare_tickets(theirs(tickets), theirs(coupons), limits, stage=stage, only=ids))
 
 
 def merge_late_rows(

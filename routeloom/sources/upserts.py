@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from routeloom.execution import collect_bounded, small_frame
+from routeloom.execution import collect_bounded, flag_candidates, small_frame
 from routeloom.functions.logic import all_of
 from routeloom.schemas import FLAG, INT, LONG, schema_of
 from routeloom.sources.stages import is_finished, mark_finished, replace_partitions
@@ -105,6 +105,9 @@ class PartitionedTable:
 
     Each counts its own versions, so a snapshot rewrites only a partition that is being changed. A stop may leave some
     partitions changed and others not. Making the same change again is harmless, and completes it.
+
+    A new key needs no tombstone, and a row without one passes no shuffle when it is read. So a table that mostly
+    grows is read at about the cost of a scan.
     """
 
     def __init__(
@@ -117,16 +120,22 @@ class PartitionedTable:
         prefix = f"{self._name}="
         names = [name for name in list_names(self._spark, self._path) if name.startswith(prefix)]
         changes = self._changes_of(int(name.removeprefix(prefix)) for name in names)
-        return _drop_replaced(changes, self._keys).select(*self._schema.names)
+        return self._current_rows(changes).select(*self._schema.names)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows of ``keys``, and add ``rows``, which must all have one of those keys."""
-        touched = collect_bounded(keys.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
-        versions = {number: self._part(number).latest_version() + 1 for (number,) in touched}
+        keys = keys.select(*self._keys)
+        one_key_each = keys.select(self._partition.alias(self._name), "*").dropDuplicates([self._name])
+        touched = collect_bounded(one_key_each, MAX_PARTITIONS, "partitions")
+        versions = {number: self._part(number).latest_version() + 1 for number, *_ in touched}
         if not versions:
             return
         version = F.create_map(*map(F.lit, chain(*versions.items())))[self._partition].cast(LONG)
-        change = _as_change(keys.select(*self._keys), rows)
+        # Every partition gets one tombstone anyway, so that the write replaces what a stopped one left there.
+        deleted = small_frame(self._spark, [key for _, *key in touched], keys.schema)
+        if any(versions.values()):
+            deleted = deleted.union(self._stored_among(keys, versions))
+        change = _as_change(deleted, rows)
         change = change.withColumns({self._name: self._partition, "version": version})
         if due := [number for number, next_one in versions.items() if next_one and next_one % SNAPSHOT_INTERVAL == 0]:
             is_due = F.col(self._name).isin(due)
@@ -144,6 +153,15 @@ class PartitionedTable:
         schema = schema_of(self._schema, is_tombstone=FLAG, **{self._name: INT})
         return _read_folders(self._spark, self._path, folders, schema)
 
+    def _stored_among(self, keys: DataFrame, numbers: Iterable[int]) -> DataFrame:
+        stored = self._changes_of(numbers).where(~F.col("is_tombstone")).select(*self._keys)
+        return flag_candidates(stored, keys, "is_candidate").where("is_candidate").drop("is_candidate").intersect(keys)
+
+    def _current_rows(self, changes: DataFrame) -> DataFrame:
+        rows, tombstones = _split(changes)
+        rows = flag_candidates(rows, tombstones.select(*self._keys), "is_candidate")
+        return rows.where(~F.col("is_candidate")).union(_outlasting(rows.where("is_candidate"), tombstones, self._keys))
+
 
 def _keyed_changes(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> MergedTable:
     return MergedTable(spark, path, schema_of(schema, is_tombstone=FLAG), partial(_drop_replaced, keys=keys))
@@ -162,9 +180,15 @@ def _as_change(deleted_keys: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _drop_replaced(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    tombstones = changes.where("is_tombstone AND version > 0").select(
-        *[F.col(name).alias(f"replaced_{name}") for name in (*keys, "version")]
-    )
+    return _outlasting(*_split(changes), keys)
+
+
+def _split(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return changes.where(~F.col("is_tombstone")), changes.where("is_tombstone AND version > 0")
+
+
+def _outlasting(rows: DataFrame, tombstones: DataFrame, keys: Sequence[str]) -> DataFrame:
+    replaced = tombstones.select(*[F.col(name).alias(f"replaced_{name}") for name in (*keys, "version")])
     same_key = all_of(F.col(name).eqNullSafe(F.col(f"replaced_{name}")) for name in keys)
     is_replaced = same_key & (F.col("version") < F.col("replaced_version"))
-    return changes.where(~F.col("is_tombstone")).join(tombstones, is_replaced, "left_anti")
+    return rows.join(replaced, is_replaced, "left_anti")

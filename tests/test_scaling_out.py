@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from routeloom import execution
 from routeloom.execution import broadcast_if_small, collect_bounded, shared_folder
 from routeloom.operators import network, quantiles
 from routeloom.operators.blocks import Blocks
@@ -16,7 +17,7 @@ from routeloom.operators.itineraries import attach_endpoints, prepare_coupons, p
 from routeloom.operators.kmeans import KMeansOptions
 from routeloom.operators.routes import route_features, study_route_features
 from routeloom.operators.training import train
-from routeloom.plans import aggregation, preparation
+from routeloom.plans import aggregation, preparation, updates
 from routeloom.queries import cleaning, routes, scoring, studies
 from routeloom.schemas import CSV_SCHEMAS, TABLES
 from routeloom.sources.csv_files import parse_files
@@ -133,6 +134,27 @@ def test_preparing_reads_each_raw_table_once_and_validates_while_it_writes(spark
     assert saved.count() == n_trips + 4
 
 
+def test_rebuilding_too_many_ids_to_broadcast_shuffles_no_other_itinerary(spark, configure, layout, monkeypatch):
+    configure(LARGE_CLUSTER)
+    monkeypatch.setattr(updates, "MAX_BROADCAST_IDS", 10)
+    tickets = frame(spark, "tickets", list(map(ticket, range(5000))))
+    coupons = frame(spark, "coupons", list(map(leg, range(5000))))
+    table = updates.prepared_ticket_table(spark, layout)
+    with metered(spark) as work:
+        updates.rebuild_itineraries(table, tickets, coupons, spark.range(0, 5000, 50).toDF("itin_id"))
+    assert values(table.read(), "itin_id") == list(range(0, 5000, 50))
+    assert max(work.shuffles) <= 100
+
+
+def test_a_full_filter_rebuilds_only_the_named_itineraries(spark, layout, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_FILTER_WORDS", 1)
+    ids = [-(2**63), *range(-300, 300), 2**63 - 1]
+    tickets, coupons = frame(spark, "tickets", list(map(ticket, ids))), frame(spark, "coupons", list(map(leg, ids)))
+    table, named = updates.prepared_ticket_table(spark, layout), frame(spark, "tickets", list(map(ticket, ids[::2])))
+    updates.rebuild_itineraries(table, tickets, coupons, named.select("itin_id"))
+    assert values(table.read(), "itin_id") == ids[::2]
+
+
 def test_one_fare_on_one_route_is_counted_before_the_shuffle(spark, configure):
     configure(LARGE_CLUSTER)
     fares = spark.range(0, 80_000, numPartitions=8).selectExpr("if(id < 500, id, -1) AS route", "0.25D AS fare")

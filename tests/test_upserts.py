@@ -3,11 +3,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from routeloom import execution
 from routeloom.execution import small_frame
 from routeloom.schemas import INT, TEXT, schema_of
 from routeloom.sources import upserts
 from routeloom.sources.upserts import KeyedTable, PartitionedTable
 from tests.comparing import assert_same_rows
+from tests.metering import metered
 from tests.stopping import stopped_at
 
 PAIRS = schema_of(key=TEXT, value=INT)
@@ -63,3 +65,36 @@ def test_partitions_take_snapshots_on_their_own_and_a_stopped_change_can_be_repe
     with stopped_at(upserts, "mark_finished", call=2):
         replace(["a", "cc"], [("a", 3), ("cc", 3)])
     assert replace(["a", "cc"], [("a", 3), ("cc", 3)]) == [("a", 3), ("cc", 3), ("dd", 2)]
+
+
+def test_reading_a_grown_table_shuffles_only_what_was_replaced(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = PartitionedTable(spark, str(tmp_path / "table"), PAIRS, ["key"], "size", F.length("key"))
+    expected = {}
+    for version, numbers in enumerate([range(1000, 2000), range(1990, 3000)]):
+        change = dict.fromkeys(map(str, numbers), version)
+        rows = small_frame(spark, change.items(), PAIRS)
+        table.replace(rows, rows)
+        expected |= change
+    with metered(spark) as work:
+        assert_same_rows(table.read().collect(), list(expected.items()))
+    assert sum(work.shuffles) < 50
+
+
+def test_keys_that_share_a_bit_of_the_filter_are_told_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_FILTER_WORDS", 1)
+    table = PartitionedTable(spark, str(tmp_path / "table"), PAIRS, ["key"], "part", F.pmod(F.hash("key"), F.lit(2)))
+    kept, gone = [(f"kept {n}", 0) for n in range(100)], [(None, 0), *[(f"gone {n}", 0) for n in range(100)]]
+    first = small_frame(spark, kept + gone, PAIRS)
+    table.replace(first, first)
+    table.replace(small_frame(spark, gone, PAIRS), small_frame(spark, [(None, 1)] * 2, PAIRS))
+    assert_same_rows(table.read().collect(), kept + [(None, 1)] * 2)
+
+
+def test_deleting_an_absent_key_does_not_finish_a_stopped_change(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"), PAIRS, ["key"], "size", F.length("key"))
+    stopped = small_frame(spark, [("a", 1)], PAIRS)
+    with stopped_at(upserts, "mark_finished"):
+        table.replace(stopped, stopped)
+    table.replace(small_frame(spark, [("b", 0)], PAIRS), stopped.limit(0))
+    assert table.read().isEmpty()
