@@ -7,6 +7,7 @@ block's content does not depend on how the input was partitioned or ordered.
 import functools
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from math import isqrt
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType
 
-from routeloom.execution import task_count
+from routeloom.execution import cached, overridden, task_count
 from routeloom.schemas import DOUBLE, LONG, schema_of
 
 BLOCK_ROWS = 50_000
@@ -25,6 +26,9 @@ BLOCK_ROWS = 50_000
 # Up to this many tasks hand their partial sums straight back. Beyond it, a shuffle adds them up first.
 MAX_DIRECT_PARTIALS = 64
 
+# A row is a whole block, so a batch of the usual size would hold several, and a task holds several batches at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 _PARTIAL = schema_of(cell=LONG, amount=DOUBLE)
 
 
@@ -46,6 +50,12 @@ class Blocks(NamedTuple):
     n_tasks: int
     is_single: bool = False
 
+    @contextmanager
+    def held(self) -> Iterator[None]:
+        """Cache the blocks for many passes, during which a task gets full blocks one by one, however many it has."""
+        with overridden(self.frame.sparkSession, _SMALL_BATCHES), cached(self.frame):
+            yield
+
     def reduce[T](self, partial: Callable[[Block], T], combine: Callable[[T, T], T]) -> T:
         """Combine ``partial`` of all blocks in one Spark job: within each task, and then in a tree of shuffles."""
 

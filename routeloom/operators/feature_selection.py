@@ -10,7 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from routeloom.execution import cached, small_frame
+from routeloom.execution import small_frame
 from routeloom.functions import geometry
 from routeloom.functions.kmeans_steps import Trial
 from routeloom.operators.blocks import Block, Blocks, pack_population
@@ -42,7 +42,7 @@ def select_features(
     if not n_routes:
         return small_frame(routes.sparkSession, [], _RESULT)
     blocks = pack_population(scaler.with_vector(routes), id_column, n_routes, options.block_rows)
-    with cached(blocks.frame):
+    with blocks.held():
         fits = _search(blocks, k, range(min_features, len(MEASURES) + 1), options)
         separations = _sum_separations(blocks, fits) / n_routes
     selected = np.flatnonzero(separations >= (1 - slack) * separations.max())[-1]

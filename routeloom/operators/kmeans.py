@@ -64,7 +64,7 @@ def fit_population(
     options: KMeansOptions = DEFAULT_OPTIONS,
     subsets: Sequence[Sequence[int] | None] = (None,),
 ) -> list[Trial]:
-    """The best trial for each cluster count and each subset of the vector's positions. Cache ``blocks`` first."""
+    """The best trial for each cluster count and each subset of the vector's positions. Hold ``blocks`` first."""
     sweep = Sweep([trial for subset in subsets for trial in options.trials(ks, subset)])
     if blocks.is_single and sweep.trials:
         sweep = Sweep(_finish_side_by_side(blocks.frame, sweep.trials))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from routeloom.execution import cached, small_frame
+from routeloom.execution import small_frame
 from routeloom.functions import geometry
 from routeloom.functions.kmeans_steps import Trial
 from routeloom.operators.blocks import add_up_batches, as_matrix, pack_population
@@ -64,7 +64,7 @@ def train(
     if not n_routes:
         return Training(scaler, 0, {})
     blocks = pack_population(scaler.with_vector(routes), id_column, n_routes, options.block_rows)
-    with cached(blocks.frame):
+    with blocks.held():
         return Training(scaler, n_routes, {fit.k: fit for fit in fit_population(blocks, ks, options)})
 
 
@@ -80,7 +80,7 @@ def refine_model(
     Returns the new model and the number of iterations that it took.
     """
     blocks = pack_population(model.scaler.with_vector(routes), id_column, max(1, routes.count()), options.block_rows)
-    with cached(blocks.frame):
+    with blocks.held():
         centers, sizes, n_iterations = refine_centers(blocks, model.centers, max_iterations)
     return ClusterModel(model.scaler, centers, sizes), n_iterations
 

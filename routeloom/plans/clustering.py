@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routeloom.execution import cached, checkpoint, collect_bounded, run_together
+from routeloom.execution import checkpoint, collect_bounded, run_together
 from routeloom.operators.blocks import pack_groups
 from routeloom.operators.checks import require
 from routeloom.operators.diagnostics import cluster_map, intercluster_distances, summarize_clusters
@@ -131,7 +131,7 @@ def cluster_groups(
     scalers = checkpoint(fit_scalers(routes, [by]))
     n_routes = scalers.agg(F.sum("n_routes")).first()[0] or 0
     blocks = pack_groups(scale_groups(routes, scalers, by), by, id_column, n_routes, options.block_rows)
-    with cached(blocks.frame):
+    with blocks.held():
         fits = fit_groups(blocks, k(F.col("group")) if callable(k) else F.lit(k), options)
         labels = label_groups(blocks, fits).withColumnsRenamed({"group": by, "id": id_column})
         saved, *_ = run_together(

@@ -17,6 +17,7 @@ from routeloom.operators.features import fit_scaler, indicator_column, is_comple
 from routeloom.operators.kmeans import KMeansOptions
 from routeloom.operators.training import choose_k, find_knee, train
 from routeloom.plans.clustering import cluster_groups, cluster_routes
+from routeloom.schemas import TABLES
 from routeloom.sources.models import load_model, model_from_table
 from routeloom.sources.stages import staged
 from routeloom.sources.storage import Layout
@@ -180,6 +181,25 @@ def test_the_observations_of_a_large_group_are_combined_in_a_tree(spark, configu
     assert max(work.shuffled_rows) < 40
 
 
+def test_a_task_gets_large_blocks_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "task_count", lambda *_: 1)
+    pattern = profile(0, distance=F.col("id") % 2) | {"profile_id": F.col("id")}
+    columns = [F.lit(pattern.get(one.name)).cast(one.dataType).alias(one.name) for one in TABLES["route_profiles"]]
+    take_pass, blocks_per_batch = blocks.Blocks.reduce, set()
+
+    def watched_pass(packed, *steps):
+        sizes = packed.frame.mapInArrow(lambda found: (pa.record_batch({"n": [len(one)]}) for one in found), "n long")
+        blocks_per_batch.add(tuple(values(sizes, "n")))
+        return take_pass(packed, *steps)
+
+    monkeypatch.setattr(blocks.Blocks, "reduce", watched_pass)
+    settings, options = spark.conf.getAll, KMeansOptions(starts=1, block_rows=10_000)
+    training = train(spark.range(40_000).select(*columns), "profile_id", [2], options)
+    assert training.model(2).sizes.tolist() == [20_000, 20_000]
+    assert blocks_per_batch == {(1, 1, 1, 1)}
+    assert spark.conf.getAll == settings
+
+
 def test_groups_larger_than_a_block_are_clustered_whole(spark, sample_dir, layout, tmp_path):
     profiles = read_table(spark, sample_dir, "route_profiles")
     labels = cluster_groups(profiles, "run_id", "profile_id", layout, options=KMeansOptions(block_rows=250))
