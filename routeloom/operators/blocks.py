@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -143,12 +144,12 @@ def _pack(
     arrow_schema = to_arrow_schema(schema)
 
     def pack_block(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
-        points = as_matrix(rows["vector"])
-        ids = pa.ListArray.from_arrays([0, len(points)], rows["id"].combine_chunks())
+        order = pc.sort_indices(rows["id"]).to_numpy()
+        points, hashes = _matrix_in_order(rows["vector"], order), rows["hash"].to_numpy()[order]
+        ids = pa.ListArray.from_arrays([0, len(points)], rows["id"].take(order).combine_chunks())
         columns = {name: rows[name][:1] for name in ("group", "block", "n_blocks")}
-        columns |= {"width": [points.shape[1]], "ids": ids, "hashes": [rows["hash"].to_numpy().tobytes()]}
-        return pa.table(columns | {"points": [points.tobytes()]}, arrow_schema)
+        columns |= {"width": [points.shape[1]], "ids": ids, "hashes": _as_one_value(hashes)}
+        return pa.table(columns | {"points": _as_one_value(points)}, arrow_schema)
 
     return (
         vectors.select(
@@ -164,3 +165,18 @@ def _pack(
         .groupBy("task", "group", "block")
         .applyInArrow(pack_block, schema)
     )
+
+
+def _matrix_in_order(vectors: pa.ChunkedArray, order: np.ndarray) -> np.ndarray:
+    """Each chunk goes straight to its rows of the matrix, which is then the only copy of the vectors."""
+    matrix, places = np.empty((len(vectors), len(vectors[0]))), order.argsort()
+    for chunk in filter(len, vectors.chunks):
+        matrix[places[: len(chunk)]] = as_matrix(chunk)
+        places = places[len(chunk) :]
+    return matrix
+
+
+def _as_one_value(numbers: np.ndarray) -> pa.Array:
+    """A binary column of one row that shares the memory of ``numbers``."""
+    offsets = np.array([0, numbers.nbytes], np.int32)
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])

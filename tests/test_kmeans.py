@@ -1,11 +1,13 @@
 """K-means on hand-made routes. Tiny blocks make a few hundred rows take the path of a huge table."""
 
+import tracemalloc
 from functools import reduce
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from routeloom.functions import geometry
@@ -200,6 +202,29 @@ def test_a_task_gets_large_blocks_one_by_one(spark, monkeypatch):
     assert spark.conf.getAll == settings
 
 
+def test_packing_orders_a_block_with_one_copy_of_its_points(spark, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda _, task, schema: task)
+    pack_block = blocks.pack_population(spark.range(1).selectExpr("id", "array(0D) AS vector"), "id", 1).frame
+    points, shuffled = np.random.default_rng(0).normal(size=(5000, 100)), np.random.default_rng(1).permutation(5000)
+
+    def chunk(ids: np.ndarray) -> pa.RecordBatch:
+        heads = dict.fromkeys(("group", "block", "n_blocks"), np.ones_like(ids))
+        return pa.record_batch(heads | {"id": ids, "hash": 3 * ids, "vector": blocks.as_vectors(points[ids])})
+
+    rows = pa.Table.from_batches(map(chunk, np.split(shuffled, [700, 700, 3000])))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        packed = pack_block(rows)
+        taken = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    [block] = blocks.unpack(packed.to_batches())
+    assert (block.ids.to_pylist(), block.hashes.tolist()) == (list(range(5000)), list(range(0, 15_000, 3)))
+    np.testing.assert_array_equal(block.points, points)
+    assert taken < 1.2 * points.nbytes
+
+
 def test_groups_larger_than_a_block_are_clustered_whole(spark, sample_dir, layout, tmp_path):
     profiles = read_table(spark, sample_dir, "route_profiles")
     labels = cluster_groups(profiles, "run_id", "profile_id", layout, options=KMeansOptions(block_rows=250))
