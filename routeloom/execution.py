Look up each batch's ids once in stream_prepare_tickets, and only where needed

Symptom: stream_prepare_tickets read 23.3 million rows for 4.8 million rows of input, and ran the same small stages several times per batch.
Evidence: Every batch was read back just to list its ids, even in id ranges with no earlier rows. From those ids it built the same Bloom filter up to three times and listed their ranges twice. Reading the result scanned every version twice.
Fix: Ranges that a batch opens are prepared whole, with no list of ids. The others share one filter and one list of ranges. The latest version of a range cannot have been replaced, so it is scanned once.
Effect: at 1 GB of input CPU 1757 -> 1186 s, shuffle 2.57 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.72 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 430 -> 302 MB; at 6 GB of input CPU 6850 -> 4207 s, shuffle 13.80 -> 10.07 GB, spill 5.27 -> 5.27 GB, read 22.69 -> 12.76 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 1429 -> 1204 s, shuffle 2.25 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.91 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 428 -> 336 MB.

@@ -49,23 +49,29 @@ def broadcast_if_small(rows: DataFrame, max_rows: int, n_rows: int | None = None
     return F.broadcast(rows) if (rows.count() if n_rows is None else n_rows) <= max_rows else splittable(rows)
 
 
-def flag_candidates(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a ``flag`` that holds for every row with one of ``keys`` and for few others. ``rows`` are not shuffled.
+def key_filter(keys: DataFrame) -> DataFrame:
+    """The words of a Bloom filter of bounded size, in which each key, null too, sets one bit.
 
-    Each key, null too, sets one bit in a Bloom filter of bounded size. Another row is flagged as often as bits are
-    set, once in fifty for five million keys, so let an exact join follow. Neighbouring integers share a word,
-    which keeps the filter of a run of ids short.
+    Neighbouring integers share a word, which keeps the filter of a run of ids short.
     """
-    parts = [F.col(name).cast(rows.schema[name].dataType) for name in keys.columns]
-    is_integer = len(parts) == 1 and isinstance(rows.schema[keys.columns[0]].dataType, IntegralType)
-    number = F.coalesce(parts[0].cast("long"), F.lit(0)) if is_integer else F.xxhash64(*parts)
-    run = F.shiftright(number, 6)
-    word, bit = F.pmod(F.xxhash64(run), F.lit(MAX_FILTER_WORDS)), number.bitwiseXOR(F.hash(run)).bitwiseAND(63)
-    words = (
+    word, bit = _place_in_filter(keys.schema)
+    return (
         keys.select(word.alias("_word"), bit.alias("_bit"))
         .groupBy("_word")
         .agg(F.expr("bit_or(shiftleft(1L, int(_bit)))").alias("_bits"))
     )
+
+
+def flag_candidates(rows: DataFrame, keys: DataFrame, flag: str, words: DataFrame | None = None) -> DataFrame:
+    """Add a ``flag`` that holds for every row with one of ``keys`` and for few others. ``rows`` are not shuffled.
+
+    Another row is flagged as often as bits are set in the :func:`key_filter`, once in fifty for five million keys, so
+    let an exact join follow. Pass ``words`` if that filter was built already, from keys of the types in ``rows``.
+    """
+    schema = rows.select(*keys.columns).schema
+    if words is None:
+        words = key_filter(keys.select(*[F.col(field.name).cast(field.dataType) for field in schema]))
+    word, bit = _place_in_filter(schema)
     is_set = F.bit_get("_bits", bit.cast("int")).eqNullSafe(1)
     return rows.join(F.broadcast(words), word == F.col("_word"), "left").withColumn(flag, is_set).drop(*words.columns)
 
@@ -146,3 +152,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _place_in_filter(keys: StructType) -> tuple[Column, Column]:
+    is_integer = len(keys) == 1 and isinstance(keys[0].dataType, IntegralType)
+    number = F.coalesce(F.col(keys[0].name).cast("long"), F.lit(0)) if is_integer else F.xxhash64(*keys.names)
+    run = F.shiftright(number, 6)
+    return F.pmod(F.xxhash64(run), F.lit(MAX_FILTER_WORDS)), number.bitwiseXOR(F.hash(run)).bitwiseAND(63)

@@ -120,17 +120,22 @@ def prepare_tickets(
     within: Sequence[str] = (),
     stage: Stage = staged,
     only: DataFrame | None = None,
+    besides: Column | None = None,
 ) -> DataFrame:
     """Clean raw tickets and describe each by its route, own-operated share and cabin.
 
     A ticket is kept if it passes screening, all its legs have a fare class, its breaks fit its trip
     type, and its legs tell where it starts and ends. It comes once for each origin and destination.
     The legs are read at once, into a narrow table of trips that ``stage`` keeps for the result to be read from.
-    ``only`` limits the result to its values of ``itin_id``. It meets the trips, which lie by that id already.
+    ``only`` limits the result to its values of ``itin_id``. It meets the trips, which lie by that id already. If it
+    holds each id once, ``besides`` may give a condition under which other ids are wanted too.
     """
     traced = trace_trips(coupons, within)
-    if only is not None:
+    if only is not None and besides is None:
         traced = traced.join(only, "itin_id", "left_semi")
+    elif only is not None:
+        marked = traced.join(only.select("itin_id", F.lit(True).alias("is_named")), "itin_id", "left")
+        traced = marked.where(F.col("is_named") | besides).drop("is_named")
     trips, found = measured(stage, traced, n_unlisted=F.count_if(F.isnull("origin_place")))
     places = unpack_place("origin_place", "origin", "origin_state") | unpack_place("dest_place", "dest", "dest_state")
     rebuilt = _match(tickets, trips.where(F.isnotnull("origin_place")), limits, within).withColumns(places)

@@ -6,7 +6,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from routeloom.execution import broadcast_if_small, cached, checkpoint, flag_candidates, run_together
+from routeloom.execution import broadcast_if_small, cached, checkpoint, flag_candidates, key_filter, run_together
 from routeloom.functions.logic import any_of, first_match, has_values
 from routeloom.functions.periods import in_periods, is_late
 from routeloom.functions.tickets import DEFAULT_LIMITS, FareLimits
@@ -14,7 +14,7 @@ from routeloom.operators.itineraries import prepare_tickets
 from routeloom.operators.quantiles import exact_median
 from routeloom.operators.routes import ROUTE, add_tallies, attach_medians, features_from_tallies, tally_tickets
 from routeloom.operators.screening import latest_versions
-from routeloom.schemas import CLAIMED_PERIOD, INT, PREPARED_TICKET, ROUTE_TABLE, TABLES, TICKET, schema_of
+from routeloom.schemas import CLAIMED_PERIOD, INT, LONG, PREPARED_TICKET, ROUTE_TABLE, TABLES, TICKET, schema_of
 from routeloom.sources.stages import read_stage, replace_periods, staging
 from routeloom.sources.storage import Layout, exists
 from routeloom.sources.tables import list_periods
@@ -45,25 +45,38 @@ def rebuild_itineraries(
     coupons: DataFrame,
     ids: DataFrame,
     limits: FareLimits = DEFAULT_LIMITS,
+    new_ranges: Sequence[int] = (),
 ) -> None:
     """Prepare some itineraries again from all their raw rows, and insert, replace or delete them.
 
     ``ids`` holds each ``itin_id`` once. It is read several times, so cache or checkpoint it. Scans skip the files
     and row groups far from these ids, and whole folders if the raw rows are partitioned by ``id_range``. A filter
     drops the rows of nearly all other itineraries as they are read, so no raw row is shuffled just to be picked.
+
+    Where table and raw rows are both partitioned by ``id_range``, name the ranges that the table does not have yet as
+    ``new_ranges``, and leave their ids out of ``ids``. All their itineraries are prepared.
     """
+    ids = ids.select(F.col("itin_id").cast(LONG))
     bounds = F.min("itin_id").alias("lowest"), F.max("itin_id").alias("highest")
     ranges = ids.groupBy(id_range().alias("id_range")).agg(*bounds).collect()
     in_a_span = any_of(F.col("itin_id").between(*span) for span in _covering_spans(ranges))
 
-    def theirs(rows: DataFrame) -> DataFrame:
+    def theirs(rows: DataFrame, words: DataFrame) -> DataFrame:
+        near = rows.where(in_a_span)
         if "id_range" in rows.columns:
-            rows = rows.where(F.col("id_range").isin([found.id_range for found in ranges]))
-        flagged = flag_candidates(rows.where(in_a_span), ids.select("itin_id"), "is_candidate")
-        return flagged.where("is_candidate").drop("is_candidate")
-
-    with staging(ids.sparkSession) as stage:
-        table.replace(ids, prepare_tickets(theirs(tickets), theirs(coupons), limits, stage=stage, only=ids))
+            near = near.where(F.col("id_range").isin([found.id_range for found in ranges]))
+        picked = flag_candidates(near, ids, "is_candidate", words).where("is_candidate").drop("is_candidate")
+        return picked.union(rows.where(F.col("id_range").isin(*new_ranges))) if new_ranges else picked
+
+    with cached(key_filter(ids)) as words, staging(ids.sparkSession) as stage:
+        raw = theirs(tickets, words), theirs(coupons, words)
+        is_new = id_range().isin(*new_ranges) if new_ranges else None
+        rebuilt = prepare_tickets(*raw, limits, stage=stage, only=ids if ranges else None, besides=is_new)
+        if isinstance(table, PartitionedTable):
+            touched = [(found.id_range, found.lowest) for found in ranges]
+            table.replace(ids, rebuilt, touched + [(number, number << ID_RANGE_BITS) for number in new_ranges], words)
+        else:
+            table.replace(ids, rebuilt)
 
 
 def merge_late_rows(

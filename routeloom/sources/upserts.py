@@ -7,7 +7,7 @@ table, so that reads stay cheap. Folders before the last snapshot are no longer
 the retention rules of the storage.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from itertools import chain
 
@@ -116,30 +116,41 @@ class PartitionedTable:
         self._spark, self._path, self._schema, self._keys = spark, path, schema, list(keys)
         self._name, self._partition = name, partition
 
+    def has_partition(self, number: int) -> bool:
+        return self._part(number).latest_version() >= 0
+
     def read(self) -> DataFrame:
         prefix = f"{self._name}="
         names = [name for name in list_names(self._spark, self._path) if name.startswith(prefix)]
-        changes = self._changes_of(int(name.removeprefix(prefix)) for name in names)
-        return self._current_rows(changes).select(*self._schema.names)
+        latest = self._latest_versions(int(name.removeprefix(prefix)) for name in names)
+        return self._current_rows(latest).select(*self._schema.names)
+
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, touched: Sequence[tuple] | None = None, words: DataFrame | None = None
+    ) -> None:
+        """Delete the stored rows of ``keys``, and add ``rows``, which must all have one of those keys.
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows of ``keys``, and add ``rows``, which must all have one of those keys."""
+        Pass the number and one key of each ``touched`` partition, or the ``words`` of the keys' filter, if they are
+        known already. A touched partition that the table does not have yet takes rows of any key.
+        """
         keys = keys.select(*self._keys)
-        one_key_each = keys.select(self._partition.alias(self._name), "*").dropDuplicates([self._name])
-        touched = collect_bounded(one_key_each, MAX_PARTITIONS, "partitions")
+        if touched is None:
+            one_key_each = keys.select(self._partition.alias(self._name), "*").dropDuplicates([self._name])
+            touched = collect_bounded(one_key_each, MAX_PARTITIONS, "partitions")
         versions = {number: self._part(number).latest_version() + 1 for number, *_ in touched}
         if not versions:
             return
-        version = F.create_map(*map(F.lit, chain(*versions.items())))[self._partition].cast(LONG)
+        version = _version_of(self._partition, versions)
         # Every partition gets one tombstone anyway, so that the write replaces what a stopped one left there.
         deleted = small_frame(self._spark, [key for _, *key in touched], keys.schema)
         if any(versions.values()):
-            deleted = deleted.union(self._stored_among(keys, versions))
+            deleted = deleted.union(self._stored_among(keys, versions, words))
         change = _as_change(deleted, rows)
         change = change.withColumns({self._name: self._partition, "version": version})
         if due := [number for number, next_one in versions.items() if next_one and next_one % SNAPSHOT_INTERVAL == 0]:
             is_due = F.col(self._name).isin(due)
-            snapshots = _drop_replaced(self._changes_of(due).unionByName(change.where(is_due)), self._keys)
+            stored = self._changes_of(self._latest_versions(due))
+            snapshots = _drop_replaced(stored.unionByName(change.where(is_due)), self._keys)
             change = change.where(~is_due).unionByName(snapshots.withColumn("version", version))
         replace_partitions(change, self._path, [self._name, "version"])
         for number, written in versions.items():
@@ -148,19 +159,30 @@ class PartitionedTable:
     def _part(self, number: int) -> MergedTable:
         return _keyed_changes(self._spark, f"{self._path}/{self._name}={number}", self._schema, self._keys)
 
-    def _changes_of(self, numbers: Iterable[int]) -> DataFrame:
-        folders = [folder for part in map(self._part, numbers) for folder in part.folders_up_to(part.latest_version())]
+    def _latest_versions(self, numbers: Iterable[int]) -> dict[int, int]:
+        return {number: self._part(number).latest_version() for number in numbers}
+
+    def _changes_of(self, latest: Mapping[int, int]) -> DataFrame:
+        folders = [folder for number, last in latest.items() for folder in self._part(number).folders_up_to(last)]
         schema = schema_of(self._schema, is_tombstone=FLAG, **{self._name: INT})
         return _read_folders(self._spark, self._path, folders, schema)
 
-    def _stored_among(self, keys: DataFrame, numbers: Iterable[int]) -> DataFrame:
-        stored = self._changes_of(numbers).where(~F.col("is_tombstone")).select(*self._keys)
-        return flag_candidates(stored, keys, "is_candidate").where("is_candidate").drop("is_candidate").intersect(keys)
+    def _stored_among(self, keys: DataFrame, numbers: Iterable[int], words: DataFrame | None) -> DataFrame:
+        stored = self._changes_of(self._latest_versions(numbers)).where(~F.col("is_tombstone")).select(*self._keys)
+        flagged = flag_candidates(stored, keys, "is_candidate", words)
+        return flagged.where("is_candidate").drop("is_candidate").intersect(keys)
 
-    def _current_rows(self, changes: DataFrame) -> DataFrame:
-        rows, tombstones = _split(changes)
+    def _current_rows(self, latest: Mapping[int, int]) -> DataFrame:
+        rows, tombstones = _split(self._changes_of(latest))
         rows = flag_candidates(rows, tombstones.select(*self._keys), "is_candidate")
-        return rows.where(~F.col("is_candidate")).union(_outlasting(rows.where("is_candidate"), tombstones, self._keys))
+        # Nothing can have replaced the rows of a partition's latest version, so the second scan skips its folder.
+        is_older = F.col("version") < _version_of(F.col(self._name), latest) if latest else F.lit(False)
+        is_doubtful = F.col("is_candidate") & is_older
+        return rows.where(~is_doubtful).union(_outlasting(rows.where(is_doubtful), tombstones, self._keys))
+
+
+def _version_of(partition: Column, versions: Mapping[int, int]) -> Column:
+    return F.create_map(*map(F.lit, chain(*versions.items())))[partition].cast(LONG)
 
 
 def _keyed_changes(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> MergedTable:

@@ -73,7 +73,8 @@ def start_ticket_preparation(
 
     A later leg can undo a result, which a join of two streams cannot express. So each batch is added to a
     history table, and the itineraries that it touches are prepared again from there. History and result lie in
-    folders by range of ids, so a batch lists, reads and writes only the ranges that hold its own.
+    folders by range of ids, so a batch lists, reads and writes only the ranges that hold its own. A range that it
+    opens holds nothing else, so only its ids in the other ranges are looked up.
     """
     history_path = layout.raw("arrivals")
     screened = tickets.where(passes_screening(limits)).select(*TICKET.names, F.lit(True).alias("is_ticket"))
@@ -90,8 +91,11 @@ def start_ticket_preparation(
         if folders := [f"{history_path}/id_range={number}" for number in touched.ranges]:
             history = spark.read.schema(placed.schema).option("basePath", history_path).parquet(*folders)
             known = history.where("is_ticket"), history.where("NOT is_ticket")
-            with cached(history.where(F.col("batch") == batch_id).select("itin_id").distinct()) as ids:
-                rebuild_itineraries(live_ticket_table(spark, layout), *known, ids, limits)
+            table = live_ticket_table(spark, layout)
+            new_ranges = [number for number in touched.ranges if not table.has_partition(number)]
+            added = history.where((F.col("batch") == batch_id) & ~F.col("id_range").isin(new_ranges))
+            with cached(added.select("itin_id").distinct()) as ids:
+                rebuild_itineraries(table, *known, ids, limits, new_ranges)
 
     arrivals = screened.unionByName(legs, allowMissingColumns=True)
     return start(arrivals.writeStream.foreachBatch(merge), layout, "ticket_preparation", interval)

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 @dataclass
@@ -29,6 +30,19 @@ def metered(spark: SparkSession) -> Iterator[Work]:
         yield work
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    _record(spark, group, work)
+
+
+def stream_work(spark: SparkSession, query: StreamingQuery) -> Work:
+    """Wait for a stream to catch up, and return the record of that run."""
+    query.awaitTermination()
+    work = Work()
+    _record(spark, str(query.runId), work)
+    return work
+
+
+def _record(spark: SparkSession, group: str, work: Work) -> None:
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from routeloom import execution
 from routeloom.plans.landing import extract_archives, summarize_landing
 from routeloom.plans.updates import ID_RANGE_BITS
 from routeloom.queries import cleaning_sql, streams_sql
@@ -11,8 +12,9 @@ from routeloom.sources.storage import Layout
 from routeloom.sources.tables import read_table
 from routeloom.streaming import arrivals, routes
 from routeloom.streaming.running import DISK_BACKED_STATE, replay_table, watch_folder
-from tests.building import leg, read_rows, ticket, write_file
+from tests.building import leg, read_rows, ticket, write_file, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, values
+from tests.metering import stream_work
 from tests.stopping import data_files, stopped_at
 
 
@@ -94,6 +96,40 @@ def test_a_small_late_batch_reads_only_the_history_of_its_own_id_range(spark, la
     assert values(arrivals.live_ticket_table(spark, layout).read(), "itin_id") == ids
 
 
+def test_ids_are_looked_up_only_in_known_ranges_and_with_one_filter(spark, layout, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tickets, coupons = Inbox(spark, tmp_path, "tickets"), Inbox(spark, tmp_path, "coupons")
+
+    def deliver(ids: list[int]):
+        streams = tickets.receive(list(map(ticket, ids))).stream(), coupons.receive(list(map(leg, ids))).stream()
+        return stream_work(spark, arrivals.start_ticket_preparation(*streams, layout))
+
+    # A ticket and its leg are read on arrival and once from the history, and their trip once.
+    assert sum(deliver(list(range(1000))).scanned_rows) == 5 * 1000
+    # The repeated leg gives itinerary 0 a second break, which removes it.
+    assert len(deliver([0, 1000, 1 << ID_RANGE_BITS]).shuffles) <= 11
+    assert values(arrivals.live_ticket_table(spark, layout).read(), "itin_id") == [*range(1, 1001), 1 << ID_RANGE_BITS]
+
+
+def test_a_stopped_batch_of_new_and_known_ranges_keeps_odd_rows_right(spark, layout, tmp_path, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_FILTER_WORDS", 1)
+    tickets, coupons = Inbox(spark, tmp_path, "tickets"), Inbox(spark, tmp_path, "coupons")
+    early, new = list(range(200)), [1 << ID_RANGE_BITS, 2 << ID_RANGE_BITS, -5]
+    late_tickets = [*map(ticket, new * 2), ticket(1, rp_carrier=None), ticket(3 << ID_RANGE_BITS)]
+    late_legs = [*map(leg, new[:2]), leg(new[2], origin=None, dest_state=""), leg(2, seq_num=None, fare_class=None)]
+    tickets.receive(list(map(ticket, early)))
+    coupons.receive(list(map(leg, early)))
+    arrivals.start_ticket_preparation(tickets.stream(), coupons.stream(), layout).awaitTermination()
+
+    streams = tickets.receive(late_tickets).stream(), coupons.receive(late_legs).stream()
+    with stopped_at(upserts, "mark_finished", call=3):
+        arrivals.start_ticket_preparation(*streams, layout).awaitTermination()
+    arrivals.start_ticket_preparation(*streams, layout).awaitTermination()
+    whole = {"tickets": [*map(ticket, early), *late_tickets], "coupons": [*map(leg, early), *late_legs]}
+    data_dir = write_tables(tmp_path / "whole", **whole)
+    assert_matches_sql(arrivals.live_ticket_table(spark, layout).read(), data_dir, cleaning_sql.PREPARED_TICKETS)
+
+
 def test_none_of_seventeen_batches_rewrites_an_id_range_that_it_does_not_touch(spark, layout, tmp_path):
     tickets, coupons = Inbox(spark, tmp_path, "tickets"), Inbox(spark, tmp_path, "coupons")
     busy, quiet = list(range(17)), 1 << ID_RANGE_BITS

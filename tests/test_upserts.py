@@ -81,6 +81,16 @@ def test_reading_a_grown_table_shuffles_only_what_was_replaced(spark, tmp_path,
     assert sum(work.shuffles) < 50
 
 
+def test_the_latest_version_of_a_partition_is_scanned_once(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"), PAIRS, ["key"], "size", F.length("key"))
+    for version, numbers in enumerate([range(1000, 1010), range(1005, 3000)]):
+        rows = small_frame(spark, [(str(number), version) for number in numbers], PAIRS)
+        table.replace(rows, rows)
+    with metered(spark) as work:
+        assert_same_rows(table.read().collect(), [(str(number), int(number >= 1005)) for number in range(1000, 3000)])
+    assert sum(work.scanned_rows) < 1.1 * 2000
+
+
 def test_keys_that_share_a_bit_of_the_filter_are_told_apart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(execution, "MAX_FILTER_WORDS", 1)
     table = PartitionedTable(spark, str(tmp_path / "table"), PAIRS, ["key"], "part", F.pmod(F.hash("key"), F.lit(2)))
