Check and cut itineraries in one shuffle by id in directional_markets

Symptom: directional_markets wrote 398 MB and read 731 MB of shuffle for 38 MB of legs.
Evidence: The wide shuffle that merges repeated legs was read three times. Checking the leg numbers took two more shuffles, and the legs were shuffled by id three times: for two joins with that check, and for ordering.
Fix: The window that orders an itinerary now also checks its numbering. A row limit before that shuffle keeps crowded ids out of any one task. Only ids with a leg number above 100 are still counted and joined, and a filter on the scan finds them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 732 -> 648 s, shuffle 4.18 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3998 -> 2814 s, shuffle 24.78 -> 13.69 GB, spill 9.16 -> 8.71 GB, read 2.34 -> 2.35 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 1275 -> 1242 MB; with hot keys, at 1 GB of input CPU 706 -> 534 s, shuffle 3.73 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 739 -> 738 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routeloom.execution import splittable
+from routeloom.execution import broadcast_if_small, splittable
 from routeloom.functions.keys import undirected_pair
 from routeloom.functions.legs import CABIN_CLASSES, in_cabin, is_break, is_own_flight, own_distance
 from routeloom.functions.logic import has_values
@@ -14,6 +14,11 @@ UNKNOWN_AIRPORT = "?"
 # The most legs of one itinerary that a task puts in order. Leg numbers have 31 bits, so the stretches are fewer still.
 STRETCH_LEGS = 2**16
 
+# Far more legs than a real trip has, and well below the 1000 rows up to which Spark limits a window before its shuffle.
+ORDINARY_LEGS = 100
+
+MAX_BROADCAST_LONG = 100_000
+
 
 def segment_traffic(coupons: DataFrame) -> DataFrame:
     """Measure the traffic on every directed airport pair, and how much of it the selling carrier flies."""
@@ -91,18 +96,39 @@ def operating_partners(coupons: DataFrame) -> DataFrame:
 def directional_markets(coupons: DataFrame, stretch_legs: int = STRETCH_LEGS) -> DataFrame:
     """Cut each itinerary at its breaks into one-direction journeys with their airport paths.
 
-    Only itineraries whose legs are numbered 1 to n, each once, have a defined order. The others give no rows. Counting
-    finds them, so no task ever sorts a faulty id. One with more than ``stretch_legs`` legs is ordered in stretches.
+    Only itineraries whose legs are numbered 1 to n, each once, have a defined order. The others give no rows. Ordinary
+    ones are checked and cut in one shuffle by id. Longer ones are counted first, and ordered in stretches of
+    ``stretch_legs``, so no task ever gathers all legs of a crowded id.
     """
-    legs = _distinct_legs(coupons.where(F.isnotnull("itin_id")))
-    legs = legs.select("itin_id", "seq_num", "origin", "dest", "distance", is_break().alias("ends"))
+    coupons, max_legs = coupons.where(F.isnotnull("itin_id")), min(ORDINARY_LEGS, stretch_legs)
+    ordinary = _ordinary_itineraries(coupons, max_legs).withColumn("breaks_before", _breaks_before("itin_id"))
+    long = _counted_in_stretches(_long_itineraries(coupons, max_legs), stretch_legs)
+    return _markets(ordinary).union(_markets(long))
+
+
+def _ordinary_itineraries(coupons: DataFrame, max_legs: int) -> DataFrame:
+    """The legs of the itineraries that are numbered 1 to n, for an n of at most ``max_legs``."""
+    in_order, place = Window.partitionBy("itin_id").orderBy("seq_num"), F.col("place")
+    # One leg too many rules an id out, so each task drops the rest of a crowded id before the shuffle.
+    legs = _market_legs(coupons).withColumn("place", F.row_number().over(in_order)).where(place <= max_legs + 1)
+    fits = place.eqNullSafe(F.col("seq_num")) & (place <= max_legs)
+    all_fit = F.bool_and(fits).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return legs.withColumn("is_numbered", all_fit).where("is_numbered").drop("place", "is_numbered")
+
+
+def _long_itineraries(coupons: DataFrame, max_legs: int) -> DataFrame:
+    """The legs of the itineraries that are numbered 1 to n, for an n above ``max_legs``."""
+    # This filter reaches the Parquet scan, which then skips every row group without such a leg.
+    candidates = coupons.where(F.col("seq_num") > max_legs).select("itin_id").distinct()
+    legs = _market_legs(coupons.join(broadcast_if_small(candidates, MAX_BROADCAST_LONG), "itin_id", "left_semi"))
     n_legs = F.count("*")
     is_numbered = (F.count_distinct("seq_num") == n_legs) & (F.min("seq_num") == 1) & (F.max("seq_num") == n_legs)
-    ids = legs.groupBy("itin_id").agg(is_numbered.alias("is_numbered"), (n_legs > stretch_legs).alias("is_long"))
-    ordinary = splittable(legs.join(splittable(ids.where("is_long OR NOT is_numbered")), "itin_id", "left_anti"))
-    long = legs.join(splittable(ids.where("is_long AND is_numbered")), "itin_id", "left_semi")
-    markets = _markets(ordinary.withColumn("breaks_before", _breaks_before("itin_id")))
-    return markets.union(_markets(_counted_in_stretches(splittable(long), stretch_legs)))
+    ids = legs.groupBy("itin_id").agg(is_numbered.alias("is_numbered")).where("is_numbered")
+    return splittable(legs.join(splittable(ids), "itin_id", "left_semi"))
+
+
+def _market_legs(coupons: DataFrame) -> DataFrame:
+    return _distinct_legs(coupons).select("itin_id", "seq_num", "origin", "dest", "distance", is_break().alias("ends"))
 
 
 def _breaks_before(*keys: str) -> Column:

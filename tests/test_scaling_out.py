@@ -18,13 +18,13 @@ from routeloom.operators.kmeans import KMeansOptions
 from routeloom.operators.routes import route_features, study_route_features
 from routeloom.operators.training import train
 from routeloom.plans import aggregation, preparation, updates
-from routeloom.queries import cleaning, routes, scoring, studies
+from routeloom.queries import cleaning, network_sql, routes, scoring, studies
 from routeloom.schemas import CSV_SCHEMAS, TABLES
 from routeloom.sources.csv_files import parse_files
 from routeloom.sources.stages import staged
 from routeloom.sources.tables import read_raw_tables, read_table
 from tests.building import frame, itinerary, leg, ticket, write_tables
-from tests.comparing import assert_same_rows, values
+from tests.comparing import assert_matches_sql, assert_same_rows, values
 from tests.metering import metered
 
 # Make a few thousand rows look like a table that is too large to broadcast, with a key worth splitting.
@@ -271,6 +271,40 @@ def test_markets_take_one_scan_of_the_legs(spark, sample_dir, configure):
     assert sum(work.scanned_rows) == coupons.count()
 
 
+def test_markets_shuffle_the_legs_twice_and_read_each_shuffle_once(spark, sample_dir, configure):
+    configure(LARGE_CLUSTER)
+    coupons = read_table(spark, sample_dir, "coupons")
+    with metered(spark) as work:
+        network.directional_markets(coupons).collect()
+    assert sum(work.shuffled_rows) == sum(work.shuffles) <= 2 * coupons.count()
+
+
+def test_many_copies_or_versions_of_one_leg_never_reach_one_task(spark, configure):
+    configure(LARGE_CLUSTER)
+    coupons = frame(spark, "coupons", list(map(leg, range(2, 200))))
+    for pattern in (leg(0, mkt_id=F.col("id")), leg(1)):
+        coupons = coupons.union(many_legs(spark, 50_000, pattern))
+    with metered(spark) as work:
+        assert values(network.directional_markets(coupons), "itin_id") == list(range(1, 200))
+    assert max(work.shuffled_rows) < 50_000 / 4
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_ordinary_and_long_itineraries_follow_the_same_rules(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(network, "MAX_BROADCAST_LONG", max_broadcast)
+    rows, ids = [], iter(range(1000))
+    for n_legs in (2, network.ORDINARY_LEGS, network.ORDINARY_LEGS + 1, network.ORDINARY_LEGS + 2):
+        extras = [{}, {"mkt_id": None}, *({"seq_num": number} for number in (None, 0, n_legs + 2, 2**31 - 1))]
+        for extra, itin_id in zip(extras, ids):
+            breaks = {n: "X" if n % 3 == 0 else None for n in range(1, n_legs + 1)}
+            legs = [leg(itin_id, seq_num=n, dest=mark, distance=None, trip_break=mark) for n, mark in breaks.items()]
+            rows += [*legs, legs[-1] | extra]
+    data_dir = write_tables(tmp_path, coupons=[*rows, leg(None)])
+    markets = network.directional_markets(read_table(spark, data_dir, "coupons"))
+    assert_matches_sql(markets, data_dir, network_sql.DIRECTIONAL_MARKETS)
+    assert set(values(markets, "itin_id")) == {0, 6, 12, 18}
+
+
 def test_only_counted_rows_are_broadcast_or_collected(spark, configure, plan_of):
     configure(LARGE_CLUSTER)
     assert "BroadcastHashJoin" in plan_of(spark.range(99).join(broadcast_if_small(spark.range(5), 5), "id"))
