Shuffle counts by route before repeating them in study_route_features

Symptom: study_route_features wrote and read 209 MB of shuffle for 23 MB of tickets.
Evidence: Route counts were repeated for every matching study and then shuffled twice: 61 MB to merge them, and 52 MB to rank their fare bands.
Fix: The counts are shuffled once by route, before they are repeated. The same task merges and ranks them, and the number of those tasks follows the size of the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 506 -> 500 s, shuffle 1.03 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 243 -> 201 MB; at 6 GB of input CPU 1254 -> 1258 s, shuffle 3.65 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.73 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 512 -> 487 s, shuffle 0.95 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 226 -> 201 MB.

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
+from math import ceil
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -114,6 +115,10 @@ class Selections:
         self._filters = [filters[ids[0]] for ids in ids_of.values()]
         self._studies = [(study_id, number) for number, ids in enumerate(ids_of.values()) for study_id in ids]
 
+    @property
+    def n_masks(self) -> int:
+        return ceil(len(self._filters) / _MASK_BITS)
+
     def mark(self, itineraries: DataFrame) -> DataFrame:
         """Add ``MATCHES`` to the tickets that match any selection. A ticket comes once for each mask with a bit set.
 
@@ -133,7 +138,7 @@ class Selections:
         """Repeat rows with ``MATCHES``, such as counts of marked tickets, for every ``selection`` that they match."""
         bits = F.sequence(F.lit(0), F.lit(max(1, min(len(self._filters), _MASK_BITS)) - 1))
         matching = marked.withColumn("bit", F.explode(bits)).where("bit_get(mask, bit) = 1")
-        return matching.withColumn("selection", F.col("mask_no") * _MASK_BITS + F.col("bit")).drop(*MATCHES, "bit")
+        return matching.withColumn("selection", F.col("mask_no") * _MASK_BITS + F.col("bit")).drop("mask", "bit")
 
     def for_each_study(self, results: DataFrame) -> DataFrame:
         """Give every study the rows of its ``selection``, under its ``study_id``."""

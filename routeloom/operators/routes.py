@@ -29,6 +29,9 @@ _FARE = "fare_per_mile"
 _CLASSES = (*CABIN_FLAGS, *STOP_CLASSES)
 _AVERAGED = ("distance", "round_trip", "on_line", "tk_op_share")
 
+# A task that merges the counts of studies holds them three times: in both halves of an aggregate, and in a sort.
+_MERGE_SPREAD = 4
+
 
 def route_features(itineraries: DataFrame, keys: Sequence[str] = ROUTE, rule: CarrierRule = "most") -> DataFrame:
     """One row per non-null key with its cabin mix, stop mix, leading carrier, median fare and averages.
@@ -43,13 +46,16 @@ def study_route_features(
 ) -> DataFrame:
     """The route table of every study, with its ``study_id``, from two scans for any number of studies.
 
-    Tickets are counted together if they match the same studies. Only those counts are repeated for each of them.
+    Tickets are counted together if they match the same studies. Only those counts are repeated for each of them,
+    and only after a route's counts have met in one task, which merges and ranks them without another shuffle.
     """
-    keys, marked = ["selection", *ROUTE], selections.mark(itineraries)
-    shared = selections.repeat_for_each(_tallies_and_bands(marked, [*MATCHES, *ROUTE]))
+    keys, marked = ["mask_no", "selection", *ROUTE], selections.mark(itineraries)
+    n_tasks = _merge_task_count(itineraries, selections)
+    by_route = _tallies_and_bands(marked, [*MATCHES, *ROUTE]).repartition(n_tasks, "mask_no", *ROUTE)
+    shared = selections.repeat_for_each(by_route)
     counts = shared.groupBy(*keys, "rp_carrier", "band").agg(*named(_added_tallies() | merged_band_counts()))
     digest = _median(keys).settle(counts, selections.repeat_for_each(marked), stage)
-    return selections.for_each_study(features_from_digest(digest, keys, rule))
+    return selections.for_each_study(features_from_digest(digest, ["selection", *ROUTE], rule))
 
 
 def digest_tickets(itineraries: DataFrame, keys: Sequence[str] = ROUTE, stage: Stage = staged) -> DataFrame:
@@ -118,6 +124,12 @@ def _median(keys: Sequence[str]) -> QuantileSearch:
     return QuantileSearch(keys, _FARE, {_FARE: 0.5})
 
 
+def _merge_task_count(itineraries: DataFrame, selections: Selections) -> int:
+    """Follow the size of the scan. Adaptive execution would go by the shuffled bytes, before the counts multiply."""
+    n_shares = max(1, itineraries.rdd.getNumPartitions() * selections.n_masks)
+    return _MERGE_SPREAD * min(n_shares, int(itineraries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _tallies_and_bands(itineraries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per key and carrier with its tallies, and one per key and band of fares with its counts."""
     is_tally = F.grouping("band") == 1

@@ -18,7 +18,7 @@ from routeloom.operators.kmeans import KMeansOptions
 from routeloom.operators.routes import route_features, study_route_features
 from routeloom.operators.training import train
 from routeloom.plans import aggregation, preparation, updates
-from routeloom.queries import cleaning, network_sql, routes, scoring, studies
+from routeloom.queries import cleaning, network_sql, routes, scoring, studies, studies_sql
 from routeloom.schemas import CSV_SCHEMAS, TABLES
 from routeloom.sources.csv_files import parse_files
 from routeloom.sources.stages import staged
@@ -229,6 +229,19 @@ def test_many_studies_share_two_scans_and_shuffle_only_counts(spark, configure,
     assert sum(work.shuffles) < 0.1 * 400_000
 
 
+def test_counts_are_repeated_per_study_only_after_their_last_shuffle(spark, configure, tmp_path):
+    configure(LARGE_CLUSTER)
+    rows = [itinerary(n, f"R{n % 2}", rp_carrier=f"C{n % 25}", fare_per_mile=1.1 ** (n % 75)) for n in range(150)]
+    odd = [itinerary(0, None), itinerary(0, ""), itinerary(1, "R1", rp_carrier=None, fare_per_mile=None)] * 2
+    options = [{"study_id": n, "distance_min": n} for n in range(70)] + [{"study_id": 70, "carrier_opt": "none"}]
+    data_dir = write_tables(tmp_path, itineraries=rows + odd, studies=options)
+    with metered(spark) as work:
+        found = studies.study_route_features(spark, data_dir)
+    assert_matches_sql(found, data_dir, studies_sql.STUDY_ROUTE_FEATURES)
+    # Both routes have 25 carriers and 75 bands. Once for each of 70 studies, those would be 14,000 counts.
+    assert sum(work.shuffles) < 2000
+
+
 def test_a_fit_survives_losing_its_cached_blocks(spark, messy_dir, monkeypatch):
     profiles, options = read_table(spark, messy_dir, "route_profiles"), KMeansOptions(block_rows=50)
     undisturbed = train(profiles, "profile_id", [4], options).model(4)
