Keep unused sums out of the first shuffle of study_route_features

Symptom: The first shuffle of study_route_features still carried 72 MB, three times its input and over half of all that the job shuffles.
Evidence: Grouping sets compute every aggregate for both kinds of row. Each fare band travelled with all sums of its tickets and each carrier tally with a fare range, and both were thrown away after the shuffle.
Fix: Each kind of row now blanks the columns that it does not use before they are aggregated. All route tables share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 506 -> 500 s, shuffle 1.03 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 243 -> 201 MB; at 6 GB of input CPU 1254 -> 1258 s, shuffle 3.65 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.73 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 512 -> 487 s, shuffle 0.95 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 226 -> 201 MB.

@@ -28,6 +28,7 @@ CarrierRule = Literal["most", "least"]
 _FARE = "fare_per_mile"
 _CLASSES = (*CABIN_FLAGS, *STOP_CLASSES)
 _AVERAGED = ("distance", "round_trip", "on_line", "tk_op_share")
+_TALLIED = ("rp_carrier", "n_coupons", *CABIN_FLAGS.values(), *_AVERAGED)
 
 # A task that merges the counts of studies holds them three times: in both halves of an aggregate, and in a sort.
 _MERGE_SPREAD = 4
@@ -132,14 +133,17 @@ def _merge_task_count(itineraries: DataFrame, selections: Selections) -> int:
 
 def _tallies_and_bands(itineraries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per key and carrier with its tallies, and one per key and band of fares with its counts."""
-    is_tally = F.grouping("band") == 1
+    is_tally = F.col("is_tally")
     tallies = {name: F.when(is_tally, tally) for name, tally in _tallies().items()}
-    counts = {name: F.when(~is_tally, count) for name, count in band_counts(_FARE).items()}
+    # Grouping sets would send every sum with both kinds of row. Blanking what a kind does not use keeps it small.
+    tallied = {name: F.when(is_tally, F.col(name)) for name in _TALLIED if name not in keys}
     return (
         itineraries.where(has_values(*keys))
-        .withColumn("band", coarse_band(_FARE))
-        .groupingSets([[*keys, "rp_carrier"], [*keys, "band"]], *keys, "rp_carrier", "band")
-        .agg(*named(tallies | counts))
+        .withColumn("is_tally", F.explode(F.lit([True, False])))
+        .withColumns(tallied | {_FARE: F.when(~is_tally, F.col(_FARE))})
+        .groupBy(*keys, "rp_carrier", coarse_band(_FARE).alias("band"), "is_tally")
+        .agg(*named(tallies | band_counts(_FARE)))
+        .drop("is_tally")
     )
 
 

@@ -19,6 +19,7 @@ class Work:
     scanned_rows: list[int] = field(default_factory=list)
     shuffled_rows: list[int] = field(default_factory=list)
     shuffles: list[int] = field(default_factory=list)
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -52,5 +53,6 @@ def _record(spark: SparkSession, group: str, work: Work) -> None:
                 work.scanned_rows.append(metrics.get().inputMetrics().recordsRead())
                 work.shuffled_rows.append(metrics.get().shuffleReadMetrics().recordsRead())
                 n_written += metrics.get().shuffleWriteMetrics().recordsWritten()
+                work.shuffled_bytes += metrics.get().shuffleWriteMetrics().bytesWritten()
         if n_written:
             work.shuffles.append(n_written)

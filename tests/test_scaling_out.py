@@ -242,6 +242,24 @@ def test_counts_are_repeated_per_study_only_after_their_last_shuffle(spark, conf
     assert sum(work.shuffles) < 2000
 
 
+def test_counts_of_fare_bands_are_shuffled_without_the_sums_of_their_tickets(spark):
+    def shuffled_bytes(numbers: np.ndarray) -> int:
+        rows = [itinerary(n, fare_per_mile=1.1**n, distance=x, tk_op_share=1 / x) for n, x in enumerate(numbers)]
+        with metered(spark) as work:
+            route_features(frame(spark, "itineraries", rows)).collect()
+        return work.shuffled_bytes
+
+    assert shuffled_bytes(np.random.default_rng(1).uniform(1, 5000, 3000)) < 1.02 * shuffled_bytes(np.ones(3000))
+
+
+def test_a_tallied_column_can_be_the_key_and_missing_values_are_skipped(spark):
+    rows = [itinerary(1, fare_per_mile=fare) for fare in (0.1, 0.2, 0.2, 0.7, None)]
+    rows += [itinerary(2, n_coupons=2, rp_carrier=None, fare_per_mile=None), itinerary(3, n_coupons=None)]
+    features = route_features(frame(spark, "itineraries", rows), ["n_coupons"])
+    found = features.select("n_coupons", "n_tickets", "top_carrier", "fare_per_mile", "prop_nonstop").collect()
+    assert_same_rows(found, [(1, 5, "AS", 0.2, 1.0), (2, 1, None, None, 0.0)])
+
+
 def test_a_fit_survives_losing_its_cached_blocks(spark, messy_dir, monkeypatch):
     profiles, options = read_table(spark, messy_dir, "route_profiles"), KMeansOptions(block_rows=50)
     undisturbed = train(profiles, "profile_id", [4], options).model(4)
